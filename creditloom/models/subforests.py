@@ -1,0 +1,58 @@
+"""Score with the smaller forests that lie inside a fitted one.
+
+Trees are grown independently and level by level. The first 50 trees of a forest, cut off at depth
+3, are therefore a forest of 50 trees of depth 3. One fit of the largest setting thus serves a
+whole grid of sizes and depths, instead of one fit for each.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from creditloom.sources.storage import new_scratch_folder
+
+MAX_BROADCAST_NODES = 2_000_000
+
+
+def _tree_table(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
+    """One row per ``tree`` with its ``nodes`` by id, from the forest's saved form. A leaf leads to itself."""
+    path = f"{new_scratch_folder(spark)}/forest"
+    forest.save(path)
+    saved = spark.read.parquet(f"{path}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    is_leaf, weights = F.col("leftChild") < 0, F.col("impurityStats")
+    node = F.struct(
+        "id",
+        F.col("split.featureIndex").alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild")).alias("left"),
+        F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild")).alias("right"),
+        F.try_divide(weights[1], weights[0] + weights[1]).alias("probability"),
+    )
+    return saved.groupBy("tree").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+
+
+def subforest_probabilities(
+    forest: RandomForestClassificationModel, rows: DataFrame, keep: Sequence[str], shapes: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """``keep``, which must identify a row, and ``probabilities``: one for each (trees, depth) in ``shapes``."""
+    trees = _tree_table(rows.sparkSession, forest)
+    if forest.totalNumNodes <= MAX_BROADCAST_NODES:
+        trees = F.broadcast(trees)
+    visits = rows.select(*keep, vector_to_array(forest.getFeaturesCol()).alias("values")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(max(count for count, _ in shapes) - 1))).alias("tree")
+    )
+    visits = visits.join(trees, "tree").withColumn("node_0", F.lit(0))
+
+    for depth in range(max(depth for _, depth in shapes)):
+        node = F.get("nodes", f"node_{depth}")
+        goes_left = F.get("values", node["feature"]) <= node["threshold"]
+        visits = visits.withColumn(f"node_{depth + 1}", F.when(goes_left, node["left"]).otherwise(node["right"]))
+
+    votes = (
+        F.avg(F.when(F.col("tree") < count, F.get("nodes", f"node_{depth}")["probability"]))
+        for count, depth in shapes
+    )
+    return visits.groupBy(*keep).agg(F.array(*votes).alias("probabilities"))
