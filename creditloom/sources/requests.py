@@ -58,11 +58,12 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     members = F.col("_members")
     places = [F.col(f"_place_{i}") for i in range(len(features))]
     texts = [F.col(f"_text_{i}") for i in range(len(features))]
+    values = (F.when(place == 0, 0.0).otherwise(parse_double(text)) for place, text in zip(places, texts))
     parsed = (
         _with_features_object(requests)
         .withColumns({f"_place_{i}": _last_position(members, name) for i, name in enumerate(features)})
         .withColumns({f"_text_{i}": _member_at(members, place) for i, place in enumerate(places)})
-        .withColumns({name: parse_double(text) for name, text in zip(features, texts)})
+        .withColumns(dict(zip(features, values)))
     )
 
     misfits = F.array(*(text.isNotNull() & F.col(name).isNull() for name, text in zip(features, texts)))
