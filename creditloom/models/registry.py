@@ -14,25 +14,26 @@ from creditloom.sources.storage import exists
 from creditloom.sources.tables import literal_table
 
 _VERSION_COLUMNS = "model_version bigint, run_id bigint, model_type string, auc double"
+_IN_TIME = ("started_at", "run_id")
 
 
-def with_winners(runs: DataFrame) -> DataFrame:
-    """Add ``is_winner``, for each session's highest positive AUC, and the winners' ``model_version``.
-
-    Earlier runs win ties and get lower versions.
-    """
-    in_time = ["started_at", "run_id"]
-    standing = F.row_number().over(Window.partitionBy("session_id").orderBy(F.desc("auc"), *in_time))
-    is_winner = F.coalesce((standing == 1) & (F.col("auc") > 0), F.lit(False))
-    version = F.row_number().over(Window.partitionBy("is_winner").orderBy(*in_time)).cast("bigint")
-    return runs.withColumn("is_winner", is_winner).withColumn("model_version", F.when(F.col("is_winner"), version))
+def run_metrics(predictions: DataFrame) -> DataFrame:
+    """``test_rows``, confusion counts, rates and AUC for each ``run_id``."""
+    test_rows = sum(map(F.col, CONFUSION)).alias("test_rows")
+    return evaluate(predictions, ["run_id"]).select("run_id", test_rows, *CONFUSION, *RATES, "auc")
 
 
 def leaderboard(runs: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Every run with the metrics of its logged test predictions, null if it has none, and the winners."""
-    test_rows = sum(map(F.col, CONFUSION)).alias("test_rows")
-    metrics = evaluate(predictions, ["run_id"]).select("run_id", test_rows, *RATES, "auc")
-    return with_winners(runs.join(metrics, "run_id", "left").fillna(0, ["test_rows"]))
+    """Every run with the metrics of its logged test predictions, which are null if it has none.
+
+    ``is_winner`` marks each session's highest positive AUC, and ``model_version`` numbers the
+    winners. Earlier runs win ties and get lower versions.
+    """
+    judged = runs.join(run_metrics(predictions).drop(*CONFUSION), "run_id", "left").fillna(0, ["test_rows"])
+    standing = F.row_number().over(Window.partitionBy("session_id").orderBy(F.desc("auc"), *_IN_TIME))
+    is_winner = F.coalesce((standing == 1) & (F.col("auc") > 0), F.lit(False))
+    version = F.row_number().over(Window.partitionBy("is_winner").orderBy(*_IN_TIME)).cast("bigint")
+    return judged.withColumn("is_winner", is_winner).withColumn("model_version", F.when(F.col("is_winner"), version))
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,12 @@ class ModelRegistry:
             return literal_table(self.spark, [], _VERSION_COLUMNS)
         return self.spark.read.schema(_VERSION_COLUMNS).parquet(path)
 
-    def register(self, ranked_runs: DataFrame) -> None:
-        """Give the next free versions to the winners (see ``with_winners``) that have none yet."""
+    def register(self, winners: DataFrame) -> None:
+        """Give the next free versions, in order of their start, to those of the runs that have none yet."""
         known = self.versions()
         latest = F.coalesce(known.agg(F.max("model_version")).scalar(), F.lit(0))
-        place = F.row_number().over(Window.partitionBy("is_winner").orderBy("model_version"))
-        new = ranked_runs.where("is_winner").join(known, "run_id", "left_anti")
+        new = winners.join(known, "run_id", "left_anti")
+        place = F.row_number().over(Window.orderBy(*_IN_TIME))
         entries = new.select((latest + place).alias("model_version"), "run_id", "model_type", "auc")
         entries.write.mode("append").parquet(f"{self.folder}/versions")
 

@@ -111,8 +111,7 @@ class RfmSegmenter(Stage, Estimator, HasMaxIter, HasSeed):
         with fixed_layout(vectors, key, rows, _BREAK_EVEN_ROWS) as points:
 
             def run(start: int) -> tuple[float, int, list[list[float]]]:
-                k_means = KMeans(k=k, maxIter=self.getMaxIter(), seed=self.getSeed() + start, solver="block")
-                model = k_means.fit(points)
+                model = KMeans(k=k, maxIter=self.getMaxIter(), seed=self.getSeed() + start).fit(points)
                 # Rounded, so that noise in the last bits of a sum cannot change the winner.
                 cost = float(f"{model.summary.trainingCost:.{_COST_DIGITS}e}")
                 return cost, start, [centre.tolist() for centre in model.clusterCenters()]

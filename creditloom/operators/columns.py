@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from creditloom.functions.numeric import constant, number
 
@@ -18,6 +18,11 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return names
 
 
+def floating_columns(df: DataFrame) -> list[str]:
+    """Names of the columns that can hold NaN and -0.0."""
+    return [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
+
+
 def align_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Give ``df`` each feature as a double. An absent column is 0; missing values stay missing."""
     present = set(df.columns)

@@ -70,7 +70,7 @@ def information_value(
     difference, so its terms keep the sign of the weight and can cancel; selection goes by this one.
     ``is_selected`` marks the features above ``threshold``, or all of them if none is.
     """
-    gap = F.col("non_event_share") - F.col("event_share")
+    gap = F.when(F.col("is_mixed"), F.col("non_event_share") - F.col("event_share")).otherwise(0.0)
     values = _weighted_bins(df, distinct_edges(quantiles), label).groupBy("slot").agg(
         F.count_if("is_mixed").alias("bins_used"),
         F.abs(F.sum(F.abs(gap) * F.col("woe"))).alias("iv"),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant
+from creditloom.operators.columns import floating_columns
 from creditloom.sources.storage import materialize
 
 SEED = 42
@@ -180,8 +181,9 @@ def _sample(df: DataFrame, count: int, rows: int, seed: int) -> DataFrame:
     """Rows have no key here, so a row is identified by its content and its number among its copies."""
     if count >= rows:
         return df
-    # Hashing skips nulls, so the pattern of nulls is hashed too.
-    fingerprint = F.xxhash64(*df.columns, *map(F.isnull, df.columns)).alias("_fingerprint")
+    # Hashing skips nulls and takes -0.0 for 0.0, so the places of both are hashed too.
+    zeros = (F.when(F.col(name) == 0, F.col(name).cast("string")) for name in floating_columns(df))
+    fingerprint = F.xxhash64(*df.columns, *map(F.isnull, df.columns), *zeros).alias("_fingerprint")
     draw = _draw("sample", seed, "_fingerprint", "_copy")
     # Twelve standard deviations above the expected cut: too few candidates have a chance below 1e-30.
     is_candidate = draw < min(rows, count + 12 * math.isqrt(count) + 200) * 2**DRAW_BITS // rows
@@ -203,7 +205,10 @@ def _number_copies(df: DataFrame) -> DataFrame:
     first cut into runs that spread over the cluster, where a window would hold them in one task.
     """
     copies = F.col("_copies")
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    # Grouping would turn -0.0 into 0.0, so those columns are taken from one of the rows instead.
+    floating = floating_columns(df)
+    keys = (F.col(name).alias(f"_{name}") if name in floating else name for name in df.columns)
+    counted = df.groupBy(*keys).agg(F.count("*").alias("_copies"), *(F.first(name).alias(name) for name in floating))
     few = counted.where(copies <= COPIES_PER_TASK).withColumn("_first", F.lit(0).cast("bigint"))
     run_starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK)))
     many = counted.where(copies > COPIES_PER_TASK).withColumn("_first", run_starts)

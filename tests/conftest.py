@@ -58,3 +58,9 @@ def configure(spark):
 @pytest.fixture
 def far_time_zone(configure):
     configure("spark.sql.session.timeZone", "Pacific/Chatham")
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
