@@ -10,5 +10,5 @@ def publish_leaderboard(spark: SparkSession, runs: Source, predictions: Source,
     """Write all runs with their metrics to ``leaderboard`` and register each new winner, once."""
     ranked = leaderboard(open_table(spark, runs), open_table(spark, predictions))
     published = write_table(ranked, f"{output}/leaderboard")
-    ModelRegistry(spark, output).register(published)
+    ModelRegistry(spark, output).register(published.where("is_winner"))
     return published
