@@ -19,6 +19,15 @@ from creditloom.streaming.transactions import start_customer_rfm, start_daily_ac
 
 Command = Callable[[SparkSession, Namespace], object]
 
+SESSION_DEFAULTS = {
+    # Stream state has a row per customer, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The JVM does not compile larger methods, so Spark should split them for very wide models.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 _EXPORTS = "folder of raw CSV exports, or a table of export lines"
 _TRANSACTIONS = "transactions as Parquet or headed CSV"
 _FEATURES = "feature table as Parquet or headed CSV"
@@ -125,6 +134,14 @@ def _add_streaming_commands(commands) -> None:
             _add_model_options(command)
 
 
+def _new_session(command: str) -> SparkSession:
+    spark = SparkSession.builder.appName(f"creditloom {command}").getOrCreate()
+    for name, value in SESSION_DEFAULTS.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one as ``spark-submit`` configured it."""
     parser = argparse.ArgumentParser(prog="creditloom", description="Credit-risk jobs on Spark.")
@@ -135,4 +152,4 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig()
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName(f"creditloom {args.command}").getOrCreate(), args)
+    args.run(SparkSession.getActiveSession() or _new_session(args.command), args)

@@ -1,6 +1,7 @@
 """Arithmetic with the library's conventions: NaN means missing, and halves round to even."""
 
 import json
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -10,21 +11,28 @@ from pyspark.sql import functions as F
 SMALLEST_REPORTED = 1e-200
 
 
-def _number_sql(name: str) -> str:
+def _as_double_sql(name: str) -> str:
     identifier = name.replace("`", "``")
-    return f"nanvl(CAST(`{identifier}` AS DOUBLE), NULL)"
+    return f"CAST(`{identifier}` AS DOUBLE)"
 
 
 def number(name: str) -> Column:
     """A numeric column as a double, with NaN as null. Spark would sort NaN above every number."""
-    return F.expr(_number_sql(name))
+    return F.expr(f"nanvl({_as_double_sql(name)}, NULL)")
 
 
-def bin_number(name: str, inner_edges: Sequence[float]) -> Column:
-    """Right-closed bin of a numeric column: how many edges lie strictly below it; null if missing."""
-    value = _number_sql(name)
-    steps = " ".join(f"WHEN {value} <= {float(edge)!r}D THEN {i}" for i, edge in enumerate(inner_edges))
-    return F.expr(f"CASE {steps} WHEN {value} IS NOT NULL THEN {len(inner_edges)} END")
+def by_bin(name: str, inner_edges: Sequence[float], outputs: Sequence[float], missing: float) -> Column:
+    """The entry of ``outputs`` for a column's right-closed bin; ``missing`` for a gap or a bin without one.
+
+    Nested conditions on a value that is never null generate little code. That keeps a stage with
+    dozens of these lookups under the size at which the JVM stops compiling a method.
+    """
+    value = f"coalesce({_as_double_sql(name)}, double('NaN'))"
+    *lower, top = (outputs[i] if i < len(outputs) else missing for i in range(len(inner_edges) + 1))
+    lookup = f"IF(isnan({value}), {float(missing)!r}D, {float(top)!r}D)"
+    for edge, output in reversed(list(zip(inner_edges, lower))):
+        lookup = f"IF({value} <= {float(edge)!r}D, {float(output)!r}D, {lookup})"
+    return F.expr(lookup)
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -32,6 +40,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def infinity_to_nan(value: Column) -> Column:
+    """A finite value unchanged, otherwise NaN. Unlike a condition, the remainder evaluates it once."""
+    return value % math.inf
+
+
 def round_half_even(value: Column, places: int) -> Column:
     """Scale, round to the nearest integer with ties to even, and scale back."""
     scale = 10.0**places

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from creditloom.functions.numeric import infinity_to_nan
 from creditloom.functions.temporal import MICROS_PER_MINUTE
 from creditloom.schema import BIGINT, DOUBLE, TEXT, TIMESTAMP
 
@@ -37,8 +38,7 @@ def parse_bigint(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number; sign and exponent are allowed."""
-    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(text.rlike(_DECIMAL), F.nanvl(infinity_to_nan(text.try_cast("double")), F.lit(None)))
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -35,7 +35,7 @@ def build_credit_features(spark: SparkSession, exports: Source, output: str) ->
     Writes the table to ``features`` as CSV, the checked exports to ``records`` and the features
     closest to the label to ``top_correlated``. Returns the table as written.
     """
-    transactions = ingest_exports(spark, exports, f"{output}/records").transactions
+    transactions = ingest_exports(spark, exports, output).transactions
     columns = CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES, RULE_LABEL, *BASIC_BEHAVIOUR
     features = customer_features(transactions).select(*columns)
     closest = top_correlated(features, [*BASIC_FEATURES, *RFM_SCORES], RULE_LABEL)

@@ -16,9 +16,9 @@ class LoadedExports(NamedTuple):
 def ingest_exports(spark: SparkSession, exports: Source, output: str) -> LoadedExports:
     """Check every record of ``exports``, a table of export lines or a folder of headed CSV files.
 
-    Good records go to the transaction table ``output/status=accepted``, and bad ones, with their
-    file and reason, to the quarantine ``output/status=rejected``. A rerun replaces both. Other
-    jobs take ``output`` as their transactions.
+    Good records go to the transaction table ``records/status=accepted``, and bad ones, with their
+    file and reason, to the quarantine ``records/status=rejected``. A rerun replaces both. Other
+    jobs take ``records`` as their transactions.
     """
-    records = write_records(open_export_lines(spark, exports), output)
+    records = write_records(open_export_lines(spark, exports), f"{output}/records")
     return LoadedExports(accepted(records), rejected(records))

@@ -46,4 +46,4 @@ def run_lending_chain(
         .withColumn("model_type", F.lit(newest["model_type"]))
     )
     context = CUSTOMER_KEY, *RFM_MEASURES, "cluster", "proxy_label", "split", "model_type"
-    return score_table(spark, registry.load(newest["model_version"]), customers, f"{output}/decisions", context)
+    return score_table(spark, registry.load(newest["model_version"]), customers, output, context)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.customers import customer_totals, distinct_values, features_from_totals, merge_totals
+from creditloom.scale import as_lookup
 from creditloom.schema import CUSTOMER_KEY
 from creditloom.sources.exports import accepted, open_export_lines, read_records, rejected, write_records
 from creditloom.sources.keyed_table import KeyedTable
@@ -71,7 +72,7 @@ class CustomerState:
         if new_files.isEmpty():
             return False
 
-        new_lines = lines.join(new_files, "file_name", "left_semi")
+        new_lines = lines.join(as_lookup(new_files), "file_name", "left_semi")
         records = write_records(new_lines, self._partition("records", delivery))
         added = self._totals_of(accepted(records), delivery)
         touched = added.select(F.col(CUSTOMER_KEY).alias("touched"))

@@ -19,11 +19,11 @@ def decide(model: Scorer, features: DataFrame, keep: Sequence[str]) -> DataFrame
 def score_table(
     spark: SparkSession, model: Scorer, features: Source, output: str, keep: Sequence[str] = (CUSTOMER_KEY,)
 ) -> DataFrame:
-    """Replace the table at ``output`` with a decision for every row of ``features``, and return it.
+    """Write a decision for every row of ``features`` to ``decisions``, and return that table.
 
     Columns are matched to the model's features by name. Others are ignored, and absent ones count as 0.
     """
-    return write_table(decide(model, open_features(spark, features), keep), output)
+    return write_table(decide(model, open_features(spark, features), keep), f"{output}/decisions")
 
 
 def preapprove_customers(spark: SparkSession, model: Scorer, transactions: Source, output: str) -> DataFrame:

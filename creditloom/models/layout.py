@@ -1,28 +1,24 @@
 """A repeatable layout for seeded fits."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from creditloom.sources.storage import checkpoint
+
 MAX_ROWS_PER_PARTITION = 1_000_000
 
 
-@contextmanager
-def fixed_layout(df: DataFrame, key: str, rows: int, break_even_rows: int) -> Iterator[DataFrame]:
-    """``df``, cached for the block, in partitions and an order that follow from its keys alone.
+def fixed_layout(df: DataFrame, key: str, rows: int, break_even_rows: int) -> DataFrame:
+    """The other columns of ``df``, checkpointed in partitions and an order that follow from ``key`` alone.
 
     ``pyspark.ml`` seeds its random numbers per partition, so without this the same table and seed
-    would give another model after a change of file layout or cluster size. A lost partition is
-    rebuilt row for row.
+    would give another model after a change of file layout or cluster size, or the loss of an executor.
 
     Every partition sends its own statistics in every iteration. ``break_even_rows`` is the number
-    of rows that cost as much as that, and the square root below balances the two costs.
+    of rows that cost as much as that, and the square root below balances the two costs. A power of
+    two fills whole waves of tasks on most clusters.
     """
-    partitions = math.ceil(max(1, math.sqrt(rows / break_even_rows), rows / MAX_ROWS_PER_PARTITION))
-    laid_out = df.repartition(partitions, key).sortWithinPartitions(key).drop(key).persist()
-    try:
-        yield laid_out
-    finally:
-        laid_out.unpersist()
+    wanted = max(1, math.sqrt(rows / break_even_rows), rows / MAX_ROWS_PER_PARTITION)
+    partitions = 2 ** math.ceil(math.log2(wanted))
+    return checkpoint(df.repartition(partitions, key).sortWithinPartitions(key).drop(key))

@@ -13,7 +13,7 @@ from pyspark.ml.param.shared import HasInputCols, HasLabelCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import bin_number, constant, number
+from creditloom.functions.numeric import by_bin, number
 from creditloom.models.stage import Stage, param
 from creditloom.operators.binning import distinct_edges
 from creditloom.operators.columns import align_features, stack_numbers
@@ -130,10 +130,7 @@ class WoeEncoderModel(Stage, Model):
         edges = self._batch_edges(dataset) if self.getOrDefault(self.rebin) else frozen
 
         def weight(name: str) -> Column:
-            if name not in edges:
-                return F.lit(0.0)
-            weights = constant(bins[name]["weights"], "array<double>")
-            return F.coalesce(F.get(weights, bin_number(name, edges[name])), F.lit(0.0))
+            return by_bin(name, edges[name], bins[name]["weights"], missing=0) if name in edges else F.lit(0.0)
 
         return dataset.withColumns({woe_name(name): weight(name) for name in bins})
 

@@ -1,5 +1,6 @@
 """Logistic models kept as tables of terms, and applied as a single column expression."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields, replace
 
@@ -8,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import bin_number, constant, flush_to_zero, number, sigmoid
+from creditloom.functions.numeric import by_bin, flush_to_zero, number, sigmoid
 from creditloom.models.preprocessing import FeatureList, MedianImputerModel, PopulationScalerModel
 from creditloom.models.risk_model import RiskModel
 from creditloom.sources.tables import literal_table, read_table
@@ -30,15 +31,13 @@ class Term:
     def log_odds(self, has_column: bool) -> Column:
         """The term for each row. Without the column the value is 0; a gap takes ``fill_value``."""
         stand_in = self.fill_value if has_column else 0.0
-        value = F.lit(stand_in).cast("double")
-        bin_no = F.lit(None if stand_in is None else sum(edge < stand_in for edge in self.woe_edges))
-        if has_column:
-            value = F.coalesce(number(self.feature), value)
-            bin_no = F.coalesce(bin_number(self.feature, self.woe_edges), bin_no)
+        value = F.coalesce(number(self.feature), F.lit(stand_in)) if has_column else F.lit(stand_in)
         scaled = self.coefficient * (value - self.center) / self.spread if self.spread else F.lit(0.0)
         if not self.woe_coefficient:
             return scaled
-        return scaled + self.woe_coefficient * F.get(constant(self.woe_weights, "array<double>"), bin_no)
+        points = [self.woe_coefficient * weight for weight in self.woe_weights]
+        for_gap = points[bisect_left(self.woe_edges, stand_in or 0.0)]
+        return scaled + (by_bin(self.feature, self.woe_edges, points, for_gap) if has_column else for_gap)
 
 
 @dataclass(frozen=True)
@@ -72,14 +71,11 @@ class Scorecard:
         """The same model, but a row with a missing value gets no probability."""
         return replace(self, terms=[replace(term, fill_value=None) for term in self.terms])
 
-    def probability(self, df: DataFrame) -> Column:
-        """The risk probability of each row of ``df``."""
+    def score(self, df: DataFrame) -> DataFrame:
         columns = set(df.columns)
         log_odds = sum((term.log_odds(term.feature in columns) for term in self.terms), F.lit(self.intercept))
-        return flush_to_zero(sigmoid(log_odds))
-
-    def score(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("probability", self.probability(df))
+        scored = df.withColumn("probability", sigmoid(log_odds))
+        return scored.withColumn("probability", flush_to_zero(F.col("probability")))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per feature with its filling, scaling and coefficient, and one for the intercept."""

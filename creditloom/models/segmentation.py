@@ -24,8 +24,9 @@ CLUSTERS = 3
 STARTS = 10
 MAX_ITERATIONS = 300
 LEAST_ENGAGED = 0
+SCATTER_STEPS = 20
 
-_BREAK_EVEN_ROWS = 25_000
+_BREAK_EVEN_ROWS = 40_000
 _COST_DIGITS = 9
 
 
@@ -108,15 +109,15 @@ class RfmSegmenter(Stage, Estimator, HasMaxIter, HasSeed):
         if rows < k:
             return []
         vectors = customers.select(key, array_to_vector(F.array(*point)).alias("features"))
-        with fixed_layout(vectors, key, rows, _BREAK_EVEN_ROWS) as points:
+        points = fixed_layout(vectors, key, rows, _BREAK_EVEN_ROWS)
 
-            def run(start: int) -> tuple[float, int, list[list[float]]]:
-                model = KMeans(k=k, maxIter=self.getMaxIter(), seed=self.getSeed() + start).fit(points)
-                # Rounded, so that noise in the last bits of a sum cannot change the winner.
-                cost = float(f"{model.summary.trainingCost:.{_COST_DIGITS}e}")
-                return cost, start, [centre.tolist() for centre in model.clusterCenters()]
+        def run(start: int) -> tuple[float, int, list[list[float]]]:
+            model = KMeans(k=k, maxIter=self.getMaxIter(), seed=self.getSeed() + start).fit(points)
+            # Rounded, so that noise in the last bits of a sum cannot change the winner.
+            cost = float(f"{model.summary.trainingCost:.{_COST_DIGITS}e}")
+            return cost, start, [centre.tolist() for centre in model.clusterCenters()]
 
-            solutions = map_concurrently(points.sparkSession, run, range(self.getOrDefault(self.starts)))
+        solutions = map_concurrently(points.sparkSession, run, range(self.getOrDefault(self.starts)))
         return [centroids for _, _, centroids in sorted(solutions)]
 
 
@@ -138,6 +139,20 @@ def cluster_profile(segmented: DataFrame, label: str = RISK_LABEL) -> DataFrame:
     return clusters.select("cluster", rows_used, *clusters.columns[1:])
 
 
+def cluster_scatter(segmented: DataFrame, label: str = RISK_LABEL, steps: int = SCATTER_STEPS) -> DataFrame:
+    """Frequency against spending for a chart of all customers, however many there are.
+
+    A cluster's customers who share a cell of a logarithmic grid, with ``steps`` cells for each power
+    of ten, become one mark at their mean, with their number and how many of them have the label.
+    """
+    axes = ("frequency", "monetary")
+    cell = (F.floor(F.signum(name) * F.log10(1 + F.abs(name)) * steps).alias(f"{name}_cell") for name in axes)
+    marks = segmented.groupBy("cluster", *cell).agg(
+        *(F.avg(name).alias(name) for name in axes), F.count("*").alias("customers"), F.sum(label).alias("high_risks")
+    )
+    return marks.select("cluster", *axes, "customers", "high_risks")
+
+
 def label_agreement(segmented: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Cross table of clusters and the rule label, empty cells included: whom a change of proxy would move."""
     cell = ["cluster", RULE_LABEL]

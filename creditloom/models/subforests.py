@@ -12,9 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.scale import broadcast_if_small
 from creditloom.sources.storage import new_scratch_folder
 
-MAX_BROADCAST_NODES = 2_000_000
+_BYTES_PER_NODE = 64
 
 
 def _tree_table(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
@@ -38,9 +39,7 @@ def subforest_probabilities(
     forest: RandomForestClassificationModel, rows: DataFrame, keep: Sequence[str], shapes: Sequence[tuple[int, int]]
 ) -> DataFrame:
     """``keep``, which must identify a row, and ``probabilities``: one for each (trees, depth) in ``shapes``."""
-    trees = _tree_table(rows.sparkSession, forest)
-    if forest.totalNumNodes <= MAX_BROADCAST_NODES:
-        trees = F.broadcast(trees)
+    trees = broadcast_if_small(_tree_table(rows.sparkSession, forest), forest.totalNumNodes * _BYTES_PER_NODE)
     visits = rows.select(*keep, vector_to_array(forest.getFeaturesCol()).alias("values")).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(max(count for count, _ in shapes) - 1))).alias("tree")
     )

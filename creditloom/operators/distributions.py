@@ -9,6 +9,7 @@ from creditloom.functions.numeric import constant, number, percent, sample_devia
 from creditloom.operators.binning import bin_columns, equal_width_edges, stack_bins
 from creditloom.operators.profiling import summarize_columns
 from creditloom.operators.quantiles import SKETCH_ACCURACY, Quantiles, exact_quantiles
+from creditloom.scale import for_sketching
 from creditloom.sources.tables import literal_table
 
 HISTOGRAM_BINS = 50
@@ -42,7 +43,7 @@ def describe_numeric(df: DataFrame, quartiles: Quantiles) -> DataFrame:
 def approximate_describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``describe_numeric`` in a single pass, with quartiles from a sketch. All else stays exact."""
     sketches = {name: F.percentile_approx(number(name), [0.25, 0.5, 0.75], SKETCH_ACCURACY) for name in columns}
-    return summarize_columns(df, {name: _summary(name, sketches[name]) for name in columns})
+    return summarize_columns(for_sketching(df), {name: _summary(name, sketches[name]) for name in columns})
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:

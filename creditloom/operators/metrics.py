@@ -15,6 +15,7 @@ from creditloom.functions.numeric import constant, ratio_or_zero
 from creditloom.operators.columns import with_edges_below
 from creditloom.operators.ordering import RANGE, range_boundaries, running_totals, with_range
 from creditloom.operators.quantiles import SKETCH_ACCURACY
+from creditloom.scale import as_lookup, for_sketching
 from creditloom.sources.storage import materialize
 
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -165,8 +166,7 @@ def approximate_roc_curve(predictions: DataFrame, by: Sequence[str], max_points:
 
     A sketch cuts each class of each model into equal parts. Every cut and every gap between two
     cuts gives a point, so steps caused by tied probabilities keep their shape. Only the sketches
-    and the counts per point are shuffled as long as the stored cuts are under Spark's broadcast
-    threshold. Models that lack a class have no rows.
+    and the counts per point are shuffled. Models that lack a class have no rows.
     """
     usable, probability = usable_predictions(predictions), F.col("probability")
     parts = max_points // 4
@@ -175,8 +175,8 @@ def approximate_roc_curve(predictions: DataFrame, by: Sequence[str], max_points:
         F.percentile_approx(F.when(F.col("actual") == actual, probability), levels, SKETCH_ACCURACY)
         for actual in (0, 1)
     )
-    cuts = usable.groupBy(*by).agg(F.sort_array(F.array_union(*class_cuts)).alias("cuts"))
-    located = usable.join(materialize(cuts.where(F.col("cuts").isNotNull())), list(by))
+    cuts = for_sketching(usable).groupBy(*by).agg(F.sort_array(F.array_union(*class_cuts)).alias("cuts"))
+    located = usable.join(as_lookup(materialize(cuts.where(F.col("cuts").isNotNull()))), list(by))
     located = with_edges_below(located, "cuts_below", probability, F.col("cuts"), 2 * (parts - 1))
     is_cut = probability.eqNullSafe(F.get("cuts", "cuts_below"))
     steps = located.groupBy(*by, "cuts_below", is_cut).agg(

@@ -14,18 +14,15 @@ from pyspark.sql import functions as F
 from creditloom.functions.numeric import constant, number
 from creditloom.operators.columns import stack_numbers, with_edges_below
 from creditloom.operators.quantiles import approximate_quantiles
+from creditloom.scale import shuffle_partitions
 
 RANGE = "value_range"
 RANGES_PER_PARTITION = 4
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_boundaries(df: DataFrame, column: str) -> list[float]:
     """Rising values that cut ``column`` into a few ranges per shuffle partition. Hot values repeat."""
-    ranges = RANGES_PER_PARTITION * _shuffle_partitions(df.sparkSession)
+    ranges = RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     return approximate_quantiles(df, [column], ranges, accuracy=4 * ranges)[column][1:-1]
 
 
@@ -94,7 +91,7 @@ def with_dense_ranks(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame
     )
 
     hot_values = [value for value, repeats in Counter(boundaries).items() if repeats > 1]
-    partitions = _shuffle_partitions(df.sparkSession)
+    partitions = shuffle_partitions(df.sparkSession)
 
     def salts(value: Column) -> Column:
         return F.when(value.isNull() | value.isin(hot_values), partitions).otherwise(1)

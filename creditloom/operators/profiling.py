@@ -4,24 +4,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
 
-from creditloom.functions.numeric import number, percent
+from creditloom.functions.numeric import constant, number, percent
+from creditloom.operators.columns import floating_columns
+from creditloom.schema import TIMESTAMP
 
 
-def _is_floating(field: StructField) -> bool:
-    return isinstance(field.dataType, (DoubleType, FloatType))
+def _present(df: DataFrame, name: str) -> Column:
+    return number(name) if name in floating_columns(df) else F.col(name)
 
 
-def _present(field: StructField) -> Column:
-    return number(field.name) if _is_floating(field) else F.col(field.name)
-
-
-def _as_text(field: StructField) -> Column:
+def _as_text(df: DataFrame, name: str) -> Column:
     """Text that is equal exactly when the values are: -0.0 is 0.0, and no time zone is involved."""
-    if isinstance(field.dataType, TimestampType):
-        return F.unix_micros(field.name).cast("string")
-    return (_present(field) + 0.0 if _is_floating(field) else _present(field)).cast("string")
+    if df.schema[name].dataType == TIMESTAMP:
+        return F.unix_micros(name).cast("string")
+    return (number(name) + 0.0 if name in floating_columns(df) else F.col(name)).cast("string")
 
 
 def summarize_columns(df: DataFrame, aggregates: Mapping[str, Mapping[str, Column]]) -> DataFrame:
@@ -40,7 +37,7 @@ def missing_values(df: DataFrame) -> DataFrame:
             "column_no": F.lit(position).cast("bigint"),
             "data_type": F.lit(field.dataType.simpleString()),
             "row_count": F.count("*"),
-            "present_count": F.count(_present(field)),
+            "present_count": F.count(_present(df, field.name)),
         }
         for position, field in enumerate(df.schema, start=1)
     }
@@ -52,7 +49,7 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 def missing_patterns(df: DataFrame) -> DataFrame:
     """Rows per set of columns that are missing together. Complete rows have the empty pattern."""
-    gaps = [_present(field).isNull() for field in df.schema]
+    gaps = [_present(df, name).isNull() for name in df.columns]
     pattern = F.concat_ws(",", *map(F.when, gaps, df.columns)).alias("pattern")
     width = sum(gap.cast("bigint") for gap in gaps).alias("missing_columns")
     counts = df.groupBy(pattern, width).agg(F.count("*").alias("row_count"))
@@ -65,14 +62,14 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The key includes the value and counts are combined before the shuffle, so neither a column of
     unique ids nor one that is nearly constant loads a single task.
     """
-    texts = df.select(*(_as_text(df.schema[name]).alias(name) for name in columns))
+    texts = df.select(*(_as_text(df, name).alias(name) for name in columns))
     stacked = texts.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
     return stacked.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
 def describe_values(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """From ``value_counts``: each column's values, distinct values and commonest one (the smallest on ties)."""
-    names = F.explode(F.lit(list(columns))).alias("column_name")
+    names = F.explode(constant(list(columns), "array<string>")).alias("column_name")
     every_column = counts.sparkSession.range(1, numPartitions=1).select(names)
     rows, value = F.col("row_count"), F.col("value")
     return (

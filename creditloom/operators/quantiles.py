@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant, number
 from creditloom.operators.columns import for_slot, stack_numbers, with_edges_below
+from creditloom.scale import for_sketching
 
 # For each column its quantiles at the levels 0, 1/parts, ..., 1; none for a column without values.
 Quantiles = dict[str, list[float]]
@@ -60,7 +61,7 @@ def approximate_quantiles(
         inner = [F.percentile_approx(value, levels, accuracy)] if parts > 1 else []
         return F.concat(F.array(F.min(value)), *inner, F.array(F.max(value)))
 
-    found = df.agg(*(F.array_compact(cuts(number(name))) for name in columns)).first()
+    found = for_sketching(df).agg(*(F.array_compact(cuts(number(name))) for name in columns)).first()
     return {name: values or [] for name, values in zip(columns, found)}
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.money import cent_remainder, rounded_money_total, whole_cents
-from creditloom.functions.numeric import bin_number
+from creditloom.functions.numeric import by_bin
 from creditloom.functions.temporal import whole_days_between
 from creditloom.operators.binning import distinct_edges
 from creditloom.operators.ordering import with_dense_ranks
@@ -82,10 +82,8 @@ def with_rfm_scores(rfm: DataFrame, quantiles: QuantileMethod = exact_quantiles)
     measures = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
     oriented = rfm.withColumns(measures)
     edges = distinct_edges(quantiles(oriented, list(measures), SCORE_LEVELS))
-    scores = {
-        name: F.coalesce(bin_number(name, edges[name][1:-1]) + 1, F.lit(1)).cast("bigint")
-        for name in measures
-    }
+    levels = range(1, SCORE_LEVELS + 1)
+    scores = {name: by_bin(name, edges[name][1:-1], levels, missing=1).cast("bigint") for name in measures}
     return (
         oriented.withColumns(scores)
         .withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))

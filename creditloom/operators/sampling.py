@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant
 from creditloom.operators.columns import floating_columns
+from creditloom.scale import shuffle_partitions
 from creditloom.sources.storage import materialize
 
 SEED = 42
@@ -212,7 +213,6 @@ def _number_copies(df: DataFrame) -> DataFrame:
     few = counted.where(copies <= COPIES_PER_TASK).withColumn("_first", F.lit(0).cast("bigint"))
     run_starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK)))
     many = counted.where(copies > COPIES_PER_TASK).withColumn("_first", run_starts)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = few.unionByName(many.repartition(partitions, "_fingerprint", "_first"))
+    runs = few.unionByName(many.repartition(shuffle_partitions(df.sparkSession), "_fingerprint", "_first"))
     last = F.least(copies, F.col("_first") + COPIES_PER_TASK) - 1
     return runs.select(*df.columns, F.explode(F.sequence("_first", last)).alias("_copy"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.profiling import summarize_columns
+from creditloom.scale import for_sketching
 
 # 2^14 registers give a standard error of about 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -21,7 +22,7 @@ def approximate_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, HLL_LOG_REGISTERS))
         return {"value_count": F.count(name), "distinct_estimate": estimate}
 
-    return summarize_columns(df, {name: counts(name) for name in columns})
+    return summarize_columns(for_sketching(df), {name: counts(name) for name in columns})
 
 
 def approximate_frequent_values(df: DataFrame, columns: Sequence[str], share: float = FREQUENT_SHARE) -> DataFrame:
@@ -39,6 +40,6 @@ def approximate_frequent_values(df: DataFrame, columns: Sequence[str], share: fl
         )
         return {"value_count": F.count(name), "leaders": leaders}
 
-    sketches = summarize_columns(df, {name: sketch(name) for name in columns})
+    sketches = summarize_columns(for_sketching(df), {name: sketch(name) for name in columns})
     leaders = sketches.select("column_name", F.inline("leaders").alias("id_value", "estimated_rows"), "value_count")
     return leaders.where(F.col("estimated_rows") >= 0.75 * share * F.col("value_count"))

@@ -94,3 +94,9 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of the labelled customers, with the share of high risks in each."""
     labeled = read_table(spark, data_dir, "labeled_customers")
     return segmentation.cluster_profile(segmentation.segment(labeled))
+
+
+def cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks of a chart that shows the labelled customers' segments and where the high risks lie."""
+    labeled = read_table(spark, data_dir, "labeled_customers")
+    return segmentation.cluster_scatter(segmentation.segment(labeled))

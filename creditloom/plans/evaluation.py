@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.leaderboard import publish_leaderboard
-from creditloom.models.evaluation import evaluate_scorecards
+from creditloom.models.evaluation import evaluate_models
 from creditloom.models.scorecard import load_scorecards
 from creditloom.operators import decisions, metrics
 from creditloom.schema import CUSTOMER_KEY, RISK_LABEL
@@ -63,4 +63,4 @@ def loan_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every stored model on the labelled customers."""
     labeled = read_table(spark, data_dir, "labeled_customers")
-    return evaluate_scorecards(load_scorecards(spark, data_dir), labeled, RISK_LABEL)
+    return evaluate_models(load_scorecards(spark, data_dir), labeled, RISK_LABEL)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.scoring import decide, score_table
 from creditloom.models.scorecard import load_scorecard, load_terms
+from creditloom.operators.columns import align_features
 from creditloom.operators.customers import customer_features
 from creditloom.schema import CUSTOMER_KEY
 from creditloom.sources.requests import request_values
@@ -16,6 +17,13 @@ SERVED_MODEL = "tuned_v1"
 NEXT_MODEL = "tuned_v2"
 
 
+def aligned_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application as the batch model sees it: one row per feature, absent ones as 0."""
+    features = load_scorecard(spark, data_dir, BATCH_MODEL).features
+    aligned = align_features(read_table(spark, data_dir, "applicants"), features)
+    return aligned.unpivot("application_id", features, "feature", "feature_value")
+
+
 def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability, score and offer for every application; none where a needed value is missing."""
     model = load_scorecard(spark, data_dir, BATCH_MODEL).without_filling()

@@ -52,17 +52,18 @@ def request_answers(model: str) -> str:
 
 REQUEST_VALUES = _request_values("tuned_v1")
 
+ALIGNED_APPLICANTS = f"""
+SELECT application_id, feature, if(feature IN {APPLICANT_FEATURES}, x, 0) AS feature_value
+FROM (SELECT application_id,
+             unnest((SELECT list(feature) FROM risk_model_terms WHERE model_name = 'baseline')) AS feature
+      FROM applicants)
+LEFT JOIN ({stacked("applicants", APPLICANT_FEATURES, "application_id")}) USING (application_id, feature)
+"""
+
 APPLICANT_OFFERS = f"""
-WITH needed AS (
-    SELECT application_id,
-           unnest((SELECT list(feature) FROM risk_model_terms WHERE model_name = 'baseline')) AS feature
-    FROM applicants
-), terms AS (
-    SELECT application_id, intercept,
-           coefficient * (if(feature IN {APPLICANT_FEATURES}, x, 0) - center) / spread AS term
-    FROM needed
-    LEFT JOIN ({stacked("applicants", APPLICANT_FEATURES, "application_id")}) USING (application_id, feature)
-    JOIN risk_model_terms USING (feature) JOIN risk_models USING (model_name)
+WITH terms AS (
+    SELECT application_id, intercept, coefficient * (feature_value - center) / spread AS term
+    FROM ({ALIGNED_APPLICANTS}) JOIN risk_model_terms USING (feature) JOIN risk_models USING (model_name)
     WHERE model_name = 'baseline'
 ), scored AS (
     SELECT application_id,

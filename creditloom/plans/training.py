@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs import training
 from creditloom.jobs.lending_chain import run_lending_chain
-from creditloom.models import evaluation
+from creditloom.models import classifiers, evaluation
 from creditloom.models.families import Family, ForestFamily, LogisticFamily
 from creditloom.models.preprocessing import FeatureList, WoeEncoder, woe_name
 from creditloom.models.risk_model import RiskModel
@@ -31,6 +31,11 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labeled_customers")
 
 
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unbalanced the label is, and the row weights that make up for it."""
+    return classifiers.class_weights(_labeled(spark, data_dir), RISK_LABEL)
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the balanced logistic model on all customers, and show its terms."""
     model = LogisticFamily(FEATURES).fit(_labeled(spark, data_dir))

@@ -11,9 +11,10 @@ from creditloom.functions.money import cent_remainder, money_total, whole_cents
 from creditloom.functions.numeric import constant
 from creditloom.functions.parsing import parse_as, without_null_words
 from creditloom.operators.columns import evaluated_once
+from creditloom.scale import as_lookup
 from creditloom.schema import BIGINT, DOUBLE, EXPORT_LINES, EXPORT_RECORDS, TEXT, TIMESTAMP, TRANSACTIONS
-from creditloom.sources.storage import materialize
-from creditloom.sources.tables import Source, is_csv, literal_table, open_table
+from creditloom.sources.storage import materialize, new_scratch_folder
+from creditloom.sources.tables import Source, is_csv, literal_table, open_table, replacing, write_table
 
 COLUMNS = TRANSACTIONS.fieldNames()
 
@@ -34,25 +35,25 @@ def text_with_position(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, scratch: str) -> DataFrame:
     """Turn ``text_with_position`` into export lines, without gathering a file in one task.
 
-    Lines of one split get consecutive ids, which are stored so that they cannot change. A line's
-    number is then its place in the split plus the lines of the file's earlier splits.
+    Lines of one split get consecutive ids, which are stored in ``scratch`` so that they cannot change.
+    A line's number is then its place in the split plus the lines of the file's earlier splits.
     """
-    lines = materialize(text.withColumn("line_id", F.monotonically_increasing_id()))
+    lines = write_table(text.withColumn("line_id", F.monotonically_increasing_id()), f"{scratch}/lines")
     split = ["file_path", "split_start"]
     sizes = lines.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
-    shifts = materialize(sizes.select(*split, (lines_before + 1 - F.col("first_id")).alias("shift")))
-    numbered = lines.join(shifts, split).withColumn("line_no", F.col("line_id") + F.col("shift"))
-    return numbered.select(*EXPORT_LINES.fieldNames())
+    shifts = sizes.select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
+    shifted = lines.join(as_lookup(write_table(shifts, f"{scratch}/shifts")), split)
+    return shifted.withColumn("line_no", F.col("line_id") + F.col("shift")).select(*EXPORT_LINES.fieldNames())
 
 
 def open_export_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Export lines from a table of them, or from headed CSV files."""
     if is_csv(spark, source):
-        return number_lines(text_with_position(spark.read.text(source)))
+        return number_lines(text_with_position(spark.read.text(source)), new_scratch_folder(spark))
     return open_table(spark, source)
 
 
@@ -61,13 +62,12 @@ def _is_record() -> Column:
 
 
 def _split_fields(line: Column) -> Column:
-    """The fields without enclosing quotes; null if quotes are broken. Most lines need no pattern."""
-    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
-
-
-def _field_text(field: Column) -> Column:
-    return F.replace(without_null_words(field), F.lit('""'), F.lit('"'))
+    """The text of each field, null where it has no value; no fields if the quoting is broken."""
+    between_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_BEFORE_COMMA))
+    unquoted = F.transform(between_quotes, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    # Most lines have no quotes and need no pattern.
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
+    return F.transform(fields, without_null_words)
 
 
 def _is_well_formed(fields: Column) -> Column:
@@ -82,14 +82,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     and ``bad_value`` show the leftmost such field.
     """
     fields, bad_field = F.col("fields"), F.col("bad_field")
-    typed = (
-        lines.withColumn("fields", _split_fields(F.col("raw_line")))
-        .withColumns({f"{name}_text": _field_text(F.get(fields, i)) for i, name in enumerate(COLUMNS)})
-        .withColumns({f.name: parse_as(F.col(f"{f.name}_text"), f.dataType) for f in TRANSACTIONS})
-    )
+    texts = [F.get(fields, position) for position in range(len(COLUMNS))]
+    values = {field.name: parse_as(text, field.dataType) for field, text in zip(TRANSACTIONS, texts)}
+    typed = lines.withColumn("fields", _split_fields(F.col("raw_line"))).withColumns(values)
 
     misfits = (
-        F.when(F.col(f"{field.name}_text").isNotNull() & F.col(field.name).isNull(), position)
+        F.when(texts[position].isNotNull() & F.col(field.name).isNull(), position)
         for position, field in enumerate(TRANSACTIONS)
         if field.dataType != TEXT
     )
@@ -106,7 +104,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "raw_line": F.col("raw_line"),
         "reason": F.col("reason"),
         "column_name": F.get(constant(COLUMNS, "array<string>"), bad_field),
-        "bad_value": _field_text(F.get(fields, bad_field)),
+        "bad_value": F.get(fields, bad_field),
     }
     if_rejected = {name: F.when(F.col("status") == "rejected", value) for name, value in evidence.items()}
     return judged.withColumns(if_rejected).select(*EXPORT_RECORDS.fieldNames())
@@ -123,8 +121,7 @@ def write_records(lines: DataFrame, path: str) -> DataFrame:
     One pass fills a folder per status: ``status=accepted`` is the typed transaction table and
     ``status=rejected`` its quarantine. They are committed together, so they cannot disagree.
     """
-    writer = parse_lines(lines).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("status").parquet(path)
+    replacing(parse_lines(lines), path).partitionBy("status").parquet(path)
     return read_records(lines.sparkSession, path)
 
 
@@ -159,15 +156,11 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     ``inferred_type`` must hold every field, so one stray word makes a column a string;
     ``usual_type`` is what most fields are. Repeats of a file's own header are left out.
     """
-    # Stored first, so that Spark knows its size and can spare the lines a shuffle.
-    headers = materialize(lines.where(F.col("line_no") == 1).select("file_name", "raw_line"))
+    headers = as_lookup(materialize(lines.where(F.col("line_no") == 1).select("file_name", "raw_line")))
     records = lines.where(_is_record()).join(headers, ["file_name", "raw_line"], "left_anti")
     fields = F.col("fields")
-    texts = (
-        records.select(_split_fields(F.col("raw_line")).alias("fields"))
-        .select(F.posexplode(F.when(_is_well_formed(fields), fields)).alias("slot", "field"))
-        .select("slot", _field_text(F.col("field")).alias("text"))
-    )
+    split = records.select(_split_fields(F.col("raw_line")).alias("fields"))
+    texts = split.select(F.posexplode(F.when(_is_well_formed(fields), fields)).alias("slot", "text"))
 
     kind = F.when(F.col("text").isNull(), "null")
     for data_type in (BIGINT, DOUBLE, TIMESTAMP, TEXT):

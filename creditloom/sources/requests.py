@@ -3,12 +3,14 @@
 A bad request becomes a row with an ``error``, so it can never stop a job or a stream.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import constant, infinity_to_nan
 from creditloom.functions.parsing import parse_double
 from creditloom.operators.columns import evaluated_once
 
@@ -16,37 +18,68 @@ BAD_BODY = "bad_body"
 BAD_VALUE = "bad_value"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_SECRET = f"m{uuid.uuid4().hex[:16]}"
+# An object as the text of each member. Repeated names all stay, and a lookup would find the first.
 _MEMBERS = "map<string,string>"
 _STRING_LIKE_AN_OBJECT = r'"(?=\{|\\u007[bB])'
 
 
-def _last_position(members: Column, name: str) -> Column:
-    """Where ``name`` last occurs, counted from the end; 0 if absent. A map lookup would find the first."""
-    return F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
+def _with_json(df: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add ``name``, the JSON object in ``text``; null unless that is strict JSON of this type and no more.
 
-
-def _member_at(members: Column, position: Column) -> Column:
-    return F.get(F.map_values(members), F.size(members) - position)
+    Spark stops reading after one value. So the text is put in a list, ahead of an object with a
+    member that no sender can know. The parser gets there only if nothing trails the value.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":""}}]}}'))
+    parsed = df.withColumn(name, F.from_json(wrapped, f"{_SECRET} array<{data_type}>, fault string", _STRICT_JSON))
+    objects = F.col(name)[_SECRET]
+    is_whole = F.col(name)["fault"].isNull() & F.get(objects, 1)[_SECRET].isNotNull()
+    return parsed.withColumn(name, F.when(is_whole, F.get(objects, 0)))
 
 
-def _with_features_object(requests: DataFrame) -> DataFrame:
-    """Add ``_members``, the text of each member of ``features``; null unless the body is as it must be.
+def _with_plain_reading(requests: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``_plain`` for the usual body, whose needed values are bare numbers or absent, in one parse.
 
-    Spark gives nested values and strings alike as text, and stops reading after one JSON value. So
-    a string that opens like an object first gets a leading space, and the body is followed by a
-    secret end mark, which the parser reaches only if nothing trails the body.
+    A reading has the features' ``values``, with NaN for one that does not fit, and ``absent`` flags.
     """
-    end_mark = uuid.uuid4().hex
-    body = F.regexp_replace("body", _STRING_LIKE_AN_OBJECT, '" ')
-    wrapped = F.concat(F.lit('{"parts":['), body, F.lit(f',{{"{end_mark}":0}}]}}'))
-    parsed = requests.withColumn("_json", F.from_json(wrapped, f"parts array<{_MEMBERS}>, fault string", _STRICT_JSON))
+    numbers = ", ".join(f"`{name}` double" for name in features)
+    without_nulls = F.when(~F.col("body").contains("null"), F.col("body"))
+    parsed = _with_json(requests, "_plain", without_nulls, f"struct<features struct<{numbers}>, {_SECRET} string>")
+    given = [F.col(f"_plain.features.`{name}`") for name in features]
+    reading = F.struct(
+        F.array(*(F.coalesce(infinity_to_nan(value), F.lit(0.0)) for value in given)).alias("values"),
+        F.array(*map(F.isnull, given)).alias("absent"),
+    )
+    return parsed.withColumn("_plain", F.when(F.col("_plain.features").isNotNull(), reading))
+
+
+def _with_careful_reading(requests: DataFrame, body: Column, features: Sequence[str]) -> DataFrame:
+    """Add ``_careful``, the reading of any body, member by member; null if it has no features object.
 
-    top = F.get("_json.parts", 0)
-    is_strict = F.col("_json.fault").isNull() & F.map_contains_key(F.get("_json.parts", 1), end_mark)
-    features = F.when(is_strict, _member_at(top, _last_position(top, "features")))
-    text = F.col("_features")
-    members = F.from_json(F.when(text.startswith("{"), text), _MEMBERS)
-    return parsed.withColumn("_features", features).select(*requests.columns, members.alias("_members"))
+    Objects and strings alike come as text here, so a string that opens like an object first gets a
+    leading space.
+    """
+    top = _with_json(requests, "_top", F.regexp_replace(body, _STRING_LIKE_AN_OBJECT, '" '), _MEMBERS)
+    candidates = F.filter(F.map_entries("_top"), lambda member: member["key"] == "features")
+    members = F.from_json(F.when(F.col("_text").startswith("{"), F.col("_text")), _MEMBERS)
+    last_first = {"_names": F.reverse(F.map_keys("_members")), "_texts": F.reverse(F.map_values("_members"))}
+    places = F.transform(constant(list(features), "array<string>"), lambda name: F.array_position("_names", name))
+
+    def value_at(place: Column) -> Column:
+        text = F.get("_texts", (place - 1).cast("int"))
+        return F.when(place == 0, 0.0).when(text.isNotNull(), F.coalesce(parse_double(text), F.lit(math.nan)))
+
+    reading = F.struct(
+        F.transform("_places", value_at).alias("values"),
+        F.transform("_places", lambda place: place == 0).alias("absent"),
+    )
+    return (
+        top.withColumn("_text", F.try_element_at(candidates, F.lit(-1))["value"])
+        .withColumn("_members", members)
+        .withColumns(last_first)
+        .withColumn("_places", F.when(F.col("_names").isNotNull(), places))
+        .withColumn("_careful", F.when(F.col("_places").isNotNull(), reading))
+    )
 
 
 def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -55,26 +88,16 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     A value may be a finite number, bare or as a string, or null. An absent feature is 0. Of repeated
     names the last counts, and other members are ignored. With an error, all values are null.
     """
-    members = F.col("_members")
-    places = [F.col(f"_place_{i}") for i in range(len(features))]
-    texts = [F.col(f"_text_{i}") for i in range(len(features))]
-    values = (F.when(place == 0, 0.0).otherwise(parse_double(text)) for place, text in zip(places, texts))
-    parsed = (
-        _with_features_object(requests)
-        .withColumns({f"_place_{i}": _last_position(members, name) for i, name in enumerate(features)})
-        .withColumns({f"_text_{i}": _member_at(members, place) for i, place in enumerate(places)})
-        .withColumns(dict(zip(features, values)))
-    )
-
-    misfits = F.array(*(text.isNotNull() & F.col(name).isNull() for name, text in zip(features, texts)))
-    error = F.when(members.isNull(), BAD_BODY).when(F.array_contains(misfits, True), BAD_VALUE)
-    is_valid = F.col("error").isNull()
-    return parsed.withColumn("error", evaluated_once(error)).select(
-        *requests.columns,
-        *(F.when(is_valid, F.col(name)).alias(name) for name in features),
-        F.when(is_valid, F.array(*(place == 0 for place in places))).alias("absent"),
-        "error",
+    unsettled = F.when(F.col("_plain").isNull(), F.col("body"))
+    read = _with_careful_reading(_with_plain_reading(requests, features), unsettled, features)
+    reading = F.coalesce("_plain", "_careful")
+    error = F.when(reading.isNull(), BAD_BODY).when(F.array_contains(reading["values"], math.nan), BAD_VALUE)
+    valid = F.when(F.col("error").isNull(), reading)
+    checked = read.withColumn("error", evaluated_once(error)).withColumns(
+        {"_values": valid["values"], "absent": valid["absent"]}
     )
+    values = (F.get("_values", position).alias(name) for position, name in enumerate(features))
+    return checked.select(*requests.columns, *values, "absent", "error")
 
 
 def request_values(requests: DataFrame, features: Sequence[str]) -> DataFrame:

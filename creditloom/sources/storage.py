@@ -92,3 +92,11 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = new_scratch_folder(spark)
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared folder. Unlike ``materialize``, it keeps partitions and order."""
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

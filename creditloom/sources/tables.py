@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -39,9 +39,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema.TABLES[name]).parquet(table_path(folder, name))
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table which an earlier run wrote to ``path``, and refuses anything else there."""
+    found = first_file_name(df.sparkSession, path)
+    if found and not found.startswith("part-"):
+        raise FileExistsError(f"{path} holds {found}, which is not the output of an earlier run.")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -53,7 +61,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], column
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder of headed CSV files at ``path`` and return it as stored, value for value."""
     options = {**_CSV_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    df.write.mode("overwrite").options(**options).csv(path)
+    replacing(df, path).options(**options).csv(path)
     reader = df.sparkSession.read.schema(df.schema).options(**options)
     return reader.csv(path, multiLine=True, nullValue=_NO_NULL_WORD)
 

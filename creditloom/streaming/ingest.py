@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.schema import EXPORT_LINES
 from creditloom.sources.exports import number_lines, read_records, text_with_position, write_records
+from creditloom.sources.storage import new_scratch_folder
 from creditloom.streaming.runner import Arrivals
 
 
@@ -16,9 +17,10 @@ def start_export_ingest(spark: SparkSession, exports: Arrivals, output: str) ->
     """
     is_raw = exports.format == "text"
     lines = text_with_position(exports.read(spark, "value string")) if is_raw else exports.read(spark, EXPORT_LINES)
+    scratch = new_scratch_folder(spark)
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        write_records(number_lines(batch) if is_raw else batch, f"{output}/records/batch={batch_no}")
+        write_records(number_lines(batch, scratch) if is_raw else batch, f"{output}/records/batch={batch_no}")
 
     return exports.start(lines.writeStream.foreachBatch(load), output)
 

@@ -73,6 +73,7 @@ ODD_BODIES = [
     '{"features": {"recency": 01}}',
     '{"features": {"recency": 1}} trailing',
     '{"features": {"recency": 1}}]}',
+    '{"features": {"recency": 1}}, {}], "more": [{}',
     '{"features": {"recency": 1}}, {"features": {}}',
     '{"features": {"other": NaN}}',
     '{"features": "{\\"recency\\": 1}"}',

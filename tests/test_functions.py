@@ -43,7 +43,8 @@ def test_extreme_log_odds_are_no_error(spark):
 @pytest.mark.parametrize(("edges", "expected"), [([-1e-7, 2.0], [0, 0, 1, 2]), ([], [0, 0, 0, 0])])
 def test_a_value_on_an_edge_takes_the_lower_bin(spark, edges, expected):
     values = [-9.0, -1e-7, 2.0, 2.5, None, NAN]
-    assert evaluate(spark, lambda _: numeric.bin_number("x", edges), values, "double") == [*expected, None, None]
+    found = evaluate(spark, lambda _: numeric.by_bin("x", edges, range(3), missing=-1), values, "double")
+    assert found == [*expected, -1, -1]
 
 
 @pytest.mark.parametrize(

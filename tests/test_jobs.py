@@ -36,7 +36,7 @@ def test_csv_files_load_like_their_lines_and_a_rerun_doubles_nothing(spark, awkw
     loaded = ingest_exports(spark, str(landing), output)
     good = run_sql(ingest_sql.ACCEPTED_TRANSACTIONS, awkward_dir).drop_columns("line_id")
     assert_same_rows(loaded.transactions.drop("line_id"), good)
-    assert_same_rows(open_transactions(spark, output), good)
+    assert_same_rows(open_transactions(spark, f"{output}/records"), good)
     bad = run_sql(ingest_sql.REJECTED_RECORDS, awkward_dir).drop_columns("line_id")
     assert_same_rows(loaded.quarantine.drop("line_id"), bad)
 

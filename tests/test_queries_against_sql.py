@@ -17,6 +17,8 @@ from creditloom.plans import (
     scoring_sql,
     streams,
     streams_sql,
+    training,
+    training_sql,
 )
 from tests.support import assert_same_rows, run_sql
 
@@ -49,6 +51,7 @@ CASES = [
     (encoding.top_correlated, encoding_sql.TOP_CORRELATED),
     (encoding.feature_correlation_matrix, encoding_sql.FEATURE_CORRELATION_MATRIX),
     (encoding.build_rule_model_matrix, encoding_sql.RULE_MODEL_MATRIX),
+    (training.class_weights, training_sql.CLASS_WEIGHTS),
     (evaluation.binary_metrics, evaluation_sql.BINARY_METRICS),
     (evaluation.class_report, evaluation_sql.CLASS_REPORT),
     (evaluation.roc_curve, evaluation_sql.ROC_CURVE),
@@ -57,6 +60,7 @@ CASES = [
     (evaluation.credit_decisions, evaluation_sql.CREDIT_DECISIONS),
     (evaluation.loan_tier_outcomes, evaluation_sql.LOAN_TIER_OUTCOMES),
     (evaluation.evaluate_stored_models, evaluation_sql.STORED_MODEL_METRICS),
+    (scoring.aligned_applicants, scoring_sql.ALIGNED_APPLICANTS),
     (scoring.score_applicants, scoring_sql.APPLICANT_OFFERS),
     (scoring.score_customers, scoring_sql.CUSTOMER_DECISIONS),
     (scoring.validate_requests, scoring_sql.REQUEST_VALUES),

@@ -73,6 +73,16 @@ def test_the_cluster_profile_can_be_rebuilt_from_its_means(spark, any_dir):
     assert distances.min(axis=1).sum() <= 1.01 * brute_force.typical_k_means_cost(points_of(customers))
 
 
+def test_scatter_marks_account_for_every_customer(spark, awkward_dir):
+    marks = queries.cluster_scatter(spark, awkward_dir).toPandas()
+    customers, axes = brute_force.labeled_customers(awkward_dir).dropna(subset=MEASURES), ["frequency", "monetary"]
+    assert len(marks) < len(customers) == marks.customers.sum()
+    assert (set(marks.cluster), marks.high_risks.sum()) == ({0, 1, 2}, customers.is_high_risk.sum())
+    np.testing.assert_allclose(marks.customers @ marks[axes], customers[axes].sum())
+    for point in customers[axes].to_numpy():
+        assert np.isclose(marks[axes], point, rtol=0.13, atol=0.13).all(axis=1).any()
+
+
 def test_label_agreement_is_the_cross_table_of_both_labels(spark, any_dir):
     cell = ["cluster", "default_proxy"]
     found = queries.proxy_label_agreement(spark, any_dir).toPandas().set_index(cell, drop=False).sort_index()

@@ -46,6 +46,13 @@ def test_a_clean_csv_with_a_bad_value_fails_loudly(spark, tmp_path):
         tables.open_transactions(spark, str(tmp_path))
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_fields_are_unquoted_but_not_trimmed(spark):
     fields = {'"a, ""b"""': 'a, "b"', " pad ": " pad ", '""""': '"', '""': None, '"NULL"': None, "Null": "Null"}
     parsed = parse(spark, *(record(product_category=field) for field in fields))
