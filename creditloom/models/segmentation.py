@@ -1,20 +1,16 @@
 """K-means segments on recency, frequency and monetary value, and the risk label they give."""
 
-from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasMaxIter, HasSeed
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.concurrency import map_concurrently
-from creditloom.functions.numeric import constant, number
-from creditloom.models.layout import fixed_layout
+from creditloom.functions.numeric import constant
 from creditloom.models.preprocessing import PopulationScaler, PopulationScalerModel
 from creditloom.models.stage import Stage, param
+from creditloom.operators.k_means import Centres, k_means, squared_distance_sql, with_nearest
 from creditloom.operators.rfm import mean_measures
 from creditloom.operators.sampling import SEED
 from creditloom.schema import CUSTOMER_KEY, RFM_MEASURES, RISK_LABEL, RULE_LABEL
@@ -26,23 +22,17 @@ MAX_ITERATIONS = 300
 LEAST_ENGAGED = 0
 SCATTER_STEPS = 20
 
-_BREAK_EVEN_ROWS = 40_000
-_COST_DIGITS = 9
+_AXES = [f"_scaled_{name}" for name in RFM_MEASURES]
 
 
-def _squared_distance(point: Sequence[Column], centre: Sequence[float | Column]) -> Column:
-    gaps = [coordinate - middle for coordinate, middle in zip(point, centre)]
-    return sum(gap * gap for gap in gaps)
-
-
-def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
-    distances = F.array(*(_squared_distance(point, centre) for centre in centres))
-    return F.array_position(distances, F.array_min(distances)) - 1
+def _with_point(customers: DataFrame, scaler: PopulationScalerModel) -> DataFrame:
+    """Mirroring recency so that more is better would change no distance, so it is left as it is."""
+    return customers.withColumns(dict(zip(_AXES, map(scaler.scaled, RFM_MEASURES))))
 
 
-def _point(scaler: PopulationScalerModel) -> list[Column]:
-    """Mirroring recency so that more is better would change no distance, so it is left as it is."""
-    return [scaler.scaled(name) for name in RFM_MEASURES]
+def _with_cluster(points: DataFrame, centroids: Centres) -> DataFrame:
+    located = points.withColumn("centres", constant(centroids, "array<array<double>>"))
+    return with_nearest(located, _AXES, len(centroids)).drop("centres", "squared_distance")
 
 
 def with_all_measures(customers: DataFrame) -> DataFrame:
@@ -59,12 +49,14 @@ class RfmSegmenterModel(Stage, Model):
     meanPoints = param("meanPoints", "standardised mean of each cluster's training customers")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaling = {name: self.getOrDefault(name) for name in ("centers", "spreads")}
-        point = _point(PopulationScalerModel(**scaling))
+        scaler = PopulationScalerModel(centers=self.getOrDefault(self.centers), spreads=self.getOrDefault(self.spreads))
         means = constant(self.getOrDefault(self.meanPoints), "array<array<double>>")
-        own_mean = [F.get(F.get(means, F.col("cluster").cast("int")), axis) for axis in range(len(point))]
-        clustered = dataset.withColumn("cluster", _nearest(point, self.getOrDefault(self.centroids)))
-        return clustered.withColumn("distance", F.sqrt(_squared_distance(point, own_mean)))
+        return (
+            _with_cluster(_with_point(dataset, scaler), self.getOrDefault(self.centroids))
+            .withColumn("_own_mean", F.get(means, F.col("cluster").cast("int")))
+            .withColumn("distance", F.sqrt(F.expr(squared_distance_sql(_AXES, "_own_mean"))))
+            .drop(*_AXES, "_own_mean")
+        )
 
 
 class RfmSegmenter(Stage, Estimator, HasMaxIter, HasSeed):
@@ -74,51 +66,28 @@ class RfmSegmenter(Stage, Estimator, HasMaxIter, HasSeed):
     every fit. Too few distinct points to fill all clusters is an error.
     """
 
-    keyCol = param("keyCol", "column that identifies a customer")
     k = param("k", "number of clusters")
     starts = param("starts", "number of independent starts")
 
     def __init__(self, **params: Any):
-        defaults = {"keyCol": CUSTOMER_KEY, "k": CLUSTERS, "starts": STARTS, "maxIter": MAX_ITERATIONS}
-        super().__init__(**{**defaults, "seed": SEED, **params})
+        super().__init__(**{"k": CLUSTERS, "starts": STARTS, "maxIter": MAX_ITERATIONS, "seed": SEED, **params})
 
     def _fit(self, dataset: DataFrame) -> RfmSegmenterModel:
-        k = self.getOrDefault(self.k)
+        k, starts = self.getOrDefault(self.k), self.getOrDefault(self.starts)
         customers = with_all_measures(dataset)
         scaler = PopulationScaler(inputCols=RFM_MEASURES).fit(customers)
-        point = _point(scaler)
-        for centroids in self._solutions_by_cost(customers, point):
-            clusters = customers.groupBy(_nearest(point, centroids).alias("centroid")).agg(
-                F.array(*(F.avg(number(name)) for name in ("frequency", "monetary"))).alias("engagement"),
-                F.avg(-number("recency")).alias("freshness"),
-                F.array(*map(F.avg, point)).alias("mean_point"),
-            )
-            ordered = sorted(clusters.collect(), key=lambda row: (row.engagement, row.freshness))
-            if len(ordered) == k:
-                return RfmSegmenterModel(
-                    centers=scaler.getOrDefault(scaler.centers),
-                    spreads=scaler.getOrDefault(scaler.spreads),
-                    centroids=[centroids[row.centroid] for row in ordered],
-                    meanPoints=[row.mean_point for row in ordered],
-                )
-        raise ValueError(f"Forming {k} clusters needs at least {k} customers with different measures.")
-
-    def _solutions_by_cost(self, customers: DataFrame, point: Sequence[Column]) -> list[list[list[float]]]:
-        """The centroids of every start, from the lowest sum of squared distances to the highest."""
-        key, k, rows = self.getOrDefault(self.keyCol), self.getOrDefault(self.k), customers.count()
-        if rows < k:
-            return []
-        vectors = customers.select(key, array_to_vector(F.array(*point)).alias("features"))
-        points = fixed_layout(vectors, key, rows, _BREAK_EVEN_ROWS)
-
-        def run(start: int) -> tuple[float, int, list[list[float]]]:
-            model = KMeans(k=k, maxIter=self.getMaxIter(), seed=self.getSeed() + start).fit(points)
-            # Rounded, so that noise in the last bits of a sum cannot change the winner.
-            cost = float(f"{model.summary.trainingCost:.{_COST_DIGITS}e}")
-            return cost, start, [centre.tolist() for centre in model.clusterCenters()]
-
-        solutions = map_concurrently(points.sparkSession, run, range(self.getOrDefault(self.starts)))
-        return [centroids for _, _, centroids in sorted(solutions)]
+        points = _with_point(customers, scaler)
+        centroids = k_means(points, _AXES, k, starts, self.getMaxIter(), self.getSeed())
+
+        engagement = F.array(F.avg("frequency"), F.avg("monetary"), -F.avg("recency")).alias("engagement")
+        means = _with_cluster(points, centroids).groupBy("cluster").agg(engagement, *map(F.avg, _AXES))
+        ordered = sorted(means.collect(), key=lambda row: row.engagement)
+        return RfmSegmenterModel(
+            centers=scaler.getOrDefault(scaler.centers),
+            spreads=scaler.getOrDefault(scaler.spreads),
+            centroids=[centroids[cluster] for cluster, *_ in ordered],
+            meanPoints=[mean_point for _, _, *mean_point in ordered],
+        )
 
 
 def segment(customers: DataFrame) -> DataFrame:

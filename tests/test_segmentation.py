@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.models.segmentation import RfmSegmenter, RfmSegmenterModel, segment, with_cluster_label
+from creditloom.operators import k_means
 from creditloom.plans import customers as queries
 from tests import brute_force
 from tests.support import assert_same_rows, column, table
@@ -27,7 +28,7 @@ def test_the_cluster_that_buys_least_often_is_high_risk(spark):
 @pytest.mark.parametrize("customers", [0, 2, 30])
 def test_fewer_than_three_distinct_points_are_refused(spark, customers):
     rows = [(f"c{i}", i % 2, 1, 1) for i in range(customers)]
-    with pytest.raises(ValueError, match="at least 3 customers"):
+    with pytest.raises(ValueError, match="too few to fill every cluster"):
         segment(table(spark, rows, CUSTOMERS))
 
 
@@ -38,6 +39,30 @@ def test_three_distinct_points_are_found_even_if_nearly_all_customers_are_alike(
     assert sorted(map(tuple, segmented.groupBy("cluster").count().collect())) == [(0, 4998), (1, 1), (2, 1)]
 
 
+def test_a_lone_very_large_customer_gets_a_cluster_whatever_the_seed(spark):
+    monetary = F.when(F.col("id") == 0, 1e7).otherwise(F.rand(1) * 1e3).alias("monetary")
+    measures = F.exp(F.randn(2)).alias("frequency"), (F.rand(3) * 365).alias("recency"), monetary
+    customers = spark.range(20_000).select(F.col("id").alias("customer_id"), *measures)
+    for seed in (1, 2):
+        sizes = RfmSegmenter(seed=seed).fit(customers).transform(customers).groupBy("cluster").count()
+        assert min(row["count"] for row in sizes.collect()) == 1
+
+
+def test_a_histogram_with_too_many_cells_is_coarsened_and_all_points_still_count(spark, monkeypatch):
+    monkeypatch.setattr(k_means, "MAX_CELLS", 70)
+    points = spark.range(3000).select(F.sinh(F.col("id") / 100).alias("x"))
+    centres = np.array(k_means.k_means(points, ["x"], k=2, starts=2, max_iterations=300, seed=1))
+    values = points.toPandas().to_numpy()
+    nearest = brute_force.squared_distances(values, centres).argmin(axis=1)
+    np.testing.assert_allclose(centres, [values[nearest == cluster].mean(axis=0) for cluster in range(2)])
+
+
+def test_points_that_one_outlier_squeezes_together_are_still_told_apart(spark):
+    points = spark.range(101).select(F.when(F.col("id") == 100, 10.0).otherwise(F.col("id") % 2 * 1e-9).alias("x"))
+    centres = k_means.k_means(points, ["x"], k=3, starts=2, max_iterations=300, seed=1)
+    np.testing.assert_allclose(centres, [[0], [1e-9], [10]])
+
+
 def test_segments_do_not_depend_on_the_layout_and_survive_saving(spark, awkward_dir, tmp_path):
     customers = spark.createDataFrame(queries.customer_rfm(spark, awkward_dir).dropna().toArrow())
     RfmSegmenter().fit(customers.repartition(5)).save(str(tmp_path / "segments"))
