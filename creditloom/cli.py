@@ -81,8 +81,8 @@ def _add_data_commands(commands) -> None:
         ("ingest", "load raw exports and quarantine bad records", _EXPORTS, ingest.ingest_exports),
         ("profile", "write the exploration reports", _TRANSACTIONS, profiling.profile_transactions),
         ("features", "build the basic customer table", _EXPORTS, features.build_credit_features),
-        ("rule-matrix", "build the model matrix for the rule label", _TRANSACTIONS, features.build_rule_model_matrix),
-        ("cluster-matrix", "label by clustering and build the matrix", _TRANSACTIONS, features.build_cluster_model_matrix),
+        ("rule-matrix", "label by the rule, build the matrix", _TRANSACTIONS, features.build_rule_model_matrix),
+        ("cluster-matrix", "label by cluster, build the matrix", _TRANSACTIONS, features.build_cluster_model_matrix),
     ]:
         _add_command(commands, name, purpose, source, _batch(job))
 

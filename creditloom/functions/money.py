@@ -1,6 +1,6 @@
 """Money sums that do not depend on the order of the rows.
 
-Adding doubles rounds differently in every order, which would move customers between ranks from
+A sum of doubles comes out differently in every order, which would move customers between ranks from
 one run to the next. An amount is therefore split into whole cents, which add up exactly, and a
 remainder that is 0 for ordinary prices. Unlike a decimal sum this stays in primitive arithmetic.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SMALLEST_REPORTED = 1e-200
+TIE_PLACES = 9
 
 
 def _as_double_sql(name: str) -> str:
@@ -51,6 +52,11 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
+def without_noise(value: Column) -> Column:
+    """Rounded so that results which differ only in their last bits count as tied."""
+    return round_half_even(value, TIE_PLACES)
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

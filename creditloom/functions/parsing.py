@@ -46,14 +46,14 @@ def parse_timestamp(text: Column) -> Column:
     length = F.length(text)
     sign = F.substring(text, -_OFFSET_LENGTH, 1)
     has_offset = (length > _DATE_LENGTH) & sign.isin("+", "-")
-    wall_clock = (
-        F.when(length == _DATE_LENGTH, F.concat(text, F.lit("T00:00:00")))
-        .when(has_offset, F.left(text, length - _OFFSET_LENGTH))
-        .otherwise(F.rtrim(text, F.lit("Z")))
+    in_utc = (
+        F.when(text.endswith("Z"), text)
+        .when(length == _DATE_LENGTH, F.concat(text, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(F.when(has_offset, F.left(text, length - _OFFSET_LENGTH)).otherwise(text), F.lit("Z")))
     )
     minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
     offset = F.when(~has_offset, 0).when(sign == "+", minutes).otherwise(-minutes)
-    as_if_utc = F.unix_micros(F.concat(wall_clock, F.lit("Z")).try_cast(TIMESTAMP))
+    as_if_utc = F.unix_micros(in_utc.try_cast(TIMESTAMP))
     return F.when(text.rlike(_ISO_TIME), F.timestamp_micros(as_if_utc - offset * MICROS_PER_MINUTE))
 
 

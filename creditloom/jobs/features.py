@@ -9,6 +9,7 @@ from creditloom.concurrency import run_concurrently
 from creditloom.jobs.ingest import ingest_exports
 from creditloom.models.matrix import MatrixEncoding, fit_matrix_encoding
 from creditloom.models.segmentation import cluster_profile, segment, with_cluster_label
+from creditloom.models.stage import save_pipeline
 from creditloom.operators.correlation import top_correlated
 from creditloom.operators.customers import customer_features, modelling_features
 from creditloom.schema import (
@@ -65,7 +66,7 @@ def _write_matrix(customers: DataFrame, label: str, output: str) -> ModelMatrix:
         run_concurrently(
             customers.sparkSession,
             lambda: write_csv(encoding.wide(customers, [CUSTOMER_KEY, label]), f"{output}/matrix"),
-            lambda: encoding.pipeline.write().overwrite().save(f"{output}/encoding"),
+            lambda: save_pipeline(encoding.pipeline, f"{output}/encoding"),
             lambda: write_table(encoding.information_values, f"{output}/information_value"),
         )
         return encoding

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.metrics import CONFUSION, RATES, evaluate
+from creditloom.operators.ordering import number_few_rows
 from creditloom.sources.storage import exists
 from creditloom.sources.tables import literal_table
 
@@ -69,9 +70,8 @@ class ModelRegistry:
         """Give the next free versions, in order of their start, to those of the runs that have none yet."""
         known = self.versions()
         latest = F.coalesce(known.agg(F.max("model_version")).scalar(), F.lit(0))
-        new = winners.join(known, "run_id", "left_anti")
-        place = F.row_number().over(Window.orderBy(*_IN_TIME))
-        entries = new.select((latest + place).alias("model_version"), "run_id", "model_type", "auc")
+        new = number_few_rows(winners.join(known, "run_id", "left_anti"), "place", _IN_TIME)
+        entries = new.select((latest + F.col("place")).alias("model_version"), "run_id", "model_type", "auc")
         entries.write.mode("append").parquet(f"{self.folder}/versions")
 
     def entry(self, version: int | None = None) -> dict:

@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.models.stage import save_pipeline
+
 
 class Scorer(Protocol):
     """Anything that turns raw features into risk probabilities, row by row, in a table or a stream."""
@@ -34,7 +36,7 @@ class RiskModel:
 
     def save(self, path: str) -> None:
         """Write the model with all its preprocessing, replacing one saved there before."""
-        self.pipeline.write().overwrite().save(path)
+        save_pipeline(self.pipeline, path)
 
     @property
     def features(self) -> Sequence[str]:

@@ -13,7 +13,7 @@ from creditloom.models.stage import Stage, param
 from creditloom.operators.k_means import Centres, k_means, squared_distance_sql, with_nearest
 from creditloom.operators.rfm import mean_measures
 from creditloom.operators.sampling import SEED
-from creditloom.schema import CUSTOMER_KEY, RFM_MEASURES, RISK_LABEL, RULE_LABEL
+from creditloom.schema import RFM_MEASURES, RISK_LABEL, RULE_LABEL
 from creditloom.sources.tables import literal_table
 
 CLUSTERS = 3

@@ -3,9 +3,10 @@
 from typing import Any
 
 from pyspark.ml.param import Param, Params
+from pyspark.ml.pipeline import PipelineModel, PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 
-from creditloom.sources.storage import write_text
+from creditloom.sources.storage import check_replaceable, write_text
 
 
 def param(name: str, doc: str) -> Param:
@@ -14,13 +15,28 @@ def param(name: str, doc: str) -> Param:
 
 
 class _MetadataWriter(DefaultParamsWriter):
-    """Writes the standard metadata file directly; the default runs a Python task per cluster core for it."""
+    """Writes the standard metadata file directly; the default runs Python once per cluster core to do it."""
 
-    def saveImpl(self, path: str) -> None:
-        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+    def saveImpl(self, path: str, params: dict[str, Any] | None = None) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession, paramMap=params)
         write_text(self.sparkSession, f"{path}/metadata/part-00000", metadata)
 
 
+class _PipelineWriter(_MetadataWriter):
+    def saveImpl(self, path: str) -> None:
+        stages = self.instance.stages
+        for index, stage in enumerate(stages):
+            stage.save(PipelineSharedReadWrite.getStagePath(stage.uid, index, len(stages), f"{path}/stages"))
+        super().saveImpl(path, {"stageUids": [stage.uid for stage in stages], "language": "Python"})
+
+
+def save_pipeline(pipeline: PipelineModel, path: str) -> None:
+    """Save for ``PipelineModel.load``, replacing an earlier pipeline. A half-saved one cannot be loaded."""
+    writer = _PipelineWriter(pipeline)
+    check_replaceable(writer.sparkSession, path)
+    writer.overwrite().save(path)
+
+
 class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """Takes its parameters as keywords and keeps all its state in them, so it is saved as readable JSON."""
 

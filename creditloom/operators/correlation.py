@@ -10,9 +10,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import constant, number
-from creditloom.operators.evidence import TIE_PLACES
-from creditloom.operators.ordering import top_rows
+from creditloom.functions.numeric import constant, number, without_noise
+from creditloom.operators.ordering import number_few_rows
 
 MIN_SELECTED_CORRELATION = 0.1
 HIGH_CORRELATION = 0.5
@@ -76,5 +75,5 @@ def target_correlation(
 def top_correlated(df: DataFrame, features: Sequence[str], label: str, count: int = 5) -> DataFrame:
     """The ``count`` features that track the label most closely, in either direction; ties go by name."""
     defined = target_correlation(df, features, label).where(F.col("correlation").isNotNull())
-    order = [F.bround(F.abs("correlation"), TIE_PLACES).desc(), "feature"]
-    return top_rows(defined, "rank_no", order, count).select("rank_no", "feature", "correlation")
+    ranked = number_few_rows(defined, "rank_no", [-without_noise(F.abs("correlation")), "feature"])
+    return ranked.where(F.col("rank_no") <= count).select("rank_no", "feature", "correlation")

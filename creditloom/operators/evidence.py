@@ -7,10 +7,10 @@ row per feature and bin however large the table is.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import constant
+from creditloom.functions.numeric import constant, without_noise
 from creditloom.operators.binning import BinEdges, bin_columns, distinct_edges, stack_bins
 from creditloom.operators.columns import for_slot
-from creditloom.operators.ordering import top_rows
+from creditloom.operators.ordering import number_few_rows
 from creditloom.operators.quantiles import Quantiles
 from creditloom.sources.tables import literal_table
 
@@ -18,7 +18,6 @@ WOE_BINS = 5
 IV_BINS = 10
 MIN_SELECTED_IV = 0.01
 MIN_USEFUL_IV = 0.02
-TIE_PLACES = 9
 
 
 def _weighted_bins(df: DataFrame, edges: BinEdges, label: str) -> DataFrame:
@@ -91,12 +90,12 @@ def selection_list(df: DataFrame, quantiles: Quantiles, label: str) -> DataFrame
     kept = information_value(df, quantiles, label).where("is_selected")
     given_order = F.array_position(constant(list(quantiles), "array<string>"), F.col("feature"))
     is_fallback = (F.col("iv") <= MIN_SELECTED_IV).alias("is_fallback")
-    numbered = top_rows(kept, "feature_no", [given_order], len(quantiles))
+    numbered = number_few_rows(kept, "feature_no", [given_order])
     return numbered.select("feature", "feature_no", "iv", "iv_standard", is_fallback)
 
 
 def information_value_ranking(df: DataFrame, quantiles: Quantiles, label: str) -> DataFrame:
     """The features from the weakest to the strongest, with a flag for those worth a place in a model."""
     values = information_value(df, quantiles, label).select("feature", "iv")
-    ranked = top_rows(values, "iv_rank", [F.bround("iv", TIE_PLACES), "feature"], len(quantiles))
+    ranked = number_few_rows(values, "iv_rank", [without_noise(F.col("iv")), "feature"])
     return ranked.withColumn("is_useful", F.col("iv") > MIN_USEFUL_IV)

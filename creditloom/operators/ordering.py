@@ -8,7 +8,7 @@ recomputed task sees the same ranges; they decide the balance of the work and ne
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant, number
@@ -113,7 +113,9 @@ def with_dense_ranks(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame
     return ranked
 
 
-def top_rows(df: DataFrame, name: str, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows in ``order``, numbered from 1 in ``name``. Only they reach the window."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(limit).withColumn(name, position.cast("bigint"))
+def number_few_rows(df: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``name``, which counts from 1 in ascending ``order``. For reports with a row per feature or model."""
+    keys = (F.col(key) if isinstance(key, str) else key for key in order)
+    entry = F.struct(*(key.alias(f"key_{i}") for i, key in enumerate(keys)), F.struct(*df.columns).alias("row"))
+    listed = df.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(F.posexplode("entries"))
+    return listed.select("col.row.*", (F.col("pos") + 1).cast("bigint").alias(name))

@@ -98,7 +98,7 @@ def mean_measures() -> list[Column]:
 
 
 def score_profile(features: DataFrame) -> DataFrame:
-    """Size, share and mean behaviour of the customers at each total score, to judge the rule's cut-off."""
+    """Size, share and mean behaviour of the customers at each total score, to assess the rule's cut-off."""
     everyone = features.agg(F.count("*")).scalar()
     groups = features.groupBy("rfm_score", RULE_LABEL).agg(
         *mean_measures(), F.avg("fraud_rate").alias("mean_fraud_rate")

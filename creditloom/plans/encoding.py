@@ -4,10 +4,11 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import round_half_even
+from creditloom.functions.numeric import without_noise
 from creditloom.jobs import features
 from creditloom.models.matrix import fit_matrix_encoding
 from creditloom.models.preprocessing import MedianImputer, PopulationScaler, WoeEncoder, woe_name
+from creditloom.models.stage import save_pipeline
 from creditloom.operators import binning, correlation, evidence
 from creditloom.operators.customers import customer_features, modelling_features
 from creditloom.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -46,7 +47,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = _labeled(spark, data_dir)
     stages = [MedianImputer(inputCols=FEATURES), PopulationScaler(inputCols=FEATURES)]
     scaling = Pipeline(stages=stages).fit(labeled)
-    scaling.save(new_output_folder(spark, "scaling"))
+    save_pipeline(scaling, new_output_folder(spark, "scaling"))
     return scaling.transform(labeled).select(CUSTOMER_KEY, *FEATURES)
 
 
@@ -109,8 +110,7 @@ def iv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of the model matrix, ranked by information value."""
     labeled = _labeled(spark, data_dir)
     encoding = fit_matrix_encoding(labeled, FEATURES, RISK_LABEL)
-    weights = map(woe_name, encoding.features)
-    tied = {name: round_half_even(F.col(name), evidence.TIE_PLACES) for name in weights}
+    tied = {name: without_noise(F.col(name)) for name in map(woe_name, encoding.features)}
     matrix = materialize(encoding.wide(labeled, [RISK_LABEL]).withColumns(tied))
     deciles = exact_quantiles(matrix, encoding.columns, evidence.IV_BINS)
     return evidence.information_value_ranking(matrix, deciles, RISK_LABEL)
@@ -136,7 +136,7 @@ def holdout_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of all customers under an encoding that saw the training rows only, which is saved."""
     split = stratified_split(_labeled(spark, data_dir), CUSTOMER_KEY, RISK_LABEL)
     encoding = fit_matrix_encoding(training_rows(split), FEATURES, RISK_LABEL)
-    encoding.pipeline.save(new_output_folder(spark, "encoding"))
+    save_pipeline(encoding.pipeline, new_output_folder(spark, "encoding"))
     cells = encoding.long(split, [CUSTOMER_KEY, RISK_LABEL, "split"])
     return cells.select(CUSTOMER_KEY, "feature", RISK_LABEL, "split", "scaled", "woe")
 

@@ -4,11 +4,13 @@ from creditloom.plans.customers_sql import CUSTOMER_FEATURES
 from creditloom.plans.sql_parts import binned, correlation_matrix, correlations, rounded, stacked
 from creditloom.schema import APPLICANT_FEATURES, FEATURES, FEATURES_WITH_SCORES
 
-# Each statement starts from one of these definitions of ``cells``: customer_id, y, feature and x.
+# Each statement starts from the feature ``names`` and their ``cells``: customer_id, y, feature and x.
 _LABELED = f"""
+names AS (SELECT unnest({list(FEATURES)}) AS feature),
 cells AS MATERIALIZED ({stacked("labeled_customers", FEATURES, "customer_id, is_high_risk AS y")})
 """
 _FROM_TRANSACTIONS = f"""
+names AS (SELECT unnest({list(FEATURES_WITH_SCORES)}) AS feature),
 customers AS MATERIALIZED (
     SELECT * REPLACE ({rounded("amount_std", 6)} AS amount_std, {rounded("avg_amount", 6)} AS avg_amount)
     FROM ({CUSTOMER_FEATURES})
@@ -45,12 +47,12 @@ def _evidence(cells: str, parts: int) -> str:
     """
 
 
-def _information(cells: str) -> str:
+def _information(cells: str = "cells", names: str = "names") -> str:
     return f"""
     SELECT *, iv > 0.01 OR max(iv) OVER () <= 0.01 AS is_selected
     FROM (SELECT feature, count(gap) AS bins_used, coalesce(abs(sum(abs(gap) * woe)), 0) AS iv,
                  coalesce(sum(gap * woe), 0) AS iv_standard
-          FROM (SELECT DISTINCT feature FROM {cells}) LEFT JOIN ({_evidence(cells, 10)}) USING (feature)
+          FROM {names} LEFT JOIN ({_evidence(cells, 10)}) USING (feature)
           GROUP BY feature)
     """
 
@@ -60,7 +62,7 @@ SELECT customer_id, feature, scaled, coalesce(woe, 0) AS woe, y
 FROM ({_SCALED})
 JOIN (SELECT customer_id, feature, bin FROM ({binned("cells", 5)})) USING (customer_id, feature)
 LEFT JOIN ({_evidence("cells", 5)}) USING (feature, bin)
-WHERE feature IN (SELECT feature FROM ({_information("cells")}) WHERE is_selected)
+WHERE feature IN (SELECT feature FROM ({_information()}) WHERE is_selected)
 """
 
 MEDIAN_IMPUTED = f"""
@@ -115,22 +117,24 @@ SELECT application_id, {_wide("coalesce(woe, 0)", APPLICANT_FEATURES, "_woe")}
 FROM located LEFT JOIN fitted USING (feature, bin) GROUP BY application_id
 """
 
-INFORMATION_VALUES = f"WITH {_LABELED} {_information('cells')}"
+INFORMATION_VALUES = f"WITH {_LABELED} {_information()}"
 
 FEATURES_SELECTED_BY_IV = f"""
 WITH {_FROM_TRANSACTIONS}
 SELECT feature, row_number() OVER (ORDER BY list_position({list(FEATURES_WITH_SCORES)}, feature)) AS feature_no,
        iv, iv_standard, max(iv) OVER () <= 0.01 AS is_fallback
-FROM ({_information("cells")}) WHERE is_selected
+FROM ({_information()}) WHERE is_selected
 """
 
 IV_RANKING = f"""
 WITH {_LABELED}, matrix AS MATERIALIZED ({_MATRIX}),
 matrix_cells AS MATERIALIZED (
     SELECT feature, scaled AS x, y FROM matrix UNION ALL SELECT feature || '_woe', round(woe, 9), y FROM matrix
+), matrix_names AS (
+    SELECT unnest([i.feature, i.feature || '_woe']) AS feature FROM ({_information()}) i WHERE is_selected
 )
 SELECT feature, iv, row_number() OVER (ORDER BY round(iv, 9), feature) AS iv_rank, iv > 0.02 AS is_useful
-FROM ({_information("matrix_cells")})
+FROM ({_information("matrix_cells", "matrix_names")})
 """
 
 RULE_MODEL_MATRIX = f"WITH {_FROM_TRANSACTIONS} SELECT * RENAME (y AS default_proxy) FROM ({_MATRIX})"

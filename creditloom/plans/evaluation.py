@@ -1,4 +1,4 @@
-"""Queries that judge logged predictions and stored models."""
+"""Queries that evaluate logged predictions and stored models."""
 
 from pyspark.sql import DataFrame, SparkSession
 

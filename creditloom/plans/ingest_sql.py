@@ -74,7 +74,8 @@ WITH kinds AS (
            count(*) FILTER (kind = 'bigint') AS bigint_count, count(*) FILTER (kind = 'double') AS double_count,
            count(*) FILTER (kind = 'timestamp') AS timestamp_count,
            count(*) FILTER (kind = 'string') AS string_count
-    FROM kinds GROUP BY ALL
+    FROM (SELECT unnest(range(1, 17)) AS column_no, unnest({_NAMES}) AS column_name)
+    LEFT JOIN kinds USING (column_no, column_name) GROUP BY ALL
 )
 SELECT *,
        CASE WHEN timestamp_count + string_count > 0 THEN 'string' WHEN double_count > 0 THEN 'double'

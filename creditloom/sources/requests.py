@@ -17,7 +17,13 @@ from creditloom.operators.columns import evaluated_once
 BAD_BODY = "bad_body"
 BAD_VALUE = "bad_value"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+    # Members that no model needs may hold anything, so the parser's size limits are lifted.
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 _SECRET = f"m{uuid.uuid4().hex[:16]}"
 # An object as the text of each member. Repeated names all stay, and a lookup would find the first.
 _MEMBERS = "map<string,string>"

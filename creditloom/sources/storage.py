@@ -41,6 +41,13 @@ def first_file_name(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds something other than Spark's output, as a mistyped one would."""
+    found = first_file_name(spark, path)
+    if found and not found.startswith("part-"):
+        raise FileExistsError(f"{path} holds {found}, which is not the output of an earlier run.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file."""
     file_system, location = _resolve(spark, path)

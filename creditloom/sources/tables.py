@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from creditloom import schema
 from creditloom.functions.numeric import constant
 from creditloom.functions.parsing import parse_as, without_null_words
-from creditloom.sources.storage import first_file_name, materialize
+from creditloom.sources.storage import check_replaceable, first_file_name, materialize
 
 Source = DataFrame | str
 
@@ -40,10 +40,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the table which an earlier run wrote to ``path``, and refuses anything else there."""
-    found = first_file_name(df.sparkSession, path)
-    if found and not found.startswith("part-"):
-        raise FileExistsError(f"{path} holds {found}, which is not the output of an earlier run.")
+    """A writer that replaces the whole table which an earlier run wrote to ``path``."""
+    check_replaceable(df.sparkSession, path)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -17,6 +17,7 @@ from tests.support import HEADER, NAN, arrow_table, at, record
 TEXTS = ["food", "Food", " food", "", "a,b", 'say "hi"', "é", "e\u0301", "保险", "\uff21", "😀", "x" * 3000, None]
 AMOUNTS = [0.1, 0.1, 0.1, 500.0, 500.0, 19.99, 0.0, -0.0, -20.0, -7.5, 1e9, NAN, None]
 TIMES = ["2023-12-31T23:59:59.999999", "2024-01-01", "2024-02-29T12:00:00", "2025-01-15", "1969-12-31T23:30:00"]
+MODELS = [("baseline", -0.4), ("tuned_v1", 0.3), ("tuned_v2", -0.5)]
 
 # Deliberately corrupted export records.
 ODD_RECORDS = [
@@ -240,9 +241,26 @@ def write_awkward_tables(folder: Path) -> None:
             (run, (run + 1) // 2, "random_forest", None, at("2024-05-01") - timedelta(days=run // 3))
             for run in range(1, 11)
         ],
-        "risk_models": [("baseline", -0.4), ("tuned_v1", 0.3), ("tuned_v2", -0.5)],
+        "risk_models": MODELS,
         "risk_model_terms": _model_terms(rng),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
         write_table_files(folder, name, rows, files=3)
+
+
+def write_bare_tables(folder: Path, rows: int) -> None:
+    """Fill ``folder`` with stored models, and with tables of 0 or 1 rows that hold only what they must."""
+    required = {
+        **dict.fromkeys(("line_id", "line_no", "application_id", "request_id", "run_id", "session_id"), 1),
+        **dict.fromkeys(("transaction_id", "file_name", "raw_line", "model_type"), "x"),
+        **dict.fromkeys(("received_at", "started_at"), at("2024-01-01")),
+    }
+    tables = {
+        **dict.fromkeys(TABLES, [required] * rows),
+        "labeled_customers": [{"customer_id": "x", "is_high_risk": 1}] * rows,
+        "risk_models": MODELS,
+        "risk_model_terms": _model_terms(random.Random(7)),
+    }
+    for name, content in tables.items():
+        write_table_files(folder, name, content)

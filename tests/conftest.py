@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_bare_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,13 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=[0, 1], ids=["no_rows", "only_nulls"])
+def bare_dir(request, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("bare")
+    write_bare_tables(folder, request.param)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""

@@ -131,7 +131,7 @@ def test_the_chain_resumes_from_saved_output(spark, awkward, tmp_path, monkeypat
     assert ModelRegistry(spark, f"{output}/registry").versions().count() == 1
 
 
-def test_refreshing_survives_repeats_stops_and_any_grouping_of_files(spark, awkward, awkward_dir, tmp_path, monkeypatch):
+def test_a_refresh_survives_repeats_stops_and_any_grouping_of_files(spark, awkward, awkward_dir, tmp_path, monkeypatch):
     def files(*names):
         return awkward("export_lines").where(F.col("file_name").isin(*names))
 

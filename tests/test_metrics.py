@@ -54,5 +54,5 @@ def test_small_curves_follow_the_logged_runs(spark, any_dir):
 def test_small_curves_follow_crowded_tied_and_unbalanced_probabilities(spark):
     rows = spark.range(120_000).select((F.col("id") % 3).alias("run_id"), F.rand(1).alias("u"), F.rand(2).alias("v"))
     actual = F.expr("CAST(v < IF(run_id = 2, u * u / 100, u) AS BIGINT)").alias("actual")
-    probability = F.expr("CASE run_id WHEN 0 THEN 0.5 + u * 1e-9 WHEN 1 THEN IF(u > 0.3 AND u < 0.8, 0.5, u) ELSE u END")
+    probability = F.expr("array(0.5 + u * 1e-9, IF(u > 0.3 AND u < 0.8, 0.5, u), u)[run_id]")
     assert_close_to_the_exact_curves(rows.select("run_id", actual, probability.alias("probability")))

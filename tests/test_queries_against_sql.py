@@ -99,3 +99,8 @@ def test_on_the_sample_tables(spark, data_dir, query, sql):
 @each_case
 def test_on_awkward_tables_in_another_time_zone(spark, awkward_dir, far_time_zone, query, sql):
     assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
+
+
+@each_case
+def test_on_tables_without_values(spark, bare_dir, query, sql):
+    assert_same_rows(query(spark, bare_dir), run_sql(sql, bare_dir))

@@ -95,6 +95,8 @@ def test_requests_are_aligned_or_get_an_error(spark):
         '{"features": {"a": "1.5", "extra": [true]}}': (1.5, 0.0, [False, True], None),
         '{"features": {"a": "word", "a": 2, "b": null}}': (2.0, None, [False, False], None),
         '{"features": {"a": 1, "note": "' + "x" * 500_000 + '", "b": 2}}': (1.0, 2.0, [False, False], None),
+        '{"features": {"a": 3, "deep": ' + "[" * 5000 + "]" * 5000 + "}}": (3.0, 0.0, [False, True], None),
+        '{"features": {"a": ' + "9" * 2000 + "}}": (None, None, None, "bad_value"),
         '{"features": {"a": 1, "b": true}}': (None, None, None, "bad_value"),
         '{"features": {"a": 1e999}}': (None, None, None, "bad_value"),
         '{"features": {"a": 1}': (None, None, None, "bad_body"),
