@@ -10,6 +10,7 @@ from creditloom.scale import as_lookup
 from creditloom.schema import CUSTOMER_KEY
 from creditloom.sources.exports import accepted, open_export_lines, read_records, rejected, write_records
 from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.storage import exists
 from creditloom.sources.tables import Source, open_transactions, write_table
 
 HISTORY = 0
@@ -38,8 +39,7 @@ class CustomerState:
 
     def _add_unseen(self, table: str, rows: DataFrame, delivery: int) -> DataFrame:
         """Store and return those of the distinct ``rows`` that no earlier delivery has added to ``table``."""
-        first_delivery = HISTORY if table == "values" else HISTORY + 1
-        if delivery > first_delivery:
+        if exists(self.spark, self._partition(table, delivery - 1)):
             stored = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
             rows = rows.join(stored.where(F.col("delivery") < delivery), rows.columns, "left_anti")
         return write_table(rows, self._partition(table, delivery))

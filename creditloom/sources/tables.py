@@ -18,7 +18,7 @@ Source = DataFrame | str
 # Header names of the payment platform that differ from ours by more than their case.
 HEADER_ALIASES = {"value": "gross_value", "transaction_start_time": "start_time"}
 
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -58,7 +58,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], column
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder of headed CSV files at ``path`` and return it as stored, value for value."""
-    options = {**_CSV_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    options = {**CSV_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     replacing(df, path).options(**options).csv(path)
     reader = df.sparkSession.read.schema(df.schema).options(**options)
     return reader.csv(path, multiLine=True, nullValue=_NO_NULL_WORD)
@@ -86,7 +86,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | Non
     types = types or {}
 
     def read(**options: Any) -> DataFrame:
-        return spark.read.options(**_CSV_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path, **options)
+        return spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path, **options)
 
     fields = read().schema.fields
     names = [column_name(field.name) for field in fields]

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.tables import CSV_DIALECT
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class Arrivals:
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The arriving rows as a stream with the declared ``schema``."""
-        reader = spark.readStream.format(self.format).schema(schema).option("timeZone", "UTC")
+        reader = spark.readStream.format(self.format).schema(schema).options(timeZone="UTC", **CSV_DIALECT)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # By default Spark ignores files that are a week older than the newest it has seen.

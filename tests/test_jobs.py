@@ -56,6 +56,10 @@ def test_the_matrix_job_saves_what_later_jobs_need(spark, awkward, tmp_path):
     assert spark.read.parquet(f"{output}/information_value").count() == 18
     assert spark.read.parquet(f"{output}/top_correlated").count() == 5
 
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    training.train_and_register_model(spark, f"{output}/matrix", registry.folder, "default_proxy", grids=SMALL_GRIDS)
+    assert set(registry.load().features) <= set(encoding.features)
+
 
 def test_every_written_report_equals_its_query(spark, awkward, awkward_dir, tmp_path):
     reports = profile_transactions(spark, awkward("transactions"), str(tmp_path))
