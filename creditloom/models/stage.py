@@ -6,7 +6,7 @@ from pyspark.ml.param import Param, Params
 from pyspark.ml.pipeline import PipelineModel, PipelineSharedReadWrite
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 
-from creditloom.sources.storage import check_replaceable, write_text
+from creditloom.sources.storage import check_replaceable, write_file
 
 
 def param(name: str, doc: str) -> Param:
@@ -19,7 +19,7 @@ class _MetadataWriter(DefaultParamsWriter):
 
     def saveImpl(self, path: str, params: dict[str, Any] | None = None) -> None:
         metadata = self._get_metadata_to_save(self.instance, self.sparkSession, paramMap=params)
-        write_text(self.sparkSession, f"{path}/metadata/part-00000", metadata)
+        write_file(self.sparkSession, f"{path}/metadata/part-00000", metadata.encode())
 
 
 class _PipelineWriter(_MetadataWriter):

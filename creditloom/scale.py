@@ -1,9 +1,12 @@
 """Guards for the steps that send data to every executor or to a single task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 * 2**20
+MIN_HOT_ROWS = 100
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,6 +28,29 @@ def as_lookup(stored: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, size or 0)
 
 
+def hot_keys(counts: DataFrame, key: str, rows: str = "count") -> list:
+    """The keys with more ``rows`` than an even shuffle partition. There are fewer of them than partitions."""
+    even_share = counts.agg(F.sum(rows)).scalar() / shuffle_partitions(counts.sparkSession)
+    hot = counts.where(F.col(rows) > F.greatest(even_share, F.lit(MIN_HOT_ROWS)))
+    return [row[0] for row in hot.select(key).collect()]
+
+
+def join_around_hot_keys(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` of any size that has one narrow row per ``key``.
+
+    Rows with a ``hot`` key stay where they are and get their few lookup rows by broadcast; only the
+    others are shuffled. The hot keys are counted if not given. Both tables may be read twice.
+    """
+    hot = hot_keys(rows.groupBy(key).count(), key) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, key, how)
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return rows.where(~is_hot).join(lookup, key, how).union(in_place)
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """Let each task read many splits, so that the sketches to merge grow with the cluster and not the data."""
     return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df.sparkSession)))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.sources.storage import exists, list_names, write_text
+from creditloom.sources.storage import exists, list_names, write_file
 
 _MARKER = "_COMMITTED"
 _FOLDER = re.compile(r"\d+-(snapshot|changes)")
@@ -55,7 +55,7 @@ class KeyedTable:
             rows = self._overlay(self._merged(earlier), rows)
         folder = f"{self.path}/{commit:012d}-{'snapshot' if is_snapshot else 'changes'}"
         rows.write.mode("overwrite").parquet(folder)
-        write_text(self.spark, f"{folder}/{_MARKER}", "")
+        write_file(self.spark, f"{folder}/{_MARKER}", b"")
 
     def _current_folders(self, before: int | None = None) -> list[str]:
         """The newest finished snapshot and the finished changes after it, oldest first."""

@@ -3,11 +3,15 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -20,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it names the same place on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -48,12 +58,22 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds {found}, which is not the output of an earlier run.")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -90,15 +110,28 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into a scratch table, for algorithms that read it several times.
 
     Unlike a cache, the table outlives any executor, and each later pass reads only its own columns.
     """
-    spark = df.sparkSession
+    return _stored(df, new_scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a ``materialize`` for steps that no result depends on: its tables go when the block ends."""
     folder = new_scratch_folder(spark)
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    try:
+        yield lambda df: _stored(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
