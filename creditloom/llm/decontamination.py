@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.rows import unwrap, wrap
 from creditloom.llm.texts import as_bytes, text_function
-from creditloom.llm.workers import ship_package
 from creditloom.sources.storage import materialize
 
 WINDOW_WORDS = 10
@@ -147,7 +146,6 @@ def with_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
-    ship_package(docs.sparkSession)
     windows = materialize(_item_windows(items, fields, window))
     blocks = math.ceil((windows.agg(F.sum(F.length("window"))).first()[0] or 1) / automaton_bytes)
 

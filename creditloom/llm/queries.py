@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import with_contamination
+from creditloom.llm.mixing import cycling_weights, with_mix_copies
+from creditloom.llm.sharding import shard_manifest
+from creditloom.llm.texts import word_count
 from creditloom.llm.token_counts import with_token_counts
 from creditloom.llm.token_store import read_token_store, write_token_store
-from creditloom.sources.storage import new_scratch_folder
+from creditloom.llm.warc import assemble_captures, header_field, read_records, write_archives
+from creditloom.sources.storage import materialize, new_scratch_folder
 from creditloom.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 END_ID = 2
+SHARDS = 24
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+MAX_EPOCHS = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +58,41 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_store(read_corpus_table(spark, data_dir, "documents"), folder, _tokenizer_path(), END_ID)
     stored = read_token_store(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document. The shards are even in bytes, so they do not grow by key."""
+    return shard_manifest(read_corpus_table(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, and describe each page's capture as assembled from the files."""
+    archives = write_archives(read_corpus_table(spark, data_dir, "pages"), f"{new_scratch_folder(spark)}/warc")
+    captures = assemble_captures(read_records(archives, with_payloads=False))
+    response, metadata = F.col("response"), F.get("metadata", 0).payload
+    is_revisit = response.record_type == "revisit"
+    stated_bytes = header_field(response.http_head, "Content-Length").cast("bigint")
+    stated_digest = F.substring_index(response.stated_digest, ":", -1)
+    return captures.select(
+        header_field(metadata, "page-id").cast("bigint").alias("page_id"),
+        F.when(is_revisit, stated_bytes).otherwise(response.payload_bytes).alias("payload_bytes"),
+        F.when(is_revisit, stated_digest).otherwise(response.payload_sha256).alias("payload_digest"),
+        response.record_type.alias("record_type"),
+        header_field(metadata, "original-page-id").cast("bigint").alias("refers_to"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the training mix takes from every document, beside its source's size and target."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
+    mixed = with_mix_copies(sized, F.col("size"), cycling_weights(sized, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -6,11 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from creditloom.llm.arrays import bounded_slices, offsets_of
+from creditloom.llm.workers import ship_package
 
 SLICE_BYTES = 4 * 2**20
 
@@ -41,6 +42,7 @@ def text_function(compute: Callable[..., pa.Array], returns: str, limit: int = S
         parts = text_slices(columns[0], limit) or [slice(0, 0)]
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(evaluate, returns)
 
 
