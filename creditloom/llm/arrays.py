@@ -49,3 +49,38 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
     values = (values ^ (values >> np.uint64(27))) * _MIXERS[1]
     return values ^ (values >> np.uint64(31))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in rising order; for hashes this is several times faster than ``np.unique``."""
+    values = np.sort(values, axis=None)
+    return values[run_offsets(values)[:-1]]
+
+
+class FingerprintTable:
+    """A compact hash table from 64-bit fingerprints to positive integers: linear probing, at most half full."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._mask = (1 << (2 * len(keys) - 1).bit_length()) - 1
+        self._keys, self._values = np.zeros(self._mask + 1, np.uint64), np.zeros(self._mask + 1, values.dtype)
+        slots = keys.view(np.int64) & self._mask
+        while len(keys):
+            is_free = self._values[slots] == 0
+            self._keys[slots[is_free]] = keys[is_free]
+            placed = is_free & (self._keys[slots] == keys)
+            self._values[slots[placed]] = values[placed]
+            keys, values, slots = keys[~placed], values[~placed], (slots[~placed] + 1) & self._mask
+
+    def __len__(self) -> int:
+        return np.count_nonzero(self._values)
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or 0 if the table lacks it."""
+        found = np.zeros(len(keys), np.int64)
+        asking, slots = np.arange(len(keys)), keys.view(np.int64) & self._mask
+        while len(asking):
+            values, matches = self._values[slots], self._keys[slots] == keys[asking]
+            found[asking[matches]] = values[matches]
+            goes_on = ~matches & (values > 0)
+            asking, slots = asking[goes_on], (slots[goes_on] + 1) & self._mask
+        return found

@@ -2,15 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.decontamination import with_contamination
+from creditloom.llm.minhash import MinHash
 from creditloom.llm.mixing import cycling_weights, with_mix_copies
+from creditloom.llm.near_duplicates import near_duplicate_groups
+from creditloom.llm.neighbours import build_index, search
 from creditloom.llm.sharding import shard_manifest
 from creditloom.llm.texts import word_count
 from creditloom.llm.token_counts import with_token_counts
 from creditloom.llm.token_store import read_token_store, write_token_store
+from creditloom.llm.toxicity import THRESHOLD, fit_toxicity, with_toxicity
 from creditloom.llm.warc import assemble_captures, header_field, read_records, write_archives
 from creditloom.sources.storage import materialize, new_scratch_folder
 from creditloom.sources.tables import table_path
@@ -22,6 +26,9 @@ SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
+QUERY_SPACING = 20
+NEIGHBOURS = 20
+DUPLICATE_SIMILARITY = 0.85
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +40,11 @@ def _tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to a fold, by the checksum of its id. One without id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds the model's context."""
     counted = with_token_counts(read_corpus_table(spark, data_dir, "documents"), _tokenizer_path())
@@ -96,3 +108,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     mixed = with_mix_copies(sized, F.col("size"), cycling_weights(sized, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest embeddings of every twentieth one, and the recall measured against brute force."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    found = search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
+    return found.neighbours.withColumn("sample_recall", F.lit(found.recall))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), MinHash(DUPLICATE_SIMILARITY))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document. A fifth of them is held out of training, to judge the scores on."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, 5)
+    return with_toxicity(docs, fit_toxicity(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+    )

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import sums
+from creditloom.llm.arrays import FingerprintTable, sums
 from creditloom.llm.texts import as_bytes, fingerprints, sliced_batches, text_function
 from creditloom.llm.tokenization import MAX_CACHED_BYTES, TokenizerFile, worker_cache
 from creditloom.llm.workers import ship_package
@@ -24,38 +24,8 @@ SURVEY_TASKS = 8
 SURVEY_SLICES = 2
 
 
-class LengthTable:
-    """Token counts by 64-bit fingerprint: linear probing, nine bytes a slot, at most half full."""
-
-    def __init__(self, keys: np.ndarray, lengths: np.ndarray):
-        """``keys`` are distinct and ``lengths`` lie from 1 to 255; 0 marks a free slot."""
-        self._mask = (1 << (2 * len(keys) - 1).bit_length()) - 1
-        self._keys, self._lengths = np.zeros(self._mask + 1, np.uint64), np.zeros(self._mask + 1, np.uint8)
-        slots = keys.view(np.int64) & self._mask
-        while len(keys):
-            is_free = self._lengths[slots] == 0
-            self._keys[slots[is_free]] = keys[is_free]
-            placed = is_free & (self._keys[slots] == keys)
-            self._lengths[slots[placed]] = lengths[placed]
-            keys, lengths, slots = keys[~placed], lengths[~placed], (slots[~placed] + 1) & self._mask
-
-    def __len__(self) -> int:
-        return np.count_nonzero(self._lengths)
-
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The length for each key, or 0 if the table lacks it."""
-        found = np.zeros(len(keys), np.int64)
-        asking, slots = np.arange(len(keys)), keys.view(np.int64) & self._mask
-        while len(asking):
-            lengths, matches = self._lengths[slots], self._keys[slots] == keys[asking]
-            found[asking[matches]] = lengths[matches]
-            goes_on = ~matches & (lengths > 0)
-            asking, slots = asking[goes_on], (slots[goes_on] + 1) & self._mask
-        return found
-
-
-def frequent_lengths(docs: DataFrame, tokenizer: Broadcast, entries: int = TABLE_ENTRIES) -> LengthTable:
-    """The table of at most ``entries`` pre-tokens that recur most in a survey of ``docs``.
+def frequent_lengths(docs: DataFrame, tokenizer: Broadcast, entries: int = TABLE_ENTRIES) -> FingerprintTable:
+    """The lengths of at most ``entries`` pre-tokens that recur most in a survey of ``docs``, in nine bytes a slot.
 
     ``SURVEY_TASKS`` tasks, spread over the table, read ``SURVEY_SLICES`` slices each and report at
     most ``entries`` rows. What they find decides only which tier answers, never a count.
@@ -73,7 +43,8 @@ def frequent_lengths(docs: DataFrame, tokenizer: Broadcast, entries: int = TABLE
     reports = docs.select("text").coalesce(SURVEY_TASKS).mapInArrow(survey, "key bigint, length bigint, uses bigint")
     usable = reports.where(F.col("length").between(1, 255)).toArrow()
     best = usable.group_by("key").aggregate([("uses", "sum"), ("length", "min")]).sort_by([("uses_sum", "descending")])
-    return LengthTable(best["key"].to_numpy()[:entries].view(np.uint64), best["length_min"].to_numpy()[:entries])
+    keys, lengths = (best[name].to_numpy()[:entries] for name in ("key", "length_min"))
+    return FingerprintTable(keys.view(np.uint64), lengths.astype(np.uint8))
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, table_entries: int = TABLE_ENTRIES) -> DataFrame:
