@@ -134,6 +134,18 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """In this block Spark drops an action's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder. Unlike ``materialize``, it keeps partitions and order."""
     folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
