@@ -46,5 +46,8 @@ def map_groups(
         if results:
             yield pa.concat_batches(results)
 
-    dealt = rows.repartitionById(keys, key) if keys else rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    if keys:
+        dealt = rows.repartitionById(keys, rows[key].cast("int"))
+    else:
+        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), key)
     return dealt.sortWithinPartitions(key).mapInArrow(run, returns)

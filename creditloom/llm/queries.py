@@ -5,11 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.llm.chunks import chunk_corpus
 from creditloom.llm.decontamination import with_contamination
 from creditloom.llm.minhash import MinHash
 from creditloom.llm.mixing import cycling_weights, with_mix_copies
 from creditloom.llm.near_duplicates import near_duplicate_groups
 from creditloom.llm.neighbours import build_index, search
+from creditloom.llm.perplexity import score_documents
+from creditloom.llm.pitman_yor import fit_language_model
 from creditloom.llm.sharding import shard_manifest
 from creditloom.llm.texts import word_count
 from creditloom.llm.token_counts import with_token_counts
@@ -132,3 +135,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability and perplexity of every document, under a model that learnt from six sevenths of them."""
+    chunks = chunk_corpus(read_corpus_table(spark, data_dir, "documents"), held_out=_in_fold(2, 7))
+    model = fit_language_model(chunks)
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return score_documents(model, chunks).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
