@@ -75,14 +75,14 @@ class Seating:
     def sweep(self, opening: np.ndarray | float, discount: float, rng: np.random.Generator) -> None:
         """A random-scan Gibbs sweep: as many removals and reseatings as a dish has customers, in ``TURNS`` turns.
 
-        Up to ``TURNS`` customers move one at a time. In larger dishes, where one move hardly changes
-        the weights, a turn's customers move together, at most ``MOVES_PER_TURN`` of them.
+        Up to ``TURNS`` customers move one at a time. In larger dishes a turn's customers move together,
+        at most ``MOVES_PER_TURN`` of them, and the opening weight shrinks like the tables that they left.
         """
         customers = self.customers()
         for turn in range(TURNS):
             moving = np.minimum((customers + turn) // TURNS, MOVES_PER_TURN) * (customers > 1)
             self.remove(moving, rng)
-            self.add(moving, opening, discount, rng)
+            self.add(moving, opening * (customers - moving) / np.maximum(customers - 1, 1), discount, rng)
 
 
 def _log_rising(start: np.ndarray, factors: np.ndarray) -> np.ndarray:
