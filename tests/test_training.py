@@ -1,15 +1,14 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from creditloom.models.classifiers import balanced_weight, class_sizes
+from creditloom.models.classifiers import RiskForest, balanced_weight, class_sizes
 from creditloom.models.families import ForestFamily, LogisticFamily
+from creditloom.models.risk_model import RiskModel
 from creditloom.models.scorecard import Scorecard
-from creditloom.models.subforests import subforest_probabilities
 from creditloom.models.tuning import tune
+from creditloom.operators.sampling import stratified_folds
 from creditloom.plans import customers as customer_queries
 from creditloom.plans import sampling as sampling_queries
 from creditloom.plans import training as queries
@@ -99,19 +98,13 @@ def test_a_forest_does_not_depend_on_the_layout(spark, awkward_dir):
     assert_same_rows(*(model.score(rows).select("customer_id", "probability") for model in models), tolerance=0)
 
 
-def test_subforests_agree_with_sparks_own_trees(spark, small_data_dir):
-    rows = read_table(spark, small_data_dir, "labeled_customers")
-    *preparation, forest = ForestFamily(FEATURES).fit(rows, trees=4, max_depth=6).pipeline.stages
-    vectors = PipelineModel(preparation).transform(rows)
-    shallow = ForestFamily(FEATURES).classifier(trees=4, max_depth=1).fit(vectors)
+def test_unlimited_trees_grow_deep_and_their_options_are_saved(spark, data_dir, tmp_path):
+    rows = read_table(spark, data_dir, "labeled_customers")
+    assert ForestFamily(FEATURES).fit(rows, trees=2, max_depth=0).pipeline.stages[-1].trees[0].depth > 15
 
-    def probabilities(model):
-        return indexed(model.transform(vectors).select("customer_id", vector_to_array("probability")[1].alias("p"))).p
-
-    found = indexed(subforest_probabilities(forest, vectors, ["customer_id"], [(4, 6), (2, 6), (4, 1)]))
-    first_two = sum(map(probabilities, forest.trees[:2])) / 2
-    expected = np.column_stack([probabilities(forest), first_two, probabilities(shallow)])
-    np.testing.assert_allclose(np.vstack(found.probabilities), expected, atol=1e-12)
+    ForestFamily(FEATURES, max_leaves=16, partitions=3).fit(rows, trees=2, max_depth=0).save(str(tmp_path / "model"))
+    *_, record, forest = RiskModel.load(str(tmp_path / "model")).pipeline.stages
+    assert record.getOrDefault("options") == {"max_leaves": 16, "partitions": 3} and forest.totalNumNodes < 2 * 32
 
 
 def assert_is_a_tuning_report(report, settings, simplest_first, rows):
@@ -134,12 +127,36 @@ def test_each_logistic_fold_is_scored_by_the_optimum_of_the_other_folds(spark, a
         assert row.fold_auc == pytest.approx(brute_force.auc(label[held_out], optimum), abs=0.001)
 
 
-def test_forest_tuning_tries_the_whole_grid(spark, data_dir):
+def test_forest_tuning_tries_the_whole_grid(spark, data_dir, monkeypatch):
+    calls = []
+
+    def counted(method):
+        return lambda *arguments: calls.append(method.__name__) or method(*arguments)
+
+    for name in ("prepare", "fit_prepared"):
+        monkeypatch.setattr(RiskForest, name, counted(getattr(RiskForest, name)))
     report, rows = queries.tune_forest(spark, data_dir).toPandas(), len(brute_force.labeled_customers(data_dir))
     grid = [(depth, trees) for depth in (3, 5, 0) for trees in (50, 100)]
     assert_is_a_tuning_report(report, ["max_depth", "trees"], grid, rows)
     assert report.mean_auc.nunique() == 6 and report.mean_auc.min() > 0.5
     assert report.mean_auc.max() >= quality_floor(data_dir, rows)
+    assert (calls.count("prepare"), calls.count("fit_prepared")) == (5 + 1, 30 + 1)
+
+    folded = stratified_folds(read_table(spark, data_dir, "labeled_customers"), "customer_id", "is_high_risk")
+    alone = ForestFamily(FEATURES).fit(folded.where("fold != 2"), trees=50, max_depth=3)
+    scored = alone.score(folded.where("fold = 2")).toPandas()
+    reported = report.query("trees == 50 and max_depth == 3 and fold == 2").fold_auc.item()
+    assert reported == pytest.approx(brute_force.auc(scored.is_high_risk, scored.probability), abs=1e-12)
+
+
+@pytest.mark.parametrize(("members", "folds_with_an_auc"), [(1, 0), (2, 2)])
+def test_a_very_rare_class_gives_a_full_report_and_an_untuned_model(spark, members, folds_with_an_auc):
+    rows = spark.range(40).selectExpr("id AS customer_id", "double(id) AS x", f"bigint(id < {members}) AS is_high_risk")
+    tuning = tune(LogisticFamily(["x"], impute=False), rows, [{"c": 0.1}, {"c": 1.0}])
+    report = tuning.report.toPandas()
+    assert not tuning.is_tuned and tuning.setting == {"c": 0.1} and report.mean_auc.isna().all()
+    by_setting = report.groupby("c").agg({"fold": "nunique", "fold_rows": "sum", "fold_auc": "count"})
+    assert by_setting.to_numpy().tolist() == [[5, 40, folds_with_an_auc]] * 2
 
 
 def test_tuning_finds_the_depth_that_an_interaction_needs(spark):
