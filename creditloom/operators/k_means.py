@@ -3,28 +3,23 @@
 ``pyspark.ml.clustering.KMeans`` runs a single start, so ten starts would mean ten cached copies and
 ten scans per iteration. Its seeding also depends on the partitioning, and often passes over the
 few very large customers that make the best solution. Here all starts share each scan of the points,
-which sends back only a mean per start and cluster. Like Spark's, the seeds are chosen among a
-bounded number of weighted candidates; here these are the cells of a histogram of all points.
+for drawing their seeds as well as for their rounds, and a scan sends back a few figures per start.
 """
 
 import math
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant
+from creditloom.sources.storage import working_tables
 
 Centres = list[list[float]]
 
 # A start has converged once no centre moves further than this. It suits standardised coordinates.
 TOLERANCE = 1e-3
-CELLS_PER_UNIT = 10
-MIN_CELLS = 30
-MAX_CELLS = 50_000
 
-_FINEST_RESOLUTION = 1e18
 _COST_DIGITS = 9
 
 
@@ -48,77 +43,66 @@ def with_nearest(df: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
 
 def k_means(points: DataFrame, axes: Sequence[str], k: int, starts: int, max_iterations: int, seed: int) -> Centres:
     """The centres of the start with the lowest sum of squared distances. Under ``k`` distinct points is an error."""
-    cells, sizes = _histogram(points, axes, max(k, MIN_CELLS))
-    if len(cells) < k:
-        raise ValueError(f"There are only {len(cells)} distinct points, too few to fill every cluster.")
-    rng = np.random.default_rng(seed)
-    seeds = [_seed(cells, sizes, k, max_iterations, rng) for _ in range(starts)]
-    solutions = [centres for start, centres in enumerate(seeds) if centres not in seeds[:start]]
-
-    moving = list(range(len(solutions)))
-    for _ in range(max_iterations):
-        moved = dict(zip(moving, _recentred(points, axes, [solutions[start] for start in moving])))
-        moving = [start for start in moving if max(map(math.dist, solutions[start], moved[start])) > TOLERANCE]
-        solutions = [moved.get(start, centres) for start, centres in enumerate(solutions)]
-        if not moving:
-            break
-    return _tightest(points, axes, solutions)
+    with working_tables(points.sparkSession) as store:
+        points = store(points.groupBy(*axes).agg(F.count("*").alias("copies")))
+        solutions, moving = _seeds(points, axes, k, starts, seed), list(range(starts))
+        for _ in range(max_iterations):
+            moved = dict(zip(moving, _recentred(points, axes, [solutions[start] for start in moving])))
+            moving = [start for start in moving if max(map(math.dist, solutions[start], moved[start])) > TOLERANCE]
+            solutions = [moved.get(start, centres) for start, centres in enumerate(solutions)]
+            if not moving:
+                break
+        costs = _costs(points, axes, solutions)
+    return sorted(solutions[costs.index(min(costs))])
 
 
 def _assigned(points: DataFrame, axes: Sequence[str], solutions: Sequence[Centres]) -> DataFrame:
     """Every point once per solution (``slot``), with its nearest centre there."""
     every_solution = F.posexplode(constant(solutions, "array<array<array<double>>>")).alias("slot", "centres")
-    return with_nearest(points.select(*axes, every_solution), axes, len(solutions[0]))
+    return with_nearest(points.select("*", every_solution), axes, len(solutions[0]))
 
 
 def _recentred(points: DataFrame, axes: Sequence[str], solutions: Sequence[Centres]) -> list[Centres]:
     """Move every centre to the mean of its points. One that has none stays where it is."""
     moved = [list(centres) for centres in solutions]
-    for slot, cluster, *mean in _assigned(points, axes, solutions).groupBy("slot", "cluster").avg(*axes).collect():
+    means = (F.sum(F.col(name) * F.col("copies")) / F.sum("copies") for name in axes)
+    for slot, cluster, *mean in _assigned(points, axes, solutions).groupBy("slot", "cluster").agg(*means).collect():
         moved[slot][cluster] = mean
     return moved
 
 
-def _tightest(points: DataFrame, axes: Sequence[str], solutions: Sequence[Centres]) -> Centres:
-    """Costs are rounded, so that noise in the last bits of a sum cannot change the winner."""
-    costs = _assigned(points, axes, solutions).groupBy("slot").sum("squared_distance").collect()
-    _, best = min((float(f"{cost:.{_COST_DIGITS}e}"), slot) for slot, cost in costs)
-    return solutions[best]
-
-
-def _histogram(points: DataFrame, axes: Sequence[str], min_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and size of each occupied cell of a grid that widens in the tails; at most ``MAX_CELLS``."""
-    is_one_point = (F.array(*map(F.min, axes)) == F.array(*map(F.max, axes))).alias("is_one_point")
-    contents = F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("size"), is_one_point
-    resolution = float(CELLS_PER_UNIT)
-    while True:
-        grid = (F.rint(F.asinh(name) * resolution).alias(f"cell{name}") for name in axes)
-        cells = sorted(points.groupBy(*grid).agg(*contents).take(MAX_CELLS + 1))
-        can_split = resolution < _FINEST_RESOLUTION and not all(cell.is_one_point for cell in cells)
-        if len(cells) > MAX_CELLS:
-            resolution /= 2
-        elif len(cells) < min_cells and can_split:
-            resolution *= 32
-        else:
-            return np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], dtype=float)
-
-
-def _seed(cells: np.ndarray, sizes: np.ndarray, k: int, max_iterations: int, rng: np.random.Generator) -> Centres:
-    """Greedy k-means++ (Arthur and Vassilvitskii) on the histogram, settled there to save scans."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((cells[None] - centres[:, None]) ** 2).sum(axis=2)
-
-    centres = rng.choice(cells, 1, p=sizes / sizes.sum())
-    while len(centres) < k:
-        nearest = gaps(centres).min(axis=0)
-        trials = rng.choice(cells, 2 + int(math.log(k)), p=sizes * nearest / (sizes @ nearest))
-        centres = np.vstack([centres, trials[(np.minimum(nearest, gaps(trials)) @ sizes).argmin()]])
-
-    for _ in range(max_iterations):
-        members = (gaps(centres).argmin(axis=0) == np.arange(k)[:, None]) * sizes
-        totals, earlier = members.sum(axis=1, keepdims=True), centres
-        centres = np.divide(members @ cells, totals, out=earlier.copy(), where=totals > 0)
-        if np.array_equal(centres, earlier):
-            break
-    return sorted(centres.tolist())
+def _costs(points: DataFrame, axes: Sequence[str], solutions: Sequence[Centres]) -> list[float]:
+    """Each solution's sum of squared distances, rounded so that noise in the last bits cannot change a winner."""
+    costs = _assigned(points, axes, solutions).groupBy("slot").agg(F.sum(F.col("squared_distance") * F.col("copies")))
+    return [float(f"{cost:.{_COST_DIGITS}e}") for _, cost in sorted(costs.collect())]
+
+
+def _draw_point(axes: Sequence[str], weight: Column, *seed: int) -> Column:
+    """An aggregate that draws a point for each ``slot`` in proportion to ``weight``; null if all weights are 0.
+
+    The point whose exponential waiting time ends first wins. The times come from a hash of the rounded
+    coordinates, so they depend neither on the layout nor on noise in the last bits.
+    """
+    rounded = (F.floor(F.col(name) * 2**20 + 0.5) for name in axes)
+    uniform = (F.shiftrightunsigned(F.xxhash64(*map(F.lit, seed), "slot", *rounded), 12) + 0.5) / 2**52
+    return F.min_by(F.array(*axes), F.try_divide(-F.log(uniform), weight * F.col("copies")))
+
+
+def _seeds(points: DataFrame, axes: Sequence[str], k: int, starts: int, seed: int) -> list[Centres]:
+    """Greedy k-means++ (Arthur and Vassilvitskii): each further centre is the best of a few weighted draws."""
+
+    def draw(rows: DataFrame, weight: Column, known: int, trials: int) -> list[Centres]:
+        draws = (_draw_point(axes, weight, seed, known, trial).alias(f"trial_{trial}") for trial in range(trials))
+        by_start = sorted(rows.groupBy("slot").agg(*draws).dropna().collect())
+        if len(by_start) < starts:
+            raise ValueError(f"There are only {known} distinct points, too few to fill every cluster.")
+        return [candidates for _, *candidates in by_start]
+
+    every_start = points.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+    solutions, trials = draw(every_start, F.lit(1), 0, 1), 2 + int(math.log(k))
+    for known in range(1, k):
+        candidates = draw(_assigned(points, axes, solutions), F.col("squared_distance"), known, trials)
+        options = [[*centres, point] for centres, own in zip(solutions, candidates) for point in own]
+        judged = list(zip(_costs(points, axes, options), options))
+        solutions = [min(judged[start * trials : (start + 1) * trials])[1] for start in range(starts)]
+    return solutions

@@ -48,11 +48,13 @@ def test_a_lone_very_large_customer_gets_a_cluster_whatever_the_seed(spark):
         assert min(row["count"] for row in sizes.collect()) == 1
 
 
-def test_a_histogram_with_too_many_cells_is_coarsened_and_all_points_still_count(spark, monkeypatch):
-    monkeypatch.setattr(k_means, "MAX_CELLS", 70)
+def test_every_start_runs_on_all_points_from_seeds_among_them(spark, monkeypatch):
+    rounds, recentred = [], k_means._recentred
+    monkeypatch.setattr(k_means, "_recentred", lambda *arguments: rounds.append(arguments[2]) or recentred(*arguments))
     points = spark.range(3000).select(F.sinh(F.col("id") / 100).alias("x"))
-    centres = np.array(k_means.k_means(points, ["x"], k=2, starts=2, max_iterations=300, seed=1))
+    centres = np.array(k_means.k_means(points, ["x"], k=2, starts=10, max_iterations=300, seed=1))
     values = points.toPandas().to_numpy()
+    assert len(rounds[0]) == 10 and np.isin(rounds[0], values).all()
     nearest = brute_force.squared_distances(values, centres).argmin(axis=1)
     np.testing.assert_allclose(centres, [values[nearest == cluster].mean(axis=0) for cluster in range(2)])
 
