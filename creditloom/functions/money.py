@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from creditloom.functions.numeric import round_half_even
 
 _REMAINDER_PLACES = 7
+# From here on a double has no fraction, and an amount goes into the remainder whole.
+_WITHOUT_CENTS = 2.0**53
+# From here on rounding would overflow, and any cents vanish beside the remainder.
+_BEYOND_ROUNDING = 1e290
 
 
 def whole_cents(amount: Column) -> Column:
     """The nearest whole number of cents, as a double."""
-    return F.rint(amount * 100)
+    return F.when(amount >= _WITHOUT_CENTS, 0.0).otherwise(F.rint(amount * 100))
 
 
 def cent_remainder(amount: Column) -> Column:
@@ -30,4 +34,5 @@ def money_total(cents: Column, remainder: Column) -> Column:
 
 def rounded_money_total(cents: Column, remainder: Column) -> Column:
     """The total to 2 places, half to even. Binary noise is cut off so that 1.015 counts as a half."""
-    return F.rint(cents + round_half_even(remainder * 100, _REMAINDER_PLACES)) / 100
+    rounded = F.rint(cents + round_half_even(remainder * 100, _REMAINDER_PLACES)) / 100
+    return F.when(remainder >= _BEYOND_ROUNDING, remainder).otherwise(rounded)

@@ -1,6 +1,7 @@
 """Explore a transaction table and write the figures behind every chart as tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,46 +10,60 @@ from creditloom.concurrency import map_concurrently, run_concurrently
 from creditloom.operators import activity, distributions, profiling
 from creditloom.operators.columns import numeric_columns
 from creditloom.operators.correlation import correlation_matrix
-from creditloom.schema import CATEGORY_COLUMNS, GROUP_ID_COLUMNS, MONEY_COLUMNS
-from creditloom.sources.storage import materialize
+from creditloom.operators.quantiles import Quantiles
+from creditloom.schema import CATEGORY_COLUMNS, CUSTOMER_KEY, GROUP_ID_COLUMNS, MONEY_COLUMNS
+from creditloom.sources.storage import materialize, new_scratch_folder
 from creditloom.sources.tables import Source, open_transactions, write_table
 
 
+def _stored_value_counts(table: DataFrame) -> DataFrame:
+    """With a folder for each column, so that a report reads only the counts it needs."""
+    counts, folder = profiling.value_counts(table, table.columns), new_scratch_folder(table.sparkSession)
+    counts.write.mode("append").partitionBy("column_name").parquet(folder)
+    return table.sparkSession.read.schema(counts.schema).parquet(folder).select(counts.columns)
+
+
 def profile_transactions(spark: SparkSession, transactions: Source, output: str) -> dict[str, DataFrame]:
     """Write every report, over all rows, to a folder of its name, and return them by name.
 
-    The costly inputs that several reports need are computed once: value counts, quartiles and the
-    activity of the customers.
+    The table is scanned four times: for the value counts of all columns, from which every report on a
+    single column follows, and for the three reports that relate columns to each other.
     """
     table = open_transactions(spark, transactions)
     numeric = numeric_columns(table)
-    counts, quartiles, levels = run_concurrently(
-        spark,
-        lambda: materialize(profiling.value_counts(table, table.columns)),
-        lambda: distributions.quartiles_of(table, numeric),
-        lambda: materialize(activity.activity_levels(table)),
+    counts, patterns = run_concurrently(
+        spark, lambda: _stored_value_counts(table), lambda: materialize(profiling.missing_patterns(table))
     )
+    values = materialize(profiling.describe_values(counts, table.columns))
+    rows = patterns.agg(F.sum("row_count")).first()[0] or 0
+    column = {
+        name: profiling.counted_column(counts, table.schema[name], rows - present)
+        for name, present in values.select("column_name", "value_count").collect()
+    }
+    found = map_concurrently(spark, lambda name: distributions.quartiles_of(column[name], [name]), numeric)
+    quartiles, levels = dict(zip(numeric, found)), materialize(activity.activity_levels(column[CUSTOMER_KEY]))
+
+    def counts_of(names: Sequence[str]) -> DataFrame:
+        return counts.where(F.col("column_name").isin(*names))
 
-    def counts_of(columns: tuple[str, ...]) -> DataFrame:
-        return counts.where(F.col("column_name").isin(*columns))
+    def for_each(names: Sequence[str], report: Callable[[DataFrame, Quantiles], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, (report(column[name], quartiles[name]) for name in names))
 
     reports: dict[str, Callable[[], DataFrame]] = {
         "column_profile": lambda: profiling.column_profile(
-            profiling.missing_values(table),
-            profiling.describe_values(counts, table.columns),
-            distributions.describe_numeric(table, quartiles),
+            table.schema, rows, values, for_each(numeric, distributions.describe_numeric)
         ),
-        "missing_patterns": lambda: profiling.missing_patterns(table),
-        "amount_histogram": lambda: distributions.histogram(table, MONEY_COLUMNS),
+        "missing_patterns": lambda: patterns,
+        "amount_histogram": lambda: for_each(MONEY_COLUMNS, lambda df, own: distributions.histogram(df, list(own))),
         "id_value_counts": lambda: counts_of(GROUP_ID_COLUMNS).withColumnRenamed("value", "id_value"),
-        "amount_sign_counts": lambda: activity.amount_sign_counts(table),
+        "amount_sign_counts": lambda: activity.amount_sign_counts(column["amount"]),
         "top_categories": lambda: profiling.top_categories(counts_of(CATEGORY_COLUMNS)),
         "correlation_matrix": lambda: correlation_matrix(table, numeric),
-        "box_stats": lambda: distributions.box_stats(table, {name: quartiles[name] for name in MONEY_COLUMNS}),
-        "daily_counts": lambda: activity.daily_counts(table),
+        "box_stats": lambda: for_each(MONEY_COLUMNS, distributions.box_stats),
+        "daily_counts": lambda: activity.daily_counts(column["start_time"]),
         "customer_activity": lambda: activity.customer_activity(levels),
         "activity_density": lambda: activity.activity_density(levels),
-        "fraud_balance": lambda: activity.fraud_balance(table),
+        "fraud_balance": lambda: activity.fraud_balance(column["fraud_result"]),
         "fraud_by_category": lambda: activity.fraud_by_category(table),
     }
     written = map_concurrently(spark, lambda name: write_table(reports[name](), f"{output}/{name}"), reports)

@@ -7,27 +7,29 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import flush_to_zero, number, percent
 from creditloom.functions.temporal import utc_date
+from creditloom.operators.columns import count_rows
 from creditloom.schema import CUSTOMER_KEY
 from creditloom.sources.tables import literal_table
 
 DENSITY_POINTS = 200
 
 
-def _debits_and_credits() -> list[Column]:
+def _debits_and_credits(transactions: DataFrame) -> list[Column]:
     amount = number("amount")
-    return [F.count_if(amount > 0).alias("debits"), F.count_if(amount < 0).alias("credits")]
+    return [count_rows(transactions, amount > 0).alias("debits"), count_rows(transactions, amount < 0).alias("credits")]
 
 
 def amount_sign_counts(transactions: DataFrame) -> DataFrame:
     """One row: how many amounts are above, below and equal to 0, and how many are missing."""
     amount = number("amount")
-    rest = F.count_if(amount == 0).alias("zeros"), F.count_if(amount.isNull()).alias("missing")
-    return transactions.agg(*_debits_and_credits(), *rest)
+    zeros, missing = count_rows(transactions, amount == 0), count_rows(transactions, amount.isNull())
+    return transactions.agg(*_debits_and_credits(transactions), zeros.alias("zeros"), missing.alias("missing"))
 
 
 def _by_date(transactions: DataFrame, *aggregates: Column) -> DataFrame:
     timed = transactions.where(F.col("start_time").isNotNull())
-    return timed.groupBy(utc_date("start_time").alias("txn_date")).agg(F.count("*").alias("row_count"), *aggregates)
+    days = timed.groupBy(utc_date("start_time").alias("txn_date"))
+    return days.agg(count_rows(transactions).alias("row_count"), *aggregates)
 
 
 def daily_counts(transactions: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def daily_counts(transactions: DataFrame) -> DataFrame:
 
 def daily_activity(transactions: DataFrame) -> DataFrame:
     """``daily_counts`` with debits, credits and the fraud percentage, for a table or a stream."""
-    return _by_date(transactions, *_debits_and_credits(), (F.avg("fraud_result") * 100).alias("fraud_pct"))
+    return _by_date(transactions, *_debits_and_credits(transactions), (F.avg("fraud_result") * 100).alias("fraud_pct"))
 
 
 def activity_levels(transactions: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def activity_levels(transactions: DataFrame) -> DataFrame:
     Different levels add up to at most the n rows of the table, so there are under sqrt(2n) of them.
     """
     known = transactions.where(F.col(CUSTOMER_KEY).isNotNull())
-    per_customer = known.groupBy(CUSTOMER_KEY).agg(F.count("*").alias("activity"))
+    per_customer = known.groupBy(CUSTOMER_KEY).agg(count_rows(known).alias("activity"))
     return per_customer.groupBy("activity").agg(F.count("*").alias("customers"))
 
 
@@ -89,7 +91,7 @@ def activity_density(levels: DataFrame, points: int = DENSITY_POINTS) -> DataFra
 def fraud_balance(transactions: DataFrame) -> DataFrame:
     """Rows and share of each fraud verdict, with the overall fraud percentage."""
     verdict, rows = F.col("fraud_result"), F.col("row_count")
-    counts = transactions.where(verdict.isNotNull()).groupBy(verdict).agg(F.count("*").alias("row_count"))
+    counts = transactions.where(verdict.isNotNull()).groupBy(verdict).agg(count_rows(transactions).alias("row_count"))
     judged = counts.agg(F.sum(rows)).scalar()
     frauds = counts.agg(F.sum(verdict.cast("double") * rows)).scalar()
     return counts.withColumns({"row_pct": percent(rows, judged), "fraud_pct": percent(frauds, judged)})

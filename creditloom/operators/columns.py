@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from creditloom.functions.numeric import constant, number
+from creditloom.schema import RISK_LABEL, RULE_LABEL
+
+# In a table with this column, each row stands for so many equal ones. Profiles take that into account.
+REPEATS = "_repeats"
+
+
+def repeats(df: DataFrame) -> Column:
+    """The number of rows that a row of ``df`` stands for."""
+    return F.col(REPEATS) if REPEATS in df.columns else F.lit(1).cast("bigint")
+
+
+def count_rows(df: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate: the rows that meet ``condition``, or all, with their ``repeats``."""
+    return F.coalesce(F.sum(repeats(df) if condition is None else F.when(condition, repeats(df))), F.lit(0))
 
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -18,6 +32,14 @@ def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return names
 
 
+def label_column(df: DataFrame) -> str:
+    """The label that a table of customers carries: the risk label if it has one, or else the rule label."""
+    for name in (RISK_LABEL, RULE_LABEL):
+        if name in df.columns:
+            return name
+    raise ValueError(f"The table has neither {RISK_LABEL} nor {RULE_LABEL}; name the label to learn.")
+
+
 def floating_columns(df: DataFrame) -> list[str]:
     """Names of the columns that can hold NaN and -0.0."""
     return [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]

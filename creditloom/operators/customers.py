@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.money import money_total
 from creditloom.functions.numeric import round_half_even
 from creditloom.functions.temporal import utc_date, utc_hour
-from creditloom.operators.rfm import if_purchase, purchases, rfm_totals, rfm_values, with_rfm_scores
+from creditloom.operators.rfm import if_purchase, purchases, rfm_totals, rfm_values, snapshot_time, with_rfm_scores
 from creditloom.schema import BEHAVIOUR, CUSTOMER_KEY, RFM_MEASURES, RFM_SCORES, RULE_LABEL
 from creditloom.sources.storage import materialize
 
@@ -169,10 +169,9 @@ def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The feature table, followed by the columns ``keep``. ``totals`` is read several times."""
-    snapshot = totals.agg(F.unix_micros(F.max("last_purchase_at"))).first()[0]
     features = _with_customer(totals).where(F.col("purchases") > 0).select(
         CUSTOMER_KEY,
-        *rfm_values(F.timestamp_micros(F.lit(snapshot).cast("bigint"))),
+        *rfm_values(snapshot_time(totals)),
         *_fraud_values(),
         *_spread_values(),
         *_time_values(),

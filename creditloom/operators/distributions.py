@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant, number, percent, sample_deviation
 from creditloom.operators.binning import bin_columns, equal_width_edges, stack_bins
+from creditloom.operators.columns import count_rows, repeats
 from creditloom.operators.profiling import summarize_columns
 from creditloom.operators.quantiles import SKETCH_ACCURACY, Quantiles, exact_quantiles
 from creditloom.scale import for_sketching
@@ -22,12 +23,12 @@ def quartiles_of(df: DataFrame, columns: Sequence[str]) -> Quantiles:
     return exact_quantiles(df, columns, 4)
 
 
-def _summary(name: str, quartiles: Column) -> dict[str, Column]:
+def _summary(df: DataFrame, name: str, quartiles: Column, deviation: Column) -> dict[str, Column]:
     value = number(name)
     return {
-        "value_count": F.count(value),
-        "mean": F.avg(value),
-        "std": sample_deviation(value),
+        "value_count": count_rows(df, value.isNotNull()),
+        "mean": F.try_divide(F.sum(value * repeats(df)), count_rows(df, value.isNotNull())),
+        "std": deviation,
         "min_value": F.min(value),
         **{level: F.get(quartiles, i) for i, level in enumerate(QUARTILES)},
         "max_value": F.max(value),
@@ -36,14 +37,23 @@ def _summary(name: str, quartiles: Column) -> dict[str, Column]:
 
 def describe_numeric(df: DataFrame, quartiles: Quantiles) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of the columns in ``quartiles``."""
-    inner = {name: constant(values[1:-1], "array<double>") for name, values in quartiles.items()}
-    return summarize_columns(df, {name: _summary(name, inner[name]) for name in quartiles})
+
+    def summary(name: str) -> dict[str, Column]:
+        inner = constant(quartiles[name][1:-1], "array<double>")
+        # The median is within one deviation of the mean, so sums of gaps from it lose no precision.
+        gap = number(name) - F.get(inner, 1)
+        values, gaps = count_rows(df, gap.isNotNull()), F.sum(gap * repeats(df))
+        squares = F.sum(gap * gap * repeats(df)) - gaps * F.try_divide(gaps, values)
+        return _summary(df, name, inner, F.sqrt(F.try_divide(squares, values - 1)))
+
+    return summarize_columns(df, {name: summary(name) for name in quartiles})
 
 
 def approximate_describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``describe_numeric`` in a single pass, with quartiles from a sketch. All else stays exact."""
+    """``describe_numeric`` in a single pass over plain rows, with quartiles from a sketch. All else stays exact."""
     sketches = {name: F.percentile_approx(number(name), [0.25, 0.5, 0.75], SKETCH_ACCURACY) for name in columns}
-    return summarize_columns(for_sketching(df), {name: _summary(name, sketches[name]) for name in columns})
+    summaries = {name: _summary(df, name, sketches[name], sample_deviation(number(name))) for name in columns}
+    return summarize_columns(for_sketching(df), summaries)
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -53,16 +63,16 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS)
         for name, values in equal_width_edges(df, columns, bins).items()
     }
     every_bin = [
-        {"slot": slot, "bin": bin_no}
+        {"slot": slot, "bin": bin_no, "rows": 0}
         for slot, values in enumerate(edges.values())
         for bin_no in range(len(values) - 1)
     ]
     counts = (
-        stack_bins(df, edges, left_closed=True)
-        .unionByName(literal_table(df.sparkSession, every_bin, "slot int, value double, bin int"))
+        stack_bins(df, edges, [repeats(df).alias("rows")], left_closed=True)
+        .unionByName(literal_table(df.sparkSession, every_bin, "slot int, value double, bin int, rows bigint"))
         .where(F.col("bin").isNotNull())
         .groupBy("slot", "bin")
-        .agg(F.count("value").alias("row_count"))
+        .agg(F.sum("rows").alias("row_count"))
     )
     return counts.select(*bin_columns(edges, "column_name"), "row_count")
 
@@ -79,14 +89,14 @@ def box_stats(df: DataFrame, quartiles: Quantiles) -> DataFrame:
         value = number(name)
         p25, p50, p75 = quartiles[name][1:-1] or (0.0, 0.0, 0.0)
         lower, upper = _fences(p25, p75)
-        low_outliers, high_outliers = F.count_if(value < lower), F.count_if(value > upper)
+        low_outliers, high_outliers = count_rows(df, value < lower), count_rows(df, value > upper)
         return {
             **dict(zip(QUARTILES, map(F.lit, (p25, p50, p75)))),
             "lower_whisker": F.least(F.min(F.when(value >= lower, value)), F.lit(p25)),
             "upper_whisker": F.greatest(F.max(F.when(value <= upper, value)), F.lit(p75)),
             "low_outliers": low_outliers,
             "high_outliers": high_outliers,
-            "outlier_pct": percent(low_outliers + high_outliers, F.count("*")),
+            "outlier_pct": percent(low_outliers + high_outliers, count_rows(df)),
         }
 
     with_values = [name for name, values in quartiles.items() if values]

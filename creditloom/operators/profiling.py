@@ -4,10 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from creditloom.functions.numeric import constant, number, percent
-from creditloom.operators.columns import floating_columns
+from creditloom.operators.columns import REPEATS, floating_columns
 from creditloom.schema import TIMESTAMP
+from creditloom.sources.tables import literal_table
 
 
 def _present(df: DataFrame, name: str) -> Column:
@@ -67,6 +69,15 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
+def counted_column(counts: DataFrame, field: StructField, missing: int) -> DataFrame:
+    """From ``value_counts``: one column in its own type, each value once with its ``REPEATS``, nulls included."""
+    value = F.col("value")
+    typed = F.timestamp_micros(value.cast("bigint")) if field.dataType == TIMESTAMP else value.cast(field.dataType)
+    own = counts.where(F.col("column_name") == field.name).select("value", "row_count")
+    gaps = literal_table(counts.sparkSession, [{"row_count": missing}], "value string, row_count bigint")
+    return own.union(gaps).select(typed.alias(field.name), F.col("row_count").alias(REPEATS))
+
+
 def describe_values(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """From ``value_counts``: each column's values, distinct values and commonest one (the smallest on ties)."""
     names = F.explode(constant(list(columns), "array<string>")).alias("column_name")
@@ -102,16 +113,17 @@ def top_categories(counts: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def column_profile(missing: DataFrame, values: DataFrame, numbers: DataFrame) -> DataFrame:
-    """``missing_values``, ``describe_values`` and ``describe_numeric`` as one row per column."""
-    is_text = F.col("data_type") == "string"
+def column_profile(schema: StructType, rows: int, values: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``describe_values`` and ``describe_numeric`` of a table with so many ``rows``, as one row per column."""
+    types = constant({field.name: field.dataType.simpleString() for field in schema}, "map<string,string>")
+    is_text, missing = types[F.col("column_name")] == "string", rows - F.col("value_count")
     statistics = numbers.drop("value_count")
-    return missing.join(values, "column_name").join(statistics, "column_name", "left").select(
+    return values.join(statistics, "column_name", "left").select(
         "column_name",
-        "data_type",
-        "row_count",
-        F.col("missing_count").alias("null_count"),
-        F.col("missing_pct").alias("null_pct"),
+        types[F.col("column_name")].alias("data_type"),
+        F.lit(rows).cast("bigint").alias("row_count"),
+        missing.alias("null_count"),
+        percent(missing, F.lit(rows)).alias("null_pct"),
         "distinct_count",
         *(F.when(is_text, F.col(name)).alias(name) for name in ("top_value", "top_count")),
         *statistics.drop("column_name").columns,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant, number
-from creditloom.operators.columns import for_slot, stack_numbers, with_edges_below
+from creditloom.operators.columns import for_slot, repeats, stack_numbers, with_edges_below
 from creditloom.scale import for_sketching
 
 # For each column its quantiles at the levels 0, 1/parts, ..., 1; none for a column without values.
@@ -88,7 +88,7 @@ def _read_cell(cell: Row, positions: Sequence[Fraction], sorted_values: dict[int
 
 
 def _present_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return stack_numbers(df, columns).where(F.col("value").isNotNull())
+    return stack_numbers(df, columns, [repeats(df).alias("rows")]).where(F.col("value").isNotNull())
 
 
 def _coarse_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -120,7 +120,7 @@ def _subdivided_cells(df: DataFrame, open_cells: Mapping[str, Sequence[Row]]) ->
 def _cells_at_quantiles(cells: DataFrame, parts: Sequence[int]) -> list[Row]:
     """The cells that touch a quantile, at most two for each, with their extremes and sorted positions."""
     histogram = cells.groupBy("slot", "span", "cell").agg(
-        F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("rows").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     in_order = Window.partitionBy("slot").orderBy("low")
     rows_so_far = F.sum("rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -1,5 +1,7 @@
 """Recency, frequency and monetary value of each customer, their 1-5 scores and the rule label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from creditloom.operators.binning import distinct_edges
 from creditloom.operators.ordering import with_dense_ranks
 from creditloom.operators.quantiles import QuantileMethod, exact_quantiles
 from creditloom.schema import CUSTOMER_KEY, RULE_LABEL
+from creditloom.sources.storage import materialize
 
 SCORE_LEVELS = 5
 LOWEST_GOOD_RFM_SCORE = 9
@@ -50,16 +53,24 @@ def rfm_values(snapshot: Column) -> list[Column]:
     ]
 
 
-def snapshot_time(transactions: DataFrame) -> DataFrame:
-    """The latest purchase time, with or without a customer. It is "now", so results do not age."""
-    return purchases(transactions).agg(F.max("start_time").alias("snapshot_time"))
+def purchase_totals(transactions: DataFrame) -> DataFrame:
+    """``rfm_totals`` by customer, of a table or a stream. Purchases without a customer are kept under a null key."""
+    return purchases(transactions).groupBy(CUSTOMER_KEY).agg(*rfm_totals())
+
+
+def snapshot_time(totals: DataFrame) -> Column:
+    """The latest purchase in stored ``totals``, with or without a customer. It is "now", so results do not age."""
+    return F.timestamp_micros(F.lit(totals.agg(F.unix_micros(F.max("last_purchase_at"))).first()[0]).cast("bigint"))
+
+
+def rfm_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The three measures of each customer in stored ``purchase_totals``, followed by the columns ``keep``."""
+    return totals.where(F.col(CUSTOMER_KEY).isNotNull()).select(CUSTOMER_KEY, *rfm_values(snapshot_time(totals)), *keep)
 
 
 def customer_rfm(transactions: DataFrame) -> DataFrame:
-    """One row per customer with a purchase. Recency is null if none of their purchases has a time."""
-    bought = purchases(transactions).where(F.col(CUSTOMER_KEY).isNotNull())
-    totals = bought.groupBy(CUSTOMER_KEY).agg(*rfm_totals())
-    return totals.select(CUSTOMER_KEY, *rfm_values(snapshot_time(transactions).scalar()))
+    """One row per customer with a purchase, from one scan. Recency is null if none of their purchases has a time."""
+    return rfm_from_totals(materialize(purchase_totals(transactions)))
 
 
 def with_rfm_ranks(rfm: DataFrame) -> DataFrame:

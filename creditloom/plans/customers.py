@@ -7,7 +7,7 @@ from creditloom.jobs import features, refresh
 from creditloom.models import segmentation
 from creditloom.operators import customers, rfm
 from creditloom.operators.quantiles import approximate_quantiles
-from creditloom.sources.storage import materialize, new_output_folder
+from creditloom.sources.storage import new_output_folder
 from creditloom.sources.tables import read_table
 
 
@@ -22,17 +22,17 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_dense_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's rank among all customers on the three measures."""
-    return rfm.with_rfm_ranks(materialize(customer_rfm(spark, data_dir)))
+    return rfm.with_rfm_ranks(customer_rfm(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's 1-5 scores and the rule label."""
-    return rfm.with_rfm_scores(materialize(customer_rfm(spark, data_dir)))
+    return rfm.with_rfm_scores(customer_rfm(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rfm_scores`` with quintiles from a one-pass sketch."""
-    return rfm.with_rfm_scores(materialize(customer_rfm(spark, data_dir)), approximate_quantiles)
+    return rfm.with_rfm_scores(customer_rfm(spark, data_dir), approximate_quantiles)
 
 
 def fraud_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three customer segments, of which the least engaged is labelled high risk."""
-    return segmentation.with_cluster_label(segmentation.segment(materialize(customer_rfm(spark, data_dir))))
+    return segmentation.with_cluster_label(segmentation.segment(customer_rfm(spark, data_dir)))
 
 
 def proxy_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
