@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from creditloom.jobs import features, ingest, leaderboard, lending_chain, profiling, refresh, scoring, training
+from creditloom.jobs.feature_reports import report_on_features
+from creditloom.models.classifiers import MAX_LEAVES
 from creditloom.models.registry import ModelRegistry
 from creditloom.models.risk_model import RiskModel, Scorer
 from creditloom.models.scorecard import load_scorecard
-from creditloom.schema import CUSTOMER_KEY, RISK_LABEL
+from creditloom.schema import CUSTOMER_KEY
 from creditloom.streaming.ingest import start_export_ingest
 from creditloom.streaming.runner import Arrivals
 from creditloom.streaming.scoring import start_decision_totals, start_scoring
@@ -20,10 +22,6 @@ from creditloom.streaming.transactions import start_customer_rfm, start_daily_ac
 Command = Callable[[SparkSession, Namespace], object]
 
 SESSION_DEFAULTS = {
-    # Stream state has a row per customer, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # The JVM does not compile larger methods, so Spark should split them for very wide models.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -91,26 +89,51 @@ def _add_data_commands(commands) -> None:
     command.add_argument("--delivery", dest="deliveries", action="append", default=[], help=_EXPORTS)
 
 
+_TRAINING_OPTIONS = {
+    "label": {"help": "the 0/1 column to learn (default: the label that the table has)"},
+    "encoding": {"help": "the encoding of a model matrix (default: the one saved beside it)"},
+    "exclude": {"nargs": "+", "default": (), "metavar": "FEATURE", "help": "features to leave out"},
+    "max_leaves": {"type": int, "default": MAX_LEAVES, "help": "size bound of a tree, or 0 (default: %(default)s)"},
+    "partitions": {"type": int, "help": "tasks that share the rows of a forest (default: the cluster's cores)"},
+}
+
+
+def _add_training_options(command: argparse.ArgumentParser, *options: str) -> None:
+    for name in options:
+        command.add_argument(f"--{name.replace('_', '-')}", **_TRAINING_OPTIONS[name])
+
+
 def _add_training_commands(commands) -> None:
-    for name, purpose, job in [
-        ("train-baseline", "fit and save the baseline logistic model", training.train_baseline_model),
-        ("train", "tune both model families and register the better one", training.train_and_register_model),
+    table, fitting = ("label", "encoding"), ("exclude", "max_leaves", "partitions")
+    for name, purpose, job, options in [
+        ("feature-reports", "rank, cluster and try out a saved matrix", report_on_features, table),
+        ("train-baseline", "fit and save the baseline model", training.train_baseline_model, (*table, "exclude")),
+        ("train", "tune both families and register the better", training.train_and_register_model, table + fitting),
     ]:
-        command = _add_command(commands, name, purpose, _FEATURES, _batch(job, "label"))
-        command.add_argument("--label", default=RISK_LABEL, help="the 0/1 column to learn")
+        _add_training_options(_add_command(commands, name, purpose, _FEATURES, _batch(job, *options)), *options)
 
     run = _batch(leaderboard.publish_leaderboard, "predictions")
     command = _add_command(commands, "leaderboard", "rank logged runs and register winners", "training runs", run)
     command.add_argument("--predictions", required=True, help="the test predictions that the runs logged")
 
-    run = _batch(lending_chain.run_lending_chain, "start_at")
+    run = _batch(lending_chain.run_lending_chain, "start_at", *fitting)
     command = _add_command(commands, "chain", "label, train and score in one go", _TRANSACTIONS, run)
     command.add_argument("--start-at", choices=lending_chain.STAGES, default=lending_chain.STAGES[0])
+    _add_training_options(command, *fitting)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    fill_missing = not args.scorecard if args.fill_missing is None else args.fill_missing
+    scoring.score_table(spark, _load_model(spark, args), args.input, args.output, args.keep, fill_missing)
 
 
 def _add_scoring_commands(commands) -> None:
-    run = _batch(scoring.score_table, "keep")
-    command = _add_command(commands, "score", "decide on every row of a feature table", _FEATURES, run)
+    command = _add_command(commands, "score", "decide on every row of a feature table", _FEATURES, _score)
+    command.add_argument(
+        "--fill-missing",
+        action=argparse.BooleanOptionalAction,
+        help="decide on rows with missing values too (default: yes for a trained model, no for a scorecard)",
+    )
     command.add_argument("--keep", nargs="*", default=[CUSTOMER_KEY], help="columns to copy to the output")
     _add_model_options(command)
 

@@ -1,6 +1,7 @@
 """The whole chain in one call: label the customers, train on the labels, make everyone an offer."""
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ def run_lending_chain(
     output: str,
     start_at: str = STAGES[0],
     grids: Mapping[str, Sequence[Setting]] | None = None,
+    **training: Any,
 ) -> DataFrame:
     """Write ``customers``, ``registry`` and ``decisions`` in turn, and return the decisions.
 
     Each stage reads only what the one before it saved in ``output``. After a stop, name the stage
-    that did not finish in ``start_at``.
+    that did not finish in ``start_at``. ``grids`` and ``training`` are options of ``train_and_register_model``.
     """
     if start_at not in STAGES:
         raise ValueError(f"start_at must be one of {', '.join(STAGES)}.")
@@ -37,7 +39,9 @@ def run_lending_chain(
     if "features" in stages:
         build_cluster_labels(spark, transactions, output)
     if "training" in stages:
-        train_and_register_model(spark, customers_path, registry.folder, RISK_LABEL, FEATURES_WITH_SCORES, grids)
+        train_and_register_model(
+            spark, customers_path, registry.folder, RISK_LABEL, FEATURES_WITH_SCORES, grids, **training
+        )
 
     newest = registry.entry()
     customers = (

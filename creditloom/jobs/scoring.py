@@ -3,29 +3,43 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import number
 from creditloom.models.risk_model import Scorer
-from creditloom.operators.customers import customer_features
+from creditloom.operators.customers import modelling_features
 from creditloom.operators.decisions import DECISION, with_decision
 from creditloom.schema import CUSTOMER_KEY
 from creditloom.sources.tables import Source, open_features, open_transactions, write_table
 
 
-def decide(model: Scorer, features: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` and the decision for every row. This is one narrow stage."""
-    return with_decision(model.score(features)).select(*keep, *DECISION)
+def decide(model: Scorer, features: DataFrame, keep: Sequence[str], fill_missing: bool = True) -> DataFrame:
+    """The columns ``keep`` and the decision for every row. This is one narrow stage.
+
+    A null or NaN takes the model's stand-in. Without ``fill_missing``, such a row gets no decision.
+    """
+    scored = model.score(features)
+    if not fill_missing:
+        gaps = (number(name).isNull().cast("int") for name in model.features if name in features.columns)
+        scored = scored.withColumn("probability", F.when(sum(gaps, F.lit(0)) == 0, F.col("probability")))
+    return with_decision(scored).select(*keep, *DECISION)
 
 
 def score_table(
-    spark: SparkSession, model: Scorer, features: Source, output: str, keep: Sequence[str] = (CUSTOMER_KEY,)
+    spark: SparkSession,
+    model: Scorer,
+    features: Source,
+    output: str,
+    keep: Sequence[str] = (CUSTOMER_KEY,),
+    fill_missing: bool = True,
 ) -> DataFrame:
-    """Write a decision for every row of ``features`` to ``decisions``, and return that table.
+    """Write what ``decide`` gives for every row of ``features`` to ``decisions``, and return that table.
 
     Columns are matched to the model's features by name. Others are ignored, and absent ones count as 0.
     """
-    return write_table(decide(model, open_features(spark, features), keep), f"{output}/decisions")
+    return write_table(decide(model, open_features(spark, features), keep, fill_missing), f"{output}/decisions")
 
 
 def preapprove_customers(spark: SparkSession, model: Scorer, transactions: Source, output: str) -> DataFrame:
-    """``score_table`` for every customer with a purchase, straight from their transactions."""
-    return score_table(spark, model, customer_features(open_transactions(spark, transactions)), output)
+    """``score_table`` for every customer with a purchase, on the very features that the matrix jobs build."""
+    return score_table(spark, model, modelling_features(open_transactions(spark, transactions)), output)

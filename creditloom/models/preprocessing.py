@@ -73,6 +73,10 @@ class PopulationScalerModel(Stage, Model):
         center, spread = self.getOrDefault(self.centers)[name], self.getOrDefault(self.spreads)[name]
         return (number(name) - center) / spread if spread else F.lit(0.0)
 
+    def unscaled(self, name: str) -> Column:
+        """A scaled column in its raw units again."""
+        return number(name) * self.getOrDefault(self.spreads)[name] + self.getOrDefault(self.centers)[name]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumns({name: self.scaled(name) for name in self.getOrDefault(self.centers)})
 

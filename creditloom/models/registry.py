@@ -57,7 +57,7 @@ class ModelRegistry:
 
     def runs(self) -> DataFrame:
         """All recorded runs."""
-        return self.spark.read.parquet(f"{self.folder}/runs")
+        return self.spark.read.parquet(f"{self.folder}/runs", mergeSchema=True)
 
     def versions(self) -> DataFrame:
         """One row per registered version."""

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields, replace
+from dataclasses import asdict, dataclass, fields
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -67,10 +67,6 @@ class Scorecard:
     def features(self) -> Sequence[str]:
         return [term.feature for term in self.terms]
 
-    def without_filling(self) -> "Scorecard":
-        """The same model, but a row with a missing value gets no probability."""
-        return replace(self, terms=[replace(term, fill_value=None) for term in self.terms])
-
     def score(self, df: DataFrame) -> DataFrame:
         columns = set(df.columns)
         log_odds = sum((term.log_odds(term.feature in columns) for term in self.terms), F.lit(self.intercept))

@@ -2,11 +2,9 @@
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import without_noise
 from creditloom.jobs import features
-from creditloom.models.matrix import fit_matrix_encoding
+from creditloom.models.matrix import fit_matrix_encoding, rank_matrix_columns
 from creditloom.models.preprocessing import MedianImputer, PopulationScaler, WoeEncoder, woe_name
 from creditloom.models.stage import save_pipeline
 from creditloom.operators import binning, correlation, evidence
@@ -21,7 +19,7 @@ from creditloom.schema import (
     RISK_LABEL,
     RULE_LABEL,
 )
-from creditloom.sources.storage import materialize, new_output_folder
+from creditloom.sources.storage import new_output_folder
 from creditloom.sources.tables import read_table, write_table
 
 
@@ -110,10 +108,7 @@ def iv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of the model matrix, ranked by information value."""
     labeled = _labeled(spark, data_dir)
     encoding = fit_matrix_encoding(labeled, FEATURES, RISK_LABEL)
-    tied = {name: without_noise(F.col(name)) for name in map(woe_name, encoding.features)}
-    matrix = materialize(encoding.wide(labeled, [RISK_LABEL]).withColumns(tied))
-    deciles = exact_quantiles(matrix, encoding.columns, evidence.IV_BINS)
-    return evidence.information_value_ranking(matrix, deciles, RISK_LABEL)
+    return rank_matrix_columns(encoding.wide(labeled, [RISK_LABEL]), encoding.features, RISK_LABEL)
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

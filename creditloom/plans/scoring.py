@@ -26,9 +26,9 @@ def aligned_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability, score and offer for every application; none where a needed value is missing."""
-    model = load_scorecard(spark, data_dir, BATCH_MODEL).without_filling()
+    model = load_scorecard(spark, data_dir, BATCH_MODEL)
     applicants, output = read_table(spark, data_dir, "applicants"), new_output_folder(spark, "decisions")
-    return score_table(spark, model, applicants, output, keep=["application_id"]).drop("is_high_risk")
+    return score_table(spark, model, applicants, output, ["application_id"], fill_missing=False).drop("is_high_risk")
 
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tuning job and return each family's chosen setting and test metrics."""
     output = new_output_folder(spark, "registry")
     runs = training.train_and_register_model(spark, _labeled(spark, data_dir), output)
-    return runs.drop("run_id", "session_id", "started_at")
+    return runs.drop("run_id", "session_id", "started_at", "is_tuned", "max_leaves", "partitions")
 
 
 def transactions_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
