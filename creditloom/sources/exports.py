@@ -4,7 +4,7 @@ Spark's CSV reader repairs broken quotes silently and cannot say which field fai
 line. Exports are therefore read as lines, and checked and split with string functions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.functions.money import cent_remainder, money_total, whole_cents
@@ -14,7 +14,7 @@ from creditloom.operators.columns import evaluated_once
 from creditloom.scale import as_lookup
 from creditloom.schema import BIGINT, DOUBLE, EXPORT_LINES, EXPORT_RECORDS, TEXT, TIMESTAMP, TRANSACTIONS
 from creditloom.sources.storage import materialize, new_scratch_folder
-from creditloom.sources.tables import Source, is_csv, literal_table, open_table, replacing, write_table
+from creditloom.sources.tables import HEADER_ALIASES, Source, is_csv, literal_table, open_table, replacing, write_table
 
 COLUMNS = TRANSACTIONS.fieldNames()
 
@@ -35,19 +35,44 @@ def text_with_position(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame, scratch: str) -> DataFrame:
-    """Turn ``text_with_position`` into export lines, without gathering a file in one task.
+def number_lines(text: DataFrame, scratch: str, first_id: int = 0) -> DataFrame:
+    """Turn ``text_with_position`` into export lines with ids from ``first_id``, without gathering a file in one task.
 
-    Lines of one split get consecutive ids, which are stored in ``scratch`` so that they cannot change.
-    A line's number is then its place in the split plus the lines of the file's earlier splits.
+    Lines of one split get consecutive serials, which are stored in ``scratch`` so that they cannot change.
+    A line's number is then its place in the split plus the lines of the file's earlier splits. Every
+    line also keeps its ``file_path`` and the ``field_order`` that the header of its file gives.
     """
-    lines = write_table(text.withColumn("line_id", F.monotonically_increasing_id()), f"{scratch}/lines")
+    lines = write_table(text.withColumn("serial", F.monotonically_increasing_id()), f"{scratch}/lines")
     split = ["file_path", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
-    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
-    shifts = sizes.select(*split, (lines_before + 1 - F.col("first_id")).alias("shift"))
-    shifted = lines.join(as_lookup(write_table(shifts, f"{scratch}/shifts")), split)
-    return shifted.withColumn("line_no", F.col("line_id") + F.col("shift")).select(*EXPORT_LINES.fieldNames())
+    sizes = lines.groupBy(*split).agg(F.min("serial").alias("serial"), F.count("*").alias("lines"))
+    sizes = write_table(sizes, f"{scratch}/sizes")
+    in_file = Window.partitionBy("file_path").orderBy("split_start")
+
+    def shift(splits: WindowSpec) -> Column:
+        return F.sum("lines").over(splits) - F.col("lines") - F.col("serial")
+
+    shifts = lines.join(as_lookup(sizes), [*split, "serial"]).select(
+        *split,
+        (shift(Window.orderBy(*split)) + first_id).alias("id_shift"),
+        (shift(in_file) + 1).alias("number_shift"),
+        F.first(_field_order(F.col("raw_line"))).over(in_file).alias("field_order"),
+    )
+    numbered = lines.join(as_lookup(write_table(shifts, f"{scratch}/shifts")), split).withColumns(
+        {"line_id": F.col("serial") + F.col("id_shift"), "line_no": F.col("serial") + F.col("number_shift")}
+    )
+    return numbered.select(*EXPORT_LINES.fieldNames(), "file_path", "field_order")
+
+
+def _field_order(header: Column) -> Column:
+    """Where a file has each of ``COLUMNS``. One that its header does not name is expected in its usual place."""
+    names = F.split(F.regexp_replace(F.lower(header), "[^a-z,]", ""), ",")
+
+    def place(position: int, name: str) -> Column:
+        spellings = [name, *(alias for alias, ours in HEADER_ALIASES.items() if ours == name)]
+        found = (F.nullif(F.array_position(names, spelling.replace("_", "")), F.lit(0)) for spelling in spellings)
+        return (F.coalesce(*found, F.lit(position + 1)) - 1).cast("int")
+
+    return F.array(*(place(position, name) for position, name in enumerate(COLUMNS)))
 
 
 def open_export_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,10 +104,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``status`` is 'accepted', 'rejected' or 'skipped' (a file's header or a blank line). A rejected
     record keeps its raw text and gets a ``reason``; if a field does not fit its type, ``column_name``
-    and ``bad_value`` show the leftmost such field.
+    and ``bad_value`` show the leftmost such field. Lines with a ``field_order`` are read by it,
+    and are all rejected if it puts two columns in one place.
     """
     fields, bad_field = F.col("fields"), F.col("bad_field")
-    texts = [F.get(fields, position) for position in range(len(COLUMNS))]
+    usual_order = constant(list(range(len(COLUMNS))), "array<int>")
+    order = F.col("field_order") if "field_order" in lines.columns else usual_order
+    texts = [F.get(fields, F.get(order, position)) for position in range(len(COLUMNS))]
     values = {field.name: parse_as(text, field.dataType) for field, text in zip(TRANSACTIONS, texts)}
     typed = lines.withColumn("fields", _split_fields(F.col("raw_line"))).withColumns(values)
 
@@ -94,9 +122,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reasons = ["bad_time" if field.dataType == TIMESTAMP else "bad_number" for field in TRANSACTIONS]
     misfit_reason = F.get(constant(reasons, "array<string>"), bad_field)
     status = F.when(~_is_record(), "skipped").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    fault = F.when(F.sort_array(order) != usual_order, "bad_header").when(~_is_well_formed(fields), "malformed")
     judged = (
-        typed.withColumn("bad_field", F.when(_is_well_formed(fields), F.coalesce(*misfits)))
-        .withColumn("reason", F.when(_is_well_formed(fields), misfit_reason).otherwise("malformed"))
+        typed.withColumn("reason", fault)
+        .withColumn("bad_field", F.when(F.col("reason").isNull(), F.coalesce(*misfits)))
+        .withColumn("reason", F.coalesce("reason", misfit_reason))
         .withColumn("status", evaluated_once(status))
     )
 

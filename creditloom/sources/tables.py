@@ -70,7 +70,8 @@ def column_name(header: str) -> str:
     return HEADER_ALIASES.get(name, name)
 
 
-def _parse_or_fail(name: str, data_type: DataType) -> Column:
+def parse_or_fail(name: str, data_type: DataType) -> Column:
+    """A column of CSV text, converted strictly. A value that does not fit fails the job."""
     text = without_null_words(F.col(name))
     message = F.concat(F.lit(f"{name} must be a {data_type.simpleString()}, but is: "), text)
     return F.when(text.isNotNull(), F.coalesce(parse_as(text, data_type), F.raise_error(message)))
@@ -94,7 +95,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | Non
         inferred = read(inferSchema=True).schema.fields
         fields = [StructField(f.name, schema.TEXT) if n in types else f for n, f in zip(names, inferred)]
     table = read(schema=StructType(fields)).toDF(*names)
-    return table.withColumns({name: _parse_or_fail(name, types[name]) for name in names if name in types})
+    return table.withColumns({name: parse_or_fail(name, types[name]) for name in names if name in types})
 
 
 def is_csv(spark: SparkSession, source: Source) -> bool:

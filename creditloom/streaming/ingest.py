@@ -1,28 +1,49 @@
 """Load payment exports as they land."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.schema import EXPORT_LINES
 from creditloom.sources.exports import number_lines, read_records, text_with_position, write_records
-from creditloom.sources.storage import new_scratch_folder
+from creditloom.sources.storage import exists, new_scratch_folder, write_file
 from creditloom.streaming.runner import Arrivals
 
+LINE_IDS_PER_BATCH = 2**40
+_LOADED = "_LOADED"
+
 
-def start_export_ingest(spark: SparkSession, exports: Arrivals, output: str) -> StreamingQuery:
+def start_export_ingest(
+    spark: SparkSession, exports: Arrivals, output: str, after_batch: Callable[[], object] = lambda: None
+) -> StreamingQuery:
     """Append good records to the transaction table and bad ones to its quarantine (see ``write_records``).
 
-    With the format "text", ``exports`` are the headed CSV files themselves; otherwise they are
-    files of export lines. Each batch has its own partition, which a replay overwrites.
+    With the format "text" or "csv", ``exports`` are the headed CSV files themselves; otherwise they are
+    files of export lines. Each batch has its own partition. A replay rewrites it only if it is
+    unfinished, so ``after_batch`` never sees the same records in a second file.
     """
-    is_raw = exports.format == "text"
-    lines = text_with_position(exports.read(spark, "value string")) if is_raw else exports.read(spark, EXPORT_LINES)
+    is_raw = exports.format in ("text", "csv")
+    if is_raw:
+        lines = text_with_position(replace(exports, format="text").read(spark, "value string"))
+    else:
+        lines = exports.read(spark, EXPORT_LINES)
     scratch = new_scratch_folder(spark)
 
     def load(batch: DataFrame, batch_no: int) -> None:
-        write_records(number_lines(batch, scratch) if is_raw else batch, f"{output}/records/batch={batch_no}")
+        partition = f"{output}/records/batch={batch_no}"
+        if not exists(spark, f"{partition}/{_LOADED}"):
+            write_records(number_lines(batch, scratch, batch_no * LINE_IDS_PER_BATCH) if is_raw else batch, partition)
+            write_file(spark, f"{partition}/{_LOADED}", b"")
+        after_batch()
+
+    return exports.start(spark, lines.writeStream.foreachBatch(load), output)
+
 
-    return exports.start(lines.writeStream.foreachBatch(load), output)
+def accepted_arrivals(output: str) -> Arrivals:
+    """The files of good records that ``start_export_ingest`` writes, as the input of a further stream."""
+    return Arrivals(f"{output}/records/batch=*/status=accepted")
 
 
 def ingested_records(spark: SparkSession, output: str) -> DataFrame:

@@ -4,10 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from creditloom.schema import TEXT
 from creditloom.sources.keyed_table import KeyedTable
-from creditloom.sources.tables import CSV_DIALECT
+from creditloom.sources.tables import CSV_DIALECT, parse_or_fail
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -24,15 +28,27 @@ class Arrivals:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The arriving rows as a stream with the declared ``schema``."""
-        reader = spark.readStream.format(self.format).schema(schema).options(timeZone="UTC", **CSV_DIALECT)
+        """The arriving rows as a stream with the declared ``schema``.
+
+        CSV is read strictly: another header, a broken record or a value that does not fit stops the stream.
+        """
+        # By default Spark ignores files that are a week older than the newest it has seen.
+        reader = spark.readStream.format(self.format).options(timeZone="UTC", maxFileAge="36500d", mode="FAILFAST")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # By default Spark ignores files that are a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").load(self.path)
-
-    def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
-        """Start ``writer``. Its checkpoint lies in ``output``, so progress and results stay together."""
+        if self.format != "csv":
+            return reader.schema(schema).load(self.path)
+        as_text = StructType([StructField(field.name, TEXT) for field in schema])
+        texts = reader.schema(as_text).load(self.path, enforceSchema=False, **CSV_DIALECT)
+        return texts.withColumns({field.name: parse_or_fail(field.name, field.dataType) for field in schema})
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
+        """Start ``writer``. Its checkpoint lies in ``output``, so progress and results stay together.
+
+        State with a row per customer is too much for the heap, so it goes to RocksDB unless the session
+        names another store.
+        """
+        spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 

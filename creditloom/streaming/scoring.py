@@ -43,7 +43,7 @@ def hourly_totals(answers: DataFrame) -> DataFrame:
 def start_scoring(spark: SparkSession, model: Scorer, requests: Arrivals, output: str) -> StreamingQuery:
     """Append exactly one answer per request to the table that ``stored_answers`` reads."""
     answers = answer_requests(model, requests.read(spark, SCORE_REQUESTS))
-    return requests.start(answers.writeStream.format("parquet").option("path", f"{output}/answers"), output)
+    return requests.start(spark, answers.writeStream.format("parquet").option("path", f"{output}/answers"), output)
 
 
 def stored_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -58,7 +58,7 @@ def _hourly_table(spark: SparkSession, output: str) -> KeyedTable:
 def start_decision_totals(spark: SparkSession, model: Scorer, requests: Arrivals, output: str) -> StreamingQuery:
     """Keep the ``hourly_totals`` current, correcting past hours when late requests are logged."""
     hours = hourly_totals(answer_requests(model, requests.read(spark, SCORE_REQUESTS)))
-    return requests.start(upserts_into(hours, _hourly_table(spark, output)), output)
+    return requests.start(spark, upserts_into(hours, _hourly_table(spark, output)), output)
 
 
 def current_decision_totals(spark: SparkSession, output: str) -> DataFrame:

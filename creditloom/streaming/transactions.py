@@ -1,13 +1,19 @@
-"""Tables that follow a stream of transactions."""
+"""Tables that follow a stream of transactions.
+
+CSV files are first loaded like any export, into ``exports`` in the output folder, where
+``ingest.ingested_records`` shows the records that were set aside.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.operators.activity import daily_activity
-from creditloom.operators.rfm import purchases, rfm_totals, rfm_values
+from creditloom.operators.rfm import purchase_totals, rfm_from_totals
 from creditloom.schema import CUSTOMER_KEY, TRANSACTIONS
 from creditloom.sources.keyed_table import KeyedTable
+from creditloom.streaming.ingest import accepted_arrivals, start_export_ingest
 from creditloom.streaming.runner import Arrivals, upserts_into
 
 
@@ -19,28 +25,35 @@ def _daily_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/daily_activity", "txn_date")
 
 
+def _follow(
+    transactions: Arrivals, aggregate: Callable[[DataFrame], DataFrame], table: KeyedTable, output: str
+) -> StreamingQuery:
+    spark, loaded = table.spark, f"{output}/exports"
+    if transactions.format != "csv":
+        return transactions.start(spark, upserts_into(aggregate(transactions.read(spark, TRANSACTIONS)), table), output)
+
+    def catch_up() -> None:
+        _follow(accepted_arrivals(loaded), aggregate, table, output).awaitTermination()
+
+    return start_export_ingest(spark, transactions, loaded, catch_up)
+
+
 def start_customer_rfm(spark: SparkSession, transactions: Arrivals, output: str) -> StreamingQuery:
     """Keep each customer's purchase totals current. Read them with ``current_customer_rfm``."""
-    totals = purchases(transactions.read(spark, TRANSACTIONS)).groupBy(CUSTOMER_KEY).agg(*rfm_totals())
-    return transactions.start(upserts_into(totals, _rfm_table(spark, output)), output)
+    return _follow(transactions, purchase_totals, _rfm_table(spark, output), output)
 
 
 def current_customer_rfm(spark: SparkSession, output: str) -> DataFrame:
     """Recency, frequency and spending as of the latest purchase in the stream.
 
     Any purchase changes everybody's recency, so it is worked out on reading rather than stored.
-    Purchases without a customer are kept under a null key, since they move the snapshot too.
     """
-    totals = _rfm_table(spark, output).read()
-    snapshot = totals.agg(F.max("last_purchase_at")).scalar()
-    known = totals.where(F.col(CUSTOMER_KEY).isNotNull())
-    return known.select(CUSTOMER_KEY, *rfm_values(snapshot), "last_purchase_at")
+    return rfm_from_totals(_rfm_table(spark, output).read(), keep=["last_purchase_at"])
 
 
 def start_daily_activity(spark: SparkSession, transactions: Arrivals, output: str) -> StreamingQuery:
     """Keep volume and fraud per day current, correcting past days when late rows come."""
-    days = daily_activity(transactions.read(spark, TRANSACTIONS))
-    return transactions.start(upserts_into(days, _daily_table(spark, output)), output)
+    return _follow(transactions, daily_activity, _daily_table(spark, output), output)
 
 
 def current_daily_activity(spark: SparkSession, output: str) -> DataFrame:
