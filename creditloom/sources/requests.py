@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import constant, infinity_to_nan
+from creditloom.functions.numeric import infinity_to_nan
 from creditloom.functions.parsing import parse_double
 from creditloom.operators.columns import evaluated_once
 
@@ -25,9 +25,8 @@ _STRICT_JSON = {
     **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 _SECRET = f"m{uuid.uuid4().hex[:16]}"
-# An object as the text of each member. Repeated names all stay, and a lookup would find the first.
-_MEMBERS = "map<string,string>"
 _STRING_LIKE_AN_OBJECT = r'"(?=\{|\\u007[bB])'
+_NULL_VALUE = r"(?<=[:\s])null"
 
 
 def _with_json(df: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
@@ -43,48 +42,59 @@ def _with_json(df: DataFrame, name: str, text: Column, data_type: str) -> DataFr
     return parsed.withColumn(name, F.when(is_whole, F.get(objects, 0)))
 
 
+def _with_features(df: DataFrame, name: str, body: Column, data_type: str) -> DataFrame:
+    """Add ``name``, the last ``features`` member of a body in which all of them have this type. The rest is skipped."""
+    parsed = _with_json(df, name, body, f"struct<features {data_type}, {_SECRET} string>")
+    return parsed.withColumn(name, F.col(name)["features"])
+
+
+def _members(features: Sequence[str], data_type: str) -> str:
+    return f"struct<{', '.join(f'`{name}` {data_type}' for name in features)}>"
+
+
 def _with_plain_reading(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``_plain`` for the usual body, whose needed values are bare numbers or absent, in one parse.
 
     A reading has the features' ``values``, with NaN for one that does not fit, and ``absent`` flags.
     """
-    numbers = ", ".join(f"`{name}` double" for name in features)
     without_nulls = F.when(~F.col("body").contains("null"), F.col("body"))
-    parsed = _with_json(requests, "_plain", without_nulls, f"struct<features struct<{numbers}>, {_SECRET} string>")
-    given = [F.col(f"_plain.features.`{name}`") for name in features]
+    parsed = _with_features(requests, "_plain", without_nulls, _members(features, "double"))
+    given = [F.col("_plain")[name] for name in features]
     reading = F.struct(
         F.array(*(F.coalesce(infinity_to_nan(value), F.lit(0.0)) for value in given)).alias("values"),
         F.array(*map(F.isnull, given)).alias("absent"),
     )
-    return parsed.withColumn("_plain", F.when(F.col("_plain.features").isNotNull(), reading))
+    return parsed.withColumn("_plain", F.when(F.col("_plain").isNotNull(), reading))
 
 
 def _with_careful_reading(requests: DataFrame, body: Column, features: Sequence[str]) -> DataFrame:
-    """Add ``_careful``, the reading of any body, member by member; null if it has no features object.
+    """Add ``_careful``, the reading of any body from the text of its needed members; null without a features object.
 
-    Objects and strings alike come as text here, so a string that opens like an object first gets a
-    leading space.
+    The parser does not tell null from absent, so a body with nulls is parsed again with ``true`` for them.
     """
-    top = _with_json(requests, "_top", F.regexp_replace(body, _STRING_LIKE_AN_OBJECT, '" '), _MEMBERS)
-    candidates = F.filter(F.map_entries("_top"), lambda member: member["key"] == "features")
-    members = F.from_json(F.when(F.col("_text").startswith("{"), F.col("_text")), _MEMBERS)
-    last_first = {"_names": F.reverse(F.map_keys("_members")), "_texts": F.reverse(F.map_values("_members"))}
-    places = F.transform(constant(list(features), "array<string>"), lambda name: F.array_position("_names", name))
-
-    def value_at(place: Column) -> Column:
-        text = F.get("_texts", (place - 1).cast("int"))
-        return F.when(place == 0, 0.0).when(text.isNotNull(), F.coalesce(parse_double(text), F.lit(math.nan)))
-
-    reading = F.struct(
-        F.transform("_places", value_at).alias("values"),
-        F.transform("_places", lambda place: place == 0).alias("absent"),
-    )
-    return (
-        top.withColumn("_text", F.try_element_at(candidates, F.lit(-1))["value"])
-        .withColumn("_members", members)
-        .withColumns(last_first)
-        .withColumn("_places", F.when(F.col("_names").isNotNull(), places))
-        .withColumn("_careful", F.when(F.col("_places").isNotNull(), reading))
+    as_texts = _members(features, "string")
+    parsed = _with_features(requests, "_direct", body, as_texts)
+
+    # Only the last of several features members has to be an object. Objects and strings alike come
+    # as text here, so a string that opens like an object first gets a leading space.
+    unsettled = F.regexp_replace(F.when(F.col("_direct").isNull(), body), _STRING_LIKE_AN_OBJECT, '" ')
+    parsed = _with_features(parsed, "_last", unsettled, "string")
+    last_alone = F.when(F.col("_last").startswith("{"), F.concat(F.lit('{"features":'), "_last", F.lit("}")))
+    parsed = _with_features(parsed, "_alone", last_alone, as_texts)
+
+    readable = F.when(F.col("_direct").isNotNull(), body).otherwise(last_alone)
+    without_nulls = F.when(readable.contains("null"), F.regexp_replace(readable, _NULL_VALUE, "true"))
+    parsed = _with_features(parsed, "_named", without_nulls, as_texts)
+    texts, named = F.coalesce("_direct", "_alone"), F.coalesce("_named", "_direct", "_alone")
+    members = F.array(*(F.struct(texts[name].alias("text"), named[name].isNull().alias("absent")) for name in features))
+
+    def value_of(member: Column) -> Column:
+        number = F.coalesce(parse_double(member.text), F.lit(math.nan))
+        return F.when(member.absent, 0.0).when(member.text.isNotNull(), number)
+
+    reading = F.struct(F.transform("_members", value_of).alias("values"), F.col("_members.absent").alias("absent"))
+    return parsed.withColumn("_members", F.when(texts.isNotNull(), members)).withColumn(
+        "_careful", F.when(F.col("_members").isNotNull(), reading)
     )
 
 
