@@ -1,19 +1,29 @@
 """Keep the customer feature table current from new export files, without rereading the history."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators.customers import customer_totals, distinct_values, features_from_totals, merge_totals
-from creditloom.scale import as_lookup
+from creditloom.scale import as_lookup, join_lookup
 from creditloom.schema import CUSTOMER_KEY
 from creditloom.sources.exports import accepted, open_export_lines, read_records, rejected, write_records
 from creditloom.sources.keyed_table import KeyedTable
-from creditloom.sources.storage import exists
+from creditloom.sources.storage import Store, exists, working_tables
 from creditloom.sources.tables import Source, open_transactions, write_table
 
 HISTORY = 0
+_FILE_IDENTITY = ("file_name", "fingerprint")
+
+
+def _distinct_files(lines: DataFrame) -> DataFrame:
+    """One ``file_path`` for each name and fingerprint of the numbered lines."""
+    fingerprint = F.sum(F.xxhash64("line_no", "raw_line").cast("decimal(28,0)")).alias("fingerprint")
+    files = lines.groupBy("file_path", "file_name").agg(fingerprint)
+    return files.groupBy(*_FILE_IDENTITY).agg(F.min("file_path").alias("file_path"))
 
 
 @dataclass(frozen=True)
@@ -21,8 +31,8 @@ class CustomerState:
     """Each customer's running totals, kept in a folder. It has one writer at a time.
 
     The history is delivery 0. Every later delivery adds a ``delivery=N`` partition to three tables:
-    ``files`` (the names it covers), ``records`` (with their quarantine) and ``values`` (what a
-    customer used for the first time, which keeps distinct counts exact). Its last step is the
+    ``files`` (their names and fingerprints), ``records`` (with their quarantine) and ``values`` (what
+    a customer used for the first time, which keeps distinct counts exact). Its last step is the
     upsert into ``totals``, and only that commit makes it count. The partitions of a delivery that
     was stopped are ignored and then replaced by the next one.
     """
@@ -30,22 +40,32 @@ class CustomerState:
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def _totals(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/totals", CUSTOMER_KEY)
 
     def _partition(self, table: str, delivery: int) -> str:
         return f"{self.folder}/{table}/delivery={delivery}"
 
-    def _add_unseen(self, table: str, rows: DataFrame, delivery: int) -> DataFrame:
-        """Store and return those of the distinct ``rows`` that no earlier delivery has added to ``table``."""
-        if exists(self.spark, self._partition(table, delivery - 1)):
-            stored = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
-            rows = rows.join(stored.where(F.col("delivery") < delivery), rows.columns, "left_anti")
-        return write_table(rows, self._partition(table, delivery))
+    def _unseen(self, table: str, rows: DataFrame, keys: Sequence[str], delivery: int, store: Store) -> DataFrame:
+        """Those ``rows`` whose ``keys`` no earlier delivery has added to ``table``.
+
+        The stored table is cut down in its scan to the first keys that occur in ``rows``, so what is
+        shuffled follows the delivery and not the history.
+        """
+        if not exists(self.spark, self._partition(table, delivery - 1)):
+            return rows
+        rows = store(rows)
+        stored = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
+        touched = as_lookup(store(rows.select(keys[0]).distinct()))
+        relevant = stored.where(F.col("delivery") < delivery).join(touched, keys[0], "left_semi")
+        return rows.join(relevant, list(keys), "left_anti")
 
     def _totals_of(self, transactions: DataFrame, delivery: int) -> DataFrame:
-        new_values = self._add_unseen("values", distinct_values(transactions), delivery)
+        values = distinct_values(transactions)
+        with working_tables(self.spark) as store:
+            unseen = self._unseen("values", values, values.columns, delivery, store)
+            new_values = write_table(unseen, self._partition("values", delivery))
         is_history = delivery == HISTORY
         origin = {
             "history_purchases": F.col("purchases") if is_history else F.lit(0).cast("bigint"),
@@ -65,19 +85,23 @@ class CustomerState:
             self._totals.upsert(self._totals_of(open_transactions(self.spark, history), HISTORY), HISTORY)
 
     def merge(self, exports: Source) -> bool:
-        """Add whole export files. Those merged before, known by name, are skipped; false if none is new."""
+        """Add whole export files; false if none is new. One with the name and content of an earlier one is skipped."""
         delivery = self._last_delivery() + 1
         lines = open_export_lines(self.spark, exports)
-        new_files = self._add_unseen("files", lines.select("file_name").distinct(), delivery)
-        if new_files.isEmpty():
-            return False
-
-        new_lines = lines.join(as_lookup(new_files), "file_name", "left_semi")
-        records = write_records(new_lines, self._partition("records", delivery))
-        added = self._totals_of(accepted(records), delivery)
-        touched = added.select(F.col(CUSTOMER_KEY).alias("touched"))
-        earlier = self._totals.read().join(touched, F.col(CUSTOMER_KEY).eqNullSafe(F.col("touched")), "left_semi")
-        self._totals.upsert(merge_totals(earlier, added), delivery)
+        if "file_path" not in lines.columns:
+            lines = lines.withColumn("file_path", F.col("file_name"))
+        with working_tables(self.spark) as store:
+            unseen = self._unseen("files", _distinct_files(lines), _FILE_IDENTITY, delivery, store)
+            new_files = write_table(unseen, self._partition("files", delivery))
+            if new_files.isEmpty():
+                return False
+
+            new_lines = join_lookup(lines, new_files.select("file_path"), "file_path", "left_semi")
+            records = write_records(new_lines, self._partition("records", delivery))
+            added = store(self._totals_of(accepted(records), delivery))
+            touched = as_lookup(added.select(F.col(CUSTOMER_KEY).alias("touched")))
+            earlier = self._totals.read().join(touched, F.col(CUSTOMER_KEY).eqNullSafe(F.col("touched")), "left_semi")
+            self._totals.upsert(merge_totals(earlier, added), delivery)
         return True
 
     def publish(self, output: str) -> DataFrame:

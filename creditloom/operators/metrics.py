@@ -15,7 +15,7 @@ from creditloom.functions.numeric import constant, ratio_or_zero
 from creditloom.operators.columns import with_edges_below
 from creditloom.operators.ordering import RANGE, range_boundaries, running_totals, with_range
 from creditloom.operators.quantiles import SKETCH_ACCURACY
-from creditloom.scale import as_lookup, for_sketching
+from creditloom.scale import for_sketching, join_lookup
 from creditloom.sources.storage import materialize
 
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -175,8 +175,9 @@ def approximate_roc_curve(predictions: DataFrame, by: Sequence[str], max_points:
         F.percentile_approx(F.when(F.col("actual") == actual, probability), levels, SKETCH_ACCURACY)
         for actual in (0, 1)
     )
-    cuts = for_sketching(usable).groupBy(*by).agg(F.sort_array(F.array_union(*class_cuts)).alias("cuts"))
-    located = usable.join(as_lookup(materialize(cuts.where(F.col("cuts").isNotNull()))), list(by))
+    usable = usable.dropna(subset=list(by)).withColumn("model_key", F.xxhash64(*by))
+    cuts = for_sketching(usable).groupBy("model_key").agg(F.sort_array(F.array_union(*class_cuts)).alias("cuts"))
+    located = join_lookup(usable, materialize(cuts.where(F.col("cuts").isNotNull())), "model_key")
     located = with_edges_below(located, "cuts_below", probability, F.col("cuts"), 2 * (parts - 1))
     is_cut = probability.eqNullSafe(F.get("cuts", "cuts_below"))
     steps = located.groupBy(*by, "cuts_below", is_cut).agg(

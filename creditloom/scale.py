@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 MIN_HOT_ROWS = 100
+SKETCH_TASK_BYTES = 2 * 2**30
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -51,6 +52,14 @@ def join_around_hot_keys(
     return rows.where(~is_hot).join(lookup, key, how).union(in_place)
 
 
+def join_lookup(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a stored table with one row per ``key``: by broadcast if it is small, and else around the hot keys."""
+    lookup = as_lookup(stored)
+    return join_around_hot_keys(rows, lookup, key, None if lookup is stored else [], how)
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
-    """Let each task read many splits, so that the sketches to merge grow with the cluster and not the data."""
-    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df.sparkSession)))
+    """Let each task read many splits, so that there are few sketches to merge, but not too many to retry."""
+    spark, size = df.sparkSession, int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    by_size = min(size // SKETCH_TASK_BYTES, 2**31 - 1)
+    return df.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark), by_size))

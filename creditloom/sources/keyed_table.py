@@ -1,12 +1,12 @@
 """Upserts into plain Parquet, for jobs that keep one current row per key."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.sources.storage import exists, list_names, write_file
+from creditloom.sources.storage import OwnFolders, exists, list_names, write_file
 
 _MARKER = "_COMMITTED"
 _FOLDER = re.compile(r"\d+-(snapshot|changes)")
@@ -23,13 +23,17 @@ class KeyedTable:
     A commit writes only its changed rows to a folder of its own and then marks that folder, so
     readers never see half of one, and repeating one after a crash is harmless. Once ``max_changes``
     of them have piled up, the next is written as a full snapshot, which keeps reading cheap.
-    Folders before the newest snapshot are not read again and may be expired.
+
+    Folders before the newest snapshot are not read again. They stay for one more snapshot, for the
+    sake of running readers, and then the writer removes those that it wrote itself. What an earlier
+    run left behind, at most two snapshots with their changes, is for the table's owner to expire.
     """
 
     spark: SparkSession
     path: str
     key: str
     max_changes: int = 16
+    _written: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False, compare=False)
 
     def last_commit(self) -> int | None:
         """The number of the newest finished commit; None for a new table."""
@@ -45,17 +49,21 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, commit: int) -> None:
         """Insert ``rows``, at most one per key, replacing the stored rows with the same keys."""
-        last = self.last_commit()
-        if last is not None and commit < last:
+        current = self._current_folders()
+        last = _commit_of(current[-1]) if current else -1
+        if commit < last:
             raise ValueError(f"Commit {commit} is older than commit {last} of {self.path}.")
-        earlier = self._current_folders(before=commit)
+        earlier = self._current_folders(before=commit) if commit == last else current
         rows = rows.withColumn("_commit", F.lit(commit).cast("bigint"))
         is_snapshot = not earlier or len(earlier) > self.max_changes
         if is_snapshot and earlier:
             rows = self._overlay(self._merged(earlier), rows)
         folder = f"{self.path}/{commit:012d}-{'snapshot' if is_snapshot else 'changes'}"
+        self._written.make(self.spark, folder)
         rows.write.mode("overwrite").parquet(folder)
         write_file(self.spark, f"{folder}/{_MARKER}", b"")
+        if is_snapshot and earlier:
+            self._written.remove(self.spark, lambda own: own < f"{self.path}/{earlier[0]}")
 
     def _current_folders(self, before: int | None = None) -> list[str]:
         """The newest finished snapshot and the finished changes after it, oldest first."""

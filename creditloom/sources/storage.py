@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+OUTPUT_ROOT = "spark.creditloom.outputDir"
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -78,6 +80,27 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+class OwnFolders:
+    """The folders that one writer has made in this run, which are the only ones it can remove."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+
+    def make(self, spark: SparkSession, path: str) -> None:
+        """Make a folder. One that is there already does not become the writer's own."""
+        file_system, location = _resolve(spark, path)
+        if not file_system.exists(location):
+            file_system.mkdirs(location)
+            self._paths.add(path)
+
+    def remove(self, spark: SparkSession, is_obsolete: Callable[[str], bool]) -> None:
+        """Remove those of the own folders that are no longer needed."""
+        for path in sorted(filter(is_obsolete, self._paths)):
+            file_system, location = _resolve(spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without that setting."""
     context = spark.sparkContext
@@ -90,13 +113,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _unused_path(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/creditloom/{purpose}-{uuid.uuid4().hex}"
+def _unused_path(spark: SparkSession, purpose: str, root: str | None = None) -> str:
+    root = root or f"{shared_folder(spark).rstrip('/')}/creditloom"
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def new_output_folder(spark: SparkSession, job: str) -> str:
-    """A new place in the shared folder for the lasting output of a job that was given none."""
-    folder = _unused_path(spark, job)
+    """A new place for a job's lasting output, below the setting ``OUTPUT_ROOT`` or else in the shared folder."""
+    folder = _unused_path(spark, job, spark.conf.get(OUTPUT_ROOT, None))
     logger.info("%s writes to %s", job, folder)
     return folder
 

@@ -15,8 +15,9 @@ from creditloom.plans import profiling as profiling_queries
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.tables import open_transactions, read_csv, read_table, write_csv
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, column, run_sql
+from tests.support import HEADER, assert_same_rows, by_key, column, payments, record, run_sql
 
+RFM = ("recency", "frequency", "monetary")
 SMALL_GRIDS = {"logistic_regression": [{"c": 1.0}], "random_forest": [{"trees": 5, "max_depth": 2}]}
 
 
@@ -130,7 +131,9 @@ def test_the_chain_resumes_from_saved_output(spark, awkward, tmp_path, monkeypat
         lending_chain.run_lending_chain(spark, awkward("transactions"), output)
     assert column(spark.read.parquet(f"{output}/clusters"), "is_high_risk", "cluster") == [1, 0, 0]
 
-    decisions = lending_chain.run_lending_chain(spark, "not read again", output, "training", SMALL_GRIDS).toArrow()
+    resumed = lending_chain.run_lending_chain(spark, "not read again", output, "training", SMALL_GRIDS, exclude=RFM)
+    decisions = resumed.toArrow()
+    assert set(ModelRegistry(spark, f"{output}/registry").load().features).isdisjoint(RFM)
     assert_same_rows(lending_chain.run_lending_chain(spark, "not read again", output, "scoring"), decisions)
     assert ModelRegistry(spark, f"{output}/registry").versions().count() == 1
 
@@ -155,3 +158,14 @@ def test_a_refresh_survives_repeats_stops_and_any_grouping_of_files(spark, awkwa
     published = refresh.refresh_customer_features(spark, "not read again", deliveries, str(tmp_path))
     assert_same_rows(published, run_sql(customers_sql.REFRESHED_CUSTOMER_FEATURES, awkward_dir))
     assert_same_rows(state.quarantine(), run_sql(ingest_sql.REJECTED_RECORDS, awkward_dir))
+
+
+def test_files_that_share_a_name_all_count_but_a_redelivered_one_does_not(spark, tmp_path):
+    for day, customer in {"d1": "a", "d2": "b", "d3": "c", "d4": "c", "d5": "a"}.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "export.csv").write_text(f"{HEADER}\n{record(customer_id=customer)}")
+    state = refresh.CustomerState(spark, str(tmp_path / "state"))
+    state.build(payments(spark))
+    assert [state.merge(f"{tmp_path}/{days}/export.csv") for days in ("d1", "d[234]", "d5")] == [True, True, False]
+    features = state.publish(str(tmp_path / "features"))
+    assert dict(features.select("customer_id", "frequency").collect()) == {"a": 1, "b": 1, "c": 1}

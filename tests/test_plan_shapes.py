@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom import scale
+from creditloom.jobs import refresh
+from creditloom.jobs.profiling import profile_transactions
 from creditloom.models.scorecard import load_scorecard
+from creditloom.operators.rfm import customer_rfm, purchase_totals
 from creditloom.plans import customers, encoding, evaluation, ingest, ingest_sql, profiling, sampling, scoring
 from creditloom.sources.tables import read_table
 from creditloom.streaming.scoring import answer_requests
@@ -59,7 +62,7 @@ def test_applying_fitted_state_is_one_compiled_stage(spark, small_data_dir, stat
 
 
 def test_rfm_reads_three_columns_of_the_purchases_only(spark, small_data_dir, static_plans, explain):
-    plan = explain(customers.customer_rfm(spark, small_data_dir))
+    plan = explain(purchase_totals(read_table(spark, small_data_dir, "transactions")))
     assert "GreaterThan(amount,0.0)" in plan and "partial_sum" in plan and "Join" not in plan
     assert "ReadSchema: struct<customer_id:string,amount:double,start_time:timestamp>" in plan
 
@@ -109,3 +112,49 @@ def test_a_lookup_beyond_the_limit_is_shuffled_instead(spark, awkward_dir, confi
 def test_the_number_of_sketches_does_not_follow_the_number_of_splits(spark):
     tasks = scale.for_sketching(spark.range(5000, numPartitions=5000)).select(F.spark_partition_id()).distinct()
     assert tasks.count() == max(spark.sparkContext.defaultParallelism, scale.shuffle_partitions(spark))
+
+
+def test_a_sketching_task_reads_a_bounded_number_of_bytes(spark, explain):
+    long_values = 1000 * scale.SKETCH_TASK_BYTES // 8
+    assert "Coalesce 1000" in explain(scale.for_sketching(spark.range(long_values, numPartitions=50_000)))
+
+
+def test_rfm_scans_the_transactions_once_and_profiling_four_times(spark, small_data_dir, tmp_path):
+    transactions, rows_read = read_table(spark, small_data_dir, "transactions"), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = transactions.mapInArrow(count, transactions.schema)
+    customer_rfm(watched).collect()
+    assert rows_read.value == transactions.count()
+    profile_transactions(spark, watched, str(tmp_path))
+    assert rows_read.value == (1 + 4) * transactions.count()
+
+
+def test_a_refresh_filters_the_stored_values_before_it_shuffles_them(
+    spark, awkward_dir, tmp_path, static_plans, configure, explain, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, write_table = {}, refresh.write_table
+
+    def explain_and_write(df, path):
+        plans[path] = explain(df)
+        return write_table(df, path)
+
+    monkeypatch.setattr(refresh, "write_table", explain_and_write)
+    state = refresh.CustomerState(spark, str(tmp_path))
+    state.build(read_table(spark, awkward_dir, "transactions"))
+    state.merge(read_table(spark, awkward_dir, "export_lines"))
+    above_the_scan, _ = plans[f"{tmp_path}/values/delivery=1"].split(f"{tmp_path}/values")
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_the_scan.rpartition("Exchange hashpartitioning")[2])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_rows_with_a_hot_key_are_joined_in_place(spark, how):
+    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    lookup = spark.range(2000).selectExpr("id AS key", "-id AS value")
+    assert set(scale.hot_keys(rows.groupBy("key").count(), "key")) == {7, None}
+    assert_same_rows(scale.join_around_hot_keys(rows, lookup, "key", how=how), rows.join(lookup, "key", how))

@@ -96,6 +96,12 @@ def test_requests_are_aligned_or_get_an_error(spark):
         '{"features": {"a": "word", "a": 2, "b": null}}': (2.0, None, [False, False], None),
         '{"features": {"a": 1, "note": "' + "x" * 500_000 + '", "b": 2}}': (1.0, 2.0, [False, False], None),
         '{"features": {"a": 3, "deep": ' + "[" * 5000 + "]" * 5000 + "}}": (3.0, 0.0, [False, True], None),
+        '{"features": {"a": "1", "long": ' + "9" * 1500 + "}}": (1.0, 0.0, [False, True], None),
+        '{"features": {"a": 1, "long": ' + "9" * 1500 + "}}": (1.0, 0.0, [False, True], None),
+        '{"features": {"a": null, "deep": ' + "[" * 5000 + "]" * 5000 + "}}": (None, 0.0, [False, True], None),
+        '{"deep": ' + "[" * 5000 + "]" * 5000 + ', "features": {"b": "2"}}': (0.0, 2.0, [True, False], None),
+        '{"features": 7, "features": {"a":null, "b": 2, "note": ": null"}}': (None, 2.0, [False, False], None),
+        '{"features": {"a": 1}, "features": null}': (None, None, None, "bad_body"),
         '{"features": {"a": ' + "9" * 2000 + "}}": (None, None, None, "bad_value"),
         '{"features": {"a": 1, "b": true}}': (None, None, None, "bad_value"),
         '{"features": {"a": 1e999}}': (None, None, None, "bad_value"),
@@ -123,7 +129,15 @@ class TestKeyedTable:
             self.upsert(store, commit, changes)
             expected |= changes
             assert {key: row["value"] for key, row in by_key(store.read(), "key").items()} == expected
-        assert len(list(tmp_path.glob("*-snapshot"))) == 3
+        assert sorted(int(path.name[:12]) for path in tmp_path.glob("*-snapshot")) == [3, 6]
+
+    def test_a_long_run_leaves_few_folders_and_spares_those_of_an_earlier_run(self, store, tmp_path):
+        self.upsert(KeyedTable(store.spark, store.path, "key"), 0, {"first": 0})
+        for commit in range(1, 101):
+            self.upsert(store, commit, {"last": commit})
+            assert len(list(tmp_path.iterdir())) <= 1 + 2 * (store.max_changes + 1)
+        assert dict(store.read().collect()) == {"first": 0, "last": 100}
+        assert (tmp_path / f"{0:012d}-snapshot").exists()
 
     def test_the_last_commit_can_be_repeated_but_not_an_older_one(self, store):
         for commit in (0, 0, 1, 1):
@@ -146,3 +160,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = storage.materialize(spark.range(3))
     shared = storage.shared_folder(spark).removeprefix("file:")
     assert stored.count() == 3 and all(shared in path for path in stored.inputFiles())
+
+
+def test_working_tables_go_when_their_block_ends(spark):
+    with storage.working_tables(spark) as store:
+        (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert storage.exists(spark, file)
+    assert not storage.exists(spark, file)
+
+
+def test_lasting_output_goes_where_the_session_says(spark, tmp_path):
+    spark.conf.set(storage.OUTPUT_ROOT, str(tmp_path))
+    folder = storage.new_output_folder(spark, "forest")
+    spark.conf.unset(storage.OUTPUT_ROOT)
+    assert folder.startswith(f"{tmp_path}/forest-")
