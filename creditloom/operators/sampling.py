@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant
 from creditloom.operators.columns import floating_columns
-from creditloom.scale import shuffle_partitions
+from creditloom.scale import broadcast_if_small, shuffle_partitions
 from creditloom.sources.storage import materialize
 
 SEED = 42
@@ -28,7 +28,7 @@ CLASSES = (0, 1)
 DRAW_BITS = 62
 BITS_PER_PASS = 11
 COPIES_PER_TASK = 100_000
-MAX_BROADCAST_SAMPLE = 1_000_000
+_FINGERPRINT_ROW_BYTES = 40
 
 
 @dataclass
@@ -190,15 +190,25 @@ def _sample(df: DataFrame, count: int, rows: int, seed: int) -> DataFrame:
     is_candidate = draw < min(rows, count + 12 * math.isqrt(count) + 200) * 2**DRAW_BITS // rows
 
     marked = df.select("*", fingerprint)
-    if count <= MAX_BROADCAST_SAMPLE:
-        # Choosing among fingerprints first keeps the full rows of all others out of the shuffle.
-        chosen = _number_copies(marked.select("_fingerprint")).where(is_candidate).select("_fingerprint")
-        marked = marked.join(F.broadcast(chosen), "_fingerprint", "left_semi")
-    candidates = materialize(_number_copies(marked).where(is_candidate))
+    candidates = materialize(_number_copies(_with_a_chance(marked, is_candidate)).where(is_candidate))
     _, cuts = _find_cuts(candidates, F.lit(0).alias("stratum"), draw, lambda sizes: {0: [count]})
     return candidates.where(draw < cuts[0][0]).select(*df.columns)
 
 
+def _with_a_chance(marked: DataFrame, is_candidate: Column) -> DataFrame:
+    """The rows of which some copy is a candidate, so that all others are dropped in the scan.
+
+    A row can tell that about its first copy by itself. Repeated rows that owe their chance to a later
+    copy are found in a narrow pass over the fingerprints.
+    """
+    as_first_copy = {"_copy": F.lit(0).cast("bigint")}
+    chosen = _number_copies(marked.select("_fingerprint")).where(is_candidate)
+    repeats = materialize(chosen.withColumns(as_first_copy).where(~is_candidate).select("_fingerprint").distinct())
+    lookup = broadcast_if_small(repeats.withColumn("_is_repeat", F.lit(True)), repeats.count() * _FINGERPRINT_ROW_BYTES)
+    looked_up = marked.withColumns(as_first_copy).join(lookup, "_fingerprint", "left")
+    return looked_up.where(is_candidate | F.col("_is_repeat")).select(*marked.columns)
+
+
 def _number_copies(df: DataFrame) -> DataFrame:
     """Add ``_copy``, which numbers equal rows from 0.
 

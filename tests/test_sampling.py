@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from creditloom import scale
 from creditloom.operators import sampling
 from creditloom.plans import sampling as queries
 from creditloom.sources.tables import read_table
@@ -91,5 +92,14 @@ def test_copies_of_a_hot_row_are_drawn_one_by_one_in_any_layout(spark, monkeypat
     assert sample.count() == 9000
     assert sample.where("x IS NULL").count() == pytest.approx(3000, abs=200)
 
-    monkeypatch.setattr(sampling, "MAX_BROADCAST_SAMPLE", 0)
+    monkeypatch.setattr(scale, "MAX_BROADCAST_BYTES", 0)
     assert_same_rows(sampling.sample_by_count(rows.repartition(3), 9000), sample)
+
+
+def test_only_candidates_and_their_repeats_are_shuffled_at_full_width(spark, data_dir, monkeypatch):
+    shuffled, number_copies = [], sampling._number_copies
+    monkeypatch.setattr(sampling, "_number_copies", lambda rows: shuffled.append(rows) or number_copies(rows))
+    drawn = queries.sample_by_fraction(spark, data_dir).count()
+    narrow, wide = shuffled
+    assert narrow.columns == ["_fingerprint"] and wide.count() < 1.5 * drawn
+    assert "Exchange hashpartitioning" not in wide._jdf.queryExecution().executedPlan().toString()
