@@ -15,7 +15,7 @@ from creditloom.sources.storage import Store
 LINKS_PER_TASK = 2**20
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from each node to the smallest node that they connect it to."""
     links = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not links:
@@ -39,16 +39,16 @@ def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, store: Store, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For links between the ids ``a`` and ``b``: each ``id`` that reaches a smaller one, and the smallest, its ``component``.
+    """Each ``id`` that links from ``a`` to ``b`` connect with a smaller one, and the smallest as its ``component``.
 
-    Tasks contract ``links_per_task`` links each. If there were several tasks, every node hooks onto
-    its smallest neighbour, pointers jump to the roots, and the links between roots are treated in
-    the same way. Both the jumps and these phases are logarithmic in the number of nodes.
+    Each task turns ``links_per_task`` links into stars. If there were several tasks, every node hooks
+    onto its smallest neighbour, pointers jump to the roots, and the links between roots are treated
+    in the same way. Both the jumps and these phases are logarithmic in the number of nodes.
     """
     ship_package(links.sparkSession)
     links = store(links.select("a", "b").where(F.col("a") != F.col("b")))
     tasks = max(math.ceil(links.count() / links_per_task), 1)
-    stars = store(links.repartition(tasks).mapInArrow(_contract, "id bigint, component bigint"))
+    stars = store(links.repartition(tasks).mapInArrow(_to_stars, "id bigint, component bigint"))
     if tasks == 1:
         return stars
 

@@ -79,7 +79,7 @@ class VectorIndex(NamedTuple):
 
 
 class Search(NamedTuple):
-    """The ``neighbours`` found, the ``ratio`` that selected the lists, and the ``recall`` on the calibration queries."""
+    """The ``neighbours`` found, the ``ratio`` that chose the lists, and the ``recall`` of the calibration queries."""
 
     neighbours: DataFrame
     ratio: float
@@ -168,7 +168,8 @@ def _score_page(queries: pa.RecordBatch, page: pa.RecordBatch, k: int) -> dict:
     """
     if not len(queries) or not len(page):
         return {"query_id": [], "ids": [], "scores": []}
-    (query_ids, left), (ids, right) = ((rows["vec_id"].to_numpy(), _matrix(rows["embedding"])) for rows in (queries, page))
+    query_ids, ids = queries["vec_id"].to_numpy(), page["vec_id"].to_numpy()
+    left, right = _matrix(queries["embedding"]), _matrix(page["embedding"])
     products = np.where(query_ids[:, None] == ids, -np.inf, left @ right.T)
     wanted = min(k + len(ids) - len(set(ids.tolist())), len(ids))
     slack = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
@@ -214,7 +215,7 @@ def _exact_neighbours(vectors: DataFrame, queries: pa.RecordBatch, k: int) -> Da
 
 
 def _calibrate(postings: DataFrame, router: _Router, sample: pa.RecordBatch, target: float) -> tuple[float, float]:
-    """The smallest ratio at which the lists of the ``sample`` hold ``target`` of its true neighbours, and that recall."""
+    """The smallest ratio at which the ``sample`` finds ``target`` of its true neighbours, and that recall."""
     truth = F.broadcast(_exact_neighbours(postings, sample, router.k))
     homes = postings.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(F.min("lists").alias("lists")).collect()
     if not homes:

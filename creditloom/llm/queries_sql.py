@@ -24,7 +24,8 @@ WITH docs AS MATERIALIZED (
 ), items AS (
     SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS width FROM benchmark
 ), windows AS (
-    SELECT item_id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id, width,
+           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items WHERE width > 0
 ), runs AS (
     SELECT row_no, unnest(range(1, len(words) - width + 2)) AS first_word,
@@ -33,7 +34,7 @@ WITH docs AS MATERIALIZED (
 ), hits AS (
     SELECT row_no, count(DISTINCT word_no) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
-    FROM (SELECT row_no, item_id, unnest(range(first_word, first_word + width)) AS word_no FROM runs JOIN windows USING (run))
+    FROM (SELECT *, unnest(range(first_word, first_word + width)) AS word_no FROM runs JOIN windows USING (run))
     GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,

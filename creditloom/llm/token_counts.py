@@ -20,27 +20,27 @@ from creditloom.llm.tokenization import MAX_CACHED_BYTES, TokenizerFile, worker_
 from creditloom.llm.workers import ship_package
 
 TABLE_ENTRIES = 2**17
-SURVEY_TASKS = 8
-SURVEY_SLICES = 2
+WARM_UP_TASKS = 8
+WARM_UP_SLICES = 2
 
 
 def frequent_lengths(docs: DataFrame, tokenizer: Broadcast, entries: int = TABLE_ENTRIES) -> FingerprintTable:
-    """The lengths of at most ``entries`` pre-tokens that recur most in a survey of ``docs``, in nine bytes a slot.
+    """The lengths of at most ``entries`` pre-tokens that recur most in a sample of ``docs``, in nine bytes a slot.
 
-    ``SURVEY_TASKS`` tasks, spread over the table, read ``SURVEY_SLICES`` slices each and report at
+    ``WARM_UP_TASKS`` tasks, spread over the table, read ``WARM_UP_SLICES`` slices each and report at
     most ``entries`` rows. What they find decides only which tier answers, never a count.
     """
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def warm_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, uses = worker_cache(tokenizer.value, len), Counter()
-        for batch in islice(sliced_batches(batches), SURVEY_SLICES):
+        for batch in islice(sliced_batches(batches), WARM_UP_SLICES):
             pieces = cache.encoder.cut(batch["text"])
             uses.update(dict(zip(as_bytes(pieces.vocabulary), np.bincount(pieces.codes).tolist())))
         frequent = [piece for piece, n in uses.most_common(entries) if n > 1 and len(piece) <= MAX_CACHED_BYTES]
         columns = fingerprints(frequent).view(np.int64), cache.look_up(frequent), [uses[piece] for piece in frequent]
         yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], ["key", "length", "uses"])
 
-    reports = docs.select("text").coalesce(SURVEY_TASKS).mapInArrow(survey, "key bigint, length bigint, uses bigint")
+    reports = docs.select("text").coalesce(WARM_UP_TASKS).mapInArrow(warm_up, "key bigint, length bigint, uses bigint")
     usable = reports.where(F.col("length").between(1, 255)).toArrow()
     best = usable.group_by("key").aggregate([("uses", "sum"), ("length", "min")]).sort_by([("uses_sum", "descending")])
     keys, lengths = (best[name].to_numpy()[:entries] for name in ("key", "length_min"))

@@ -56,7 +56,8 @@ def test_either_table_may_be_empty(spark, rows, items):
 
 def test_spans_point_into_the_original_text(spark):
     # A quiz question made up for the test.
-    items = table(spark, [("q1", "which river is longest", "the blue één")], "item_id string, question string, answer string")
+    quiz = [("q1", "which river is longest", "the blue één")]
+    items = table(spark, quiz, "item_id string, question string, answer string")
     text = "🙂 保险 -- WHICH  river,\nis longest? Surely The Blue één. Not the blueish één, nor longest the blue."
     (row,) = with_contamination(documents(spark, [text]), items, ["question", "answer"], window=3).collect()
     assert [text[span.start : span.end] for span in row.spans] == ["WHICH  river,\nis longest", "The Blue één"]

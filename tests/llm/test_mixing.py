@@ -58,12 +58,13 @@ def test_a_hot_source_length_and_repeated_row_still_meet_their_budgets_in_any_la
     assert ((mixed.taken.sum() - mixed.target.first()).abs() <= [5, 5, 0.5]).all()
     assert mixed.copies.agg(set).tolist() == [{1, 2}, {1, 2}, {0, 1}]
     expected = in_order(zip(mixed.obj.doc_id, mixed.obj.copies))
-    assert rows_of(mix(docs.repartition(3)), "doc_id", "copies") == expected != rows_of(mix(docs, 2), "doc_id", "copies")
+    assert rows_of(mix(docs.repartition(3)), "doc_id", "copies") == expected
+    assert rows_of(mix(docs, seed=2), "doc_id", "copies") != expected
 
 
 def test_odd_rows_are_mixed_and_repeated(spark):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS).withColumn("source", F.lit(None)), "stratum", "copies", "cut")
-    mixed = with_mix_copies(docs, word_count("text"), {None: 1}, share=2, max_epochs=3)
+    docs = with_clashing_columns(documents(spark, ODD_ROWS), "stratum", "copies", "cut")
+    mixed = with_mix_copies(docs.withColumn("source", F.lit(None)), word_count("text"), {None: 1}, 2, max_epochs=3)
     expected = [(doc_id, len(words_of(text)), "mine") for doc_id, text in ODD_ROWS] * 2
     assert rows_of(repeat_copies(mixed), "doc_id", "size", "cut") == in_order(expected)
 
@@ -87,4 +88,5 @@ def test_the_query_fills_every_source_to_its_target(spark, data_dir):
         assert abs(source.taken - round(source.target)) == nearest
     assert sources.target.sum() == pytest.approx(1.5 * found["size"].sum())
     weights = np.resize([3, 1, 2], len(sources))
-    np.testing.assert_allclose(sources.target, np.minimum((sources.target / weights).max() * weights, 2 * sources["size"]))
+    level = (sources.target / weights).max()
+    np.testing.assert_allclose(sources.target, np.minimum(level * weights, 2 * sources["size"]))

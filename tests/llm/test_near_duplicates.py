@@ -30,7 +30,8 @@ def smallest_reachable(nodes, links):
 
 def brute_force(texts, percent):
     sets = dict(enumerate(map(shingles, texts)))
-    links = [(i, j) for (i, a), (j, b) in combinations(sets.items(), 2) if a and 100 * len(a & b) >= percent * len(a | b)]
+    pairs = combinations(sets.items(), 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
     return in_order((i, len(sets[i]), root, i == root) for i, root in smallest_reachable(sets, links).items())
 
 
@@ -78,7 +79,8 @@ def test_groups_larger_than_tiles_and_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(scale, "MAX_BROADCAST_BYTES", 0)
     rng, passage = random.Random(2), prose("passage", 70)
     texts = [edited(prose(group, 130), rng.randint(1, 3), rng) for group in range(3) for _ in range(30 * 2**group)]
-    texts += [f"{passage} {numbered(100 * i, 100 * i + rng.randint(3, 15))}" for i in range(60)] + [prose("hot", 40)] * 150
+    texts += [f"{passage} {numbered(100 * i, 100 * i + rng.randint(3, 15))}" for i in range(60)]
+    texts += [prose("hot", 40)] * 150
     rng.shuffle(texts)
     assert groups_of(documents(spark, texts), MinHash(0.85), 6) == brute_force(texts, 85)
 

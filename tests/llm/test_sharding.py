@@ -33,7 +33,9 @@ def test_propagation_cuts_far_fewer_links_than_hashing_and_counts_stay_even(spar
 
 
 def test_a_group_larger_than_a_shard_is_split_and_linked_as_a_star(spark):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, -1, id) AS key", "IF(id % 3 = 0, 9, id % 20) AS n")
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "IF(id % 3 = 0, -1, id) AS key", "IF(id % 3 = 0, 9, id % 20) AS n"
+    )
     links = links_within_groups(docs, "key")
     assert rows_of(links, "doc_id", "linked_id") == in_order((doc_id, 0) for doc_id in range(3, 3000, 3))
     sharded = with_shards(docs, links, 8, F.col("n"))
@@ -65,7 +67,7 @@ def test_the_manifest_describes_every_row(spark, rows):
 
 
 def test_the_query_balances_bytes_and_keeps_equal_texts_together(spark, data_dir):
-    found = queries.balanced_shards(spark, data_dir).toPandas().merge(brute_force.load(data_dir, "documents"), on="doc_id")
+    found = queries.balanced_shards(spark, data_dir).toPandas().merge(brute_force.load(data_dir, "documents"))
     sizes = found.groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(24)) and (sizes - sizes.mean()).abs().max() <= found["size"].max()
     assert found.text.duplicated().any() and (found.groupby("text").shard.nunique() == 1).all()

@@ -30,7 +30,8 @@ def rude(seed):
 def model(spark):
     docs = documents(spark, [rude(seed) if seed % 3 == 0 else prose(seed, 80) for seed in range(240)] + [None])
     labels = [(seed, int(seed % 3 == 0)) for seed in range(240)] + [(240, 0), (1, None), (None, 1), (404, 1), (3, 0)]
-    return fit_toxicity(with_clashing_columns(docs, "toxic"), with_clashing_columns(table(spark, labels, LABELS), "text"))
+    labelled = with_clashing_columns(table(spark, labels, LABELS), "text")
+    return fit_toxicity(with_clashing_columns(docs, "toxic"), labelled)
 
 
 def test_gradients_equal_finite_differences():
@@ -59,7 +60,8 @@ def test_windows_overlap_and_cover_every_word(words):
 
 def test_the_network_learns_what_word_order_means():
     def texts(seeds):
-        return pa.array([with_word(prose(seed, 20), ["never grozzle", "grozzle never"][seed % 2], seed) for seed in seeds])
+        phrases = "never grozzle", "grozzle never"
+        return pa.array([with_word(prose(seed, 20), phrases[seed % 2], seed) for seed in seeds])
 
     labelled = pa.concat_arrays([texts(range(400)), pa.array([prose(seed, 20) for seed in range(400, 800)])])
     model = train_classifier(labelled, np.array([0, 1] * 200 + [0] * 400), seed=1)
@@ -77,7 +79,8 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     scores = rows_of(with_toxicity(docs, model), "doc_id", "toxicity")
     assert all(0 <= score <= 1 for _, score in scores)
     assert [score for key, score in scores if key in (2, 3)] == pytest.approx([dict(scores)[1]] * 2, rel=1e-3)
-    assert rows_of(drop_toxic(docs, model), "doc_id", "text", "toxicity") == in_order((*row, "mine") for row in ODD_ROWS)
+    remaining = rows_of(drop_toxic(docs, model), "doc_id", "text", "toxicity")
+    assert remaining == in_order((*row, "mine") for row in ODD_ROWS)
     assert with_toxicity(docs.limit(0), model).collect() == []
 
 
