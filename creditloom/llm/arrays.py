@@ -26,6 +26,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def inverse(order: np.ndarray) -> np.ndarray:
+    """The permutation that undoes ``order``."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of every list of integers; 0 for an empty one."""
     return np.diff(offsets_of(values)[offsets])

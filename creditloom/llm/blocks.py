@@ -4,7 +4,9 @@ A corpus has several n-gram records for every word. As rows of their own they wo
 larger than the text; in blocks they are smaller.
 """
 
+import io
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,9 @@ _SCHEMA = pa.schema(
     }
 )
 
+# Columns by name. The last axis of each runs over the records.
+Records = dict[str, np.ndarray]
+
 
 class Block(NamedTuple):
     """One row: records in ``content``, or a few ``figures`` that are to be summed over all senders."""
@@ -42,69 +47,95 @@ def block_columns(blocks: Iterable[Block]) -> dict[str, pa.Array]:
     return {field.name: pa.array([block[i] for block in blocks], field.type) for i, field in enumerate(_SCHEMA)}
 
 
+def _stride(shards: int) -> int:
+    return 2**63 // shards + 1
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The receiver of each 64-bit fingerprint."""
-    return (keys % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    """The receiver of each 64-bit fingerprint. It rises with the fingerprint, so sorted ones are grouped already."""
+    return ((keys >> np.uint64(1)) // np.uint64(_stride(shards))).astype(np.min_scalar_type(shards))
 
 
-class Kind:
-    """A kind of record. Unsigned fields are fingerprints; signed ones are small and are stored byte plane by byte plane."""
+def place_in_shard(keys: np.ndarray, shards: int, bits: int) -> np.ndarray:
+    """The leading ``bits`` of what tells the fingerprints within one shard apart."""
+    places = (keys >> np.uint64(1)) - shard_of(keys, shards) * np.uint64(_stride(shards))
+    return places.view(np.int64) >> max(_stride(shards).bit_length() - bits, 0)
 
-    def __init__(self, name: str, **fields: str):
-        self.name, self.dtype = name, np.dtype(list(fields.items()))
 
-    def records(self, rows: int, **columns: np.ndarray | int) -> np.ndarray:
-        """New records, with 0 in the fields that are not given."""
-        records = np.zeros(rows, self.dtype)
-        for name, values in columns.items():
-            records[name] = values
-        return records
+def take(records: Records, chosen: np.ndarray | slice) -> Records:
+    """Some of the records, by their positions."""
+    if isinstance(chosen, slice):
+        return {name: column[..., chosen] for name, column in records.items()}
+    return {name: column.take(chosen, axis=-1) for name, column in records.items()}
+
 
-    def pack(self, records: np.ndarray) -> bytes:
-        stream, parts = zstandard.ZstdCompressor(level=1).compressobj(records.nbytes), []
-        for name in self.dtype.names:
-            column = np.ascontiguousarray(records[name]).ravel()
-            planes = [column] if column.dtype.kind == "u" else column.view(np.uint8).reshape(-1, column.itemsize).T
-            for plane in planes:
-                parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        return b"".join([*parts, stream.flush()])
-
-    def unpack(self, content: bytes) -> np.ndarray:
-        raw = np.frombuffer(zstandard.decompress(content), np.uint8)
-        records = np.empty(len(raw) // self.dtype.itemsize, self.dtype)
-        for name in self.dtype.names:
-            field = records[name]
-            column, raw = raw[: field.nbytes], raw[field.nbytes :]
-            if field.dtype.kind != "u":
-                column = np.stack(column.reshape(field.itemsize, -1), axis=1).ravel()
-            field[...] = column.view(field.dtype).reshape(field.shape)
+class Kind:
+    """A kind of record, with 64-bit ``fingerprints``, integer ``numbers``, and ``vectors`` of ``width`` integers.
+
+    Integers are stored byte plane by byte plane, and only with the planes that a block needs.
+    """
+
+    def __init__(self, name: str, fingerprints: str = "", numbers: str = "", vectors: str = "", width: int = 0):
+        self.name, self._fingerprints = name, fingerprints.split()
+        self._shapes = dict.fromkeys(numbers.split(), ()) | dict.fromkeys(vectors.split(), (width,))
+
+    def zeros(self, rows: int) -> Records:
+        fingerprints = {name: np.zeros(rows, np.uint64) for name in self._fingerprints}
+        return fingerprints | {name: np.zeros((*shape, rows), np.int64) for name, shape in self._shapes.items()}
+
+    def _integers(self, records: Records) -> list[np.ndarray]:
+        return [row for name in self._shapes for row in np.atleast_2d(records[name])]
+
+    def pack(self, records: Records) -> bytes:
+        """The number of records, then in one frame each integer column's least value and planes, and the data."""
+        header, parts = [], [np.ascontiguousarray(records[name]) for name in self._fingerprints]
+        for column in self._integers(records):
+            least = column.min(initial=0)
+            planes = (int(column.max(initial=0) - least).bit_length() + 7) // 8
+            raised = np.ascontiguousarray(column - least if least else column, "<i8").view(np.uint8)
+            header += least, planes
+            parts += (raised[plane::8].copy() for plane in range(planes))
+        parts.insert(0, np.array(header, "<i8"))
+        stream = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
+        frame = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+        rows = records[[*self._fingerprints, *self._shapes][0]].shape[-1]
+        return b"".join([rows.to_bytes(8, "little"), *frame, stream.flush()])
+
+    def unpack(self, *contents: bytes) -> Records:
+        """The records of some blocks, one block after the other."""
+        edges = list(accumulate((int.from_bytes(content[:8], "little") for content in contents), initial=0))
+        records = self.zeros(edges[-1])
+        for content, start, end in zip(contents, edges, edges[1:]):
+            part, raw = take(records, slice(start, end)), io.BytesIO(zstandard.decompress(memoryview(content)[8:]))
+            integers = self._integers(part)
+            header = np.frombuffer(raw.read(16 * len(integers)), "<i8").reshape(-1, 2).tolist()
+            for name in self._fingerprints:
+                raw.readinto(part[name])
+            for column, (least, planes) in zip(integers, header):
+                for plane in range(planes):
+                    column.view(np.uint8)[plane::8] = np.frombuffer(raw.read(end - start), np.uint8)
+                if least:
+                    column += least
         return records
 
-    def block(self, receiver: int, sender: int, records: np.ndarray) -> Block:
+    def block(self, receiver: int, sender: int, records: Records) -> Block:
         return Block(receiver, sender, self.name, self.pack(records))
 
-    def deal(self, receivers: np.ndarray, sender: int, records: np.ndarray) -> Iterator[Block]:
-        """One block for each receiver, with its records in their present order."""
-        order = np.argsort(receivers, kind="stable")
-        edges = run_offsets(receivers[order]).tolist()
+    def deal(self, receivers: np.ndarray, sender: int, records: Records) -> Iterator[Block]:
+        """One block for each of the rising ``receivers``. Gathered replies are in the order of these records."""
+        edges = run_offsets(receivers).tolist()
         for start, end in zip(edges, edges[1:]):
-            yield self.block(int(receivers[order[start]]), sender, records.take(order[start:end]))
+            yield self.block(int(receivers[start]), sender, take(records, slice(start, end)))
 
     def unopened(self, rows: pa.RecordBatch) -> list[Block]:
         """The blocks of this kind among one receiver's ``rows``, by rising sender."""
         own = rows.select(list(Block._fields)).filter(pc.equal(rows["kind"], self.name))
         return sorted((Block(**row) for row in own.to_pylist()), key=lambda block: block.sender)
 
-    def by_sender(self, rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    def by_sender(self, rows: pa.RecordBatch) -> Iterator[tuple[int, Records]]:
         """The sender and the records of each of those blocks."""
         return ((block.sender, self.unpack(block.content)) for block in self.unopened(rows))
 
-    def gather(self, rows: pa.RecordBatch) -> np.ndarray:
-        """All records of this kind."""
-        return np.concatenate([self.records(0), *(records for _, records in self.by_sender(rows))])
-
-    def answers(self, rows: pa.RecordBatch, asked: np.ndarray) -> np.ndarray:
-        """The replies to records that were dealt to the receivers ``asked``, in the order of those records."""
-        replies = self.records(len(asked))
-        replies[np.argsort(asked, kind="stable")] = self.gather(rows)
-        return replies
+    def gather(self, rows: pa.RecordBatch) -> Records:
+        """The records of all those blocks."""
+        return self.unpack(*(block.content for block in self.unopened(rows)))

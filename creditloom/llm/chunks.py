@@ -5,11 +5,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm.arrays import inverse
 from creditloom.llm.blocks import Kind
-from creditloom.llm.texts import sliced_batches, word_fingerprints
+from creditloom.llm.texts import as_bytes, fingerprints, sliced_batches, split_words
 from creditloom.llm.workers import ship_package
 from creditloom.sources.storage import materialize
 
@@ -17,8 +19,8 @@ CHUNK_BYTES = 8 * 2**20
 # The fingerprint of the token that ends every document. It is also the context of a first word.
 BOUNDARY = 0
 
-_VOCABULARY = Kind("vocabulary", word="u8")
-_TOKENS = Kind("tokens", code="i4")
+_VOCABULARY = Kind("vocabulary", fingerprints="word")
+_TOKENS = Kind("tokens", numbers="code")
 _CHUNKS = (
     "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, training_tokens bigint, "
     "vocabulary binary, tokens binary"
@@ -35,13 +37,10 @@ class Chunk(NamedTuple):
     vocabulary: np.ndarray
     codes: np.ndarray
 
-    def pair_codes(self) -> np.ndarray:
-        """For every token, one number for the token before it and itself."""
-        return np.roll(self.codes, 1).astype(np.int64) * len(self.vocabulary) + self.codes
-
-    def split_pairs(self, pair_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of the contexts and of the words."""
-        return np.divmod(pair_codes, len(self.vocabulary))
+    @property
+    def contexts(self) -> np.ndarray:
+        """The code of the token before each token. For a first word that is an end token."""
+        return np.roll(self.codes, 1)
 
 
 def read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -59,19 +58,18 @@ def read_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
 
 
 def _encode(docs: pa.RecordBatch) -> pa.RecordBatch:
-    words, offsets = word_fingerprints(docs["text"])
-    encoded = pa.array(np.insert(words, offsets[1:], BOUNDARY)).dictionary_encode()
-    codes, lengths = encoded.indices.to_numpy(), np.diff(offsets) + 1
+    words = split_words(pc.ascii_lower(docs["text"]))
+    vocabulary = np.append(fingerprints(as_bytes(words.vocabulary)), np.uint64(BOUNDARY))
+    codes, lengths = np.insert(words.codes, words.offsets[1:], len(vocabulary) - 1), np.diff(words.offsets) + 1
     # Frequent words get small codes, which compress better.
     by_use = np.argsort(-np.bincount(codes), kind="stable")
-    vocabulary = _VOCABULARY.records(len(by_use), word=encoded.dictionary.to_numpy()[by_use])
     per_document = {"doc_ids": docs["doc_id"], "held_out": docs["held_out"], "lengths": lengths}
     return pa.record_batch(
         {
             **{name: pa.ListArray.from_arrays([0, len(docs)], values) for name, values in per_document.items()},
             "training_tokens": [lengths[~docs["held_out"].to_numpy(zero_copy_only=False)].sum()],
-            "vocabulary": [_VOCABULARY.pack(vocabulary)],
-            "tokens": [_TOKENS.pack(_TOKENS.records(len(codes), code=np.argsort(by_use)[codes]))],
+            "vocabulary": [_VOCABULARY.pack({"word": vocabulary[by_use]})],
+            "tokens": [_TOKENS.pack({"code": inverse(by_use)[codes]})],
         }
     )
 

@@ -12,73 +12,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import distinct, offsets_of, sums
-from creditloom.llm.blocks import Block, Kind, shard_of
+from creditloom.llm.arrays import distinct, inverse, offsets_of, run_offsets, sums
+from creditloom.llm.blocks import Block, Kind, place_in_shard, shard_of, take
 from creditloom.llm.chunks import Chunk, read_chunks
 from creditloom.llm.groups import map_groups
 from creditloom.llm.pitman_yor import (
+    PAIR_KEY_BITS,
     PAIR_MODEL,
+    PASSES,
+    SAMPLES,
     WORD_MODEL,
     LanguageModel,
     Parameters,
     chunk_blocks,
     exchange,
     pair_hashes,
-    pair_keys,
 )
 from creditloom.sources.storage import materialize, shuffles_released
 
-PASSES = 2
-
-_WORD_QUESTIONS = Kind("word questions", word="u8")
-_PAIR_QUESTIONS = Kind("pair questions", key="i8")
+_WORD_QUESTIONS = Kind("word questions", "word")
+_WORD_ANSWERS = Kind("word answers", numbers="count", vectors="customers tables own_tables", width=SAMPLES)
+_PAIR_QUESTIONS = Kind("pair questions", numbers="key")
+_PAIR_ANSWERS = Kind("pair answers", numbers="count", vectors="extra_tables", width=SAMPLES)
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def _in_hash_order(chunk: Chunk, pair_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which pairs are asked for, in which their keys compress best, and their hashes."""
-    hashes = pair_hashes(*(chunk.vocabulary[side] for side in chunk.split_pairs(pair_codes)))
-    order = np.argsort(hashes)
-    return order, hashes[order]
+def _token_pairs(chunk: Chunk) -> np.ndarray:
+    words = chunk.vocabulary[chunk.codes]
+    return pair_hashes(np.roll(words, 1), words)
 
 
 def _ask(shards: int, chunk: Chunk) -> Iterator[Block]:
-    words = _WORD_QUESTIONS.records(len(chunk.vocabulary), word=chunk.vocabulary)
-    yield from _WORD_QUESTIONS.deal(shard_of(chunk.vocabulary, shards), chunk.number, words)
-    _, hashes = _in_hash_order(chunk, distinct(chunk.pair_codes()))
-    pairs = _PAIR_QUESTIONS.records(len(hashes), key=pair_keys(hashes))
-    yield from _PAIR_QUESTIONS.deal(shard_of(hashes, shards), chunk.number, pairs)
+    words, pairs = np.sort(chunk.vocabulary), distinct(_token_pairs(chunk))
+    yield from _WORD_QUESTIONS.deal(shard_of(words, shards), chunk.number, {"word": words})
+    keys = place_in_shard(pairs, shards, PAIR_KEY_BITS)
+    yield from _PAIR_QUESTIONS.deal(shard_of(pairs, shards), chunk.number, {"key": keys})
 
 
 def _answer(shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
-    """Reply with the model's records, or zeros for what it lacks. The asker knows the keys, so they are left out."""
-    for questions, kind in ((_WORD_QUESTIONS, WORD_MODEL), (_PAIR_QUESTIONS, PAIR_MODEL)):
-        (key,) = questions.dtype.names
-        known = np.append(kind.gather(rows), kind.records(1))
-        keys, known[key] = known[key].copy(), 0
+    """Reply with the model's figures in the order of the questions, and with zeros for what it lacks."""
+    for questions, model, answers, key in (
+        (_WORD_QUESTIONS, WORD_MODEL, _WORD_ANSWERS, "word"),
+        (_PAIR_QUESTIONS, PAIR_MODEL, _PAIR_ANSWERS, "key"),
+    ):
+        known = model.unpack(*(block.content for block in model.unopened(rows)), model.pack(model.zeros(1)))
+        keys = known.pop(key)
         for sender, asked in questions.by_sender(rows):
             positions = np.searchsorted(keys[:-1], asked[key])
-            yield kind.block(sender, shard, known.take(np.where(keys[positions] == asked[key], positions, -1)))
+            yield answers.block(sender, shard, take(known, np.where(keys[positions] == asked[key], positions, -1)))
 
 
 def _score_chunk(shards: int, tokens: int, samples: Sequence[Parameters], rows: pa.RecordBatch) -> dict:
     (chunk,) = read_chunks([rows.filter(rows["chunk"].is_valid())])
-    pair_codes, pair_of_token = np.unique(chunk.pair_codes(), return_inverse=True)
-    order, hashes = _in_hash_order(chunk, pair_codes)
-    context, word = chunk.split_pairs(pair_codes[order])
-    words = WORD_MODEL.answers(rows, shard_of(chunk.vocabulary, shards))
-    pairs = PAIR_MODEL.answers(rows, shard_of(hashes, shards))
+    hashes = _token_pairs(chunk)
+    order = np.argsort(hashes)
+    runs = run_offsets(hashes[order])
+    context, word = (codes[order[runs[:-1]]] for codes in (chunk.contexts, chunk.codes))
+    words, pairs = take(_WORD_ANSWERS.gather(rows), inverse(np.argsort(chunk.vocabulary))), _PAIR_ANSWERS.gather(rows)
 
     # Every token is followed by one other, so a word's count is also the customers of its restaurant.
-    counts, probabilities = words["count"].copy(), np.zeros(len(pairs))
+    counts, probabilities = words["count"], np.zeros(len(word))
+    guests, is_served = counts[context], pairs["count"] > 0
     for sample, parameters in enumerate(samples):
-        parent = parameters.root_probability(words["customers"][:, sample], words["tables"][:, sample])
-        tables, own_tables = (pairs["count"] > 0) + pairs["extra_tables"][:, sample], words["own_tables"][:, sample]
-        probabilities += parameters.contexts.predict(
-            pairs["count"], tables, counts[context], own_tables.copy()[context], parent[word]
-        )
-    logarithms, offsets = np.empty(len(pairs)), offsets_of(chunk.lengths)
-    logarithms[order] = np.log10(probabilities / len(samples))
+        parent = parameters.root_probability(words["customers"][sample], words["tables"][sample])[word]
+        tables, own_tables = is_served + pairs["extra_tables"][sample], words["own_tables"][sample][context]
+        probabilities += parameters.contexts.predict(pairs["count"], tables, guests, own_tables, parent)
+    logarithms, offsets = np.empty(len(order)), offsets_of(chunk.lengths)
+    logarithms[order] = np.repeat(np.log10(probabilities / len(samples)), np.diff(runs))
     unigram = np.log10((counts + 1) / (tokens + samples[0].words + 1))
     return {
         "doc_id": chunk.doc_ids,
@@ -86,7 +86,7 @@ def _score_chunk(shards: int, tokens: int, samples: Sequence[Parameters], rows:
         "n_tokens": chunk.lengths,
         "n_known": sums((counts > 0)[chunk.codes], offsets),
         "base_score": np.add.reduceat(unigram[chunk.codes], offsets[:-1]),
-        "score": np.add.reduceat(logarithms[pair_of_token], offsets[:-1]),
+        "score": np.add.reduceat(logarithms, offsets[:-1]),
     }
 
 

@@ -14,7 +14,7 @@ lets as many customers enter and leave the root, reseats it, and replies with th
 import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,34 +22,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import run_offsets, scramble, sums
-from creditloom.llm.blocks import BLOCKS, Block, Kind, block_columns, shard_of
+from creditloom.llm.arrays import inverse, run_offsets, scramble, sums
+from creditloom.llm.blocks import BLOCKS, Block, Kind, Records, block_columns, place_in_shard, shard_of, take
 from creditloom.llm.chunks import Chunk, read_chunks
 from creditloom.llm.groups import map_groups
 from creditloom.llm.samples import SEED
 from creditloom.llm.seating import Level, Seating, restaurant_likelihoods, sample_level, table_likelihoods
 from creditloom.sources.storage import materialize, shuffles_released, working_tables
+from creditloom.sources.tables import literal_table
 
 BURN_IN = 2
 SAMPLES = 3
 SHARD_TOKENS = 1_500_000
-
-_BY_SAMPLE = f"({SAMPLES},)i8"
-# A pair has one table for certain; ``extra_tables`` are those beyond it.
-PAIR_MODEL = Kind("pair model", key="i8", count="i8", extra_tables=_BY_SAMPLE)
-WORD_MODEL = Kind("word model", word="u8", count="i8", customers=_BY_SAMPLE, tables=_BY_SAMPLE, own_tables=_BY_SAMPLE)
-
-_COUNTS = Kind("counts", context="u8", word="u8", count="i8")
-_PAIRS = Kind("pairs", key="i8", count="i8")
-_DISHES = Kind("dishes", context="u8", word="u8", tables="i8", extra_tables=_BY_SAMPLE)
-_TABLES = Kind("tables", size="i8")
-# ``customers`` and ``tables`` are those of the word in the root, ``own_tables`` those in its own restaurant.
-_WORDS = Kind("words", word="u8", count="i8", customers="i8", tables="i8", own_tables="i8")
-_ROOT_TABLES = Kind("root tables", size="i8")
-_HISTORY = Kind("history", customers=_BY_SAMPLE, tables=_BY_SAMPLE, own_tables=_BY_SAMPLE)
-_FIRST_TOTALS = Kind("first totals", word="u8", count="i8", customers="i8", own_tables="i8")
-_CHANGES = Kind("changes", word="u8", customers="i8", own_tables="i8")
-_TOTALS = Kind("totals", customers="i8", tables="i8", own_tables="i8")
+# The largest shuffles are made in so many parts, of which only one is on disk at a time.
+PASSES = 2
+PAIR_KEY_BITS = 48
+
+# ``customers`` and ``tables`` are those of a word in the root, ``own_tables`` those in its own restaurant.
+_SEATED = "customers tables own_tables"
+# A pair has one table for certain; ``extra_tables`` are those beyond it, in each sample.
+PAIR_MODEL = Kind("pair model", numbers="key count", vectors="extra_tables", width=SAMPLES)
+WORD_MODEL = Kind("word model", "word", "count", vectors=_SEATED, width=SAMPLES)
+
+_COUNTS = Kind("counts", "context word", "count")
+_PAIRS = Kind("pairs", numbers="key count")
+_DISHES = Kind("dishes", numbers="context word tables", vectors="extra_tables", width=SAMPLES)
+_MENU = Kind("menu", "word")
+_TABLES = Kind("tables", numbers="size")
+_WORDS = Kind("words", "word", f"count {_SEATED}")
+_ROOT_TABLES = Kind("root tables", numbers="size")
+_HISTORY = Kind("history", vectors=_SEATED, width=SAMPLES)
+_FIRST_TOTALS = Kind("first totals", "word", "count customers own_tables")
+_CHANGES = Kind("changes", "word", "customers own_tables")
+_TOTALS = Kind("totals", numbers=_SEATED)
 _FIGURES = "figures"
 
 
@@ -80,11 +85,6 @@ def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(scramble(contexts) + words)
 
 
-def pair_keys(hashes: np.ndarray) -> np.ndarray:
-    """The 48 bits that tell the pairs within one shard apart."""
-    return (hashes >> np.uint64(16)).view(np.int64)
-
-
 def exchange(blocks: DataFrame, handle: Callable[[int, pa.RecordBatch], Iterator[Block]], shards: int) -> DataFrame:
     """Deliver ``blocks`` to their shards, and return the blocks that ``handle`` makes of them there."""
 
@@ -105,59 +105,65 @@ def _of_kinds(blocks: DataFrame, *kinds: Kind) -> DataFrame:
     return blocks.where(F.col("kind").isin([kind.name for kind in kinds]))
 
 
-def _count_pairs(shards: int, chunk: Chunk) -> Iterator[Block]:
-    codes = np.sort(chunk.pair_codes()[np.repeat(~chunk.held_out, chunk.lengths)])
+def _count_pairs(shards: int, part: int, chunk: Chunk) -> Iterator[Block]:
+    codes = np.sort((chunk.contexts << 32 | chunk.codes)[np.repeat(~chunk.held_out, chunk.lengths)])
     runs = run_offsets(codes)
-    contexts, words = (chunk.vocabulary[side] for side in chunk.split_pairs(codes[runs[:-1]]))
-    counts = _COUNTS.records(len(words), context=contexts, word=words, count=np.diff(runs))
-    return _COUNTS.deal(shard_of(pair_hashes(contexts, words), shards), chunk.number, counts)
+    codes = codes[runs[:-1]]
+    counts = {"context": chunk.vocabulary[codes >> 32], "word": chunk.vocabulary[codes & 2**32 - 1]}
+    homes = shard_of(pair_hashes(counts["context"], counts["word"]), shards)
+    order = np.argsort(homes, kind="stable")
+    order = order[slice(*np.searchsorted(homes[order], [shards * i // PASSES for i in (part, part + 1)]))]
+    return _COUNTS.deal(homes[order], chunk.number, take({**counts, "count": np.diff(runs)}, order))
 
 
-class _Mentions:
-    """The distinct ``words`` of some pairs, and where among them each pair's context and word are."""
+def _with_menu(pairs: Records) -> tuple[np.ndarray, Records]:
+    """The sorted distinct words of some pairs, and the pairs as positions among them."""
+    encoded = pa.array(np.concatenate([pairs["context"], pairs["word"]])).dictionary_encode()
+    order = np.argsort(encoded.dictionary.to_numpy())
+    contexts, words = inverse(order).take(encoded.indices.to_numpy()).reshape(2, -1)
+    return encoded.dictionary.to_numpy()[order], {"context": contexts, "word": words}
 
-    def __init__(self, pairs: np.ndarray):
-        encoded = pa.array(np.concatenate([pairs["context"], pairs["word"]])).dictionary_encode()
-        self.words = encoded.dictionary.to_numpy()
-        self.as_context, self.as_word = encoded.indices.to_numpy().reshape(2, -1)
 
-    def report(self, kind: Kind, tables: np.ndarray, **more: np.ndarray) -> np.ndarray:
-        """For each word, the ``tables`` that serve it and those that stand in its restaurant."""
-        size = len(self.words)
-        customers, own_tables = (np.bincount(side, tables, size) for side in (self.as_word, self.as_context))
-        return kind.records(size, word=self.words, customers=customers, own_tables=own_tables, **more)
+def _tally(positions: np.ndarray, amounts: np.ndarray | None, size: int) -> np.ndarray:
+    return np.bincount(positions, amounts, size).astype(np.int64)
+
+
+def _report(menu: np.ndarray, dishes: Records, tables: np.ndarray | None) -> Records:
+    """For each word of ``menu``, the ``tables`` that serve it and those in its restaurant; by default one per dish."""
+    customers, own_tables = (_tally(dishes[side], tables, len(menu)) for side in ("word", "context"))
+    return {"word": menu, "customers": customers, "own_tables": own_tables}
 
 
 def _open_contexts(shards: int, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     """Add up the counts and seat each pair at one table. Only a repeated pair can ever be seated otherwise."""
-    counts = _COUNTS.gather(rows)
-    hashes = pair_hashes(counts["context"], counts["word"])
+    pairs = _COUNTS.gather(rows)
+    hashes = pair_hashes(pairs["context"], pairs["word"])
     order = np.argsort(hashes)
-    runs = run_offsets(hashes[order])
-    pairs, totals = counts.take(order[runs[:-1]]), sums(counts["count"][order], runs)
-    yield _PAIRS.block(shard, shard, _PAIRS.records(len(pairs), key=pair_keys(hashes[order[runs[:-1]]]), count=totals))
+    hashes = hashes[order]
+    runs = run_offsets(hashes)
+    counts, pairs = sums(pairs.pop("count")[order], runs), take(pairs, order[runs[:-1]])
+    yield _PAIRS.block(shard, shard, {"key": place_in_shard(hashes[runs[:-1]], shards, PAIR_KEY_BITS), "count": counts})
 
-    every = _Mentions(pairs)
-    report = every.report(_FIRST_TOTALS, np.ones(len(pairs)), count=np.bincount(every.as_word, totals, len(every.words)))
-    yield from _FIRST_TOTALS.deal(shard_of(every.words, shards), shard, report)
+    menu, dishes = _with_menu(pairs)
+    totals = {**_report(menu, dishes, None), "count": _tally(dishes["word"], counts, len(menu))}
+    yield from _FIRST_TOTALS.deal(shard_of(menu, shards), shard, totals)
 
-    pairs, totals = pairs[totals > 1], totals[totals > 1]
-    repeated = _Mentions(pairs)
-    yield _DISHES.block(shard, shard, _DISHES.records(len(pairs), context=pairs["context"], word=pairs["word"], tables=1))
-    yield _TABLES.block(shard, shard, _TABLES.records(len(pairs), size=totals))
-    yield from _CHANGES.deal(shard_of(repeated.words, shards), shard, repeated.report(_CHANGES, np.zeros(len(pairs))))
+    repeated = np.flatnonzero(counts > 1)
+    menu, dishes = _with_menu(take(pairs, repeated))
+    yield _MENU.block(shard, shard, {"word": menu})
+    yield _DISHES.block(shard, shard, {**_DISHES.zeros(len(repeated)), **dishes, "tables": np.ones_like(repeated)})
+    yield _TABLES.block(shard, shard, {"size": counts[repeated]})
+    yield from _CHANGES.deal(shard_of(menu, shards), shard, _report(menu, dishes, np.zeros(len(repeated))))
 
 
-def _publish_root(shard: int, rows: pa.RecordBatch, words: np.ndarray, sizes: np.ndarray) -> Iterator[Block]:
+def _publish_root(shard: int, rows: pa.RecordBatch, words: Records, sizes: np.ndarray) -> Iterator[Block]:
     """Keep the word side's state, reply to every report of changes, and give this shard's share of the figures."""
     yield _WORDS.block(shard, shard, words)
-    yield _ROOT_TABLES.block(shard, shard, _ROOT_TABLES.records(len(sizes), size=sizes))
-    vocabulary = words["word"].copy()
+    yield _ROOT_TABLES.block(shard, shard, {"size": sizes})
     for sender, changes in _CHANGES.by_sender(rows):
-        asked = words.take(np.searchsorted(vocabulary, changes["word"]))
-        yield _TOTALS.block(sender, shard, asked[list(_TOTALS.dtype.names)].astype(_TOTALS.dtype))
+        yield _TOTALS.block(sender, shard, take(words, np.searchsorted(words["word"], changes["word"])))
 
-    totals = [len(words), words["customers"].sum(), words["tables"].sum()]
+    totals = [len(words["word"]), words["customers"].sum(), words["tables"].sum()]
     contexts = restaurant_likelihoods(words["count"], words["own_tables"])
     contexts += table_likelihoods(_TABLES.gather(rows)["size"])
     yield Block(shard, shard, _FIGURES, figures=np.concatenate([totals, contexts, table_likelihoods(sizes)], axis=None))
@@ -165,9 +171,9 @@ def _publish_root(shard: int, rows: pa.RecordBatch, words: np.ndarray, sizes: np
 
 def _open_root(shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     reports = _FIRST_TOTALS.gather(rows)
-    vocabulary, positions = np.unique(reports["word"], return_inverse=True)
-    totals = {name: np.bincount(positions, reports[name]) for name in ("count", "customers", "own_tables")}
-    words = _WORDS.records(len(vocabulary), word=vocabulary, tables=1, **totals)
+    vocabulary, positions = np.unique(reports.pop("word"), return_inverse=True)
+    totals = {name: _tally(positions, amounts, len(vocabulary)) for name, amounts in reports.items()}
+    words = {"word": vocabulary, "tables": np.ones(len(vocabulary), np.int64), **totals}
     return _publish_root(shard, rows, words, words["customers"])
 
 
@@ -180,28 +186,24 @@ class _Sweep(NamedTuple):
     seed: tuple[int, ...]
 
     def reseat_contexts(self, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
-        dishes, level = _DISHES.gather(rows), self.parameters.contexts
-        mentions = _Mentions(dishes)
-        homes = shard_of(mentions.words, self.shards)
-        totals = _TOTALS.answers(rows, homes)
-        parent = self.parameters.root_probability(totals["customers"], totals["tables"])[mentions.as_word]
-        opening = level.opening(totals["own_tables"][mentions.as_context], parent)
+        dishes, totals, level = _DISHES.gather(rows), _TOTALS.gather(rows), self.parameters.contexts
+        parent = self.parameters.root_probability(totals["customers"], totals["tables"])[dishes["word"]]
+        opening = level.opening(totals["own_tables"][dishes["context"]], parent)
         seating = Seating(dishes["tables"], _TABLES.gather(rows)["size"])
         seating.sweep(opening, level.discount, np.random.default_rng([*self.seed, shard, 0]))
 
-        yield from _CHANGES.deal(homes, shard, mentions.report(_CHANGES, seating.tables - dishes["tables"]))
+        changes = _report(_MENU.gather(rows)["word"], dishes, seating.tables - dishes["tables"])
+        yield from _CHANGES.deal(shard_of(changes["word"], self.shards), shard, changes)
         dishes["tables"] = seating.tables
         if self.sample >= 0:
-            dishes["extra_tables"][:, self.sample] = seating.tables - 1
+            dishes["extra_tables"][self.sample] = seating.tables - 1
         yield _DISHES.block(shard, shard, dishes)
-        yield _TABLES.block(shard, shard, _TABLES.records(len(seating.sizes), size=seating.sizes))
+        yield _TABLES.block(shard, shard, {"size": seating.sizes})
 
     def reseat_root(self, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
         words, changes, level = _WORDS.gather(rows), _CHANGES.gather(rows), self.parameters.root
         positions = np.searchsorted(words["word"], changes["word"])
-        arrivals, own_tables = (
-            np.bincount(positions, changes[name], len(words)).astype(np.int64) for name in ("customers", "own_tables")
-        )
+        arrivals = _tally(positions, changes["customers"], len(words["word"]))
         opening = level.opening(self.parameters.root_tables, 1 / (self.parameters.words + 1))
         seating = Seating(words["tables"], _ROOT_TABLES.gather(rows)["size"])
         rng = np.random.default_rng([*self.seed, shard, 1])
@@ -209,30 +211,28 @@ class _Sweep(NamedTuple):
         seating.add(np.maximum(arrivals, 0), opening, level.discount, rng)
         seating.sweep(opening, level.discount, rng)
         words["customers"], words["tables"] = seating.customers(), seating.tables
-        words["own_tables"] += own_tables
+        words["own_tables"] += _tally(positions, changes["own_tables"], len(arrivals))
         yield from _publish_root(shard, rows, words, seating.sizes)
 
         if self.sample >= 0:
-            history = _HISTORY.gather(rows) if self.sample else _HISTORY.records(len(words))
-            for name in _HISTORY.dtype.names:
-                history[name][:, self.sample] = words[name]
+            history = _HISTORY.gather(rows) if self.sample else _HISTORY.zeros(len(arrivals))
+            for name, by_sample in history.items():
+                by_sample[self.sample] = words[name]
             yield _HISTORY.block(shard, shard, history)
         yield from _DISHES.unopened(rows)
         yield from _TABLES.unopened(rows)
 
-    def run(self, state: DataFrame) -> DataFrame:
-        reseated = exchange(_of_kinds(state, _DISHES, _TABLES, _TOTALS), self.reseat_contexts, self.shards)
+    def run(self, state: DataFrame, menus: DataFrame) -> DataFrame:
+        reseated = exchange(_of_kinds(state, _DISHES, _TABLES, _TOTALS).union(menus), self.reseat_contexts, self.shards)
         return exchange(reseated.union(_of_kinds(state, _WORDS, _ROOT_TABLES, _HISTORY)), self.reseat_root, self.shards)
 
 
 def _finish(shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     counts, dishes, words, history = (kind.gather(rows) for kind in (_PAIRS, _DISHES, _WORDS, _HISTORY))
-    pairs = PAIR_MODEL.records(len(counts), key=counts["key"], count=counts["count"])
-    repeated = np.flatnonzero(counts["count"] > 1)
-    pairs["extra_tables"][repeated] = dishes["extra_tables"]
+    pairs = {**PAIR_MODEL.zeros(len(counts["key"])), **counts}
+    pairs["extra_tables"][:, np.flatnonzero(counts["count"] > 1)] = dishes["extra_tables"]
     yield PAIR_MODEL.block(shard, shard, pairs)
-    sampled = {name: history[name] for name in _HISTORY.dtype.names}
-    yield WORD_MODEL.block(shard, shard, WORD_MODEL.records(len(words), word=words["word"], count=words["count"], **sampled))
+    yield WORD_MODEL.block(shard, shard, {**words, **history})
 
 
 def _summed_figures(state: DataFrame) -> np.ndarray:
@@ -259,9 +259,12 @@ def fit_language_model(
     spark = chunks.sparkSession
     tokens = chunks.agg(F.sum("training_tokens")).first()[0] or 0
     shards = max(math.ceil(tokens / shard_tokens), 1)
-    counts = chunk_blocks(chunks, partial(_count_pairs, shards))
     if not tokens:
-        return LanguageModel(counts.limit(0), shards, 0, [Parameters(Level(), Level(), 0, 0, 0)] * SAMPLES)
+        return LanguageModel(literal_table(spark, [], BLOCKS), 1, 0, [Parameters(Level(), Level(), 0, 0, 0)] * SAMPLES)
+
+    def open_contexts(part: int) -> DataFrame:
+        counts = chunk_blocks(chunks, partial(_count_pairs, shards, part))
+        return exchange(counts, partial(_open_contexts, shards), shards)
 
     with shuffles_released(spark), working_tables(spark) as store, ExitStack() as newest:
 
@@ -269,16 +272,18 @@ def fit_language_model(
             with newest.pop_all():
                 return newest.enter_context(working_tables(spark))(blocks)
 
-        opened = replace_state(exchange(counts, partial(_open_contexts, shards), shards))
-        pairs = store(_of_kinds(opened, _PAIRS))
+        store_briefly = newest.enter_context(working_tables(spark))
+        opened = reduce(DataFrame.union, (store_briefly(open_contexts(part)) for part in range(PASSES)))
         root = exchange(_of_kinds(opened, _FIRST_TOTALS, _CHANGES), _open_root, shards)
-        state = replace_state(root.union(_of_kinds(opened, _DISHES, _TABLES)))
+        state = store(root.union(_of_kinds(opened, _DISHES, _TABLES)))
+        pairs, menus = store(_of_kinds(opened, _PAIRS)), store(_of_kinds(opened, _MENU))
+        newest.close()
 
         # One table for each dish says nothing about the parameters yet.
         rng = np.random.default_rng(seed)
         chain = [_sample_parameters(_summed_figures(state), rng)._replace(contexts=Level(), root=Level())]
         for number in range(burn_in + SAMPLES):
-            state = replace_state(_Sweep(shards, chain[-1], number - burn_in, (seed, number)).run(state))
+            state = replace_state(_Sweep(shards, chain[-1], number - burn_in, (seed, number)).run(state, menus))
             chain.append(_sample_parameters(_summed_figures(state), rng))
         finished = exchange(pairs.union(_of_kinds(state, _DISHES, _WORDS, _HISTORY)), _finish, shards)
         return LanguageModel(materialize(finished), shards, tokens, chain[-SAMPLES:])

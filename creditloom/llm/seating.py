@@ -5,20 +5,17 @@ one of the dish's tables with weight (size - discount), or opens a new table wit
 weight, (strength + discount * tables in the restaurant) * the parent's probability of the word.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 
-from creditloom.llm.arrays import offsets_of, owners, sums
+from creditloom.llm.arrays import inverse, offsets_of, owners, ranges, sums
 
 TURNS = 8
 MOVES_PER_TURN = 2**16
 DISCOUNTS = np.linspace(0.05, 0.95, 19)
 STRENGTHS = 2.0 ** np.arange(-3, 15)
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
 
 class Level(NamedTuple):
     """The parameters that all restaurants on one level of the hierarchy share."""
@@ -51,38 +48,66 @@ class Seating:
     def customers(self) -> np.ndarray:
         return sums(self.sizes, offsets_of(self.tables))
 
+    def _select(self, dishes: np.ndarray) -> None:
+        tables = self.tables[dishes]
+        self.tables, self.sizes = tables, self.sizes[ranges(offsets_of(self.tables)[dishes], tables)]
+
     def remove(self, numbers: np.ndarray, rng: np.random.Generator) -> None:
-        """Send away ``numbers`` customers of each dish, all with the same chance, and clear the empty tables."""
-        customers, offsets = self.customers(), offsets_of(numbers)
-        dish = owners(offsets)
-        spaced = (np.arange(len(dish)) - offsets[dish]) * customers[dish] + rng.integers(customers)[dish]
-        leaving = offsets_of(customers)[dish] + spaced // numbers[dish]
-        sizes = self.sizes - np.bincount(np.searchsorted(self.sizes.cumsum(), leaving, "right"), None, len(self.sizes))
-        self.tables, self.sizes = sums(sizes > 0, offsets_of(self.tables)), sizes[sizes > 0]
+        """Send away ``numbers`` customers of each dish, and clear the empty tables.
+
+        Those who leave are evenly spaced along the tables from a random start, so all have the same chance.
+        """
+        offsets, seated = offsets_of(self.tables), offsets_of(self.sizes)
+        dish, before = owners(offsets), seated[offsets]
+        shares, starts = numbers / np.diff(before), rng.uniform(1e-6, 1 - 1e-6, len(numbers))
+        gone = ((seated[1:] - before[dish]) * shares[dish] + starts[dish]).astype(np.int64) + offsets_of(numbers)[dish]
+        sizes = self.sizes - np.diff(gone, prepend=0)
+        self.tables, self.sizes = self.tables - np.bincount(dish[sizes == 0], None, len(numbers)), sizes[sizes > 0]
 
     def add(self, numbers: np.ndarray, opening: np.ndarray | float, discount: float, rng: np.random.Generator) -> None:
-        """Seat ``numbers`` more customers of each dish."""
-        dish, offsets = owners(offsets_of(numbers)), offsets_of(self.tables)
+        """Seat ``numbers`` more customers of each dish. Most join its first table, which takes no search."""
+        offsets, arrivals = offsets_of(self.tables), offsets_of(numbers)
         weights = offsets_of(self.sizes) - discount * np.arange(len(self.sizes) + 1)
-        taken = np.diff(weights[offsets])
-        draws = rng.random(len(dish)) * (taken + opening)[dish]
-        joins = draws < taken[dish]
-        chosen = np.searchsorted(weights, weights[offsets[dish[joins]]] + draws[joins], "right")
-        chosen = np.minimum(chosen, offsets[dish[joins] + 1]) - 1
-        self.sizes = np.insert(self.sizes + np.bincount(chosen, None, len(self.sizes)), offsets[dish[~joins] + 1], 1)
-        self.tables = self.tables + np.bincount(dish[~joins], None, len(self.tables))
+        totals, firsts = np.diff(weights[offsets]) + opening, offsets[:-1]
+        draws = rng.random(arrivals[-1])
+        others = np.flatnonzero(draws >= np.repeat((self.sizes[firsts] - discount) / totals, numbers))
+
+        dish = np.searchsorted(arrivals, others, "right") - 1
+        chosen = np.searchsorted(weights, weights[firsts[dish]] + draws[others] * totals[dish], "right") - 1
+        opens = chosen >= offsets[dish + 1]
+        sizes = self.sizes + np.bincount(chosen[~opens], None, len(self.sizes))
+        sizes[firsts] += numbers - np.bincount(dish, None, len(numbers))
+        self.sizes = np.insert(sizes, offsets[dish[opens] + 1], 1)
+        self.tables = self.tables + np.bincount(dish[opens], None, len(numbers))
 
     def sweep(self, opening: np.ndarray | float, discount: float, rng: np.random.Generator) -> None:
         """A random-scan Gibbs sweep: as many removals and reseatings as a dish has customers, in ``TURNS`` turns.
 
         Up to ``TURNS`` customers move one at a time. In larger dishes a turn's customers move together,
         at most ``MOVES_PER_TURN`` of them, and the opening weight shrinks like the tables that they left.
+        Dishes are lined up by the turns they need, and are set aside as they finish.
         """
         customers = self.customers()
-        for turn in range(TURNS):
-            moving = np.minimum((customers + turn) // TURNS, MOVES_PER_TURN) * (customers > 1)
+        turns = (np.minimum(customers, TURNS) * (customers > 1)).astype(np.int8)
+        order, finished = np.argsort(turns, kind="stable"), []
+        customers, opening = customers[order], np.broadcast_to(opening, order.shape)[order]
+        self._select(order)
+        for turn, done in enumerate(np.bincount(turns, minlength=1)):
+            tables = self.tables[:done].sum()
+            finished.append((self.tables[:done], self.sizes[:tables]))
+            self.tables, self.sizes = self.tables[done:], self.sizes[tables:]
+            customers, opening = customers[done:], opening[done:]
+            moving = np.minimum((customers + (TURNS - 1 - turn)) // TURNS, MOVES_PER_TURN)
             self.remove(moving, rng)
-            self.add(moving, opening * (customers - moving) / np.maximum(customers - 1, 1), discount, rng)
+            self.add(moving, opening * (customers - moving) / (customers - 1), discount, rng)
+        self.tables, self.sizes = map(np.concatenate, zip(*finished))
+        self._select(inverse(order))
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    """Less a constant, by Stirling's series four steps further on, where it is exact to about 1e-6."""
+    far, steps = values + 4, values * (values + 1) * (values + 2) * (values + 3)
+    return (far - 0.5) * np.log(far) - far + (1 / 12 - 1 / (360 * far * far)) / far - np.log(steps)
 
 
 def _log_rising(start: np.ndarray, factors: np.ndarray) -> np.ndarray:

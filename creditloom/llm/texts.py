@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from creditloom.llm.arrays import bounded_slices, offsets_of
+from creditloom.llm.arrays import bounded_slices
 from creditloom.llm.workers import ship_package
 
 SLICE_BYTES = 4 * 2**20
@@ -56,25 +56,26 @@ def fingerprints(strings: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64, len(strings))
 
 
-def _flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What lies between white space, the positions of the empty pieces, and the texts' offsets without those."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    return pieces.values.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()]
+    empty, offsets = np.flatnonzero(pc.binary_length(pieces.values).to_numpy() == 0), pieces.offsets.to_numpy()
+    return pieces.values, empty, offsets - np.searchsorted(empty, offsets)
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The runs of anything but ASCII white space. A null has none."""
-    words, offsets = _flat_words(texts)
-    encoded = words.dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+    """The runs of anything but ASCII white space. A null has none. The vocabulary may hold an unused empty word."""
+    pieces, empty, offsets = _pieces(texts)
+    encoded = pieces.dictionary_encode()
+    return Words(encoded.dictionary, np.delete(encoded.indices.to_numpy(), empty).astype(np.int64), offsets)
 
 
 def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with A-Z in lower case, and the offsets of the texts among them."""
-    words = split_words(pc.ascii_lower(texts))
-    return fingerprints(as_bytes(words.vocabulary))[words.codes], words.offsets
+    words = split_words(texts)
+    return fingerprints(as_bytes(pc.ascii_lower(words.vocabulary)))[words.codes], words.offsets
 
 
 def word_count(text: Column | str) -> Column:
     """The number of words that ``split_words`` finds."""
-    return text_function(lambda texts: pa.array(np.diff(_flat_words(texts)[1])), "bigint")(text)
+    return text_function(lambda texts: pa.array(np.diff(_pieces(texts)[2])), "bigint")(text)

@@ -32,9 +32,15 @@ def unigram_figures(texts, training_texts):
 
 @pytest.mark.parametrize("rows", [0, 1000])
 def test_blocks_come_back_exactly(rows):
-    kind, rng = Kind("test", word="u8", change="i8", samples="(3,)i4"), np.random.default_rng(1)
-    records = np.frombuffer(rng.bytes(rows * kind.dtype.itemsize), kind.dtype)
-    assert kind.unpack(kind.pack(records)).tobytes() == records.tobytes()
+    kind, rng = Kind("test", "word", "change nothing", "samples", 3), np.random.default_rng(1)
+    records = {
+        "word": rng.integers(2**64, size=rows, dtype=np.uint64),
+        "change": rng.integers(-(2**61), 2**61, rows),
+        "nothing": np.zeros(rows, int),
+        "samples": rng.integers([[256], [257], [2**40]], size=(3, rows)),
+    }
+    twice = kind.unpack(kind.pack(records), kind.pack(records))
+    np.testing.assert_equal(twice, {name: np.tile(column, 2) for name, column in records.items()})
 
 
 @pytest.mark.parametrize("customers", [2, 6, 40])
@@ -94,8 +100,8 @@ def test_new_walks_score_near_their_entropy(spark, model):
 
 
 def test_predictive_probabilities_sum_to_one(spark, model):
-    words = np.concatenate([WORD_MODEL.unpack(row.content) for row in model.blocks.where("kind = 'word model'").collect()])
-    by_sample = zip(model.samples, words["customers"].T, words["tables"].T)
+    words = WORD_MODEL.unpack(*(row.content for row in model.blocks.where("kind = 'word model'").collect()))
+    by_sample = zip(model.samples, words["customers"], words["tables"])
     root = dict(zip(words["word"].tolist(), np.mean([Parameters.root_probability(*own) for own in by_sample], axis=0)))
     root_unknown = np.mean([sample.root_probability(0, 0) for sample in model.samples])
     assert sum(root.values()) + root_unknown == pytest.approx(1)
