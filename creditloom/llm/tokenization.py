@@ -39,8 +39,11 @@ _BYTE_PRE_TOKENIZER = {"type": "ByteLevel", "add_prefix_space": False, "trim_off
 
 # Printable ASCII and Latin letters: normalised already, and classed and lower-cased alike by every
 # library. "<", which starts special tokens, and the dotted capital I are left out.
-_PLAIN_WORD = r"^[!-;=-~\x{C0}-\x{12F}\x{131}-\x{17F}]+$"
+_PLAIN_WORD = re.compile("^[!-;=-~\u00c0-\u012f\u0131-\u017f]+$")
 _BEFORE_SINGLE_SPACE = re.compile(rb"(?<=[!-~])(?= [!-~])")
+# Byte-level models spell visible Latin-1 bytes as themselves, and the others in order from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
 
 Value = TypeVar("Value")
 
@@ -62,7 +65,7 @@ class TokenizerFile(NamedTuple):
 def _cut_lower_case_words(texts: pa.Array) -> Words:
     """Split at white space, and each distinct plain word into its pre-tokens. Other words stay whole."""
     words = split_words(texts)
-    is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+    is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD.pattern)
     lowered = pc.utf8_lower(pc.if_else(is_plain, words.vocabulary, ""))
     spaced = pc.replace_substring_regex(lowered, _WORD_PATTERN, r" \0")
     pieces = split_words(pc.if_else(is_plain, spaced, words.vocabulary))
@@ -102,8 +105,7 @@ class Encoder:
     def __init__(self, file: TokenizerFile):
         if file.suffix == ".model":
             processor = SentencePieceProcessor(model_proto=file.content)
-            self.cut, self.id_count = _leave_whole, processor.vocab_size()
-            self._encode = lambda strings: processor.encode(strings, num_threads=1)
+            self.cut, self.id_count, self._encode_text = _leave_whole, processor.vocab_size(), processor.encode
             return
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -111,15 +113,16 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.cut, self.id_count = _safe_cutter(json.loads(file.content)), max(tokenizer.get_vocab().values()) + 1
-        self._encode = lambda strings: [
-            encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ]
+        self._encode_text = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self._merge = tokenizer.model.tokenize
 
-    def encode(self, pieces: Sequence[bytes], convert: Callable[[list[int]], Value]) -> list[Value]:
-        """``convert`` of the token ids of each piece, without begin or end tokens."""
-        strings = [piece.decode(errors="replace") for piece in pieces]
-        batches = (self._encode(strings[start : start + 256]) for start in range(0, len(strings), 256))
-        return [convert(ids) for batch in batches for ids in batch]
+    def encode(self, piece: bytes) -> list[int]:
+        """The ids of a piece from ``cut``. A plain pre-token is normalised already and goes straight to the model."""
+        text = piece.decode(errors="replace")
+        if self.cut is _cut_lower_case_words and _PLAIN_WORD.match(text):
+            spelled = text if text.isascii() else piece.decode("latin-1").translate(_BYTE_SPELLING)
+            return [token.id for token in self._merge(spelled)]
+        return self._encode_text(text)
 
 
 class PieceCache(Generic[Value]):
@@ -140,13 +143,11 @@ class PieceCache(Generic[Value]):
     def look_up(self, pieces: Sequence[bytes]) -> list[Value]:
         """The value of each piece; only those in neither generation are encoded."""
         values = list(map(self._young.get, pieces))
-        absent = [i for i, value in enumerate(values) if value is None]
-        for i in absent:
-            values[i] = self._old.pop(pieces[i], None)
-        unknown = [i for i in absent if values[i] is None]
-        for i, value in zip(unknown, self.encoder.encode([pieces[i] for i in unknown], self._convert)):
-            values[i] = value
-        self._young.update((pieces[i], values[i]) for i in absent if len(pieces[i]) <= MAX_CACHED_BYTES)
+        for i in [i for i, value in enumerate(values) if value is None]:
+            piece = pieces[i]
+            values[i] = self._old.pop(piece) if piece in self._old else self._convert(self.encoder.encode(piece))
+            if len(piece) <= MAX_CACHED_BYTES:
+                self._young[piece] = values[i]
         if len(self._young) >= self._generation_size:
             self._young, self._old = {}, self._young
         return values

@@ -39,7 +39,7 @@ def test_cutting_never_changes_the_tokens(name):
 
     def check(text):
         pieces = encoder.cut(pa.array([text]))
-        ids = encoder.encode(as_bytes(pieces.vocabulary), list)
+        ids = [encoder.encode(piece) for piece in as_bytes(pieces.vocabulary)]
         assert [token for code in pieces.codes for token in ids[code]] == expected(text)
 
     check(" ".join(f"a{chr(point)}B's {chr(point)}." for point in range(0x500)))
@@ -108,7 +108,8 @@ class TestStoreOfShortDocuments:
     def test_one_frame_is_read_alone_and_the_dictionary_pays(self, spark, store):
         dictionary = zstandard.ZstdCompressionDict((store / "dictionary.zstd").read_bytes())
         assert dictionary.dict_id() and len(dictionary) <= DICTIONARY_BYTES
-        entry, expected = read_index(spark, str(store)).where("doc_id = 777").first(), library_encoder()(self.TEXTS[777])
+        entry = read_index(spark, str(store)).where("doc_id = 777").first()
+        expected = library_encoder()(self.TEXTS[777])
         frame = (store / "data" / entry.file).read_bytes()[entry.offset :][: entry.length]
         raw = zstandard.ZstdDecompressor(dictionary).decompress(frame)
         assert np.frombuffer(raw, "<u2").tolist() == [*expected, 2]
@@ -133,7 +134,8 @@ class TestStoreOfShortDocuments:
 def test_the_queries_agree_with_the_library(spark, small_data_dir):
     docs, encode = brute_force.load(small_data_dir, "documents").sort_values("doc_id"), library_encoder()
     ids = [[*encode(text), 2] for text in docs.text]
-    counts = [(key, len(text.encode()), len(own) - 1, len(own) > 2049) for key, text, own in zip(docs.doc_id, docs.text, ids)]
+    sizes = docs.text.str.encode("utf-8").str.len()
+    counts = [(key, size, len(own) - 1, len(own) > 2049) for key, size, own in zip(docs.doc_id, sizes, ids)]
     found = queries.token_counts(spark, small_data_dir)
     assert rows_of(found, "doc_id", "n_bytes", "n_tokens", "over_limit") == in_order(counts)
 
