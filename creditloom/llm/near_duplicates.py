@@ -163,7 +163,9 @@ def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(broadcast_if_small(ids, ids.count() * _ID_ROW_BYTES), ids.columns, how)
 
 
-def _similar_sets(docs: DataFrame, entries: DataFrame, minhash: MinHash, tile_documents: int, store: Store) -> DataFrame:
+def _similar_sets(
+    docs: DataFrame, entries: DataFrame, minhash: MinHash, tile_documents: int, store: Store
+) -> DataFrame:
     """Links that connect exactly those ``entries`` that confirmed pairs connect."""
     members = _bucket_members(entries, store)
     tiles = store(_tiles(members, tile_documents))
@@ -183,7 +185,7 @@ def _similar_sets(docs: DataFrame, entries: DataFrame, minhash: MinHash, tile_do
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), tile_documents: int = TILE_DOCUMENTS
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, the smallest id it reaches as ``component_id``, and if that is its own, ``kept``.
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it reaches. That one is ``kept``.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A null or empty text
     has no shingles and is linked with nothing, and a long one is used whole. Rows that share a
@@ -215,7 +217,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with their columns. Of rows with the same id and text, one stays."""
+    """The whole rows that ``near_duplicate_groups`` keeps. Of rows with the same id and text, one stays."""
     verdicts = near_duplicate_groups(docs, minhash).groupBy("doc_id", "kept").count().dropna()
     special = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     rows = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))

@@ -38,6 +38,10 @@ def links_within_groups(docs: DataFrame, key: str) -> DataFrame:
     return links.where(F.col("doc_id") != F.col("linked_id")).select("doc_id", "linked_id")
 
 
+def _weight_and_rows() -> list[Column]:
+    return [F.sum("weight").alias("weight"), F.count("*").alias("rows")]
+
+
 def _queued(rows: DataFrame, queue: Sequence[str], priority: Sequence[str] = ()) -> DataFrame:
     """Add ``weight_ahead`` and ``rows_ahead`` in each ``queue``, which is in order of ``priority`` and by lot.
 
@@ -46,7 +50,7 @@ def _queued(rows: DataFrame, queue: Sequence[str], priority: Sequence[str] = ())
     """
     rows = rows.withColumn("salt", F.pmod("draw", F.lit(shuffle_partitions(rows.sparkSession))))
     cell = [*queue, *priority, "salt"]
-    cells = rows.groupBy(*cell).agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
+    cells = rows.groupBy(*cell).agg(*_weight_and_rows())
     along_cells = Window.partitionBy(*queue).orderBy(*priority, "salt")
     starts = cells.select(
         *cell, *((F.sum(name).over(along_cells) - F.col(name)).alias(f"{name}_ahead") for name in ("weight", "rows"))
@@ -145,7 +149,7 @@ def _levelled(queued: DataFrame, capacities: Sequence[int]) -> DataFrame:
     """
     homes = range(len(capacities) + 1)
     stays = F.col("weight_ahead") + F.col("weight") <= _for_shard([*capacities, 0], "home")
-    parts = queued.groupBy("home", stays.alias("stays")).agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
+    parts = queued.groupBy("home", stays.alias("stays")).agg(*_weight_and_rows())
     totals = {(row.home, row.stays): row for row in parts.collect()}
 
     def by_home(measure: str, staying: bool) -> list[int]:
