@@ -253,7 +253,7 @@ def fit_language_model(
     """Learn from every document of ``chunk_corpus`` that is not held out. No word or pair is pruned.
 
     After ``burn_in`` sweeps, the seatings of ``SAMPLES`` more are kept. Discounts and strengths are
-    sampled along with them. Each sweep is stored, and the one before it removed. With nothing to
+    sampled along with them. Each sweep is stored, and replaces the one before it. With nothing to
     learn from, the model knows only the unknown word.
     """
     spark = chunks.sparkSession

@@ -26,7 +26,7 @@ def test_weights_are_dealt_in_code_point_order_with_null_last(spark):
     assert cycling_weights(docs, (3, 1, 2)) == {"": 3, "B": 1, "b": 2, "é": 3, None: 1}
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 90), st.integers(1, 5), min_size=1, max_size=4), st.integers(0, 600))
 def test_the_knapsack_finds_the_nearest_sum_that_exists(histogram, budget):
     lengths, counts = np.array(sorted(histogram.items())).T

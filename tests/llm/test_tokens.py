@@ -44,7 +44,7 @@ def test_cutting_never_changes_the_tokens(name):
 
     check(" ".join(f"a{chr(point)}B's {chr(point)}." for point in range(0x500)))
     parts = st.sampled_from(TRICKY) | st.text(max_size=3) | st.text(st.characters(max_codepoint=0x17F), max_size=4)
-    settings(max_examples=400, deadline=None, database=None)(given(st.lists(parts).map("".join))(check))()
+    settings(max_examples=400, deadline=None, derandomize=True)(given(st.lists(parts).map("".join))(check))()
 
 
 def test_the_hash_table_finds_colliding_keys_and_nothing_else():
