@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.rows import unwrap, wrap
 from creditloom.llm.samples import SEED, bounded_sample, seeded_draw
 from creditloom.llm.shingles import shingle_sets
-from creditloom.llm.texts import text_function
+from creditloom.llm.texts import sliced_batches, text_function
 from creditloom.llm.window_classifier import WindowClassifier, train_classifier
 
 THRESHOLD = 0.5
@@ -39,7 +39,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, documents: int, text_by
 def _without_near_copies(sample: pa.Table) -> pa.Table:
     """Copies would make every word of their text look like evidence. They share their smallest shingle hashes."""
     seen, is_first = set(), []
-    for shingles, label in zip(shingle_sets(sample["text"].combine_chunks()).each(), sample["toxic"].to_pylist()):
+    sets = (own for batch in sliced_batches(sample.to_batches(), 2**20) for own in shingle_sets(batch["text"]).each())
+    for shingles, label in zip(sets, sample["toxic"].to_pylist()):
         sketch = {(label, shingle) for shingle in shingles[:_SKETCH_SHINGLES].tolist()}
         is_first.append(2 * len(sketch & seen) <= len(sketch))
         seen |= sketch

@@ -6,7 +6,7 @@ window; one offending passage is enough, however long the rest is.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from creditloom.llm import recurrent
-from creditloom.llm.arrays import FingerprintTable, distinct, offsets_of, owners, ranges, scramble
+from creditloom.llm.arrays import FingerprintTable, distinct, offsets_of, owners, ranges, run_offsets, scramble
 from creditloom.llm.texts import as_bytes, fingerprints, split_words
 
 WINDOW_WORDS = 32
@@ -32,6 +32,9 @@ NETWORK_RATE = 0.01
 EMBEDDING_RATE = 0.1
 
 _SCORING_WINDOWS = 512
+_BLOCK_WORDS = 4096
+_WHOLE_WORD = 0
+_KINDS = (_WHOLE_WORD, *GRAM_BYTES)
 
 
 class Windows:
@@ -56,15 +59,19 @@ class Windows:
         codes[present] = self.codes[positions[present]]
         return codes
 
-    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rising word codes and their fingerprints: first of the words, then of their n-grams of each size."""
-        yield np.arange(len(self.spellings)), fingerprints(self.spellings)
-        marked = [b" %b " % spelling for spelling in self.spellings]
+
+def _features(spellings: Sequence[bytes], sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word codes and the fingerprints of their n-grams of some ``sizes``, a few thousand words at a time."""
+    for first in range(0, len(spellings) + 1, _BLOCK_WORDS):
+        marked = [b" %b " % spelling for spelling in spellings[first : first + _BLOCK_WORDS]]
+        codes = np.arange(first, first + len(marked), dtype=np.int32)
+        if _WHOLE_WORD in sizes:
+            yield codes, fingerprints(marked)
         characters = np.frombuffer(b"".join(marked), np.uint8)
-        words, grams = owners(offsets_of(np.fromiter(map(len, marked), np.int64))), characters.astype(np.uint64)
-        for size in range(2, GRAM_BYTES.stop):
+        words, grams = np.repeat(codes, np.fromiter(map(len, marked), np.int64)), characters.astype(np.uint64)
+        for size in range(2, max(sizes) + 1):
             grams = grams[:-1] * np.uint64(257) + characters[size - 1 :]
-            if size in GRAM_BYTES:
+            if size in sizes:
                 inside = np.flatnonzero(words[: len(grams)] == words[size - 1 :])
                 yield words[inside], scramble(grams[inside])
 
@@ -73,9 +80,9 @@ class _Bags:
     """The embedding rows of each distinct word, for the features that a vocabulary knows."""
 
     def __init__(self, texts: Windows, vocabulary: FingerprintTable):
-        found = ((words, vocabulary.look_up(keys)) for words, keys in texts.features())
+        found = ((words, vocabulary.look_up(keys)) for words, keys in _features(texts.spellings, _KINDS))
         words, rows = map(np.concatenate, zip(*((words[rows > 0], rows[rows > 0] - 1) for words, rows in found)))
-        self._rows = rows[np.argsort(words, kind="stable")]
+        self._rows = rows.astype(np.int32)[np.argsort(words, kind="stable")]
         self._offsets = offsets_of(np.bincount(words, minlength=len(texts.spellings)))
 
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +91,7 @@ class _Bags:
         return owners(offsets_of(lengths)), self._rows[ranges(self._offsets[words], lengths)]
 
 
-def _column_sums(columns: Iterator[np.ndarray], targets: np.ndarray, rows: int) -> np.ndarray:
+def _column_sums(columns: np.ndarray, targets: np.ndarray, rows: int) -> np.ndarray:
     return np.stack([np.bincount(targets, column, rows) for column in columns], axis=1).astype(np.float32)
 
 
@@ -97,8 +104,12 @@ class WindowClassifier(NamedTuple):
 
     def embed(self, bags: _Bags, words: np.ndarray) -> np.ndarray:
         """One row for each of the ``words``, and a last row of zeros for padding."""
-        positions, rows = bags.of(words)
-        return _column_sums((column[rows] for column in self.embeddings.T), positions, len(words) + 1)
+        vectors = np.zeros((len(words) + 1, self.embeddings.shape[1]), np.float32)
+        for first in range(0, len(words), _BLOCK_WORDS):
+            some = words[first : first + _BLOCK_WORDS]
+            positions, rows = bags.of(some)
+            vectors[first : first + len(some)] = _column_sums(self.embeddings.T.take(rows, 1), positions, len(some))
+        return vectors
 
     def window_logits(self, texts: Windows, bags: _Bags) -> np.ndarray:
         """The network's output for every window."""
@@ -116,6 +127,15 @@ class WindowClassifier(NamedTuple):
         return recurrent.sigmoid(np.maximum.reduceat(logits, windows.offsets[:-1]))
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the place of each key among them, in half the memory of ``np.unique``. Sorts ``keys``."""
+    order, places = np.argsort(keys).astype(np.int32), np.empty(len(keys), np.int32)
+    keys.sort()
+    runs = run_offsets(keys)
+    places[order] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
+    return keys[runs[:-1]], places
+
+
 def _telling_features(texts: Windows, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Of each kind, the features whose texts are shared out most unevenly between the labels, and their evidence.
 
@@ -123,9 +143,11 @@ def _telling_features(texts: Windows, labels: np.ndarray) -> Iterator[tuple[np.n
     features would reach by luck, and a high share of label 1 among the feature's texts.
     """
     vocabularies = [distinct(texts.codes[start:end]) for start, end in zip(texts.word_offsets, texts.word_offsets[1:])]
-    for words, keys in texts.features():
-        keys, numbers = np.unique(keys, return_inverse=True)
-        offsets, counts = offsets_of(np.bincount(words, minlength=len(texts.spellings))), np.zeros((2, len(keys)))
+    for kind in _KINDS:
+        words, keys = map(np.concatenate, zip(*_features(texts.spellings, [kind])))
+        keys, numbers = _numbered(keys)
+        offsets = offsets_of(np.bincount(words, minlength=len(texts.spellings)))
+        counts = np.zeros((2, len(keys)), np.int32)
         for label, used in zip(labels, vocabularies):
             counts[label, numbers[ranges(offsets[used], offsets[used + 1] - offsets[used])]] += 1
         expected = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
@@ -143,6 +165,7 @@ def _telling_features(texts: Windows, labels: np.ndarray) -> Iterator[tuple[np.n
 class _Trainer:
     def __init__(self, texts: pa.Array, labels: np.ndarray, seed: int):
         self._texts, self._labels, self._rng = Windows(texts), labels, np.random.default_rng(seed)
+        pa.default_memory_pool().release_unused()
         kinds = list(_telling_features(self._texts, labels))
         keys, evidence = map(np.concatenate, zip(*kinds))
         # Words fill the first half of the input, and n-grams the second.
