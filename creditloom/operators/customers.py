@@ -85,15 +85,15 @@ def _with_customer(df: DataFrame) -> DataFrame:
     return df.where(F.col(CUSTOMER_KEY).isNotNull())
 
 
-def distinct_values(transactions: DataFrame, counts: Sequence[str] = DISTINCT_COUNTS) -> DataFrame:
-    """One row per customer, ``slot`` (the index in ``counts``) and ``value`` that they have used."""
+def _counted(name: str) -> Column:
+    """What one of the ``DISTINCT_COUNTS`` counts."""
+    return F.year(utc_date("start_time")) if name == "unique_years" else if_purchase(PURCHASE_VARIETY[name])
 
-    def counted(name: str) -> Column:
-        is_year = name == "unique_years"
-        value = F.year(utc_date("start_time")) if is_year else if_purchase(PURCHASE_VARIETY[name])
-        return value.cast("string")
 
-    stacked = F.posexplode(F.array(*map(counted, counts))).alias("slot", "value")
+def distinct_values(transactions: DataFrame) -> DataFrame:
+    """One row per customer, ``slot`` (the index in ``DISTINCT_COUNTS``) and ``value`` that they have used."""
+    counted = (_counted(name).cast("string") for name in DISTINCT_COUNTS)
+    stacked = F.posexplode(F.array(*counted)).alias("slot", "value")
     values = _with_customer(transactions).select(CUSTOMER_KEY, stacked)
     return values.where(F.col("value").isNotNull()).distinct()
 
@@ -103,9 +103,12 @@ def _count_values(values: DataFrame, counts: Sequence[str]) -> DataFrame:
     return values.groupBy(CUSTOMER_KEY).agg(*per_slot)
 
 
-def _with_counts(totals: DataFrame, values: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Both sides have one row per customer and are already partitioned by that key."""
-    return totals.join(_count_values(values, counts), CUSTOMER_KEY, "left").fillna(0, list(counts))
+def _distinct_count(name: str) -> Column:
+    return F.count_distinct(_counted(name)).alias(name)
+
+
+def _mergeable_totals() -> list[Column]:
+    return [*rfm_totals(), *_fraud_totals(), *_spread_totals(), *_time_totals()]
 
 
 def fraud_stats(transactions: DataFrame) -> DataFrame:
@@ -132,10 +135,8 @@ def purchase_diversity(transactions: DataFrame) -> DataFrame:
 
 def time_features(transactions: DataFrame) -> DataFrame:
     """Mean hour and day of month of each customer's payments, and their distinct months and years."""
-    years = ["unique_years"]
-    totals = _with_customer(transactions).groupBy(CUSTOMER_KEY).agg(*_time_totals())
-    totals = _with_counts(totals, distinct_values(transactions, years), years)
-    return totals.select(CUSTOMER_KEY, *_time_values(), *years)
+    totals = _with_customer(transactions).groupBy(CUSTOMER_KEY).agg(*_time_totals(), _distinct_count("unique_years"))
+    return totals.select(CUSTOMER_KEY, *_time_values(), "unique_years")
 
 
 def customer_totals(transactions: DataFrame, values: DataFrame) -> DataFrame:
@@ -144,10 +145,8 @@ def customer_totals(transactions: DataFrame, values: DataFrame) -> DataFrame:
     Customers without a purchase keep a row, since they may buy later. So do the payments without a
     customer, under a null key, since their purchases move the snapshot.
     """
-    totals = transactions.groupBy(CUSTOMER_KEY).agg(
-        *rfm_totals(), *_fraud_totals(), *_spread_totals(), *_time_totals()
-    )
-    return _with_counts(totals, values, DISTINCT_COUNTS)
+    totals = transactions.groupBy(CUSTOMER_KEY).agg(*_mergeable_totals())
+    return totals.join(_count_values(values, DISTINCT_COUNTS), CUSTOMER_KEY, "left").fillna(0, list(DISTINCT_COUNTS))
 
 
 def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -185,9 +184,11 @@ def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFra
 def customer_features(transactions: DataFrame) -> DataFrame:
     """One row per customer with a purchase: RFM values and scores, the rule label and behaviour.
 
-    The totals are stored once, so that finding the quintiles does not reread the transactions.
+    The totals come from one scan and one aggregation. They are stored, so that finding the quintiles
+    does not reread the transactions.
     """
-    return features_from_totals(materialize(customer_totals(transactions, distinct_values(transactions))))
+    totals = transactions.groupBy(CUSTOMER_KEY).agg(*_mergeable_totals(), *map(_distinct_count, DISTINCT_COUNTS))
+    return features_from_totals(materialize(totals))
 
 
 def modelling_features(transactions: DataFrame) -> DataFrame:

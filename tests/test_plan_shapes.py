@@ -9,6 +9,7 @@ from creditloom import scale
 from creditloom.jobs import refresh
 from creditloom.jobs.profiling import profile_transactions
 from creditloom.models.scorecard import load_scorecard
+from creditloom.operators.customers import customer_features
 from creditloom.operators.rfm import customer_rfm, purchase_totals
 from creditloom.plans import customers, encoding, evaluation, ingest, ingest_sql, profiling, sampling, scoring
 from creditloom.sources.tables import read_table
@@ -77,6 +78,7 @@ def test_global_orders_never_pass_through_one_partition(spark, small_data_dir, s
 @pytest.mark.parametrize(
     "query",
     [
+        customers.time_features,
         encoding.information_value,
         encoding.feature_correlation_matrix,
         evaluation.roc_curve,
@@ -119,7 +121,7 @@ def test_a_sketching_task_reads_a_bounded_number_of_bytes(spark, explain):
     assert "Coalesce 1000" in explain(scale.for_sketching(spark.range(long_values, numPartitions=50_000)))
 
 
-def test_rfm_scans_the_transactions_once_and_profiling_four_times(spark, small_data_dir, tmp_path):
+def test_rfm_and_features_scan_the_transactions_once_and_profiling_four_times(spark, small_data_dir, tmp_path):
     transactions, rows_read = read_table(spark, small_data_dir, "transactions"), spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -132,6 +134,8 @@ def test_rfm_scans_the_transactions_once_and_profiling_four_times(spark, small_d
     assert rows_read.value == transactions.count()
     profile_transactions(spark, watched, str(tmp_path))
     assert rows_read.value == (1 + 4) * transactions.count()
+    customer_features(watched).collect()
+    assert rows_read.value == (1 + 4 + 1) * transactions.count()
 
 
 def test_a_refresh_filters_the_stored_values_before_it_shuffles_them(
