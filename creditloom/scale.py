@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -36,6 +36,11 @@ def hot_keys(counts: DataFrame, key: str, rows: str = "count") -> list:
     return [row[0] for row in hot.select(key).collect()]
 
 
+def has_hot_key(key: str, hot: Sequence) -> Column:
+    """Whether a row's ``key`` is one of the ``hot`` ones, or null."""
+    return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+
+
 def join_around_hot_keys(
     rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence | None = None, how: str = "inner"
 ) -> DataFrame:
@@ -47,7 +52,7 @@ def join_around_hot_keys(
     hot = hot_keys(rows.groupBy(key).count(), key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    is_hot = has_hot_key(key, hot)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return rows.where(~is_hot).join(lookup, key, how).union(in_place)
 
