@@ -15,6 +15,7 @@ A store is a folder with:
 import hashlib
 import json
 import struct
+import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import accumulate
@@ -43,6 +44,7 @@ SHORT_TEXT_BYTES = 8 * 2**10
 COMPRESSION_LEVEL = 3
 
 _READ_TOKENS = 2**20
+_LAST_ID = 2**63 - 1
 _FRAMES = "doc_id bigint, part int, n_tokens bigint, frame binary"
 _INDEX = "doc_id bigint, file string, offset bigint, length bigint, start_in_file bigint, n_tokens bigint"
 
@@ -89,7 +91,18 @@ def _train_dictionary(docs: DataFrame, serializer: _Serializer, documents: int)
 def _id_boundaries(docs: DataFrame, files: int) -> np.ndarray:
     """Ids that cut the table into even ranges. ``repartitionByRange`` would encode it twice to find them."""
     shares = constant([i / files for i in range(files)], "array<double>")
-    return np.array((docs.agg(F.percentile_approx("doc_id", shares, 20 * files)).first()[0] or [])[1:], np.int64)
+    quantiles = F.percentile_approx(F.coalesce("doc_id", F.lit(_LAST_ID)), shares, 20 * files)
+    return np.array((docs.agg(quantiles).first()[0] or [])[1:], np.int64)
+
+
+def _parts(doc_ids: pa.Array, frames: list[bytes], boundaries: np.ndarray) -> np.ndarray:
+    """The file of each frame. An id on boundaries is dealt over the files that they border, by rising checksum."""
+    ids = doc_ids.fill_null(_LAST_ID).to_numpy()
+    parts, lasts = (np.searchsorted(boundaries, ids, side) for side in ("left", "right"))
+    may_spread = (parts < lasts) & ((ids < _LAST_ID) | doc_ids.is_null().to_numpy(zero_copy_only=False))
+    for row in np.flatnonzero(may_spread):
+        parts[row] += zlib.crc32(frames[row]) * (lasts[row] - parts[row] + 1) >> 32
+    return parts.astype(np.int32)
 
 
 def _frames(docs: DataFrame, serializer: _Serializer, dictionary: bytes, boundaries: np.ndarray) -> DataFrame:
@@ -101,13 +114,13 @@ def _frames(docs: DataFrame, serializer: _Serializer, dictionary: bytes, boundar
         )
         for batch in sliced_batches(batches):
             arrays = shared.value.serialize(batch["text"])
-            parts = np.searchsorted(boundaries, batch["doc_id"].fill_null(2**63 - 1).to_numpy())
+            frames = list(map(compressor.compress, arrays))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "part": parts.astype(np.int32),
+                    "part": _parts(batch["doc_id"], frames, boundaries),
                     "n_tokens": pa.array(map(len, arrays), pa.int64()),
-                    "frame": pa.array(map(compressor.compress, arrays), pa.binary()),
+                    "frame": pa.array(frames, pa.binary()),
                 }
             )
 
@@ -157,8 +170,8 @@ def write_token_store(
     ``dictionary_documents`` texts. Only compressed frames are shuffled.
 
     A null or empty text is stored as the end id alone. Every row is stored: those without ``doc_id``
-    come last, and those that share one are ordered by length and content. Other columns are
-    ignored. An empty table gives an empty store.
+    come last, and those that share one are ordered by the checksum of their frame, which spreads a
+    crowd of them over several files. Other columns are ignored. An empty table gives an empty store.
     """
     spark = docs.sparkSession
     if exists(spark, folder):
@@ -176,7 +189,7 @@ def write_token_store(
     write_file(spark, f"{folder}/dictionary.zstd", dictionary)
 
     frames = _frames(docs, serializer, dictionary, boundaries).repartitionById(files, "part")
-    ordered = frames.sortWithinPartitions(F.asc_nulls_last("doc_id"), "n_tokens", "frame")
+    ordered = frames.sortWithinPartitions(F.asc_nulls_last("doc_id"), F.crc32("frame"), "frame")
     _write_frames(ordered, full_uri(spark, f"{folder}/data"), MAGIC + digest.digest()).write.parquet(f"{folder}/index")
 
     totals = sorted(read_index(spark, folder).groupBy("file").agg(F.sum("n_tokens").alias("tokens")).collect())

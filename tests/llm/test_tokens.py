@@ -97,6 +97,17 @@ def test_odd_rows_come_back_exactly_and_in_order(spark, tmp_path, end_id):
         write_token_store(docs, folder, tokenizer_path(), end_id)
 
 
+def test_crowds_with_one_id_or_none_fill_several_files_in_an_unchanged_order(spark, tmp_path):
+    rows = [((7, seed, None)[seed % 3], prose(seed, 8)) for seed in range(900)] + [(2**63 - 1, "the last id")]
+    docs, stored = documents(spark, rows).coalesce(1), {}
+    for files in (1, 12):
+        write_token_store(docs, str(tmp_path / str(files)), tokenizer_path(), 2, files)
+        stored[files] = read_token_store(spark, str(tmp_path / str(files))).toArrow().sort_by("start").to_pydict()
+    assert stored[12] == stored[1]
+    assert stored[12]["doc_id"] == sorted((doc_id for doc_id, _ in rows), key=lambda doc_id: (doc_id is None, doc_id))
+    assert read_index(spark, str(tmp_path / "12")).toPandas().file.value_counts().max() < 200
+
+
 class TestStoreOfShortDocuments:
     TEXTS = [prose(seed, 60) for seed in range(1500)]
 
