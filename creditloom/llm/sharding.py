@@ -10,7 +10,7 @@ Only built-in DataFrame operations are used, and only a few figures for each sha
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant
@@ -45,23 +45,21 @@ def _weight_and_rows() -> list[Column]:
 def _queued(rows: DataFrame, queue: Sequence[str], priority: Sequence[str] = ()) -> DataFrame:
     """Add ``weight_ahead`` and ``rows_ahead`` in each ``queue``, which is in order of ``priority`` and by lot.
 
-    A queue is cut into salted cells. Windows run over the totals of the cells and inside one cell,
-    never over a whole queue.
+    A queue is cut into salted cells, one for each partition. Windows run over the totals of the cells
+    and inside one cell, never over a whole queue. Each cell opens with a row for all earlier cells.
     """
-    rows = rows.withColumn("salt", F.pmod("draw", F.lit(shuffle_partitions(rows.sparkSession))))
-    cell = [*queue, *priority, "salt"]
+    partitions, cell = shuffle_partitions(rows.sparkSession), [*queue, *priority, "salt"]
+    rows = rows.withColumns({"salt": F.pmod("draw", F.lit(partitions)).cast("int"), "rows": F.lit(1)})
+
+    def ahead(order: WindowSpec, suffix: str) -> list[Column]:
+        so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+        return [(F.sum(name).over(so_far) - F.col(name)).alias(name + suffix) for name in ("weight", "rows")]
+
     cells = rows.groupBy(*cell).agg(*_weight_and_rows())
-    along_cells = Window.partitionBy(*queue).orderBy(*priority, "salt")
-    starts = cells.select(
-        *cell, *((F.sum(name).over(along_cells) - F.col(name)).alias(f"{name}_ahead") for name in ("weight", "rows"))
-    )
-    in_cell = Window.partitionBy(*cell).orderBy("draw", "weight").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(starts, cell).withColumns(
-        {
-            "weight_ahead": F.col("weight_ahead") + F.sum("weight").over(in_cell) - F.col("weight"),
-            "rows_ahead": F.col("rows_ahead") + F.count("*").over(in_cell) - 1,
-        }
-    )
+    openers = cells.select(*cell, *ahead(Window.partitionBy(*queue).orderBy(*priority, "salt"), ""))
+    dealt = rows.unionByName(openers, allowMissingColumns=True).repartitionById(partitions, "salt")
+    queued = dealt.select("*", *ahead(Window.partitionBy(*cell).orderBy("draw", "weight"), "_ahead"))
+    return queued.where(F.col("draw").isNotNull()).drop("rows")
 
 
 def _graph(rows: DataFrame, links: DataFrame, shards: int, store: Store) -> tuple[DataFrame, DataFrame]:
