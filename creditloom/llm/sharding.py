@@ -17,7 +17,7 @@ from creditloom.functions.numeric import constant
 from creditloom.llm.rows import unwrap, wrap
 from creditloom.llm.samples import SEED, seeded_draw
 from creditloom.operators.columns import with_edges_below
-from creditloom.scale import hot_keys, join_around_hot_keys, shuffle_partitions
+from creditloom.scale import has_hot_key, hot_keys, join_around_hot_keys, shuffle_partitions
 from creditloom.sources.storage import Store, materialize, working_tables
 
 RECORD_OVERHEAD = 8
@@ -62,12 +62,11 @@ def _queued(rows: DataFrame, queue: Sequence[str], priority: Sequence[str] = ())
     return queued.where(F.col("draw").isNotNull()).drop("rows")
 
 
-def _graph(rows: DataFrame, links: DataFrame, shards: int, store: Store) -> tuple[DataFrame, DataFrame]:
+def _graph(sizes: DataFrame, links: DataFrame, shards: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """The linked documents in their first shards, and every link in both directions."""
     ends = F.col("doc_id"), F.col("linked_id")
     directions = (F.struct(a.alias("id"), b.alias("neighbour")) for a, b in (ends, ends[::-1]))
     arcs = store(links.where(ends[0] != ends[1]).select(F.inline(F.array(*directions))))
-    sizes = rows.groupBy("id").agg(F.sum("weight").alias("weight"), F.min("draw").alias("draw"))
     nodes = sizes.join(arcs.groupBy("id").agg(F.count("*").alias("degree")), "id")
     return store(nodes.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards)))), arcs
 
@@ -135,6 +134,20 @@ def _propagate(nodes: DataFrame, arcs: DataFrame, capacities: Sequence[int], rou
     return nodes
 
 
+def _homed(rows: DataFrame, nodes: DataFrame, crowded: list, shards: int, store: Store) -> DataFrame:
+    """``rows`` with their ``home``: the shard of their node, or one beyond the last if they are unlinked.
+
+    The rows of a ``crowded`` id would share one draw and so one cell. They draw again by row number,
+    and are stored so that every later pass and retry sees the same draws.
+    """
+    homes = nodes.select("id", F.col("shard").alias("home"))
+    homed = join_around_hot_keys(rows, homes, "id", crowded, "left").fillna({"home": shards})
+    if not crowded:
+        return homed
+    own_draw = seeded_draw(SEED, "draw", F.monotonically_increasing_id())
+    return store(homed.withColumn("draw", F.when(has_hot_key("id", crowded), own_draw).otherwise(F.col("draw"))))
+
+
 def _for_shard(values: Sequence[int], shard: str) -> Column:
     return F.get(constant(list(values), "array<bigint>"), shard)
 
@@ -188,21 +201,22 @@ def with_shards(
     Balance comes first, so a group that is larger than a shard is split.
 
     A null size counts as 1, as does one below 1. Rows that share a ``doc_id`` move together and each
-    gets a slot. Rows without id are unlinked, and links to no document are ignored. Other columns
-    pass through, unless they have one of the two names. Either table may be empty. ``docs`` is read
-    several times.
+    gets a slot. Rows without id are unlinked, and links to no document are ignored. If very many rows
+    have one id or none, they are spread over all tasks, and slots then depend on the layout of
+    ``docs``. Other columns pass through, unless they have one of the two names. Either table may be
+    empty. ``docs`` is read several times.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1.")
     weight = F.lit(1) if size is None else F.greatest(size, F.lit(1))
     rows = wrap(docs, id=F.col("doc_id"), weight=weight.cast("bigint"), draw=seeded_draw(seed, "doc_id"))
-    total = rows.agg(F.sum("weight")).first()[0] or 0
-    capacities = [total * (shard + 1) // shards - total * shard // shards for shard in range(shards)]
 
     with working_tables(docs.sparkSession) as store:
-        nodes = _propagate(*_graph(rows, links, shards, store), capacities, rounds, store)
-        homed = rows.join(nodes.select("id", F.col("shard").alias("home")), "id", "left").fillna({"home": shards})
-        queued = materialize(_queued(homed, ["home"]))
+        sizes = store(rows.groupBy("id").agg(*_weight_and_rows(), F.min("draw").alias("draw")))
+        total = sizes.agg(F.sum("weight")).first()[0] or 0
+        capacities = [total * (shard + 1) // shards - total * shard // shards for shard in range(shards)]
+        nodes = _propagate(*_graph(sizes.drop("rows"), links, shards, store), capacities, rounds, store)
+        queued = materialize(_queued(_homed(rows, nodes, hot_keys(sizes, "id", "rows"), shards, store), ["home"]))
     return unwrap(_levelled(queued, capacities), {"shard": F.col("shard"), "slot": F.col("slot")})
 
 

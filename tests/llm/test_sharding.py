@@ -5,8 +5,9 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.llm import queries
+from creditloom.llm import queries, sharding
 from creditloom.llm.sharding import links_within_groups, shard_manifest, with_shards
+from creditloom.sources.storage import materialize
 from tests import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, in_order, rows_of, with_clashing_columns
 from tests.support import table
@@ -48,6 +49,22 @@ def test_a_group_larger_than_a_shard_is_split_and_linked_as_a_star(spark):
     assert_slots_have_no_gaps(found)
 
 
+def test_crowds_with_one_id_or_none_are_spread_over_all_tasks(spark, monkeypatch):
+    rows_by_task = []
+
+    def watch(queued):
+        rows_by_task.extend(row["count"] for row in queued.groupBy(F.spark_partition_id()).count().collect())
+        return materialize(queued)
+
+    monkeypatch.setattr(sharding, "materialize", watch)
+    docs = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS doc_id")
+    found = with_shards(docs, table(spark, [(0, 1)], LINKS), 4, rounds=1).toPandas()
+    assert sum(rows_by_task) == 3000 and max(rows_by_task) < 500
+    assert found.shard.value_counts().tolist() == [750] * 4
+    assert found[found.doc_id == 0].shard.value_counts().max() >= 749
+    assert_slots_have_no_gaps(found)
+
+
 def test_odd_rows_and_links(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS), "shard", "home", "salt")
     links = table(spark, [(1, 1), (1, None), (2, 404), (3, 4), (3, 4)], LINKS)
