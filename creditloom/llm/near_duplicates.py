@@ -207,7 +207,7 @@ def near_duplicate_groups(
         copied = entries.where(F.col("count") > 1).withColumnRenamed("id", "b").select("set_key", "b", "count")
         copies = join_around_hot_keys(linkable.select("set_key", "id"), copied, "set_key", hot_keys(copied, "set_key"))
         links = _similar_sets(docs, entries, minhash, tile_documents, store).union(copies.select("id", "b"))
-        groups = sketches.join(connected_components(links, store), "id", "left").select(
+        groups = join_around_hot_keys(sketches, connected_components(links, store), "id", how="left").select(
             F.col("id").alias("doc_id"),
             F.col("size").alias("n_shingles"),
             F.coalesce("component", "id").alias("component_id"),

@@ -96,6 +96,12 @@ def test_odd_rows(spark):
     assert rows_of(remaining, "doc_id", "text") == in_order({row for row in rows if row[0] not in roots})
 
 
+def test_crowds_with_one_id_or_none_keep_every_row(spark):
+    rows = [(1, "the same words"), *[(2, "the same words"), (None, "the same words")] * 200]
+    expected = [(1, 1, 1, True), *[(2, 1, 1, False), (None, 1, None, True)] * 200]
+    assert groups_of(documents(spark, rows)) == in_order(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
