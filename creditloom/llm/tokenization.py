@@ -41,6 +41,7 @@ _BYTE_PRE_TOKENIZER = {"type": "ByteLevel", "add_prefix_space": False, "trim_off
 # library. "<", which starts special tokens, and the dotted capital I are left out.
 _PLAIN_WORD = re.compile("^[!-;=-~\u00c0-\u012f\u0131-\u017f]+$")
 _BEFORE_SINGLE_SPACE = re.compile(rb"(?<=[!-~])(?= [!-~])")
+_SINGLE_SPACE = re.compile(rb"(?<=[!-~]) (?=[!-~])")
 # Byte-level models spell visible Latin-1 bytes as themselves, and the others in order from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
 _BYTE_SPELLING = {byte: 256 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
@@ -84,6 +85,10 @@ def _cut_before_spaces(texts: pa.Array) -> Words:
     return _listed([_BEFORE_SINGLE_SPACE.split(text) for text in as_bytes(texts)])
 
 
+def _cut_at_spaces(texts: pa.Array) -> Words:
+    return _listed([_SINGLE_SPACE.split(text) for text in as_bytes(texts)])
+
+
 def _leave_whole(texts: pa.Array) -> Words:
     return _listed([[text] for text in as_bytes(texts)])
 
@@ -99,13 +104,26 @@ def _safe_cutter(definition: dict) -> Callable[[pa.Array], Words]:
     return _cut_before_spaces if not normalizer and pre_tokenizer == _BYTE_PRE_TOKENIZER else _leave_whole
 
 
+def _safe_piece_cutter(processor: SentencePieceProcessor) -> Callable[[pa.Array], Words]:
+    """A space can be cut out if the model puts one before every text and no merge reaches back across it.
+
+    Only BPE, whose scores are whole ranks, is cut. A unigram model's rounding depends on the earlier words.
+    """
+    ids = list(range(processor.vocab_size()))
+    is_bpe = all(score.is_integer() for score in processor.get_score(ids))
+    marks_words = processor.normalize("a b") == "▁a▁b" and processor.piece_to_id("▁") != processor.unk_id()
+    spans_words = any(re.search("[^▁]▁| ", piece) for piece in processor.id_to_piece(ids))
+    return _cut_at_spaces if is_bpe and marks_words and not spans_words else _leave_whole
+
+
 class Encoder:
     """A loaded tokenizer. ``cut`` gives the pre-tokens of texts, or whole texts if no safe cut is known."""
 
     def __init__(self, file: TokenizerFile):
         if file.suffix == ".model":
             processor = SentencePieceProcessor(model_proto=file.content)
-            self.cut, self.id_count, self._encode_text = _leave_whole, processor.vocab_size(), processor.encode
+            self.cut, self.id_count = _safe_piece_cutter(processor), processor.vocab_size()
+            self._encode_text = processor.encode
             return
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

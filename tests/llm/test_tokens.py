@@ -42,6 +42,8 @@ def test_cutting_never_changes_the_tokens(name):
         ids = [encoder.encode(piece) for piece in as_bytes(pieces.vocabulary)]
         assert [token for code in pieces.codes for token in ids[code]] == expected(text)
 
+    assert len(encoder.cut(pa.array(["three short words"])).codes) == 3
+    check(" <s> a▁ b ▁c </s>   <0x41> <unk> d ")
     check(" ".join(f"a{chr(point)}B's {chr(point)}." for point in range(0x500)))
     parts = st.sampled_from(TRICKY) | st.text(max_size=3) | st.text(st.characters(max_codepoint=0x17F), max_size=4)
     settings(max_examples=400, deadline=None, derandomize=True)(given(st.lists(parts).map("".join))(check))()
@@ -72,6 +74,13 @@ def test_counts_are_the_librarys_whichever_tier_answers(spark, table_entries):
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_other_tokenizers_are_counted_exactly_through_both_tiers(spark, data_dir, name):
+    docs, encode = queries.read_corpus_table(spark, data_dir, "documents"), library_encoder(name)
+    counted = rows_of(with_token_counts(docs, tokenizer_path(name), table_entries=1000), "text", "n_tokens")
+    assert counted and all(tokens == len(encode(text or "")) for text, tokens in counted)
+
+
 def test_the_broadcast_table_is_bounded(spark):
     tokenizer = spark.sparkContext.broadcast(TokenizerFile.read(tokenizer_path()))
     assert len(frequent_lengths(documents(spark, [prose(seed, 2000) for seed in range(2)]), tokenizer, 50)) == 50
