@@ -134,17 +134,18 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _stored(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("append").parquet(folder)
+def _stored(df: DataFrame, folder: str, **options: str) -> DataFrame:
+    df.write.mode("append").options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: str) -> DataFrame:
     """Compute ``df`` once, into a scratch table, for algorithms that read it several times.
 
     Unlike a cache, the table outlives any executor, and each later pass reads only its own columns.
+    ``options`` go to the Parquet writer.
     """
-    return _stored(df, new_scratch_folder(df.sparkSession))
+    return _stored(df, new_scratch_folder(df.sparkSession), **options)
 
 
 @contextmanager
