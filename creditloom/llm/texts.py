@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from creditloom.llm.arrays import bounded_slices
+from creditloom.llm.arrays import bounded_slices, offsets_of
 from creditloom.llm.workers import ship_package
 
 SLICE_BYTES = 4 * 2**20
@@ -51,6 +51,19 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
+def cut_at(content: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The stretches of some bytes between neighbouring ``edges``, without copying them."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(edges, np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
+
+def concatenated(entries: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the chosen ``entries``, one after the other, and the offsets at which they start and end."""
+    _, offsets, content = entries.cast(pa.large_binary()).take(codes).buffers()
+    edges = np.frombuffer(offsets, np.int64, len(codes) + 1)
+    return np.frombuffer(content, np.uint8, edges[-1]), edges
+
+
 def fingerprints(strings: list[bytes]) -> np.ndarray:
     """A 64-bit hash of every string."""
     return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64, len(strings))
@@ -70,6 +83,23 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, np.delete(encoded.indices.to_numpy(), empty).astype(np.int64), offsets)
 
 
+def split_before_spaces(texts: pa.Array) -> Words:
+    """Put a space before each text that is not empty, and cut it where a space follows a visible character.
+
+    No byte is lost. A space stays attached after any character of the Unicode blocks that hold blanks.
+    """
+    spaced = [b" " + text if text else b"" for text in as_bytes(texts)]
+    content, edges = np.frombuffer(b"".join(spaced), np.uint8), offsets_of(list(map(len, spaced)))
+    spaces = np.flatnonzero(content == ord(" "))
+    last, second_last, third_last = (content.take(spaces - back, mode="clip") for back in (1, 2, 3))
+    is_attached = (last <= ord(" ")) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[spaces[~is_attached]] = is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    encoded = cut_at(content, cuts).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, edges))
+
+
 def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, with A-Z in lower case, and the offsets of the texts among them."""
     words = split_words(texts)
