@@ -6,10 +6,11 @@ A cut is only made where it cannot change the tokens, so the results are exactly
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
-from typing import Generic, NamedTuple, TypeVar
+from typing import Generic, NamedTuple, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from creditloom.llm.arrays import offsets_of, ranges
-from creditloom.llm.texts import Words, as_bytes, split_words
+from creditloom.llm.texts import Words, as_bytes, concatenated, split_words
 
 CACHE_ENTRIES = 600_000
 MAX_CACHED_BYTES = 64
@@ -116,6 +117,20 @@ def _safe_piece_cutter(processor: SentencePieceProcessor) -> Callable[[pa.Array]
     return _cut_at_spaces if is_bpe and marks_words and not spans_words else _leave_whole
 
 
+def _load_tokenizer(file: TokenizerFile) -> Tokenizer:
+    # Spark already runs one task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_buffer(file.content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class Encodes(Protocol):
+    def encode(self, piece: bytes, /) -> list[int]:
+        """The ids of a stretch of text that can be encoded on its own."""
+
+
 class Encoder:
     """A loaded tokenizer. ``cut`` gives the pre-tokens of texts, or whole texts if no safe cut is known."""
 
@@ -125,11 +140,7 @@ class Encoder:
             self.cut, self.id_count = _safe_piece_cutter(processor), processor.vocab_size()
             self._encode_text = processor.encode
             return
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(file.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _load_tokenizer(file)
         self.cut, self.id_count = _safe_cutter(json.loads(file.content)), max(tokenizer.get_vocab().values()) + 1
         self._encode_text = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         self._merge = tokenizer.model.tokenize
@@ -143,6 +154,24 @@ class Encoder:
         return self._encode_text(text)
 
 
+class ByteLevelEncoder:
+    """A byte-level BPE tokenizer that takes special strings as plain text, with the ``surfaces`` of its ids."""
+
+    def __init__(self, file: TokenizerFile):
+        if file.suffix != ".json" or _safe_cutter(json.loads(file.content)) is not _cut_before_spaces:
+            raise ValueError("The tokenizer must be a byte-level BPE that leaves texts unnormalised.")
+        self._tokenizer = _load_tokenizer(file)
+        self._tokenizer.encode_special_tokens = True
+        ids, unspelling = self._tokenizer.get_vocab(), {sign: byte for byte, sign in _BYTE_SPELLING.items()}
+        self.surfaces = [b""] * (max(ids.values()) + 1)
+        for entry, number in ids.items():
+            self.surfaces[number] = entry.translate(unspelling).encode("latin-1", errors="replace")
+
+    def encode(self, word: bytes) -> list[int]:
+        """The ids of a word from ``split_before_spaces``."""
+        return self._tokenizer.encode_batch_fast([word.decode(errors="replace")], add_special_tokens=False)[0].ids
+
+
 class PieceCache(Generic[Value]):
     """Remembers what ``convert`` makes of the ids of recently used pre-tokens.
 
@@ -150,7 +179,7 @@ class PieceCache(Generic[Value]):
     is still in use survives and memory stays bounded.
     """
 
-    def __init__(self, encoder: Encoder, convert: Callable[[list[int]], Value], entries: int = CACHE_ENTRIES):
+    def __init__(self, encoder: Encodes, convert: Callable[[list[int]], Value], entries: int = CACHE_ENTRIES):
         self.encoder, self._convert, self._generation_size = encoder, convert, entries // 2
         self._young: dict[bytes, Value] = {}
         self._old: dict[bytes, Value] = {}
@@ -175,3 +204,14 @@ class PieceCache(Generic[Value]):
 def worker_cache(file: TokenizerFile, convert: Callable[[list[int]], Value]) -> PieceCache[Value]:
     """This process's cache, which stays warm from one task to the next."""
     return PieceCache(Encoder(file), convert)
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    """Ids as 32-bit integers, the most compact form for a cache."""
+    return array("i", ids).tobytes()
+
+
+def cached_ids(cache: PieceCache[bytes], words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, from a cache of ``packed_ids``, and the offsets of the texts among them."""
+    content, edges = concatenated(pa.array(cache.look_up(as_bytes(words.vocabulary)), pa.large_binary()), words.codes)
+    return content.view(np.int32), edges[words.offsets] // 4
