@@ -27,6 +27,14 @@ _SCHEMA = pa.schema(
     }
 )
 
+# Parquet options for rows that are large and compressed already. They keep a reader's batches small.
+BLOCK_TABLE = {
+    "compression": "none",
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
+
 # Columns by name. The last axis of each runs over the records.
 Records = dict[str, np.ndarray]
 

@@ -5,13 +5,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.llm.alignment import align_tokenizers
 from creditloom.llm.chunks import chunk_corpus
 from creditloom.llm.decontamination import with_contamination
+from creditloom.llm.importance import HashedNgrams, fit_importance, with_draw, with_importance
 from creditloom.llm.minhash import MinHash
 from creditloom.llm.mixing import cycling_weights, with_mix_copies
 from creditloom.llm.near_duplicates import near_duplicate_groups
 from creditloom.llm.neighbours import build_index, search
 from creditloom.llm.perplexity import score_documents
+from creditloom.llm.pieces import with_decoded_text, with_piece_ids
 from creditloom.llm.pitman_yor import fit_language_model
 from creditloom.llm.sharding import shard_manifest
 from creditloom.llm.texts import word_count
@@ -23,6 +26,8 @@ from creditloom.sources.storage import materialize, new_scratch_folder
 from creditloom.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 END_ID = 2
 SHARDS = 24
@@ -32,6 +37,10 @@ MAX_EPOCHS = 2
 QUERY_SPACING = 20
 NEIGHBOURS = 20
 DUPLICATE_SIMILARITY = 0.85
+IMPORTANCE_FEATURES = HashedNgrams(shortest=1, longest=1, buckets=10_000)
+DRAWN_SHARE = 0.1
+MIN_DRAWN_WORDS = 20
+DRAW_SEED = 2024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,8 +48,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def _tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _length(array: str) -> Column:
+    return F.size(array).cast("bigint")
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -61,7 +74,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("item_ids").cast("bigint").alias("n_items"),
+        _length("item_ids").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
@@ -145,3 +158,38 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(model, chunks).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the ranks of the tenth that is drawn by that weight."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    model = fit_importance(docs, target, IMPORTANCE_FEATURES)
+    weighted = materialize(with_importance(docs.select("doc_id", "text"), model).drop("text"))
+    return with_draw(weighted, DRAWN_SHARE, MIN_DRAWN_WORDS, DRAW_SEED).drop("n_words")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of SentencePiece ids of every document, with digests of the ids and of the text they decode to."""
+    docs, model = read_corpus_table(spark, data_dir, "documents"), _tokenizer_path(PIECE_MODEL)
+    return with_decoded_text(with_piece_ids(docs, model), model).select(
+        "doc_id",
+        _length("ids").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up, and how usual its links are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = align_tokenizers(docs, _tokenizer_path(BYTE_TOKENIZER), _tokenizer_path(PIECE_MODEL))
+    return aligned.documents.select(
+        "doc_id",
+        _length("a_ids").alias("n_a"),
+        _length("b_ids").alias("n_b"),
+        _length("a_links").alias("n_groups"),
+        _length("b_links").alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )

@@ -64,3 +64,42 @@ SELECT doc_id, len(shingles) AS n_shingles, min(reached_id) AS component_id, doc
 FROM sets JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+# CRC-32 bit by bit: the bits of each byte from the lowest, with the reflected generator 0xEDB88320.
+IMPORTANCE_SAMPLE = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents
+), features AS MATERIALIZED (
+    SELECT row_no, unnest(words) AS word FROM docs
+    UNION ALL SELECT NULL, unnest({_ALPHANUMERIC_WORDS}) FROM benchmark
+), spelled AS (
+    SELECT word, [bits[xor(i, 7) + 1]::BIGINT FOR i IN range(len(bits))] AS bits
+    FROM (SELECT DISTINCT word, encode(word)::BIT::VARCHAR AS bits FROM features)
+), hashed AS MATERIALIZED (
+    SELECT row_no, bucket FROM features JOIN (
+        SELECT word, xor(4294967295, list_reduce(
+            [4294967295] || bits, lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384)
+        )) % 10000 AS bucket
+        FROM spelled
+    ) USING (word)
+), counts AS (
+    SELECT bucket, count(row_no)::DOUBLE AS s, (count(*) - count(row_no))::DOUBLE AS t FROM hashed GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), scored AS (
+    SELECT doc_id, len(words) AS n_features, coalesce(mean_gain, 0) AS weight,
+           ('0x' || sha256(concat('2024:', doc_id))[:8])::BIGINT::DOUBLE AS h,
+           weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM docs LEFT JOIN (
+        SELECT row_no, floor(sum(gain) / count(*))::BIGINT AS mean_gain
+        FROM hashed JOIN gains USING (bucket) GROUP BY row_no
+    ) USING (row_no)
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id) AS place,
+           count(*) OVER (PARTITION BY n_features >= 20) // 10 AS drawn
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN n_features >= 20 AND place <= drawn THEN place END AS rank
+FROM placed
+"""

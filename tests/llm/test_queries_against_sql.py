@@ -10,6 +10,7 @@ CASES = [
     (queries.archive_round_trip, queries_sql.ARCHIVED_PAGES),
     (queries.near_duplicates, queries_sql.NEAR_DUPLICATE_GROUPS),
     (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+    (queries.importance_sample, queries_sql.IMPORTANCE_SAMPLE),
 ]
 
 
