@@ -1,123 +1,100 @@
 """Find passages of benchmark items in documents, with one Aho-Corasick automaton and one scan.
 
-Texts are normalised to their words with single spaces around them. A word is a run of ASCII letters,
-digits and non-ASCII characters, with A-Z in lower case. The automaton holds every window of
-consecutive item words between two spaces, so it matches whole words only.
+Items and documents are brought to their ``normal_form``, and every word of the benchmark gets a number. The
+automaton holds each window of consecutive item words as such numbers, so it matches whole words only.
 """
 
-import math
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.llm.arrays import distinct, offsets_of, owners, ranges, run_offsets
+from creditloom.llm.automaton import Automaton
+from creditloom.llm.normal_form import NormalForm, normal_form
 from creditloom.llm.rows import unwrap, wrap
 from creditloom.llm.texts import as_bytes, text_function
-from creditloom.sources.storage import materialize
 
 WINDOW_WORDS = 10
-# An automaton takes about 60 bytes of a worker's memory for every byte of its windows.
-AUTOMATON_WINDOW_BYTES = 4 * 2**20
-
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+# With windows of ten words, every worker holds about 17 bytes for each byte of the benchmark.
+MAX_ITEM_BYTES = 64 * 2**20
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
-_FINDINGS = pa.struct(
-    {
-        "n_words": pa.int64(),
-        "spans": pa.list_(pa.struct(dict.fromkeys(_SPAN_FIELDS, pa.int64()))),
-        "item_ids": pa.list_(pa.string()),
-    }
-)
-_FINDINGS_DDL = (
+_SPANS = pa.list_(pa.struct(dict.fromkeys(_SPAN_FIELDS, pa.int64())))
+_FINDINGS = (
     "struct<n_words bigint, spans array<struct<first_word bigint, end_word bigint, start bigint, end bigint>>, "
     "item_ids array<string>>"
 )
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
-
-def _spaced(words: Sequence[bytes]) -> str:
-    """The normal form, with one character for each byte."""
-    return (b" %b " % b" ".join(words)).decode("latin-1")
-
+def _item_texts(items: DataFrame, fields: Sequence[str], max_bytes: int) -> pa.Table:
+    """The distinct pairs of ``item_id`` and ``text``, which are collected only after their size is known."""
+    texts = items.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
+    texts = texts.where(F.col("text") != "").distinct()
+    size = texts.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"The items hold {size} bytes. Raise max_item_bytes if the workers have the memory.")
+    return texts.toArrow()
 
-def _item_windows(items: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
-    def windows(text: bytes) -> list[str]:
-        words = _words(text)
-        return [_spaced(words[i : i + window]) for i in range(max(len(words) - window, 0) + 1) if words]
 
-    cut = text_function(lambda texts: pa.array(map(windows, as_bytes(texts)), pa.list_(pa.string())), "array<string>")
-    texts = items.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    return texts.select("item_id", F.explode(cut("text")).alias("window")).distinct()
+def _merged(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches that some ranges cover together."""
+    order = np.argsort(firsts)
+    firsts, reach = firsts[order], np.maximum.accumulate(ends[order])
+    gaps = np.flatnonzero(firsts[1:] > reach[:-1])
+    return firsts[np.append(0, gaps + 1)], reach[np.append(gaps, -1)]
 
 
-def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
-    merged = []
-    for first, end in sorted(ranges):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    return merged
+def _spans(text: bytes, normal: NormalForm, first_word: int, firsts: np.ndarray, ends: np.ndarray) -> list[dict]:
+    """Stretches of words as numbers within their text, and as offsets in its original characters."""
+    last_lengths = normal.edges[ends] - normal.edges[ends - 1] - 1
+    places = np.stack([normal.origins[firsts], normal.origins[ends - 1] + last_lengths])
+    continuations = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 2)
+    columns = firsts - first_word, ends - first_word, *(places - np.searchsorted(continuations, places))
+    return [dict(zip(_SPAN_FIELDS, span)) for span in np.transpose(columns).tolist()]
 
 
 class _Matcher:
-    """Travels as a list of windows and becomes an automaton in each worker that uses it."""
-
-    def __init__(self, windows: Iterable[tuple[str | None, str]]):
-        items = defaultdict(set)
-        for item_id, window in windows:
-            items[window].add(item_id)
-        self._windows, self._items, self._automaton = list(items), list(items.values()), None
-        self._lengths = np.array([window.count(" ") - 1 for window in self._windows])
-
-    def _matches(self, normal: str) -> list[tuple[int, int]]:
-        if self._automaton is None:
-            self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-            for number, window in enumerate(self._windows):
-                self._automaton.add_word(window, number)
-            self._automaton.make_automaton()
-        return list(self._automaton.iter(normal)) if self._windows else []
-
-    def scan(self, text: bytes, earlier: dict | None) -> dict:
-        """The findings in ``text``, together with the ``earlier`` ones of other windows."""
-        words = _words(text)
-        normal = _spaced(words)
-        findings = earlier or {"n_words": len(words), "spans": [], "item_ids": []}
-        matches = self._matches(normal)
-        if not matches:
-            return findings
-
-        last_characters, numbers = np.array(matches).T
-        spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == ord(" "))
-        ends = np.searchsorted(spaces, last_characters)
-        known = [(span["first_word"], span["end_word"]) for span in findings["spans"]]
-        hits = _merged([*known, *zip((ends - self._lengths[numbers]).tolist(), ends.tolist())])
-        originals = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
-        item_ids = set(findings["item_ids"]).union(*(self._items[number] for number in np.unique(numbers)))
-        return {
-            "n_words": len(words),
-            "spans": [dict(zip(_SPAN_FIELDS, (i, j, originals[i][0], originals[j - 1][1]))) for i, j in hits],
-            "item_ids": sorted(item_ids - {None}),
-        }
-
-
-def _findings(windows: DataFrame, text: Column, earlier: Column) -> Column:
-    matcher = windows.sparkSession.sparkContext.broadcast(_Matcher(windows.select("item_id", "window").collect()))
-
-    def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
-        return pa.array(map(matcher.value.scan, as_bytes(texts), known.to_pylist()), _FINDINGS)
-
-    return text_function(scan, _FINDINGS_DDL)(text, earlier)
+    """The automaton of all items, and the items to which each of its final states belongs."""
+
+    def __init__(self, items: pa.Table, window: int):
+        normal = normal_form(items["text"].combine_chunks())
+        words, sizes = normal.words.dictionary_encode(), np.diff(normal.offsets)
+        windows = np.where(sizes > 0, np.maximum(sizes - window, 0) + 1, 0)
+        sources = owners(offsets_of(windows))
+        self._vocabulary = words.dictionary
+        self._automaton = Automaton(
+            words.indices.to_numpy(), ranges(normal.offsets[:-1], windows), np.minimum(sizes, window)[sources]
+        )
+
+        self._item_ids = items["item_id"].unique().drop_null().sort()
+        numbers = pc.index_in(items["item_id"], self._item_ids).fill_null(-1).to_numpy()[sources]
+        self._holders = distinct((self._automaton.final_states.astype(np.int64) << 32 | numbers)[numbers >= 0])
+
+    def _items_of(self, states: np.ndarray) -> list[str]:
+        states = distinct(states)
+        firsts, ends = np.searchsorted(self._holders, [states << 32, states + 1 << 32])
+        return self._item_ids.take(distinct(self._holders[ranges(firsts, ends - firsts)] % 2**32)).to_pylist()
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """The findings in each text. All are scanned as one sequence, and matches across two of them are dropped."""
+        normal = normal_form(texts)
+        lasts, states = self._automaton.matches(pc.index_in(normal.words, self._vocabulary).fill_null(-1).to_numpy())
+        firsts, rows = lasts + 1 - self._automaton.depths(states), np.searchsorted(normal.offsets, lasts, "right") - 1
+        inside = np.flatnonzero(firsts >= normal.offsets[rows])
+        inside = inside[np.argsort(rows[inside], kind="stable")]
+
+        spans, item_ids, edges = [[]] * len(texts), [[]] * len(texts), run_offsets(rows[inside])
+        for own in (inside[start:end] for start, end in zip(edges, edges[1:])):
+            row = rows[own[0]]
+            (text,) = as_bytes(texts[row : row + 1])
+            spans[row] = _spans(text, normal, normal.offsets[row], *_merged(firsts[own], lasts[own] + 1))
+            item_ids[row] = self._items_of(states[own])
+        columns = np.diff(normal.offsets), pa.array(spans, _SPANS), pa.array(item_ids, pa.list_(pa.string()))
+        return pa.StructArray.from_arrays(columns, ["n_words", "spans", "item_ids"])
 
 
 def with_contamination(
@@ -125,7 +102,7 @@ def with_contamination(
     items: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_WINDOW_BYTES,
+    max_item_bytes: int = MAX_ITEM_BYTES,
 ) -> DataFrame:
     """Mark every word of ``text`` that lies in ``window`` consecutive words of an item.
 
@@ -137,8 +114,8 @@ def with_contamination(
       text, counted from 0 and without their end;
     - ``item_ids``: the distinct ids of the items found, as sorted strings.
 
-    Nothing is shuffled. If the windows exceed ``automaton_bytes``, they are taken in blocks of that
-    size, with one stored pass over the documents for each block and the same result.
+    The documents are read once, and neither shuffled nor stored. The automaton is broadcast, so items of
+    more than ``max_item_bytes`` in all are refused.
 
     Null and empty texts have no words, and long ones are scanned to their end. Repeated rows each get
     their result, and repeated items count once. An item without id marks words but is not listed.
@@ -146,15 +123,8 @@ def with_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
-    windows = materialize(_item_windows(items, fields, window))
-    blocks = math.ceil((windows.agg(F.sum(F.length("window"))).first()[0] or 1) / automaton_bytes)
-
-    rows = wrap(docs, found=F.lit(None).cast(_FINDINGS_DDL))
-    for block in range(blocks):
-        share = windows.where(F.pmod(F.xxhash64("item_id", "window"), blocks) == block)
-        rows = (materialize(rows) if block else rows).withColumn(
-            "found", _findings(share, F.col("row.text"), F.col("found"))
-        )
+    matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(_item_texts(items, fields, max_item_bytes), window))
+    scan = text_function(lambda texts: matcher.value.scan(texts), _FINDINGS)
 
     spans = F.col("found.spans")
     added = {
@@ -164,4 +134,4 @@ def with_contamination(
         "spans": spans,
         "item_ids": F.col("found.item_ids"),
     }
-    return unwrap(rows, added)
+    return unwrap(wrap(docs, found=scan("text")), added)

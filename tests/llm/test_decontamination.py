@@ -1,8 +1,12 @@
 import random
 import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from creditloom.llm.automaton import Automaton
 from creditloom.llm.decontamination import with_contamination
 from tests.llm.corpus import ODD_ROWS, documents, in_order, lower, prose, rows_of, with_clashing_columns
 from tests.support import table
@@ -10,29 +14,51 @@ from tests.support import table
 ITEMS = "item_id bigint, text string"
 
 
-def brute_force(text, items, window):
+def brute_force(rows, items, window):
     def split(content):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(content))
 
-    words, hit, found = split(text), set(), set()
-    for item_id, item_words in ((item_id, split(content)) for item_id, content in items if split(content)):
-        width = min(window, len(item_words))
-        windows = {tuple(item_words[i : i + width]) for i in range(len(item_words) - width + 1)}
-        for i in (i for i in range(len(words)) if tuple(words[i : i + width]) in windows):
-            hit.update(range(i, i + width))
-            found.add(item_id)
-    return len(words), len(hit), sorted(map(str, found - {None})), bool(hit)
-
-
-def assert_like_brute_force(spark, rows, items, window, **options):
+    holders = defaultdict(list)
+    for item_id, words in ((item_id, split(content)) for item_id, content in items):
+        for i in range(max(len(words) - window, 0) + bool(words)):
+            holders[tuple(words[i : i + window])].append(item_id)
+    widths = set(map(len, holders))
+    for doc_id, words in ((doc_id, split(text)) for doc_id, text in rows):
+        hit, found = set(), set()
+        for i, width in ((i, width) for width in widths for i in range(len(words) - width + 1)):
+            if (run := tuple(words[i : i + width])) in holders:
+                hit.update(range(i, i + width))
+                found.update(holders[run])
+        yield doc_id, len(words), len(hit), sorted(map(str, found - {None})), bool(hit), "mine"
+
+
+def assert_like_brute_force(spark, rows, items, window):
     docs = with_clashing_columns(documents(spark, rows), "found", "spans", "N_HIT")
-    marked = with_contamination(docs, table(spark, items, ITEMS), window=window, **options)
-    expected = [(doc_id, *brute_force(text, items, window), "mine") for doc_id, text in rows]
-    assert rows_of(marked, "doc_id", "n_words", "n_hit", "item_ids", "contaminated", "found") == in_order(expected)
-
-
-@pytest.mark.parametrize("automaton_bytes", [10**6, 150], ids=["one automaton", "blocks"])
-def test_overlapping_and_nested_windows(spark, automaton_bytes):
+    marked = with_contamination(docs, table(spark, items, ITEMS), window=window)
+    expected = in_order(brute_force(rows, items, window))
+    assert rows_of(marked, "doc_id", "n_words", "n_hit", "item_ids", "contaminated", "found") == expected
+    return marked
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_the_automaton_reports_every_occurrence_of_every_pattern(seed):
+    rng = np.random.default_rng(seed)
+    symbols, text = rng.integers(3, size=200), rng.choice([-1, 0, 1, 2], 1000, p=[0.04, 0.32, 0.32, 0.32])
+    text[300:500] = symbols
+    starts, lengths = rng.integers(100, size=40), rng.integers(1, 2 + 11 * seed, size=40)
+    automaton = Automaton(symbols, starts, lengths)
+    expected = {
+        (i + length - 1, state)
+        for start, length, state in zip(starts, lengths, automaton.final_states)
+        for i in range(len(text))
+        if np.array_equal(text[i : i + length], symbols[start : start + length])
+    }
+    assert sorted(zip(*automaton.matches(text))) == sorted(expected)
+    assert (automaton.depths(automaton.final_states) == lengths).all()
+
+
+@pytest.mark.parametrize("window", [1, 4])
+def test_overlapping_and_nested_windows(spark, window):
     rng = random.Random(1)
 
     def text(words):
@@ -40,7 +66,24 @@ def test_overlapping_and_nested_windows(spark, automaton_bytes):
 
     items = [(item_id, text(rng.randint(2, 9))) for item_id in range(12)]
     rows = [(doc_id, text(rng.randint(0, 60))) for doc_id in range(100)]
-    assert_like_brute_force(spark, rows, items, 4, automaton_bytes=automaton_bytes)
+    assert_like_brute_force(spark, rows, items, window)
+
+
+def test_a_benchmark_of_ten_megabytes_takes_one_scan_and_stores_nothing(spark, monkeypatch):
+    rng, vocabulary = random.Random(1), prose(1, 300_000, vocabulary=100_000).split()
+    items = [(item_id, " ".join(rng.choices(vocabulary, k=rng.randint(8, 72)))) for item_id in range(40_000)]
+    assert sum(len(text) for _, text in items) > 10 * 2**20
+    rows = [(key, f"{prose(key, 50)} {rng.choice(items)[1][key % 90 :]} {prose(-key, 50)}") for key in range(300)]
+    rows.append((300, " ".join(rng.choices(vocabulary, k=700_000)) + f" {items[-1][1]}"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", None)
+    plan = assert_like_brute_force(spark, rows, items, 10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_items_beyond_the_bound_are_refused(spark):
+    with pytest.raises(ValueError, match="max_item_bytes"):
+        with_contamination(documents(spark, []), table(spark, [(1, "ten bytes!")], ITEMS), max_item_bytes=10)
 
 
 def test_odd_documents_and_items(spark):
