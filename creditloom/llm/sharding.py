@@ -1,14 +1,19 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 Linked documents start in hashed shards. In each round they count their neighbours by shard and ask to
-move where more of them are; quotas between shards decide who may. At the end a shard gives up what
-exceeds its capacity, and those documents and the unlinked ones fill the room that is left.
+move where more of them are; quotas between shards, which allow some slack, decide who may. Documents that
+have settled beside each other are then contracted into one weighted node, which from there on moves as a
+whole. A node without links left is a finished group. It leaves the graph, and its room goes to others.
+
+At the end a shard gives up the whole groups that exceed its capacity. Those and the unlinked documents
+fill the room that is left, group after group, so levelling divides at most one group for each shard.
 
 Only built-in DataFrame operations are used, and only a few figures for each shard are collected.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,13 +22,13 @@ from creditloom.functions.numeric import constant
 from creditloom.llm.rows import unwrap, wrap
 from creditloom.llm.samples import SEED, seeded_draw
 from creditloom.operators.columns import with_edges_below
-from creditloom.scale import has_hot_key, hot_keys, join_around_hot_keys, shuffle_partitions
+from creditloom.scale import MIN_HOT_ROWS, has_hot_key, hot_keys, join_around_hot_keys, shuffle_partitions
 from creditloom.sources.storage import Store, materialize, working_tables
 
 RECORD_OVERHEAD = 8
 MAX_ROUNDS = 8
-# Propagation has converged when a round mends less than this share of the links.
-MIN_GAIN = 0.01
+# During propagation a shard may exceed its capacity by this share.
+SLACK = 0.25
 
 
 def links_within_groups(docs: DataFrame, key: str) -> DataFrame:
@@ -58,40 +63,68 @@ def _queued(rows: DataFrame, queue: Sequence[str], priority: Sequence[str] = ())
     cells = rows.groupBy(*cell).agg(*_weight_and_rows())
     openers = cells.select(*cell, *ahead(Window.partitionBy(*queue).orderBy(*priority, "salt"), ""))
     dealt = rows.unionByName(openers, allowMissingColumns=True).repartitionById(partitions, "salt")
-    queued = dealt.select("*", *ahead(Window.partitionBy(*cell).orderBy("draw", "weight"), "_ahead"))
+    queued = dealt.select("*", *ahead(Window.partitionBy(*cell).orderBy("draw", "id", "weight"), "_ahead"))
     return queued.where(F.col("draw").isNotNull()).drop("rows")
 
 
-def _graph(sizes: DataFrame, links: DataFrame, shards: int, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The linked documents in their first shards, and every link in both directions."""
+class _Graph(NamedTuple):
+    """Stored ``nodes`` with their shards, ``arcs`` in both directions with their ``links``, and the ids of ``hubs``."""
+
+    nodes: DataFrame
+    arcs: DataFrame
+    hubs: list
+
+
+def _with_degrees(nodes: DataFrame, arcs: DataFrame, how: str) -> DataFrame:
+    return nodes.join(arcs.groupBy("id").agg(F.count("*").alias("degree")), "id", how)
+
+
+def _first_graph(sizes: DataFrame, links: DataFrame, shards: int, store: Store) -> _Graph:
     ends = F.col("doc_id"), F.col("linked_id")
     directions = (F.struct(a.alias("id"), b.alias("neighbour")) for a, b in (ends, ends[::-1]))
-    arcs = store(links.where(ends[0] != ends[1]).select(F.inline(F.array(*directions))))
-    nodes = sizes.join(arcs.groupBy("id").agg(F.count("*").alias("degree")), "id")
-    return store(nodes.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards)))), arcs
+    arcs = store(links.where(ends[0] != ends[1]).select(F.inline(F.array(*directions)), F.lit(1).alias("links")))
+    nodes = store(_with_degrees(sizes, arcs, "inner").withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards))))
+    return _Graph(nodes, arcs, hot_keys(nodes, "id", "degree"))
 
 
-def _wishes(nodes: DataFrame, arcs: DataFrame, hubs: list, follow_seniors: bool) -> DataFrame:
-    """``nodes`` with the ``target`` that each asks for, if any, and the links it would ``gain`` there.
+def _rank() -> Column:
+    return F.col("degree") + F.col("draw") / 2.0**63
 
-    A document follows only neighbours that rank above it by degree, or in every other round only
-    those below it. So two neighbours do not pass each other on the way to the other's shard.
+
+def _ballots(graph: _Graph) -> DataFrame:
+    """The nodes with their ``votes``, one for each shard that holds a neighbour, and the links they have ``at_home``.
+
+    ``closest`` is the neighbour in the node's own shard to which it has the most links.
     """
-    rank = F.col("degree") + F.col("draw") / 2.0**63
-    places = nodes.select(F.col("id").alias("neighbour"), F.col("shard").alias("target"), rank.alias("rank"))
-    votes = join_around_hot_keys(arcs, places, "neighbour", hubs).groupBy("id", "target")
-    votes = votes.agg(F.count("*").alias("links"), (F.max if follow_seniors else F.min)("rank").alias("rank"))
-    ballots = votes.groupBy("id").agg(F.collect_list(F.struct("links", "rank", "target")).alias("votes"))
-
-    at_home = F.coalesce(F.get(F.filter("votes", lambda vote: vote.target == F.col("shard")), 0).links, F.lit(0))
-    best = F.array_max(F.filter("votes", lambda vote: vote.rank > rank if follow_seniors else vote.rank < rank))
-    gain = F.when(best.links > at_home, best.links - at_home)
-    return nodes.join(ballots, "id", "left").select(
-        *nodes.columns, F.when(gain > 0, best.target).alias("target"), gain.alias("gain")
+    places = graph.nodes.select(F.col("id").alias("neighbour"), F.col("shard").alias("target"), _rank().alias("rank"))
+    vote = F.struct(
+        F.sum("links").alias("links"),
+        F.max("rank").alias("top_rank"),
+        F.min("rank").alias("bottom_rank"),
+        F.max(F.struct("links", "rank", "neighbour")).alias("closest"),
+        "target",
     )
+    neighbours = join_around_hot_keys(graph.arcs, places, "neighbour", graph.hubs)
+    votes = neighbours.groupBy("id", "target").agg(vote.alias("vote"))
+    ballots = graph.nodes.join(votes.groupBy("id").agg(F.collect_list("vote").alias("votes")), "id", "left")
+    own = F.get(F.filter("votes", lambda vote: vote.target == F.col("shard")), 0)
+    return ballots.withColumns({"at_home": F.coalesce(own.links, F.lit(0)), "closest": own.closest})
+
+
+def _wishes(graph: _Graph, follow_seniors: bool) -> DataFrame:
+    """The nodes with the ``target`` that each asks for, if any, and the links it would ``gain`` there.
+
+    A node follows only neighbours that rank above it by degree, or in every other round only
+    those below it. So two neighbours do not pass each other on the way to the other's shard.
+    """
+    allowed = F.filter("votes", lambda vote: vote.top_rank > _rank() if follow_seniors else vote.bottom_rank < _rank())
+    best = F.array_max(allowed)
+    gain = F.when(best.links > F.col("at_home"), best.links - F.col("at_home"))
+    wish = F.when(gain > 0, best.target).alias("target"), gain.alias("gain")
+    return _ballots(graph).select(*graph.nodes.columns, *wish)
 
 
-def _admitted(wishes: DataFrame, capacities: Sequence[int]) -> DataFrame | None:
+def _admitted(wishes: DataFrame, capacities: Sequence[float]) -> DataFrame | None:
     """The wishes that the quotas allow, greatest gain first; ``None`` if there are no wishes.
 
     Two shards may always exchange equal weights. Beyond that, the free room of a shard is shared
@@ -120,28 +153,101 @@ def _admitted(wishes: DataFrame, capacities: Sequence[int]) -> DataFrame | None:
     return welcome.union(within_quota.select(*welcome.columns))
 
 
-def _propagate(nodes: DataFrame, arcs: DataFrame, capacities: Sequence[int], rounds: int, store: Store) -> DataFrame:
-    hubs, enough = hot_keys(nodes, "id", "degree"), MIN_GAIN * arcs.count() / 2
+def _moved(graph: _Graph, capacities: Sequence[int], follow_seniors: bool, store: Store) -> _Graph:
+    """The graph after one round of moves; the very same object if nobody moves."""
+    admitted = _admitted(store(_wishes(graph, follow_seniors)), [room * (1 + SLACK) for room in capacities])
+    if admitted is None or (moves := store(admitted)).isEmpty():
+        return graph
+    moved = graph.nodes.join(moves, "id", "left").withColumn("shard", F.coalesce("target", "shard"))
+    return graph._replace(nodes=store(moved.select(*graph.nodes.columns)))
+
+
+def _merges(graph: _Graph, capacity: int, store: Store) -> DataFrame:
+    """The ``id`` of every node that becomes part of an ``anchor``.
+
+    A node has settled if most of its links stay in its shard. It then joins its closest neighbour, if that one
+    ranks higher, joins nobody itself, and still fits into a shard together with all who join it.
+    """
+    all_links = F.aggregate("votes", F.lit(0).cast("bigint"), lambda total, vote: total + vote.links)
+    is_joining = (2 * F.col("at_home") > all_links) & (F.col("closest.rank") > _rank())
+    anchor = F.when(is_joining, F.col("closest.neighbour")).otherwise(F.col("id")).alias("anchor")
+    choices, is_anchor = store(_ballots(graph).select("id", "weight", anchor)), F.col("id") == F.col("anchor")
+    parties = choices.groupBy("anchor").agg((F.bool_or(is_anchor) & (F.sum("weight") <= capacity)).alias("is_formed"))
+    merges = join_around_hot_keys(choices.where(~is_anchor), parties.where("is_formed"), "anchor", graph.hubs)
+    return store(merges.select("id", "anchor"))
+
+
+def _contracted(graph: _Graph, merges: DataFrame, store: Store) -> tuple[_Graph, DataFrame]:
+    """The graph in which each anchor stands for those who joined it, and the nodes that are left without links."""
+
+    def renamed(rows: DataFrame, key: str) -> DataFrame:
+        joined = join_around_hot_keys(rows, merges.toDF(key, "anchor"), key, graph.hubs, "left")
+        return joined.withColumn(key, F.coalesce("anchor", key)).drop("anchor")
+
+    between = renamed(renamed(graph.arcs, "id"), "neighbour").where(F.col("id") != F.col("neighbour"))
+    arcs = store(between.groupBy("id", "neighbour").agg(F.sum("links").alias("links")))
+    totals = F.sum("weight").alias("weight"), F.sum("rows").alias("rows"), F.bit_xor("draw").alias("draw")
+    groups = store(_with_degrees(renamed(graph.nodes, "id").groupBy("id", "shard").agg(*totals), arcs, "left"))
+    linked = groups.where(F.col("degree").isNotNull())
+    return _Graph(linked, arcs, hot_keys(linked, "id", "degree")), groups.where(F.col("degree").isNull())
+
+
+def _propagate(
+    graph: _Graph, capacities: Sequence[int], rounds: int, store: Store
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The last nodes with their links ``at_home``, and the ``_merges`` that formed them.
+
+    It ends early only if no link is left, or if nothing has changed in either direction.
+    """
+    finished, history, idle_rounds = graph.nodes.limit(0), [], 0
     for number in range(rounds):
-        admitted = _admitted(store(_wishes(nodes, arcs, hubs, follow_seniors=number % 2 == 0)), capacities)
-        if admitted is None:
+        if idle_rounds == 2 or graph.nodes.isEmpty():
             break
-        moves = store(admitted)
-        moved = nodes.join(moves, "id", "left").withColumn("shard", F.coalesce("target", "shard"))
-        nodes = store(moved.select(*nodes.columns))
-        if (moves.agg(F.sum("gain")).first()[0] or 0) <= enough:
-            break
-    return nodes
+        earlier, graph = graph, _moved(graph, capacities, number % 2 == 0, store)
+        if graph is not earlier or not idle_rounds:
+            merges = _merges(graph, min(capacities), store)
+            if not merges.isEmpty():
+                graph, groups = _contracted(graph, merges, store)
+                finished, history = finished.unionByName(groups), [*history, merges]
+        idle_rounds = idle_rounds + 1 if graph is earlier else 0
+    linked = _ballots(graph).select(*graph.nodes.columns, "at_home")
+    return store(linked.unionByName(finished.withColumn("at_home", F.lit(0)))), history
+
+
+def _placements(groups: DataFrame, capacities: Sequence[int], task_rows: float) -> DataFrame:
+    """For each group its ``home``, if it fits there as a whole, and how its rows line up.
+
+    Those with the most links in their shard stay first, and then the heavy ones. The rows of a group
+    keep together by sharing one ``lot``. If they are more than ``task_rows``, they get a ``lane`` instead.
+    """
+    scales = {"ties": -F.ceil(F.log2(1 + F.col("at_home"))), "bulk": -F.ceil(F.log2("weight")), "size": F.col("rows")}
+    attached = groups.where((F.col("at_home") > 0) | (F.col("rows") > 1)).withColumns(scales)
+    fits = (F.col("weight_ahead") + F.col("weight") <= _for_shard(capacities, "shard")) | (F.col("rows_ahead") == 0)
+    return _queued(attached, ["shard"], ["ties", "bulk"]).select(
+        "id",
+        F.when(fits, F.col("shard")).alias("home"),
+        F.when(F.col("size") > task_rows, F.col("draw")).alias("lane"),
+        F.when(F.col("size") <= task_rows, F.col("draw")).alias("lot"),
+    )
+
+
+def _for_members(placements: DataFrame, history: Sequence[DataFrame], store: Store) -> DataFrame:
+    """Undo the contractions, the last first, so that every document has the placement of its group."""
+    for merges in reversed(history):
+        placements = store(placements)
+        inherited = join_around_hot_keys(merges, placements.withColumnRenamed("id", "anchor"), "anchor")
+        placements = placements.unionByName(inherited.drop("anchor"))
+    return store(placements)
 
 
-def _homed(rows: DataFrame, nodes: DataFrame, crowded: list, shards: int, store: Store) -> DataFrame:
-    """``rows`` with their ``home``: the shard of their node, or one beyond the last if they are unlinked.
+def _homed(rows: DataFrame, placements: DataFrame, crowded: list, shards: int, store: Store) -> DataFrame:
+    """``rows`` with their ``lane`` and ``home``: the shard of their group, or one beyond the last if they have none.
 
     The rows of a ``crowded`` id would share one draw and so one cell. They draw again by row number,
     and are stored so that every later pass and retry sees the same draws.
     """
-    homes = nodes.select("id", F.col("shard").alias("home"))
-    homed = join_around_hot_keys(rows, homes, "id", crowded, "left").fillna({"home": shards})
+    homed = join_around_hot_keys(rows, placements, "id", crowded, "left").fillna({"home": shards, "lane": 0})
+    homed = homed.withColumn("draw", F.coalesce("lot", "draw")).drop("lot")
     if not crowded:
         return homed
     own_draw = seeded_draw(SEED, "draw", F.monotonically_increasing_id())
@@ -198,7 +304,8 @@ def with_shards(
 
     ``links`` has pairs of ``doc_id`` and ``linked_id``; a repeated link counts again. Every shard's total
     ``size`` is within one document of the mean. Without a ``size``, row counts are at most one apart.
-    Balance comes first, so a group that is larger than a shard is split.
+    Balance comes first, so a group that is larger than a shard is split. A document is never split: one that
+    is larger than a shard overfills its own, and takes the room of neighbouring ones, which may stay empty.
 
     A null size counts as 1, as does one below 1. Rows that share a ``doc_id`` move together and each
     gets a slot. Rows without id are unlinked, and links to no document are ignored. If very many rows
@@ -213,10 +320,13 @@ def with_shards(
 
     with working_tables(docs.sparkSession) as store:
         sizes = store(rows.groupBy("id").agg(*_weight_and_rows(), F.min("draw").alias("draw")))
-        total = sizes.agg(F.sum("weight")).first()[0] or 0
+        total, count = (figure or 0 for figure in sizes.agg(F.sum("weight"), F.sum("rows")).first())
         capacities = [total * (shard + 1) // shards - total * shard // shards for shard in range(shards)]
-        nodes = _propagate(*_graph(sizes.drop("rows"), links, shards, store), capacities, rounds, store)
-        queued = materialize(_queued(_homed(rows, nodes, hot_keys(sizes, "id", "rows"), shards, store), ["home"]))
+        groups, history = _propagate(_first_graph(sizes, links, shards, store), capacities, rounds, store)
+        task_rows = max(count / shuffle_partitions(docs.sparkSession), MIN_HOT_ROWS)
+        placements = _for_members(_placements(groups, capacities, task_rows), history, store)
+        homed = _homed(rows, placements, hot_keys(sizes, "id", "rows"), shards, store)
+        queued = materialize(_queued(homed, ["home"], ["lane"]))
     return unwrap(_levelled(queued, capacities), {"shard": F.col("shard"), "slot": F.col("slot")})
 
 

@@ -1,6 +1,7 @@
 import random
 import re
 import zlib
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,35 @@ def test_propagation_cuts_far_fewer_links_than_hashing_and_counts_stay_even(spar
     assert cut_links(4) < 0.4 * cut_links(0)
 
 
+def test_small_groups_stay_whole_even_if_every_document_is_linked(spark):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "repeat(concat(id % 1200, ' '), int(id % 1200 % 7) + 9) AS text")
+    found = shard_manifest(docs, 24).toPandas()
+    assert (found.groupby("text_crc32").shard.nunique() > 1).sum() <= 23
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 24 and (sizes - sizes.mean()).abs().max() <= found["size"].max()
+    assert_slots_have_no_gaps(found)
+
+
+def test_a_small_graph_gets_its_best_cut(spark):
+    cliques = [pair for first in range(0, 16, 4) for pair in combinations(range(first, first + 4), 2)]
+    links = [*cliques, (3, 4), (7, 8), (11, 12), (15, 0)]
+
+    def cut(side):
+        return sum((a in side) != (b in side) for a, b in links)
+
+    found = with_shards(spark.range(16).toDF("doc_id"), table(spark, links, LINKS), 2).toPandas()
+    assert found.shard.sum() == 8
+    assert cut(set(found.doc_id[found.shard == 0])) == min(map(cut, combinations(range(16), 8)))
+
+
+def test_a_document_larger_than_a_shard_stays_whole(spark):
+    found = shard_manifest(documents(spark, ["x" * 5000, *(f"text {number}" for number in range(200))]), 8).toPandas()
+    sizes = found.groupby("shard")["size"].sum().reindex(range(8), fill_value=0)
+    assert len(found) == 201 and (sizes - sizes.mean()).abs().max() <= 5008
+    assert (sizes > sizes.mean() + 16).sum() == 1
+    assert_slots_have_no_gaps(found)
+
+
 def test_a_group_larger_than_a_shard_is_split_and_linked_as_a_star(spark):
     docs = spark.range(3000).selectExpr(
         "id AS doc_id", "IF(id % 3 = 0, -1, id) AS key", "IF(id % 3 = 0, 9, id % 20) AS n"
