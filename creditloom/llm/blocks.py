@@ -1,4 +1,4 @@
-"""Shuffle numeric records in compressed blocks, one row for each sender and receiver.
+"""Shuffle numeric records in compressed blocks, each of which is one row.
 
 A corpus has several n-gram records for every word. As rows of their own they would be many times
 larger than the text; in blocks they are smaller.
@@ -6,7 +6,7 @@ larger than the text; in blocks they are smaller.
 
 import io
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from creditloom.llm.arrays import run_offsets
+from creditloom.llm.arrays import offsets_of, ranges, run_offsets
 
-BLOCKS = "receiver bigint, sender bigint, kind string, content binary, figures array<double>"
+BLOCKS = "receiver bigint, sender bigint, kind string, content binary, figures array<double>, legs binary"
 _SCHEMA = pa.schema(
     {
         "receiver": pa.int64(),
@@ -24,6 +24,7 @@ _SCHEMA = pa.schema(
         "kind": pa.string(),
         "content": pa.binary(),
         "figures": pa.list_(pa.float64()),
+        "legs": pa.binary(),
     }
 )
 
@@ -40,13 +41,17 @@ Records = dict[str, np.ndarray]
 
 
 class Block(NamedTuple):
-    """One row: records in ``content``, or a few ``figures`` that are to be summed over all senders."""
+    """One row: records in ``content``, or a few ``figures`` that are to be summed over all senders.
+
+    A dealt block may be on its way through relays. Its ``legs`` say from whom and for whom its records are.
+    """
 
     receiver: int
     sender: int
     kind: str
     content: bytes | None = None
     figures: Sequence[float] | None = None
+    legs: bytes | None = None
 
 
 def block_columns(blocks: Iterable[Block]) -> dict[str, pa.Array]:
@@ -129,21 +134,47 @@ class Kind:
     def block(self, receiver: int, sender: int, records: Records) -> Block:
         return Block(receiver, sender, self.name, self.pack(records))
 
-    def deal(self, receivers: np.ndarray, sender: int, records: Records) -> Iterator[Block]:
-        """One block for each of the rising ``receivers``. Gathered replies are in the order of these records."""
-        edges = run_offsets(receivers).tolist()
-        for start, end in zip(edges, edges[1:]):
-            yield self.block(int(receivers[start]), sender, take(records, slice(start, end)))
+    def _bundles(self, legs: Records, records: Records, sender: int, span: int) -> Iterator[Block]:
+        """One block for each ``span`` of the rising receivers of ``legs``, addressed to this sender's relay for it."""
+        edges, spans = offsets_of(legs["size"]).tolist(), legs["receiver"] // span
+        for first, end in pairwise(run_offsets(spans).tolist()):
+            own = take(records, slice(edges[first], edges[end]))
+            block = self.block(int(spans[first]) * span + sender % span, sender, own)
+            yield block._replace(legs=_LEGS.pack(take(legs, slice(first, end))))
+
+    def deal(self, receivers: np.ndarray, sender: int, records: Records, span: int) -> Iterator[Block]:
+        """Send records to their rising ``receivers`` (see ``Route``). Received replies are in the same order."""
+        edges = run_offsets(receivers)
+        sizes = np.diff(edges)
+        legs = {"receiver": receivers[edges[:-1]].astype(np.int64), "sender": np.full_like(sizes, sender), "size": sizes}
+        return self._bundles(legs, records, sender, span)
+
+    def _sorted_legs(self, rows: pa.RecordBatch) -> tuple[Records, Records]:
+        """The legs and the records of the dealt blocks among ``rows``, by receiver and then by first sender."""
+        blocks = self.unopened(rows)
+        legs, records = _LEGS.unpack(*(own.legs for own in blocks)), self.unpack(*(own.content for own in blocks))
+        order = np.lexsort((legs["sender"], legs["receiver"]))
+        if (np.diff(order) > 0).all():
+            return legs, records
+        return take(legs, order), take(records, ranges(offsets_of(legs["size"])[order], legs["size"][order]))
+
+    def forward(self, rows: pa.RecordBatch, relay: int, span: int) -> Iterator[Block]:
+        """Pool the blocks that have reached a ``relay``, and deal them out over a narrower ``span``."""
+        return self._bundles(*self._sorted_legs(rows), relay, span)
+
+    def receive(self, rows: pa.RecordBatch) -> tuple[np.ndarray, Records]:
+        """The records that were dealt to one receiver, and the rising numbers of those who dealt them."""
+        legs, records = self._sorted_legs(rows)
+        return np.repeat(legs["sender"].astype(np.int32), legs["size"]), records
 
     def unopened(self, rows: pa.RecordBatch) -> list[Block]:
         """The blocks of this kind among one receiver's ``rows``, by rising sender."""
         own = rows.select(list(Block._fields)).filter(pc.equal(rows["kind"], self.name))
         return sorted((Block(**row) for row in own.to_pylist()), key=lambda block: block.sender)
 
-    def by_sender(self, rows: pa.RecordBatch) -> Iterator[tuple[int, Records]]:
-        """The sender and the records of each of those blocks."""
-        return ((block.sender, self.unpack(block.content)) for block in self.unopened(rows))
-
     def gather(self, rows: pa.RecordBatch) -> Records:
-        """The records of all those blocks."""
+        """The records of all those blocks, one block after the other."""
         return self.unpack(*(block.content for block in self.unopened(rows)))
+
+
+_LEGS = Kind("legs", numbers="receiver sender size")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import inverse
-from creditloom.llm.blocks import Kind
+from creditloom.llm.blocks import BLOCK_TABLE, Kind
+from creditloom.llm.numbering import stored_with_numbers
 from creditloom.llm.texts import as_bytes, fingerprints, sliced_batches, split_words
 from creditloom.llm.workers import ship_package
-from creditloom.sources.storage import materialize
 
 CHUNK_BYTES = 8 * 2**20
 # The fingerprint of the token that ends every document. It is also the context of a first word.
@@ -85,4 +85,4 @@ def chunk_corpus(docs: DataFrame, held_out: Column | None = None, chunk_bytes: i
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     rows = docs.select(F.col("doc_id").cast("bigint"), is_held_out.alias("held_out"), "text")
     chunks = rows.mapInArrow(lambda batches: map(_encode, sliced_batches(batches, chunk_bytes)), _CHUNKS)
-    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    return stored_with_numbers(chunks, "chunk", **BLOCK_TABLE)

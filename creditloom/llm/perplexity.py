@@ -4,6 +4,7 @@ Each chunk asks the model's shards for its distinct words and pairs, and scores
 replies. A chunk asks for the commonest pair just once, so no key is hot.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -25,11 +26,14 @@ from creditloom.llm.pitman_yor import (
     LanguageModel,
     Parameters,
     chunk_blocks,
-    exchange,
     pair_hashes,
+    to_word_shards,
 )
+from creditloom.llm.routing import FAN_OUT, Route, exchange
 from creditloom.sources.storage import materialize, shuffles_released
 
+MAX_CHUNKS_PER_SHARD = 4
+
 _WORD_QUESTIONS = Kind("word questions", "word")
 _WORD_ANSWERS = Kind("word answers", numbers="count", vectors="customers tables own_tables", width=SAMPLES)
 _PAIR_QUESTIONS = Kind("pair questions", numbers="key")
@@ -42,14 +46,14 @@ def _token_pairs(chunk: Chunk) -> np.ndarray:
     return pair_hashes(np.roll(words, 1), words)
 
 
-def _ask(shards: int, chunk: Chunk) -> Iterator[Block]:
-    words, pairs = np.sort(chunk.vocabulary), distinct(_token_pairs(chunk))
-    yield from _WORD_QUESTIONS.deal(shard_of(words, shards), chunk.number, {"word": words})
-    keys = place_in_shard(pairs, shards, PAIR_KEY_BITS)
-    yield from _PAIR_QUESTIONS.deal(shard_of(pairs, shards), chunk.number, {"key": keys})
+def _ask(route: Route, chunk: Chunk) -> Iterator[Block]:
+    yield from to_word_shards(_WORD_QUESTIONS, {"word": np.sort(chunk.vocabulary)}, chunk.number, route)
+    pairs = distinct(_token_pairs(chunk))
+    keys = place_in_shard(pairs, route.receivers, PAIR_KEY_BITS)
+    yield from _PAIR_QUESTIONS.deal(shard_of(pairs, route.receivers), chunk.number, {"key": keys}, route.spans[0])
 
 
-def _answer(shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
+def _answer(back: Route, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     """Reply with the model's figures in the order of the questions, and with zeros for what it lacks."""
     for questions, model, answers, key in (
         (_WORD_QUESTIONS, WORD_MODEL, _WORD_ANSWERS, "word"),
@@ -57,9 +61,10 @@ def _answer(shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     ):
         known = model.unpack(*(block.content for block in model.unopened(rows)), model.pack(model.zeros(1)))
         keys = known.pop(key)
-        for sender, asked in questions.by_sender(rows):
-            positions = np.searchsorted(keys[:-1], asked[key])
-            yield answers.block(sender, shard, take(known, np.where(keys[positions] == asked[key], positions, -1)))
+        senders, asked = questions.receive(rows)
+        positions = np.searchsorted(keys[:-1], asked[key])
+        found = take(known, np.where(keys[positions] == asked[key], positions, -1))
+        yield from answers.deal(senders, shard, found, back.spans[0])
 
 
 def _score_chunk(shards: int, tokens: int, samples: Sequence[Parameters], rows: pa.RecordBatch) -> dict:
@@ -68,7 +73,8 @@ def _score_chunk(shards: int, tokens: int, samples: Sequence[Parameters], rows:
     order = np.argsort(hashes)
     runs = run_offsets(hashes[order])
     context, word = (codes[order[runs[:-1]]] for codes in (chunk.contexts, chunk.codes))
-    words, pairs = take(_WORD_ANSWERS.gather(rows), inverse(np.argsort(chunk.vocabulary))), _PAIR_ANSWERS.gather(rows)
+    (_, words), (_, pairs) = _WORD_ANSWERS.receive(rows), _PAIR_ANSWERS.receive(rows)
+    words = take(words, inverse(np.argsort(chunk.vocabulary)))
 
     # Every token is followed by one other, so a word's count is also the customers of its restaurant.
     counts, probabilities = words["count"], np.zeros(len(word))
@@ -90,7 +96,7 @@ def _score_chunk(shards: int, tokens: int, samples: Sequence[Parameters], rows:
     }
 
 
-def score_documents(model: LanguageModel, chunks: DataFrame, passes: int = PASSES) -> DataFrame:
+def score_documents(model: LanguageModel, chunks: DataFrame, passes: int = PASSES, fan_out: int = FAN_OUT) -> DataFrame:
     """One row for each document of ``chunk_corpus``, which need not be the corpus that ``model`` learnt from.
 
     - ``score`` is the log10 probability of the text. Each token's probability is the mean over the samples.
@@ -98,15 +104,21 @@ def score_documents(model: LanguageModel, chunks: DataFrame, passes: int = PASSE
     - ``base_score`` is the score of an add-one unigram model, for comparison.
     - ``n_tokens`` includes the end token, and ``n_known`` counts the tokens that occur in training.
 
-    The chunks are taken in so many ``passes``, which divides the shuffle files that exist at one time.
+    The chunks are taken in at least so many ``passes``, which divides the shuffle files that exist at one time.
+    There are more if the corpus is far larger than the model's, so that a shard's questions stay bounded.
     """
+    count = chunks.count()
+    passes = max(passes, math.ceil(count / (MAX_CHUNKS_PER_SHARD * model.shards)))
+    route, back = Route(model.shards, fan_out), Route(math.ceil(count / passes), fan_out)
     score = partial(_score_chunk, model.shards, model.tokens, model.samples)
 
     def score_pass(number: int) -> DataFrame:
-        share = chunks.where(F.pmod(F.hash("chunk"), F.lit(passes)) == number)
-        replies = exchange(chunk_blocks(share, partial(_ask, model.shards)).union(model.blocks), _answer, model.shards)
+        share = chunks.where(F.col("chunk") % passes == number).withColumn("chunk", F.expr(f"chunk div {passes}"))
+        questions = route.relay(chunk_blocks(share, partial(_ask, route)), _WORD_QUESTIONS, _PAIR_QUESTIONS)
+        answers = exchange(questions.union(model.blocks), partial(_answer, back), model.shards)
+        replies = back.relay(answers, _WORD_ANSWERS, _PAIR_ANSWERS)
         together = replies.unionByName(share.withColumn("receiver", F.col("chunk")), allowMissingColumns=True)
-        return materialize(map_groups(together, "receiver", score, _SCORES))
+        return materialize(map_groups(together, "receiver", score, _SCORES, back.receivers))
 
     with shuffles_released(chunks.sparkSession):
         scores = reduce(DataFrame.union, map(score_pass, range(passes)))

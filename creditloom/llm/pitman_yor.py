@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import inverse, run_offsets, scramble, sums
 from creditloom.llm.blocks import BLOCKS, Block, Kind, Records, block_columns, place_in_shard, shard_of, take
 from creditloom.llm.chunks import Chunk, read_chunks
-from creditloom.llm.groups import map_groups
+from creditloom.llm.routing import FAN_OUT, Route, exchange
 from creditloom.llm.samples import SEED
 from creditloom.llm.seating import Level, Seating, restaurant_likelihoods, sample_level, table_likelihoods
 from creditloom.sources.storage import materialize, shuffles_released, working_tables
@@ -85,15 +85,6 @@ def pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(scramble(contexts) + words)
 
 
-def exchange(blocks: DataFrame, handle: Callable[[int, pa.RecordBatch], Iterator[Block]], shards: int) -> DataFrame:
-    """Deliver ``blocks`` to their shards, and return the blocks that ``handle`` makes of them there."""
-
-    def deliver(rows: pa.RecordBatch) -> dict:
-        return block_columns(handle(rows["receiver"][0].as_py(), rows))
-
-    return map_groups(blocks, "receiver", deliver, BLOCKS, shards)
-
-
 def chunk_blocks(chunks: DataFrame, make: Callable[[Chunk], Iterator[Block]]) -> DataFrame:
     """The blocks that ``make`` gives for each chunk."""
     return chunks.mapInArrow(
@@ -105,7 +96,13 @@ def _of_kinds(blocks: DataFrame, *kinds: Kind) -> DataFrame:
     return blocks.where(F.col("kind").isin([kind.name for kind in kinds]))
 
 
-def _count_pairs(shards: int, part: int, chunk: Chunk) -> Iterator[Block]:
+def to_word_shards(kind: Kind, records: Records, sender: int, route: Route) -> Iterator[Block]:
+    """Deal records that are sorted by ``word`` to the shards of their words."""
+    return kind.deal(shard_of(records["word"], route.receivers), sender, records, route.spans[0])
+
+
+def _count_pairs(route: Route, part: int, chunk: Chunk) -> Iterator[Block]:
+    shards = route.receivers
     codes = np.sort((chunk.contexts << 32 | chunk.codes)[np.repeat(~chunk.held_out, chunk.lengths)])
     runs = run_offsets(codes)
     codes = codes[runs[:-1]]
@@ -113,7 +110,7 @@ def _count_pairs(shards: int, part: int, chunk: Chunk) -> Iterator[Block]:
     homes = shard_of(pair_hashes(counts["context"], counts["word"]), shards)
     order = np.argsort(homes, kind="stable")
     order = order[slice(*np.searchsorted(homes[order], [shards * i // PASSES for i in (part, part + 1)]))]
-    return _COUNTS.deal(homes[order], chunk.number, take({**counts, "count": np.diff(runs)}, order))
+    return _COUNTS.deal(homes[order], chunk.number, take({**counts, "count": np.diff(runs)}, order), route.spans[0])
 
 
 def _with_menu(pairs: Records) -> tuple[np.ndarray, Records]:
@@ -134,9 +131,9 @@ def _report(menu: np.ndarray, dishes: Records, tables: np.ndarray | None) -> Rec
     return {"word": menu, "customers": customers, "own_tables": own_tables}
 
 
-def _open_contexts(shards: int, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
+def _open_contexts(route: Route, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     """Add up the counts and seat each pair at one table. Only a repeated pair can ever be seated otherwise."""
-    pairs = _COUNTS.gather(rows)
+    pairs, shards = _COUNTS.gather(rows), route.receivers
     hashes = pair_hashes(pairs["context"], pairs["word"])
     order = np.argsort(hashes)
     hashes = hashes[order]
@@ -146,22 +143,22 @@ def _open_contexts(shards: int, shard: int, rows: pa.RecordBatch) -> Iterator[Bl
 
     menu, dishes = _with_menu(pairs)
     totals = {**_report(menu, dishes, None), "count": _tally(dishes["word"], counts, len(menu))}
-    yield from _FIRST_TOTALS.deal(shard_of(menu, shards), shard, totals)
+    yield from to_word_shards(_FIRST_TOTALS, totals, shard, route)
 
     repeated = np.flatnonzero(counts > 1)
     menu, dishes = _with_menu(take(pairs, repeated))
     yield _MENU.block(shard, shard, {"word": menu})
     yield _DISHES.block(shard, shard, {**_DISHES.zeros(len(repeated)), **dishes, "tables": np.ones_like(repeated)})
     yield _TABLES.block(shard, shard, {"size": counts[repeated]})
-    yield from _CHANGES.deal(shard_of(menu, shards), shard, _report(menu, dishes, np.zeros(len(repeated))))
+    yield from to_word_shards(_CHANGES, _report(menu, dishes, np.zeros(len(repeated))), shard, route)
 
 
-def _publish_root(shard: int, rows: pa.RecordBatch, words: Records, sizes: np.ndarray) -> Iterator[Block]:
+def _publish_root(route: Route, shard: int, rows: pa.RecordBatch, words: Records, sizes: np.ndarray) -> Iterator[Block]:
     """Keep the word side's state, reply to every report of changes, and give this shard's share of the figures."""
     yield _WORDS.block(shard, shard, words)
     yield _ROOT_TABLES.block(shard, shard, {"size": sizes})
-    for sender, changes in _CHANGES.by_sender(rows):
-        yield _TOTALS.block(sender, shard, take(words, np.searchsorted(words["word"], changes["word"])))
+    senders, changes = _CHANGES.receive(rows)
+    yield from _TOTALS.deal(senders, shard, take(words, np.searchsorted(words["word"], changes["word"])), route.spans[0])
 
     totals = [len(words["word"]), words["customers"].sum(), words["tables"].sum()]
     contexts = restaurant_likelihoods(words["count"], words["own_tables"])
@@ -169,31 +166,31 @@ def _publish_root(shard: int, rows: pa.RecordBatch, words: Records, sizes: np.nd
     yield Block(shard, shard, _FIGURES, figures=np.concatenate([totals, contexts, table_likelihoods(sizes)], axis=None))
 
 
-def _open_root(shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
+def _open_root(route: Route, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     reports = _FIRST_TOTALS.gather(rows)
     vocabulary, positions = np.unique(reports.pop("word"), return_inverse=True)
     totals = {name: _tally(positions, amounts, len(vocabulary)) for name, amounts in reports.items()}
     words = {"word": vocabulary, "tables": np.ones(len(vocabulary), np.int64), **totals}
-    return _publish_root(shard, rows, words, words["customers"])
+    return _publish_root(route, shard, rows, words, words["customers"])
 
 
 class _Sweep(NamedTuple):
     """One sweep. ``sample`` is the number under which its result is kept, and negative during the burn-in."""
 
-    shards: int
+    route: Route
     parameters: Parameters
     sample: int
     seed: tuple[int, ...]
 
     def reseat_contexts(self, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
-        dishes, totals, level = _DISHES.gather(rows), _TOTALS.gather(rows), self.parameters.contexts
+        dishes, (_, totals), level = _DISHES.gather(rows), _TOTALS.receive(rows), self.parameters.contexts
         parent = self.parameters.root_probability(totals["customers"], totals["tables"])[dishes["word"]]
         opening = level.opening(totals["own_tables"][dishes["context"]], parent)
         seating = Seating(dishes["tables"], _TABLES.gather(rows)["size"])
         seating.sweep(opening, level.discount, np.random.default_rng([*self.seed, shard, 0]))
 
         changes = _report(_MENU.gather(rows)["word"], dishes, seating.tables - dishes["tables"])
-        yield from _CHANGES.deal(shard_of(changes["word"], self.shards), shard, changes)
+        yield from to_word_shards(_CHANGES, changes, shard, self.route)
         dishes["tables"] = seating.tables
         if self.sample >= 0:
             dishes["extra_tables"][self.sample] = seating.tables - 1
@@ -212,7 +209,7 @@ class _Sweep(NamedTuple):
         seating.sweep(opening, level.discount, rng)
         words["customers"], words["tables"] = seating.customers(), seating.tables
         words["own_tables"] += _tally(positions, changes["own_tables"], len(arrivals))
-        yield from _publish_root(shard, rows, words, seating.sizes)
+        yield from _publish_root(self.route, shard, rows, words, seating.sizes)
 
         if self.sample >= 0:
             history = _HISTORY.gather(rows) if self.sample else _HISTORY.zeros(len(arrivals))
@@ -223,8 +220,10 @@ class _Sweep(NamedTuple):
         yield from _TABLES.unopened(rows)
 
     def run(self, state: DataFrame, menus: DataFrame) -> DataFrame:
-        reseated = exchange(_of_kinds(state, _DISHES, _TABLES, _TOTALS).union(menus), self.reseat_contexts, self.shards)
-        return exchange(reseated.union(_of_kinds(state, _WORDS, _ROOT_TABLES, _HISTORY)), self.reseat_root, self.shards)
+        totals, shards = self.route.relay(_of_kinds(state, _TOTALS), _TOTALS), self.route.receivers
+        reseated = exchange(_of_kinds(state, _DISHES, _TABLES).union(totals).union(menus), self.reseat_contexts, shards)
+        word_side = _of_kinds(state, _WORDS, _ROOT_TABLES, _HISTORY)
+        return exchange(self.route.relay(reseated, _CHANGES).union(word_side), self.reseat_root, shards)
 
 
 def _finish(shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
@@ -248,23 +247,28 @@ def _sample_parameters(figures: np.ndarray, rng: np.random.Generator) -> Paramet
 
 
 def fit_language_model(
-    chunks: DataFrame, burn_in: int = BURN_IN, shard_tokens: int = SHARD_TOKENS, seed: int = SEED
+    chunks: DataFrame,
+    burn_in: int = BURN_IN,
+    shard_tokens: int = SHARD_TOKENS,
+    seed: int = SEED,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Learn from every document of ``chunk_corpus`` that is not held out. No word or pair is pruned.
 
     After ``burn_in`` sweeps, the seatings of ``SAMPLES`` more are kept. Discounts and strengths are
     sampled along with them. Each sweep is stored, and replaces the one before it. With nothing to
-    learn from, the model knows only the unknown word.
+    learn from, the model knows only the unknown word. ``fan_out`` (see ``Route``) does not change the model.
     """
     spark = chunks.sparkSession
     tokens = chunks.agg(F.sum("training_tokens")).first()[0] or 0
     shards = max(math.ceil(tokens / shard_tokens), 1)
+    route = Route(shards, fan_out)
     if not tokens:
         return LanguageModel(literal_table(spark, [], BLOCKS), 1, 0, [Parameters(Level(), Level(), 0, 0, 0)] * SAMPLES)
 
     def open_contexts(part: int) -> DataFrame:
-        counts = chunk_blocks(chunks, partial(_count_pairs, shards, part))
-        return exchange(counts, partial(_open_contexts, shards), shards)
+        counts = chunk_blocks(chunks, partial(_count_pairs, route, part))
+        return exchange(route.relay(counts, _COUNTS), partial(_open_contexts, route), shards)
 
     with shuffles_released(spark), working_tables(spark) as store, ExitStack() as newest:
 
@@ -274,7 +278,8 @@ def fit_language_model(
 
         store_briefly = newest.enter_context(working_tables(spark))
         opened = reduce(DataFrame.union, (store_briefly(open_contexts(part)) for part in range(PASSES)))
-        root = exchange(_of_kinds(opened, _FIRST_TOTALS, _CHANGES), _open_root, shards)
+        reports = route.relay(_of_kinds(opened, _FIRST_TOTALS, _CHANGES), _FIRST_TOTALS, _CHANGES)
+        root = exchange(reports, partial(_open_root, route), shards)
         state = store(root.union(_of_kinds(opened, _DISHES, _TABLES)))
         pairs, menus = store(_of_kinds(opened, _PAIRS)), store(_of_kinds(opened, _MENU))
         newest.close()
@@ -283,7 +288,7 @@ def fit_language_model(
         rng = np.random.default_rng(seed)
         chain = [_sample_parameters(_summed_figures(state), rng)._replace(contexts=Level(), root=Level())]
         for number in range(burn_in + SAMPLES):
-            state = replace_state(_Sweep(shards, chain[-1], number - burn_in, (seed, number)).run(state, menus))
+            state = replace_state(_Sweep(route, chain[-1], number - burn_in, (seed, number)).run(state, menus))
             chain.append(_sample_parameters(_summed_figures(state), rng))
         finished = exchange(pairs.union(_of_kinds(state, _DISHES, _WORDS, _HISTORY)), _finish, shards)
         return LanguageModel(materialize(finished), shards, tokens, chain[-SAMPLES:])

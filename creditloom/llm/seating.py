@@ -5,17 +5,20 @@ one of the dish's tables with weight (size - discount), or opens a new table wit
 weight, (strength + discount * tables in the restaurant) * the parent's probability of the word.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from creditloom.llm.arrays import inverse, offsets_of, owners, ranges, sums
+from creditloom.llm.arrays import inverse, offsets_of, ranges, sums
 
 TURNS = 8
-MOVES_PER_TURN = 2**16
 DISCOUNTS = np.linspace(0.05, 0.95, 19)
 STRENGTHS = 2.0 ** np.arange(-3, 15)
 
+# NumPy draws without replacement only from fewer than this. Beyond it, replacement makes no noticeable difference.
+_LARGEST_URN = 10**9
+
 
 class Level(NamedTuple):
     """The parameters that all restaurants on one level of the hierarchy share."""
@@ -39,6 +42,23 @@ class Level(NamedTuple):
         return weight / (self.strength + restaurant_customers)
 
 
+def _shared_out(numbers: np.ndarray, offsets: np.ndarray, weights: np.ndarray, draw: Callable) -> np.ndarray:
+    """Share out each dish's number among its tables, whose ``weights`` are given as running sums.
+
+    ``draw`` gets the weights of two halves of the tables and a number, and says how much of it goes to the first.
+    That is repeated down to single tables, so the cost follows the tables and not the customers.
+    """
+    shares, firsts, ends = np.zeros(offsets[-1], np.int64), offsets[:-1], offsets[1:]
+    while len(numbers):
+        shares[firsts] = numbers
+        undecided = np.flatnonzero((ends - firsts > 1) & (numbers > 0))
+        firsts, ends, numbers = firsts[undecided], ends[undecided], numbers[undecided]
+        middles = (firsts + ends) // 2
+        lower = draw(weights[middles] - weights[firsts], weights[ends] - weights[middles], numbers)
+        firsts, ends, numbers = map(np.concatenate, ([firsts, middles], [middles, ends], [lower, numbers - lower]))
+    return shares
+
+
 class Seating:
     """How many ``tables`` each dish has, and the ``sizes`` of all tables, dish after dish."""
 
@@ -53,38 +73,36 @@ class Seating:
         self.tables, self.sizes = tables, self.sizes[ranges(offsets_of(self.tables)[dishes], tables)]
 
     def remove(self, numbers: np.ndarray, rng: np.random.Generator) -> None:
-        """Send away ``numbers`` customers of each dish, and clear the empty tables.
+        """Send away ``numbers`` random customers of each dish, and clear the empty tables."""
 
-        Those who leave are evenly spaced along the tables from a random start, so all have the same chance.
-        """
-        offsets, seated = offsets_of(self.tables), offsets_of(self.sizes)
-        dish, before = owners(offsets), seated[offsets]
-        shares, starts = numbers / np.diff(before), rng.uniform(1e-6, 1 - 1e-6, len(numbers))
-        gone = ((seated[1:] - before[dish]) * shares[dish] + starts[dish]).astype(np.int64) + offsets_of(numbers)[dish]
-        sizes = self.sizes - np.diff(gone, prepend=0)
-        self.tables, self.sizes = self.tables - np.bincount(dish[sizes == 0], None, len(numbers)), sizes[sizes > 0]
+        def leaving(first: np.ndarray, second: np.ndarray, number: np.ndarray) -> np.ndarray:
+            small, large = first + second < _LARGEST_URN, first + second >= _LARGEST_URN
+            drawn = rng.hypergeometric(first * small, second * small, number * small)
+            drawn[large] = rng.binomial(number[large], first[large] / (first[large] + second[large]))
+            return drawn.clip(number - second, first)
+
+        offsets = offsets_of(self.tables)
+        sizes = self.sizes - _shared_out(numbers, offsets, offsets_of(self.sizes), leaving)
+        self.tables, self.sizes = sums(sizes > 0, offsets), sizes[sizes > 0]
 
     def add(self, numbers: np.ndarray, opening: np.ndarray | float, discount: float, rng: np.random.Generator) -> None:
-        """Seat ``numbers`` more customers of each dish. Most join its first table, which takes no search."""
-        offsets, arrivals = offsets_of(self.tables), offsets_of(numbers)
+        """Seat ``numbers`` more customers of each dish. They arrive together, as multinomial counts."""
+
+        def joining(first: np.ndarray, second: np.ndarray, number: np.ndarray) -> np.ndarray:
+            return rng.binomial(number, first / (first + second))
+
+        offsets = offsets_of(self.tables)
         weights = offsets_of(self.sizes) - discount * np.arange(len(self.sizes) + 1)
-        totals, firsts = np.diff(weights[offsets]) + opening, offsets[:-1]
-        draws = rng.random(arrivals[-1])
-        others = np.flatnonzero(draws >= np.repeat((self.sizes[firsts] - discount) / totals, numbers))
-
-        dish = np.searchsorted(arrivals, others, "right") - 1
-        chosen = np.searchsorted(weights, weights[firsts[dish]] + draws[others] * totals[dish], "right") - 1
-        opens = chosen >= offsets[dish + 1]
-        sizes = self.sizes + np.bincount(chosen[~opens], None, len(self.sizes))
-        sizes[firsts] += numbers - np.bincount(dish, None, len(numbers))
-        self.sizes = np.insert(sizes, offsets[dish[opens] + 1], 1)
-        self.tables = self.tables + np.bincount(dish[opens], None, len(numbers))
+        opened = rng.binomial(numbers, opening / (np.diff(weights[offsets]) + opening))
+        sizes = self.sizes + _shared_out(numbers - opened, offsets, weights, joining)
+        self.tables, self.sizes = self.tables + opened, np.insert(sizes, np.repeat(offsets[1:], opened), 1)
 
     def sweep(self, opening: np.ndarray | float, discount: float, rng: np.random.Generator) -> None:
         """A random-scan Gibbs sweep: as many removals and reseatings as a dish has customers, in ``TURNS`` turns.
 
         Up to ``TURNS`` customers move one at a time. In larger dishes a turn's customers move together,
-        at most ``MOVES_PER_TURN`` of them, and the opening weight shrinks like the tables that they left.
+        however many they are. The opening weight then shrinks with the customers who stay, though a little
+        less, to make up for the tables of two that can vanish in one turn but not open in one.
         Dishes are lined up by the turns they need, and are set aside as they finish.
         """
         customers = self.customers()
@@ -97,9 +115,10 @@ class Seating:
             finished.append((self.tables[:done], self.sizes[:tables]))
             self.tables, self.sizes = self.tables[done:], self.sizes[tables:]
             customers, opening = customers[done:], opening[done:]
-            moving = np.minimum((customers + (TURNS - 1 - turn)) // TURNS, MOVES_PER_TURN)
+            moving = (customers + (TURNS - 1 - turn)) // TURNS
             self.remove(moving, rng)
-            self.add(moving, opening * (customers - moving) / (customers - 1), discount, rng)
+            staying = (customers - moving) / (customers - 1)
+            self.add(moving, opening * (staying + (1 - staying) * (1 - discount) / 2), discount, rng)
         self.tables, self.sizes = map(np.concatenate, zip(*finished))
         self._select(inverse(order))
 

@@ -1,21 +1,24 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from creditloom.llm import queries
-from creditloom.llm.blocks import Kind
+from creditloom.llm.blocks import Kind, block_columns
 from creditloom.llm.chunks import BOUNDARY, chunk_corpus
 from creditloom.llm.perplexity import score_documents
-from creditloom.llm.pitman_yor import WORD_MODEL, Parameters, fit_language_model
+from creditloom.llm.pitman_yor import PAIR_MODEL, WORD_MODEL, Parameters, fit_language_model, pair_hashes
+from creditloom.llm.routing import FAN_OUT, Route
 from creditloom.llm.seating import Seating, restaurant_likelihoods, sample_level, table_likelihoods
 from tests import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, table
 
 END = " "
@@ -43,6 +46,47 @@ def test_blocks_come_back_exactly(rows):
     np.testing.assert_equal(twice, {name: np.tile(column, 2) for name, column in records.items()})
 
 
+def blocks_between(parties, fan_out):
+    """Let everybody send one record to everybody, check what arrives, and count the blocks on all hops."""
+    kind, everybody, spans = Kind("test", numbers="value"), np.arange(parties), Route(parties, fan_out).spans
+
+    def delivered(blocks):
+        mail = defaultdict(list)
+        for block in blocks:
+            mail[block.receiver].append(block)
+        return {receiver: pa.record_batch(block_columns(own)) for receiver, own in mail.items()}
+
+    dealt = (kind.deal(everybody, sender, {"value": everybody * parties + sender}, spans[0]) for sender in range(parties))
+    hops = [[block for blocks in dealt for block in blocks]]
+    for span in spans[1:]:
+        hops.append([block for relay, rows in delivered(hops[-1]).items() for block in kind.forward(rows, relay, span)])
+    arrived = delivered(hops[-1])
+    for receiver in everybody:
+        np.testing.assert_equal(kind.receive(arrived[receiver]), (everybody, {"value": receiver * parties + everybody}))
+    return sum(map(len, hops))
+
+
+def test_four_times_the_chunks_and_shards_take_about_four_times_the_blocks():
+    assert blocks_between(256, fan_out=32) < 5 * blocks_between(64, fan_out=32)
+    assert blocks_between(101, fan_out=3) <= 101 * 4 * len(Route(101, 3).spans)
+
+
+def test_a_dish_of_twenty_million_customers_is_reseated_in_full(monkeypatch):
+    seated, add = [], Seating.add
+    monkeypatch.setattr(Seating, "add", lambda self, numbers, *rest: seated.extend(numbers) or add(self, numbers, *rest))
+    seating = Seating(np.ones(1, int), np.array([20_000_000]))
+    seating.sweep(1000.0, 0.5, np.random.default_rng(1))
+    assert sum(seated) == seating.customers()[0] == 20_000_000
+    # About 900 tables open, and each outlives a later turn with a chance of at least 7/8.
+    assert 900 * (1 - (7 / 8) ** 8) < seating.tables[0] < 900
+
+
+def test_a_dish_may_have_billions_of_customers():
+    seating = Seating(np.array([2]), np.array([3 * 10**11, 10**11]))
+    seating.sweep(10.0, 0.5, np.random.default_rng(1))
+    assert seating.customers()[0] == 4 * 10**11 and seating.sizes[0] == pytest.approx(3e11, rel=1e-4)
+
+
 @pytest.mark.parametrize("customers", [2, 6, 40])
 def test_gibbs_sweeps_reach_the_exact_distribution_of_tables(customers):
     discount, opening, dishes = 0.6, 1.5, 4000
@@ -79,9 +123,9 @@ def walk(seed):
     return " ".join(CIRCLE[step % 12] for step in steps)
 
 
-def fit_on_walks(spark, partitions):
+def fit_on_walks(spark, partitions, fan_out=FAN_OUT):
     docs = documents(spark, [walk(seed) for seed in range(200)]).repartition(partitions)
-    return fit_language_model(chunk_corpus(docs, chunk_bytes=9000), burn_in=1, shard_tokens=3000)
+    return fit_language_model(chunk_corpus(docs, chunk_bytes=9000), burn_in=1, shard_tokens=3000, fan_out=fan_out)
 
 
 @pytest.fixture(scope="module")
@@ -117,8 +161,46 @@ def test_predictive_probabilities_sum_to_one(spark, model):
     assert (after_w0 / ends / (alone / ends)[0])[1:3] == pytest.approx([0.75, 0.25], abs=0.05)
 
 
-def test_the_model_does_not_depend_on_the_layout(spark, model):
-    assert_same_rows(*(fitted.blocks.drop("figures") for fitted in (fit_on_walks(spark, 3), model)))
+def test_the_model_depends_neither_on_the_layout_nor_on_relays(spark, model):
+    assert_same_rows(*(fitted.blocks.drop("figures") for fitted in (fit_on_walks(spark, 3, fan_out=2), model)))
+
+
+def scores_from_dictionaries(model, training_texts, texts):
+    """Counts the texts itself, and takes from ``model`` only the sampled parameters and numbers of tables."""
+
+    def pairs_of(text):
+        return list(pairwise([BOUNDARY, *(xxh3_64_intdigest(word.encode()) for word in words_of(text)), BOUNDARY]))
+
+    def stored(kind):
+        return kind.unpack(*(row.content for row in sorted(model.blocks.where(F.col("kind") == kind.name).collect())))
+
+    def predict(level, seating, dish, parent):
+        (customers, tables), (guests, all_tables) = seating.get(dish, (0, 0)), map(sum, zip((0, 0), *seating.values()))
+        opening = (level.strength + level.discount * all_tables) * parent
+        return (customers - level.discount * tables + opening) / (level.strength + guests)
+
+    counts = Counter(pair for text in training_texts for pair in pairs_of(text))
+    by_hash = sorted(counts, key=lambda pair: pair_hashes(*np.array(pair, np.uint64)[:, None])[0])
+    words, probabilities = stored(WORD_MODEL), defaultdict(list)
+    for sample, extra_tables, root_tables in zip(model.samples, stored(PAIR_MODEL)["extra_tables"], words["tables"]):
+        restaurants, at_root = defaultdict(dict), Counter()
+        for (context, word), extra in zip(by_hash, extra_tables.tolist(), strict=True):
+            restaurants[context][word] = counts[context, word], 1 + extra
+            at_root[word] += 1 + extra
+        root = {word: (at_root[word], tables) for word, tables in zip(words["word"].tolist(), root_tables.tolist())}
+        for context, word in {pair for text in texts for pair in pairs_of(text)}:
+            parent = predict(sample.root, root, word, 1 / (len(root) + 1))
+            probabilities[context, word].append(predict(sample.contexts, restaurants[context], word, parent))
+    return [sum(math.log10(np.mean(probabilities[pair])) for pair in pairs_of(text)) for text in texts]
+
+
+def test_scores_equal_those_from_plain_dictionaries_of_the_same_seating(spark):
+    texts = [prose(seed, seed % 90, vocabulary=400) for seed in range(150)]
+    chunks = chunk_corpus(documents(spark, texts).coalesce(1), F.col("doc_id") >= 120, chunk_bytes=8000)
+    model = fit_language_model(chunks, burn_in=0, shard_tokens=2000)
+    found = score_documents(model, chunks, passes=1, fan_out=2).toPandas().sort_values("doc_id")
+    assert model.shards > 2 and chunks.count() > 2
+    np.testing.assert_allclose(found.score, scores_from_dictionaries(model, texts[:120], texts), rtol=1e-10)
 
 
 @pytest.mark.parametrize(("rows", "held_out"), [(ODD_ROWS, "doc_id < 2"), (ODD_ROWS, "true"), ([], "false")])
