@@ -1,14 +1,18 @@
 """The in-memory part of the vector index: balanced centroids, and a graph on which to search them."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 
+from creditloom.llm.arrays import scramble
+
 NEAR_LINKS = 20
 FAR_LINKS = 4
 REFINEMENTS = 8
 
 _BLOCK_CELLS = 2**21
+_FLAGS_PER_CELL = 8
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -33,7 +37,10 @@ def _bisect(points: np.ndarray, clusters: int, rng: np.random.Generator) -> list
 
 
 def balanced_centroids(points: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
-    """At most ``clusters`` distinct centroids: even splits, refined by k-means in which full clusters cost more."""
+    """At most ``clusters`` distinct centroids: even splits, refined by k-means in which full clusters cost more.
+
+    They come in the order of the splits, so those that follow each other tend to be near each other.
+    """
     centroids, prices = np.array(_bisect(points, clusters, rng)), np.zeros(clusters)
     for _ in range(REFINEMENTS):
         offsets = (centroids**2).sum(axis=1) + prices
@@ -44,26 +51,33 @@ def balanced_centroids(points: np.ndarray, clusters: int, rng: np.random.Generat
         centroids[sizes > 0] = totals[sizes > 0] / sizes[sizes > 0, None]
         spread = ((points - centroids[nearest]) ** 2).sum(axis=1).mean()
         prices += 0.01 * spread * np.log((sizes + 1) / (sizes.mean() + 1))
-    return np.unique(centroids, axis=0)
+    return centroids[np.sort(np.unique(centroids, axis=0, return_index=True)[1])]
+
+
+def centroid_links(centroids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Link each of some centroids to its nearest ones, to a few by lot, and to its successor, so all can be reached."""
+    count, links = len(centroids), []
+    for some in _blocks(len(numbers), count):
+        distances, own = squared_distances(centroids[numbers[some]], centroids), numbers[some, None]
+        by_lot = scramble((own * FAR_LINKS + np.arange(1, FAR_LINKS)).astype(np.uint64)) % count
+        np.put_along_axis(distances, np.hstack([(own + 1) % count, by_lot.astype(np.int64)]), -1, axis=1)
+        np.put_along_axis(distances, own, np.inf, axis=1)
+        degree = min(NEAR_LINKS + FAR_LINKS, count)
+        links.append(distances.argpartition(degree - 1, axis=1)[:, :degree].astype(np.int32))
+    return np.vstack(links)
 
 
 class CentroidGraph:
-    """Each centroid links to its nearest ones, to a few at random, and to its successor, so all can be reached."""
-
-    def __init__(self, centroids: np.ndarray, rng: np.random.Generator):
-        count, links = len(centroids), []
-        for some in _blocks(count, count):
-            distances, own = squared_distances(centroids[some], centroids), np.arange(count)[some, None]
-            far = np.hstack([(own + 1) % count, rng.integers(count, size=(len(own), FAR_LINKS - 1))])
-            np.put_along_axis(distances, far, -1, axis=1)
-            np.put_along_axis(distances, own, np.inf, axis=1)
-            links.append(distances.argsort(axis=1)[:, : NEAR_LINKS + FAR_LINKS].astype(np.int32))
-        self.centroids, self._links = centroids, np.vstack(links)
-        self._entries = rng.permutation(count)[: self._links.shape[1]]
+    """Centroids with their ``centroid_links``, which are computed here unless they are given."""
+
+    def __init__(self, centroids: np.ndarray, rng: np.random.Generator, links: np.ndarray | None = None):
+        self.centroids = centroids
+        self._links = centroid_links(centroids, np.arange(len(centroids))) if links is None else links
+        self._entries = rng.permutation(len(centroids))[: max(self._links.shape[1], math.isqrt(len(centroids)))]
 
     def search(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest centroids found for each point, nearest first, and their squared distances."""
-        cells = max(len(self.centroids), self._links.shape[1] * points.shape[1])
+        cells = max(len(self.centroids) // _FLAGS_PER_CELL, len(self._entries) * points.shape[1], beam)
         found = [self._walk(points[some], min(beam, len(self.centroids))) for some in _blocks(len(points), cells)]
         return tuple(map(np.vstack, zip(*found)))
 

@@ -1,17 +1,15 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists.
 
-Centroids are fitted on a bounded sample and searched through an in-memory graph. Every vector is
-posted to its nearest centroid and, if it lies near a boundary, to a few more. A query reads the lists
-whose centroids are within a ratio of its distance to the nearest one, and that ratio is calibrated
-against brute force.
+A query reads the lists whose centroids are within a ratio of its distance to the nearest one. That ratio and
+the level of replication are calibrated together against brute force, for the fewest postings scored.
 
-Vectors are rows with a ``vec_id`` and an ``embedding``. For routing, they get one more coordinate that
-makes their lengths equal, so that a larger inner product is a smaller distance.
+Neighbouring lists are packed into shelves. A query travels once to each shelf on which it reads anything, and
+its best of all lists there are merged before they are shuffled.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,112 +18,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant
-from creditloom.llm.arrays import offsets_of, owners, run_offsets
-from creditloom.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from creditloom.llm.arrays import offsets_of, owners, run_offsets, sums
+from creditloom.llm.centroids import CentroidGraph, squared_distances
 from creditloom.llm.groups import map_groups
 from creditloom.llm.samples import SEED, bounded_sample, seeded_draw
-from creditloom.llm.workers import ship_package
+from creditloom.llm.vector_index import (
+    BEAM,
+    REPLICA_RATIOS,
+    VectorIndex,
+    as_matrix,
+    build_index,
+    distance_ratios,
+    usable_vectors,
+)
 from creditloom.scale import shuffle_partitions
 from creditloom.sources.storage import materialize
 from creditloom.sources.tables import literal_table
 
-SAMPLE_VALUES = 2**21
-LIST_VECTORS = 256
-MAX_REPLICAS = 4
-REPLICA_RATIO = 1.1
-PAGE_ROWS = 1024
+PAGE_ROWS = 512
+PAGES_PER_SHELF = 8
 TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 256
 
-_BEAM = 16
-_SAMPLE_PER_LIST = 4
 _ROUTED_ROWS = 1024
-# Keeps the ratio finite for a point that lies on a centroid.
-_LEAST_DISTANCE = 1e-6
 _CANDIDATES = "query_id bigint, ids array<bigint>, scores array<double>"
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+class Pruning(NamedTuple):
+    """The distance ``ratio`` that chooses lists, the ``level`` of replication, and the ``recall`` of a sample."""
 
-
-def _lifted(vectors: np.ndarray, max_norm: float) -> np.ndarray:
-    scaled = vectors / max_norm
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
-
-
-def _directions(queries: np.ndarray) -> np.ndarray:
-    return np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
-
-
-def _ratios(distances: np.ndarray) -> np.ndarray:
-    return (distances + _LEAST_DISTANCE) / (distances.min(axis=1, keepdims=True) + _LEAST_DISTANCE)
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    measured = vectors.select(F.col("vec_id").cast("bigint"), "embedding", norm.alias("norm"))
-    return measured.where(F.col("vec_id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < math.inf))
-
-
-class VectorIndex(NamedTuple):
-    """``postings`` has every vector with its ``lists``, the nearest first. ``graph`` is ``None`` if there are none."""
-
-    postings: DataFrame
-    graph: CentroidGraph | None
-    list_sizes: np.ndarray
-    home_sizes: np.ndarray
+    ratio: float = 1.0
+    level: int = 0
+    recall: float = 1.0
 
 
 class Search(NamedTuple):
-    """The ``neighbours`` found, the ``ratio`` that chose the lists, and the ``recall`` of the calibration queries."""
+    """The ``neighbours`` found, and the postings that a query scored on average as a share of all vectors."""
 
     neighbours: DataFrame
-    ratio: float
-    recall: float
-
-
-def _rows_by_list(rows: DataFrame, lists: int) -> np.ndarray:
-    """For each list, the rows that name it at all and those that name it first."""
-    named = rows.select(F.posexplode("lists").alias("place", "list"))
-    counts = np.zeros((lists, 2), np.int64)
-    for number, *figures in named.groupBy("list").agg(F.count("*"), F.count_if(F.col("place") == 0)).collect():
-        counts[number] = figures
-    return counts.T
-
+    pruning: Pruning
+    scored_share: float
 
-def build_index(vectors: DataFrame, sample_values: int = SAMPLE_VALUES, seed: int = SEED) -> VectorIndex:
-    """Post every vector. The centroids are fitted on a sample of at most ``sample_values`` components in all.
 
-    A row takes no part if its id is null, or if its vector is null, zero, has a null or non-finite
-    component, or differs from the most common length. Other columns are ignored.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    usable = _usable(vectors)
-    shapes = usable.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("rows"), F.max("norm"))
-    shape = shapes.orderBy(F.desc("rows"), "width").first()
-    if shape is None:
-        return VectorIndex(usable, None, np.zeros(0), np.zeros(0))
-    width, rows, max_norm = shape
-    usable = usable.where(F.size("embedding") == width).drop("norm")
-
-    rng = np.random.default_rng(seed)
-    sample = bounded_sample(usable, max(sample_values // width, 1), seeded_draw(seed, "vec_id", "embedding"), rows)
-    points = _lifted(_matrix(sample.toArrow()["embedding"].combine_chunks()), max_norm)
-    lists = min(max(math.isqrt(rows), rows // LIST_VECTORS), math.ceil(len(points) / _SAMPLE_PER_LIST))
-    graph = CentroidGraph(balanced_centroids(points, lists, rng), rng)
-    shared = spark.sparkContext.broadcast(graph)
-
-    @F.arrow_udf("array<int>")
-    def nearest_lists(embeddings: pa.Array) -> pa.Array:
-        found, distances = shared.value.search(_lifted(_matrix(embeddings), max_norm), _BEAM)
-        is_near = (_ratios(distances) <= REPLICA_RATIO) & (np.arange(found.shape[1]) < MAX_REPLICAS)
-        return pa.ListArray.from_arrays(offsets_of(is_near.sum(axis=1)), found[is_near].astype(np.int32))
-
-    postings = materialize(usable.withColumn("lists", nearest_lists("embedding")))
-    return VectorIndex(postings, graph, *_rows_by_list(postings, len(graph.centroids)))
+def _directions(queries: np.ndarray) -> np.ndarray:
+    return np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
 
 
 class _Router(NamedTuple):
@@ -139,11 +76,11 @@ class _Router(NamedTuple):
         The beam is doubled until its last centroid is pruned, so it never limits the choice.
         """
         points, chosen = _directions(queries), [None] * len(queries)
-        pending, beam = np.arange(len(queries)), _BEAM
+        pending, beam = np.arange(len(queries)), BEAM
         while len(pending):
             found, distances = self.graph.search(points[pending], beam)
             sizes = self.home_sizes[found]
-            selected = (_ratios(distances) <= ratio) | (sizes.cumsum(axis=1) - sizes <= self.k)
+            selected = (distance_ratios(distances) <= ratio) | (sizes.cumsum(axis=1) - sizes <= self.k)
             for query, numbers, is_selected in zip(pending, found, selected):
                 chosen[query] = numbers[is_selected].astype(np.int32)
             pending, beam = pending[selected[:, -1] & (beam < len(self.home_sizes))], 2 * beam
@@ -161,17 +98,29 @@ def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     return query_ids[order], ranks[ranks <= k], ids[order], scores[order]
 
 
+def _products(queries: pa.RecordBatch, page: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of each query with the postings of the ``lists`` that it reads; minus infinity elsewhere."""
+    products, posted = np.full((len(left), len(right)), -np.inf), page["lists"].flatten().to_numpy()
+    read, readers = queries["lists"].flatten().to_numpy(), owners(offsets_of(queries["lists"].value_lengths()))
+    for number in np.intersect1d(read, posted):
+        asking, members = readers[read == number], np.flatnonzero(posted == number)
+        products[np.ix_(asking, members)] = left[asking] @ right[members].T
+    return products
+
+
 def _score_page(queries: pa.RecordBatch, page: pa.RecordBatch, k: int) -> dict:
     """Each query's best of a page. A matrix product shortlists them, and sums in a fixed order score them.
 
-    So a vector gets the very same score in every list, and equal vectors tie.
+    So a vector gets the very same score in every list, and equal vectors tie. Without ``lists``, all is read.
     """
     if not len(queries) or not len(page):
         return {"query_id": [], "ids": [], "scores": []}
     query_ids, ids = queries["vec_id"].to_numpy(), page["vec_id"].to_numpy()
-    left, right = _matrix(queries["embedding"]), _matrix(page["embedding"])
-    products = np.where(query_ids[:, None] == ids, -np.inf, left @ right.T)
-    wanted = min(k + len(ids) - len(set(ids.tolist())), len(ids))
+    left, right = as_matrix(queries["embedding"]), as_matrix(page["embedding"])
+    products = _products(queries, page, left, right) if "lists" in page.schema.names else left @ right.T
+    products[query_ids[:, None] == ids] = -np.inf
+    # So many postings hold k different ids, even if they are the most repeated ones.
+    wanted = np.sort(np.unique(ids, return_counts=True)[1])[-k:].sum()
     slack = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
     floors = np.partition(products, -wanted, axis=1)[:, -wanted] - slack
     asking, found = np.nonzero((products >= floors[:, None]) & (products > -np.inf))
@@ -208,40 +157,71 @@ def _exact_neighbours(vectors: DataFrame, queries: pa.RecordBatch, k: int) -> Da
     """Brute force for a bounded set of queries, against all rows page by page."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (batch[i : i + 4 * PAGE_ROWS] for batch in batches for i in range(0, len(batch), 4 * PAGE_ROWS))
+        rows = PAGES_PER_SHELF * PAGE_ROWS
+        pages = (batch[i : i + rows] for batch in batches for i in range(0, len(batch), rows))
         return (pa.record_batch(_score_page(queries, page, k)) for page in pages)
 
     return _merged(vectors.select("vec_id", "embedding").mapInArrow(scan, _CANDIDATES), k)
 
 
-def _calibrate(postings: DataFrame, router: _Router, sample: pa.RecordBatch, target: float) -> tuple[float, float]:
-    """The smallest ratio at which the ``sample`` finds ``target`` of its true neighbours, and that recall."""
-    truth = F.broadcast(_exact_neighbours(postings, sample, router.k))
-    homes = postings.join(truth, "vec_id").groupBy("query_id", "vec_id").agg(F.min("lists").alias("lists")).collect()
+def _calibrate(index: VectorIndex, router: _Router, sample: pa.RecordBatch, target: float) -> Pruning:
+    """The cheapest pruning with which the ``sample`` finds ``target`` of its true neighbours."""
+    truth = index.postings.join(F.broadcast(_exact_neighbours(index.postings, sample, router.k)), "vec_id")
+    homes = truth.groupBy("query_id", "vec_id").agg(F.min("places").alias("places")).collect()
     if not homes:
-        return 1.0, 1.0
-    queries, positions = _matrix(sample["embedding"]), {key: i for i, key in enumerate(sample["vec_id"].to_pylist())}
-    ratios = _ratios(squared_distances(_directions(queries), router.graph.centroids))
-    needed = np.sort([ratios[positions[home.query_id], home.lists].min() for home in homes])
-    for ratio in (*np.quantile(needed, np.linspace(target, 1, 5), method="higher") * (1 + 1e-9), math.inf):
-        chosen = [set(lists.tolist()) for lists in router.lists(queries, ratio)]
-        recall = np.mean([not chosen[positions[home.query_id]].isdisjoint(home.lists) for home in homes])
+        return Pruning()
+    queries, positions = as_matrix(sample["embedding"]), {key: i for i, key in enumerate(sample["vec_id"].to_pylist())}
+    asking, lists, levels = np.array([(positions[home.query_id], *place) for home in homes for place in home.places]).T
+    firsts = offsets_of([len(home.places) for home in homes])[:-1]
+
+    def ratios() -> Iterator[np.ndarray]:
+        return (distance_ratios(squared_distances(q[None], router.graph.centroids))[0] for q in _directions(queries))
+
+    needed = np.full((len(REPLICA_RATIOS), len(lists)), np.inf)
+    for query, own in enumerate(ratios()):
+        needed[levels[asking == query], asking == query] = own[lists[asking == query]]
+    needed = np.minimum.reduceat(np.minimum.accumulate(needed), firsts, axis=1)
+    steps = np.quantile(needed, np.linspace(target, 1, 9), axis=1, method="higher") * (1 + 1e-9)
+    level = int(sum((index.list_sizes * (own <= steps[0, :, None])).sum(axis=1) for own in ratios()).argmin())
+
+    for ratio in (*steps[:, level], math.inf):
+        chosen = [set(own.tolist()) for own in router.lists(queries, ratio)]
+        is_read = np.array([number in chosen[query] for query, number in zip(asking, lists)]) & (levels <= level)
+        recall = np.logical_or.reduceat(is_read, firsts).mean()
         if recall >= target:
             break
-    return float(ratio), float(recall)
+    return Pruning(float(ratio), level, float(recall))
+
+
+def _for_number(values: np.ndarray, number: Column | str) -> Column:
+    return F.get(constant(values.tolist(), "array<int>"), number)
+
 
+def _visits(queries: DataFrame, router: _Router, ratio: float, shelves: np.ndarray, sizes: np.ndarray) -> DataFrame:
+    """Each query with every ``shelf`` on which it reads some ``lists``, and the ``postings`` in those."""
+    shared = queries.sparkSession.sparkContext.broadcast((router, shelves, sizes))
 
-def _in_cells(rows: DataFrame, is_query: bool, own_rows: np.ndarray, other_rows: np.ndarray) -> DataFrame:
-    """Cut each list's rows into pages, and send each page to meet every page of the other side."""
+    @F.arrow_udf("array<struct<shelf int, lists array<int>, postings bigint>>")
+    def visits(embeddings: pa.Array) -> pa.Array:
+        router, shelves, sizes = shared.value
+        blocks = (as_matrix(embeddings[i : i + _ROUTED_ROWS]) for i in range(0, len(embeddings), _ROUTED_ROWS))
+        chosen = [np.sort(lists) for block in blocks for lists in router.lists(block, ratio)]
+        lists, offsets = np.concatenate(chosen), offsets_of(list(map(len, chosen)))
+        edges = run_offsets(owners(offsets), shelves[lists])
+        columns = shelves[lists[edges[:-1]]], pa.ListArray.from_arrays(edges, lists), sums(sizes[lists], edges)
+        by_shelf = pa.StructArray.from_arrays(columns, ["shelf", "lists", "postings"])
+        return pa.ListArray.from_arrays(np.searchsorted(edges, offsets), by_shelf)
 
-    def pages(sizes: np.ndarray) -> Column:
-        return F.get(constant((-(-sizes // PAGE_ROWS)).tolist(), "array<int>"), "list")
+    return materialize(queries.withColumn("visits", visits("embedding")).select(*queries.columns, F.inline_outer("visits")))
 
-    listed = rows.select("vec_id", "embedding", F.explode("lists").alias("list")).where(pages(other_rows) > 0)
-    paired = listed.withColumn("other", F.explode(F.sequence(F.lit(0), pages(other_rows) - 1)))
-    own, other = F.pmod(F.hash("vec_id", "list"), pages(own_rows)), F.col("other")
-    cell = F.xxhash64("list", *((own, other) if is_query else (other, own)))
-    return paired.select(cell.alias("cell"), F.lit(is_query).alias("is_query"), "vec_id", "embedding")
+
+def _in_cells(rows: DataFrame, is_query: bool, own_pages: np.ndarray, other_pages: np.ndarray) -> DataFrame:
+    """Cut each shelf's rows into pages, and send each page to meet every page of the other side."""
+    others = _for_number(other_pages, "shelf")
+    paired = rows.where(others > 0).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+    own, other = F.pmod(F.hash("vec_id", "shelf"), _for_number(own_pages, "shelf")), F.col("other")
+    cell = F.xxhash64("shelf", *((own, other) if is_query else (other, own)))
+    return paired.select(cell.alias("cell"), F.lit(is_query).alias("is_query"), "vec_id", "embedding", "lists")
 
 
 def search(
@@ -252,30 +232,50 @@ def search(
     A query never finds its own id. It gets all other vectors if there are no more than ``k``, and ties go
     to the smaller id. At most ``CALIBRATION_QUERIES`` queries are also answered by brute force.
 
-    Queries that ``build_index`` would leave out get no rows. Rows that share an id are one query or one
-    neighbour, with the best score of their vectors. Either side may be empty.
+    Only ``usable_vectors`` get rows, and one of another length than those in the index is an error. Rows that
+    share an id are one query or one neighbour, with the best score of their vectors. Either side may be empty.
     """
-    spark = queries.sparkSession
-    width = 0 if index.graph is None else index.graph.centroids.shape[1] - 1
-    queries = materialize(_usable(queries).where(F.size("embedding") == width).drop("norm"))
-    sample = bounded_sample(queries, CALIBRATION_QUERIES, seeded_draw(seed, "embedding", "vec_id")).toArrow()
-    if not len(sample):
-        return Search(literal_table(spark, [], _NEIGHBOURS), 1.0, 1.0)
+    queries = materialize(usable_vectors(queries).drop("norm"))
+    by_length = dict(queries.groupBy(F.size("embedding")).count().collect())
+    if index.graph is None or not by_length:
+        return Search(literal_table(queries.sparkSession, [], _NEIGHBOURS), Pruning(), 0.0)
+    width = index.graph.centroids.shape[1] - 1
+    if by_length.keys() != {width}:
+        raise ValueError(f"The index has vectors of {width} components, but the queries have {sorted(by_length)}.")
+    sample = bounded_sample(queries, CALIBRATION_QUERIES, seeded_draw(seed, "embedding", "vec_id"), by_length[width])
     router = _Router(index.graph, index.home_sizes, k)
-    ratio, recall = _calibrate(index.postings, router, sample.combine_chunks().to_batches()[0], target_recall)
-    shared = spark.sparkContext.broadcast(router)
+    pruning = _calibrate(index, router, sample.toArrow().combine_chunks().to_batches()[0], target_recall)
 
-    @F.arrow_udf("array<int>")
-    def lists_to_read(embeddings: pa.Array) -> pa.Array:
-        blocks = (_matrix(embeddings[i : i + _ROUTED_ROWS]) for i in range(0, len(embeddings), _ROUTED_ROWS))
-        return pa.array([lists for block in blocks for lists in shared.value.lists(block, ratio)], pa.list_(pa.int32()))
+    sizes, shelf_rows = index.list_sizes[pruning.level], PAGES_PER_SHELF * PAGE_ROWS
+    shelves = np.unique(offsets_of(sizes)[:-1] // shelf_rows, return_inverse=True)[1].astype(np.int32)
+    visits = _visits(queries, router, pruning.ratio, shelves, sizes)
+    readers, scored = np.zeros((2, shelves[-1] + 1), np.int64)
+    for shelf, *figures in visits.groupBy("shelf").agg(F.count("*"), F.sum("postings")).collect():
+        readers[shelf], scored[shelf] = figures
 
     def score_cell(rows: pa.RecordBatch) -> dict:
         is_query = rows["is_query"].to_numpy(zero_copy_only=False)
         return _score_page(rows.filter(is_query), rows.filter(~is_query), k)
 
-    probes = materialize(queries.withColumn("lists", lists_to_read("embedding")))
-    readers = _rows_by_list(probes, len(index.list_sizes))[0]
-    vectors = _in_cells(index.postings, False, index.list_sizes, readers)
-    cells = vectors.union(_in_cells(probes, True, readers, index.list_sizes))
-    return Search(_merged(map_groups(cells, "cell", score_cell, _CANDIDATES), k), ratio, recall)
+    posted = index.postings.select("vec_id", "embedding", F.inline("places")).where(F.col("level") <= pruning.level)
+    posted = posted.withColumns({"shelf": _for_number(shelves, "list"), "lists": F.array("list")})
+    pages = np.maximum(np.rint(np.bincount(shelves, sizes) / shelf_rows), 1).astype(int), -(-readers // PAGE_ROWS)
+    cells = _in_cells(posted, False, *pages).union(_in_cells(visits, True, *reversed(pages)))
+    neighbours = _merged(map_groups(cells, "cell", score_cell, _CANDIDATES), k)
+    return Search(neighbours, pruning, float(scored.sum() / by_length[width] / index.home_sizes.sum()))
+
+
+def find_neighbours(vectors: DataFrame, queries: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
+    """Index and ``search`` in one call, with the columns ``sample_recall`` and ``scored_share`` added.
+
+    Vectors of different lengths have no inner product, so each length that the queries have gets its own index.
+    """
+
+    def of_length(width: int) -> DataFrame:
+        fits = F.size("embedding") == width
+        found = search(build_index(vectors.where(fits)), queries.where(fits), k, target_recall)
+        figures = {"sample_recall": F.lit(found.pruning.recall), "scored_share": F.lit(found.scored_share)}
+        return found.neighbours.withColumns(figures)
+
+    lengths = [width for (width,) in usable_vectors(queries).select(F.size("embedding")).distinct().collect()]
+    return reduce(DataFrame.union, map(of_length, lengths or [0]))

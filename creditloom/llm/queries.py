@@ -12,7 +12,7 @@ from creditloom.llm.importance import HashedNgrams, fit_importance, with_draw, w
 from creditloom.llm.minhash import MinHash
 from creditloom.llm.mixing import cycling_weights, with_mix_copies
 from creditloom.llm.near_duplicates import near_duplicate_groups
-from creditloom.llm.neighbours import build_index, search
+from creditloom.llm.neighbours import find_neighbours
 from creditloom.llm.perplexity import score_documents
 from creditloom.llm.pieces import with_decoded_text, with_piece_ids
 from creditloom.llm.pitman_yor import fit_language_model
@@ -127,10 +127,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest embeddings of every twentieth one, and the recall measured against brute force."""
+    """The nearest embeddings of every twentieth one, with the recall of a sample and the share of vectors scored."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    found = search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
-    return found.neighbours.withColumn("sample_recall", F.lit(found.recall))
+    return find_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

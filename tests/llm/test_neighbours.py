@@ -4,12 +4,14 @@ from pyspark.sql import functions as F
 
 from creditloom.llm import neighbours, queries
 from creditloom.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from creditloom.llm.neighbours import build_index, search
+from creditloom.llm.neighbours import find_neighbours, search
+from creditloom.llm.vector_index import build_index, chosen_replicas
 from tests import brute_force
 from tests.llm.corpus import with_clashing_columns
 from tests.support import NAN, table
 
 VECTORS = "vec_id bigint, embedding array<float>"
+NEIGHBOURS = "query_id", "rank", "vec_id", "score"
 
 
 def assert_near_brute_force(found, ids, vectors, k):
@@ -34,7 +36,7 @@ def test_centroids_are_balanced_and_the_graph_finds_the_nearest():
     assert sorted(graph.search(points[:1], 1000)[0][0]) == list(range(150))
 
 
-def test_unequal_lengths_and_a_hot_vector(spark, monkeypatch):
+def test_unequal_norms_and_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PAGE_ROWS", 40)
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(30, 12))[rng.integers(30, size=3000)] + rng.normal(0, 0.3, size=(3000, 12))
@@ -42,19 +44,48 @@ def test_unequal_lengths_and_a_hot_vector(spark, monkeypatch):
     vectors[::3] = vectors[0]
     rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
     index = build_index(rows, sample_values=12_000)
-    assert index.postings.count() == index.home_sizes.sum() == 3000 < index.list_sizes.sum()
+    assert index.postings.count() == index.home_sizes.sum() == 3000 < index.list_sizes[0].sum()
 
     found = search(index, rows.where(F.col("vec_id") % 20 == 0), 10)
-    assert found.recall >= neighbours.TARGET_RECALL
+    assert found.pruning.recall >= neighbours.TARGET_RECALL
     assert_near_brute_force(found.neighbours.toPandas(), np.arange(3000), vectors, 10)
 
 
+def test_a_replica_needs_a_centroid_in_a_new_direction():
+    centroids, point = np.array([[1, 0], [1, 0.1], [-1.01, 0], [0, 2]]), np.zeros((1, 2))
+    chosen = chosen_replicas(centroids, np.arange(4)[None], squared_distances(point, centroids))
+    assert chosen.tolist() == [[True, False, True, False]]
+
+
+def test_full_lists_are_split_and_under_a_tenth_of_clustered_vectors_is_scored(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(100, 32))[rng.integers(100, size=10_000)] + rng.normal(0, 0.4, size=(10_000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = build_index(rows, sample_values=40 * 32)
+    assert 80 <= len(index.home_sizes) <= 120 and index.home_sizes.sum() == 10_000
+
+    found = search(index, rows.where(F.col("vec_id") % 20 == 0), 10)
+    assert found.scored_share < 0.1
+    assert_near_brute_force(found.neighbours.toPandas(), np.arange(10_000), vectors, 10)
+
+
+def test_each_length_is_searched_apart_and_never_left_out_silently(spark):
+    rows = table(spark, enumerate([[1.0, 0.0], [2.0, 0.0], [3.0, 0.0], [1.0, 1.0, 1.0], [2.0, 2.0, 2.0]]), VECTORS)
+    found = find_neighbours(rows, rows.where("vec_id IN (0, 3)"), 1).select(*NEIGHBOURS)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 3.0), (3, 1, 4, 6.0)]
+    with pytest.raises(ValueError, match="of 2 and of 3 components"):
+        build_index(rows)
+    with pytest.raises(ValueError, match="the queries have"):
+        search(build_index(rows.where("vec_id < 3")), rows, 1)
+
+
 def test_odd_vectors_ties_and_repeated_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
     usable = [(0, [1.0, 0.0]), (9, [2.0, 5.0]), (8, [2.0, -5.0]), (8, [2.0, -5.0]), (7, [-1.0, 0.0]), (7, [0.5, 0.0])]
     rows = table(spark, [*enumerate(unusable, start=100), (None, [9.0, 9.0]), *usable], VECTORS)
     rows = with_clashing_columns(rows, "lists", "norm", "score")
-    found = search(build_index(rows), rows.where("vec_id = 0 OR vec_id >= 100"), 20).neighbours
+    found = find_neighbours(rows, rows.where("vec_id = 0 OR vec_id >= 100"), 20).select(*NEIGHBOURS)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 8, 2.0), (0, 2, 9, 2.0), (0, 3, 7, 0.5)]
 
 
@@ -69,3 +100,4 @@ def test_the_query_reaches_its_recall(spark, data_dir):
     rows = brute_force.load(data_dir, "embeddings")
     found = queries.nearest_neighbours(spark, data_dir).toPandas()
     assert_near_brute_force(found, rows.vec_id.to_numpy(), np.stack(rows.embedding), 20)
+    assert found.scored_share.max() < 1
