@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.llm.numbering import numbered_in_order
 from creditloom.llm.rows import unwrap, wrap
 from creditloom.llm.samples import DRAWS, SEED, seeded_draw
 from creditloom.llm.workers import ship_package
@@ -144,7 +145,10 @@ def _where_quota_ends(counts: DataFrame, order: str) -> DataFrame:
 
 
 def _with_extra(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add ``extra``: whether a row's draw is within its stratum's cut. Repeated rows on the cut are counted off."""
+    """Add ``extra``: whether a row's draw is within its stratum's cut.
+
+    Repeated rows on the cut are counted off, over as many tasks as they need.
+    """
     is_shared = F.col("wanted") < F.col("count")
     strata, shared_cuts = cuts.agg(F.count("*"), F.count_if(is_shared)).first()
     rows = rows.join(broadcast_if_small(cuts, strata * _CUT_ROW_BYTES), "stratum", "left")
@@ -152,8 +156,11 @@ def _with_extra(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     if not shared_cuts:
         return decided
     is_tied = F.col("draw").eqNullSafe(F.col("cut")) & is_shared
-    place = F.row_number().over(Window.partitionBy("stratum").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return decided.where(~is_tied).union(rows.where(is_tied).withColumn("extra", place <= F.col("wanted")))
+    tied = numbered_in_order(rows.where(is_tied), "place", F.col("stratum"), F.xxhash64(F.col("row").cast("string")))
+    firsts = tied.groupBy("stratum").agg(F.min("place").alias("first_place"))
+    counted = tied.join(broadcast_if_small(firsts, shared_cuts * _CUT_ROW_BYTES), "stratum")
+    counted = counted.withColumn("extra", F.col("place") - F.col("first_place") < F.col("wanted"))
+    return decided.where(~is_tied).union(counted.select(decided.columns))
 
 
 def with_mix_copies(

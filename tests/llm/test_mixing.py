@@ -54,7 +54,9 @@ def test_a_hot_source_length_and_repeated_row_still_meet_their_budgets_in_any_la
     def mix(rows, seed=1):
         return with_mix_copies(rows, size, {"hot": 1, None: 2, "same": 1}, 0.8, 2, seed)
 
-    mixed = mix(docs).toPandas().eval("taken = copies * size").groupby("source", dropna=False)
+    first = mix(docs)
+    assert "Window" not in first._jdf.queryExecution().executedPlan().toString()
+    mixed = first.toPandas().eval("taken = copies * size").groupby("source", dropna=False)
     assert ((mixed.taken.sum() - mixed.target.first()).abs() <= [5, 5, 0.5]).all()
     assert mixed.copies.agg(set).tolist() == [{1, 2}, {1, 2}, {0, 1}]
     expected = in_order(zip(mixed.obj.doc_id, mixed.obj.copies))
