@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from creditloom.llm.warc_format import capture_records, parse_records
 from creditloom.llm.workers import create_task_file, open_stream, ship_package
-from creditloom.scale import broadcast_if_small, hot_keys, join_around_hot_keys, shuffle_partitions
+from creditloom.scale import broadcast_if_small, hot_keys, join_around_hot_keys, join_lookup, shuffle_partitions
 from creditloom.sources.storage import exists, full_uri, materialize, working_tables
 
 MIN_REVISIT_BYTES = 100
+ROW_RECORDS = 10_000
 ARCHIVE_BYTES = 2**30
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -76,7 +77,8 @@ def write_archives(
 
     A null ``html`` is an empty payload and a null ``url`` is ``about:blank``; what a URL may not hold is
     percent-encoded. A page without id is always a response that nothing revisits. A repeated row is
-    written again, with the same record ids. Other columns are ignored, and no pages give no archives.
+    written again, with the same record ids. A payload of any length is one record, even if it alone exceeds
+    ``archive_bytes``. Other columns are ignored, and no pages give no archives.
     """
     spark = pages.sparkSession
     if exists(spark, folder):
@@ -144,13 +146,16 @@ def _links(records: DataFrame, source: str, target: str) -> DataFrame:
     return records.select(F.col("record_id").alias(source), F.explode("concurrent_to").alias(target))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, row_records: int = ROW_RECORDS) -> DataFrame:
     """One row per response, revisit or resource: its ``response`` and its lists of ``requests`` and ``metadata``.
 
     Crawlers differ in which record names the other, so a link in either direction counts. Requests
     and metadata that reach no capture are not lost: they form a row whose ``response`` is null, under
     the id they name, or else their own. A repeated request or metadata record is listed once, and a
     repeated response gives a row each time. Records of other types belong to no capture.
+
+    If more than ``row_records`` requests and metadata name one capture, they are spread over rows of about
+    that many, which are told apart by ``part``. The response is in part 0, like that of any other capture.
     """
     records = materialize(records.where(F.col("record_type").isin(*CAPTURE_TYPES, *COMPANION_TYPES)))
     captures = records.where(F.col("record_type").isin(*CAPTURE_TYPES))
@@ -168,9 +173,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(F.col("record_type") == record_type, F.col("record"))))
 
     lists = {"requests": listed("request"), "metadata": listed("metadata")}
-    gathered = linked.distinct().groupBy("capture_id").agg(*(column.alias(name) for name, column in lists.items()))
+    sizes = linked.groupBy("capture_id").agg(F.count_distinct(F.xxhash64("record")).alias("count"))
+    crowded = sizes.where(F.col("count") > row_records)
+    part = F.pmod(F.xxhash64("record"), F.ceil(F.coalesce("count", F.lit(1)) / row_records)).cast("int")
+    parted = join_lookup(linked, materialize(crowded), "capture_id", "left").select(*linked.columns, part.alias("part"))
+    gathered = parted.distinct().groupBy("capture_id", "part").agg(*(lists[name].alias(name) for name in lists))
     responses = captures.select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
-    return responses.join(gathered, "capture_id", "full").withColumns(
+    return responses.withColumn("part", F.lit(0)).join(gathered, ["capture_id", "part"], "full").withColumns(
         {name: F.coalesce(name, F.array()) for name in lists}
     )
 
