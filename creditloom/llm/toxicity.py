@@ -2,14 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import constant
 from creditloom.llm.rows import unwrap, wrap
 from creditloom.llm.samples import SEED, bounded_sample, seeded_draw
 from creditloom.llm.shingles import shingle_sets
 from creditloom.llm.texts import sliced_batches, text_function
 from creditloom.llm.window_classifier import WindowClassifier, train_classifier
+from creditloom.sources.storage import working_tables
 
 THRESHOLD = 0.5
 SAMPLE_DOCUMENTS = 2000
@@ -29,11 +31,15 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, documents: int, text_by
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = sample.groupBy("doc_id", toxic).agg(F.max(text).alias("text"))
-    # The shortest go first, so that one giant text cannot use up the allowance.
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy(toxic).orderBy(F.octet_length("text"), draw))
-    within_bounds = sample.withColumn("so_far", so_far).where(F.col("so_far") <= text_bytes)
-    return within_bounds.select(draw.alias("draw"), "text", toxic).toArrow().sort_by("draw")
+    with working_tables(docs.sparkSession) as store:
+        sample = store(sample.groupBy(draw.alias("draw"), toxic).agg(F.max(text).alias("text")))
+        room, skipped = dict.fromkeys(_LABELS, text_bytes), []
+        for own_draw, label, size in sorted(sample.select("draw", toxic, F.octet_length("text")).collect()):
+            if size > room[label]:
+                skipped.append(own_draw)
+            else:
+                room[label] -= size
+        return sample.where(~F.array_contains(constant(skipped, "array<bigint>"), F.col("draw"))).toArrow().sort_by("draw")
 
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:
@@ -56,7 +62,8 @@ def fit_toxicity(
 ) -> WindowClassifier:
     """Train on the texts for which ``labels`` has a ``doc_id`` and a 0 or 1 in ``toxic``.
 
-    Of each label, at most ``sample_documents`` whole texts and ``sample_bytes`` of text are used.
+    Of each label, at most ``sample_documents`` whole texts and ``sample_bytes`` of text are used. They are
+    taken in seeded order, and only one that no longer fits is skipped. Of near copies, the first is learnt from.
     Null labels and labels without a document are ignored. If the sample has both labels for an id,
     1 holds. With only one label, that is every text's score, and with none it is 0.
     """

@@ -1,13 +1,17 @@
 import random
+import string
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from creditloom.llm import queries, recurrent, toxicity
+from creditloom.llm.arrays import scramble
+from creditloom.llm.texts import fingerprints
 from creditloom.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
-from creditloom.llm.window_classifier import WINDOW_STRIDE, WINDOW_WORDS, Windows, train_classifier
+from creditloom.llm.window_classifier import GRAM_BYTES, WINDOW_STRIDE, WINDOW_WORDS, Windows, train_classifier
 from tests import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of, with_clashing_columns
 from tests.support import table
@@ -58,6 +62,39 @@ def test_windows_overlap_and_cover_every_word(words):
     assert (codes[WINDOW_STRIDE:, :-1] == codes[: WINDOW_WORDS - WINDOW_STRIDE, 1:]).all()
 
 
+def logit_by_plain_loops(weights, inputs):
+    """One window, word by word and one direction after the other."""
+
+    def states(direction, words):
+        state = np.zeros(weights["recurrent"].shape[2])
+        for word in words:
+            seen = np.split(weights["input"][direction] @ word + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-seen[gate] - recalled[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(seen[2] + reset * recalled[2])
+            yield state
+
+    both = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])
+    return np.average(both @ weights["output"], weights=np.exp(both @ weights["attention"])) + weights["output_bias"][0]
+
+
+def input_by_plain_loops(model, word):
+    marked = f" {word.lower().strip(string.punctuation)} ".encode()
+    grams = [marked[i : i + size] for size in GRAM_BYTES for i in range(len(marked) - size + 1)]
+    hashes = np.array([reduce(lambda total, byte: (total * 257 + byte) % 2**64, gram) for gram in grams], np.uint64)
+    rows = model.vocabulary.look_up(np.append(scramble(hashes), fingerprints([marked])))
+    return model.embeddings[rows[rows > 0] - 1].sum(axis=0)
+
+
+def test_a_text_scores_as_its_highest_window_in_a_network_of_plain_loops(model):
+    texts = ["Grozzle!", prose(1, 32), prose(2, 33), rude(3), f"{prose(4, 200)} grozzled", f"GROZZLE, {prose(5, 56)}"]
+    for text, score in zip(texts, model.score(pa.array(texts))):
+        inputs = [input_by_plain_loops(model, word) for word in text.split()]
+        starts = range(0, max(len(inputs) - WINDOW_WORDS, 0) + WINDOW_STRIDE, WINDOW_STRIDE)
+        highest = max(logit_by_plain_loops(model.weights, inputs[start : start + WINDOW_WORDS]) for start in starts)
+        assert score == pytest.approx(1 / (1 + np.exp(-highest)), rel=1e-4)
+
+
 def test_the_network_learns_what_word_order_means():
     def texts(seeds):
         phrases = "never grozzle", "grozzle never"
@@ -97,6 +134,14 @@ def test_the_training_sample_is_bounded(spark, monkeypatch, documents_each, byte
     assert fit_toxicity(rows, rows, documents_each, bytes_each) == (expected, expected // 2)
 
 
+def test_long_texts_are_learnt_from_but_one_beyond_the_bound_blocks_nothing(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train_classifier", lambda texts, labels, seed: list(map(len, texts.to_pylist())))
+    text = "lpad(string(id), element_at(array(10, 200, 9000), int(id % 3) + 1), 'x') AS text"
+    rows = spark.range(900).selectExpr("id AS doc_id", text, "1 AS toxic")
+    sizes = fit_toxicity(rows, rows, sample_bytes=3000)
+    assert sum(sizes) == 3000 and sizes.count(200) >= 10
+
+
 def test_the_query_is_accurate_on_documents_it_never_learnt_from(spark, data_dir):
     found = queries.toxicity_scores(spark, data_dir).toPandas()
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in found.doc_id]
