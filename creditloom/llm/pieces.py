@@ -5,12 +5,13 @@ distinct word of a slice once, and a bounded cache in each worker keeps the freq
 """
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import bounded_slices, offsets_of
@@ -30,6 +31,18 @@ def _word_cache(model: bytes) -> PieceCache[bytes]:
     return PieceCache(BacktrackingEncoder(PieceModel.parse(model)), packed_ids)
 
 
+def _encoding(spark: SparkSession, model_path: str) -> Callable[[pa.Array], pa.Array]:
+    content = TokenizerFile.read(model_path).content
+    PieceModel.parse(content)
+    model = spark.sparkContext.broadcast(content)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, offsets = cached_ids(_word_cache(model.value), split_before_spaces(texts))
+        return pa.ListArray.from_arrays(offsets, ids)
+
+    return encode
+
+
 def with_piece_ids(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``ids``, the encoding of the whole ``text`` without begin or end ids.
 
@@ -38,15 +51,7 @@ def with_piece_ids(docs: DataFrame, model_path: str) -> DataFrame:
     text's length, also if it has no spaces. Repeated rows each get their ids, other columns pass through
     unless they are called ``ids``, and the table may be empty.
     """
-    content = TokenizerFile.read(model_path).content
-    PieceModel.parse(content)
-    model = docs.sparkSession.sparkContext.broadcast(content)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = cached_ids(_word_cache(model.value), split_before_spaces(texts))
-        return pa.ListArray.from_arrays(offsets, ids)
-
-    ids = evaluated_once(text_function(encode, "array<int>")("text"))
+    ids = evaluated_once(text_function(_encoding(docs.sparkSession, model_path), "array<int>")("text"))
     return unwrap(wrap(docs, ids=ids), {"ids": F.col("ids")})
 
 
@@ -58,7 +63,8 @@ def _as_text(content: bytes) -> str:
 
 
 class _Decoder:
-    def __init__(self, model: PieceModel):
+    def __init__(self, model_path: str):
+        model = PieceModel.parse(TokenizerFile.read(model_path).content)
         self._surfaces, self._unknown_id = pa.array(model.surfaces, pa.large_binary()), model.unknown_id
         self._is_control = np.array([not surface for surface in model.surfaces])
         self._starts_word = np.zeros(len(model.surfaces), bool)
@@ -94,7 +100,7 @@ def with_decoded_text(encoded: DataFrame, model_path: str) -> DataFrame:
     """
     spark = encoded.sparkSession
     ship_package(spark)
-    decoder = spark.sparkContext.broadcast(_Decoder(PieceModel.parse(TokenizerFile.read(model_path).content)))
+    decoder = spark.sparkContext.broadcast(_Decoder(model_path))
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
@@ -102,3 +108,16 @@ def with_decoded_text(encoded: DataFrame, model_path: str) -> DataFrame:
         return pa.concat_arrays([decoder.value.decode(lists[part]) for part in parts])
 
     return unwrap(wrap(encoded, decoded=decode("ids")), {"decoded": F.col("decoded")})
+
+
+def with_round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """``with_piece_ids`` and then ``with_decoded_text``, in one Python worker for each task instead of two."""
+    spark = docs.sparkSession
+    encode, decoder = _encoding(spark, model_path), spark.sparkContext.broadcast(_Decoder(model_path))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.value.decode(ids)], ["ids", "decoded"])
+
+    both = text_function(there_and_back, "struct<ids array<int>, decoded string>")("text")
+    return unwrap(wrap(docs, both=both), {"ids": F.col("both.ids"), "decoded": F.col("both.decoded")})

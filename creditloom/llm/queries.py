@@ -14,7 +14,7 @@ from creditloom.llm.mixing import cycling_weights, with_mix_copies
 from creditloom.llm.near_duplicates import near_duplicate_groups
 from creditloom.llm.neighbours import find_neighbours
 from creditloom.llm.perplexity import score_documents
-from creditloom.llm.pieces import with_decoded_text, with_piece_ids
+from creditloom.llm.pieces import with_round_trip
 from creditloom.llm.pitman_yor import fit_language_model
 from creditloom.llm.sharding import shard_manifest
 from creditloom.llm.texts import word_count
@@ -170,7 +170,7 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of SentencePiece ids of every document, with digests of the ids and of the text they decode to."""
     docs, model = read_corpus_table(spark, data_dir, "documents"), _tokenizer_path(PIECE_MODEL)
-    return with_decoded_text(with_piece_ids(docs, model), model).select(
+    return with_round_trip(docs, model).select(
         "doc_id",
         _length("ids").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -94,4 +94,4 @@ def test_the_query_digests_what_the_library_gives_and_encodes_once(spark, data_d
     docs, found = brute_force.load(data_dir, "documents"), queries.piece_round_trip(spark, data_dir)
     assert rows_of(found, *found.columns) == in_order((row.doc_id, *digests(row.text)) for row in docs.itertuples())
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("evaluate(") == 1 and "Exchange" not in plan
+    assert plan.count("evaluate(") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
