@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from creditloom.concurrency import map_concurrently, run_concurrently
 from creditloom.operators import activity, distributions, profiling
-from creditloom.operators.columns import numeric_columns
+from creditloom.operators.columns import REPEATS, numeric_columns, stack_numbers
 from creditloom.operators.correlation import correlation_matrix
-from creditloom.operators.quantiles import Quantiles
+from creditloom.operators.quantiles import Quantiles, stacked_quantiles
 from creditloom.schema import CATEGORY_COLUMNS, CUSTOMER_KEY, GROUP_ID_COLUMNS, MONEY_COLUMNS
 from creditloom.sources.storage import materialize, new_scratch_folder
 from creditloom.sources.tables import Source, open_transactions, write_table
@@ -34,20 +34,31 @@ def profile_transactions(spark: SparkSession, transactions: Source, output: str)
     counts, patterns = run_concurrently(
         spark, lambda: _stored_value_counts(table), lambda: materialize(profiling.missing_patterns(table))
     )
-    values = materialize(profiling.describe_values(counts, table.columns))
-    rows = patterns.agg(F.sum("row_count")).first()[0] or 0
+    values, rows = run_concurrently(
+        spark,
+        lambda: materialize(profiling.describe_values(counts, table.columns)),
+        lambda: patterns.agg(F.sum("row_count")).first()[0] or 0,
+    )
     column = {
         name: profiling.counted_column(counts, table.schema[name], rows - present)
         for name, present in values.select("column_name", "value_count").collect()
     }
-    found = map_concurrently(spark, lambda name: distributions.quartiles_of(column[name], [name]), numeric)
-    quartiles, levels = dict(zip(numeric, found)), materialize(activity.activity_levels(column[CUSTOMER_KEY]))
+
+    def stack(names: Sequence[str]) -> DataFrame:
+        stacked = (stack_numbers(column[name], [name], [F.col(REPEATS).alias("rows")]) for name in names)
+        return reduce(DataFrame.union, (own.withColumn("slot", F.lit(slot)) for slot, own in enumerate(stacked)))
+
+    quartiles, levels = run_concurrently(
+        spark,
+        lambda: stacked_quantiles(stack, dict.fromkeys(numeric, 4)),
+        lambda: materialize(activity.activity_levels(column[CUSTOMER_KEY])),
+    )
 
     def counts_of(names: Sequence[str]) -> DataFrame:
         return counts.where(F.col("column_name").isin(*names))
 
     def for_each(names: Sequence[str], report: Callable[[DataFrame, Quantiles], DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, (report(column[name], quartiles[name]) for name in names))
+        return reduce(DataFrame.union, (report(column[name], {name: quartiles[name]}) for name in names))
 
     reports: dict[str, Callable[[], DataFrame]] = {
         "column_profile": lambda: profiling.column_profile(

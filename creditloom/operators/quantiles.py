@@ -8,8 +8,9 @@ every further one handles thousands of times more distinct values.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from fractions import Fraction
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from creditloom.scale import for_sketching
 # For each column its quantiles at the levels 0, 1/parts, ..., 1; none for a column without values.
 Quantiles = dict[str, list[float]]
 QuantileMethod = Callable[[DataFrame, Sequence[str], int], Quantiles]
+Series = TypeVar("Series", bound=Hashable)
 
 SKETCH_ACCURACY = 10_000
 
@@ -29,18 +31,45 @@ SUBCELLS = 4096
 SMALL_CELL_ROWS = 16_384
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], parts: int | Mapping[str, int]) -> Quantiles:
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], parts: int | Mapping[str, int], interpolate: bool = True
+) -> Quantiles:
     """Linearly interpolated quantiles that cut each column into ``parts``, ignoring null and NaN.
 
     Positions are exact fractions, so the 0.7 quantile of 0..90 is 63 and not 62.99999999999999.
+    Without ``interpolate`` they are rounded down, so that every quantile is one of the values.
     """
     parts_of = {name: parts if isinstance(parts, int) else parts[name] for name in columns}
-    positions: dict[str, list[Fraction]] = {name: [] for name in columns}
-    sorted_values: dict[str, dict[int, float]] = {name: {} for name in columns}
+    return stacked_quantiles(lambda names: stack_numbers(df, names, [repeats(df).alias("rows")]), parts_of, interpolate)
+
+
+def grouped_quantiles(df: DataFrame, group: str, groups: int, columns: Sequence[str], parts: int) -> list[Quantiles]:
+    """``exact_quantiles`` within each ``group``, which numbers a few ``groups`` from 0. All of them share each pass."""
+    series = [(number, name) for number in range(groups) for name in columns]
+
+    def stack(wanted: Sequence[tuple[int, str]]) -> DataFrame:
+        slots = {key: slot for slot, key in enumerate(wanted)}
+        slot = F.get(constant(list(map(slots.get, series)), "array<int>"), F.col(group) * len(columns) + F.col("slot"))
+        return stack_numbers(df, columns, [group, repeats(df).alias("rows")]).withColumn("slot", slot).dropna("any")
+
+    found = stacked_quantiles(stack, dict.fromkeys(series, parts))
+    return [{name: found[number, name] for name in columns} for number in range(groups)]
+
 
-    pending, open_cells = list(columns), {}
+def stacked_quantiles(
+    stack: Callable[[Sequence[Series]], DataFrame], parts_of: Mapping[Series, int], interpolate: bool = True
+) -> dict[Series, list[float]]:
+    """The search behind ``exact_quantiles``, for any series of values.
+
+    ``stack`` gives the ``value`` and the ``rows`` of those that a pass needs, with their place among them as ``slot``.
+    """
+    positions: dict[Series, list[Fraction]] = {name: [] for name in parts_of}
+    sorted_values: dict[Series, dict[int, float]] = {name: {} for name in parts_of}
+
+    pending, open_cells = list(parts_of), {}
     while pending:
-        cells = _subdivided_cells(df, open_cells) if open_cells else _coarse_cells(df, pending)
+        values = stack(pending).where(F.col("value").isNotNull())
+        cells = _subdivided_cells(values, open_cells) if open_cells else _coarse_cells(values)
         open_cells = {}
         for cell in _cells_at_quantiles(cells, [parts_of[name] for name in pending]):
             name = pending[cell.slot]
@@ -48,7 +77,10 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], parts: int | Mapping[
             if not _read_cell(cell, positions[name], sorted_values[name]):
                 open_cells.setdefault(name, []).append(cell)
         pending = list(open_cells)
-    return {name: [_interpolate(sorted_values[name], at) for at in positions[name]] for name in columns}
+    return {
+        name: [_interpolate(sorted_values[name], at if interpolate else at - at % 1) for at in positions[name]]
+        for name in parts_of
+    }
 
 
 def approximate_quantiles(
@@ -87,19 +119,15 @@ def _read_cell(cell: Row, positions: Sequence[Fraction], sorted_values: dict[int
     return wanted <= sorted_values.keys()
 
 
-def _present_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return stack_numbers(df, columns, [repeats(df).alias("rows")]).where(F.col("value").isNotNull())
-
-
-def _coarse_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _coarse_cells(values: DataFrame) -> DataFrame:
     """Cells under 1% wide at any magnitude: each value cut to its leading bits (Veltkamp's splitting)."""
     value = F.greatest(F.lit(-1e290), F.least(F.lit(1e290), F.col("value")))
     stretched = value * (2.0 ** (53 - COARSE_BITS) + 1)
     cell = stretched - (stretched - value)
-    return _present_values(df, columns).withColumns({"span": F.lit(0), "cell": cell})
+    return values.withColumns({"span": F.lit(0), "cell": cell})
 
 
-def _subdivided_cells(df: DataFrame, open_cells: Mapping[str, Sequence[Row]]) -> DataFrame:
+def _subdivided_cells(values: DataFrame, open_cells: Mapping[Series, Sequence[Row]]) -> DataFrame:
     """Split each open cell evenly, or into single values once it is small. The gaps stay one cell each."""
 
     def per_cell(measure: Callable[[Row], float]) -> Column:
@@ -110,7 +138,6 @@ def _subdivided_cells(df: DataFrame, open_cells: Mapping[str, Sequence[Row]]) ->
 
     value = F.col("value")
     most_cells = max(map(len, open_cells.values()))
-    values = _present_values(df, list(open_cells))
     values = with_edges_below(values, "span", value, per_cell(lambda cell: cell.high), most_cells)
     low, width = F.get(per_cell(lambda cell: cell.low), "span"), F.get(per_cell(subcell_width), "span")
     subcell = F.coalesce(F.rint(F.try_divide(value - low, width)), value)
