@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.models.preprocessing import FeatureList
 from creditloom.models.stage import save_pipeline
 
 
@@ -44,7 +45,13 @@ class RiskModel:
 
     def behind(self, preprocessing: PipelineModel) -> "RiskModel":
         """The model for raw rows, given the ``preprocessing`` on whose output this one was fitted."""
-        return RiskModel(PipelineModel([*preprocessing.stages, *self.pipeline.stages[1:]]))
+        return RiskModel(PipelineModel([*preprocessing.stages, *self.pipeline.stages]))
+
+    def for_matrix_rows(self) -> "RiskModel":
+        """The model as it was fitted, without any preprocessing that it was put ``behind``."""
+        stages = self.pipeline.stages
+        first = max(place for place, stage in enumerate(stages) if isinstance(stage, FeatureList))
+        return RiskModel(PipelineModel(stages[first:]))
 
     def score(self, df: DataFrame) -> DataFrame:
         inputs = df.select(F.struct("*").alias("_row"), *(name for name in self.features if name in df.columns))

@@ -107,11 +107,12 @@ def _test_quotas(sizes: Counter, test_share: float) -> dict[int, int]:
 
 
 def stratified_split(
-    df: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED
+    df: DataFrame, key: str, label: str, test_share: float = TEST_SHARE, seed: int = SEED, strict: bool = False
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test'), ``class_rows`` and the class's exact quota ``class_test_rows``.
 
     ``key`` should be unique. Rows that share one stay on the same side, even if that misses a quota.
+    With ``strict``, it is an error if a class would be absent from either side.
     """
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must be between 0 and 1.")
@@ -121,12 +122,15 @@ def stratified_split(
 
     draw = _draw("split", seed, key)
     sizes, cuts = _class_cuts(df, label, draw, ranks)
+    quotas = _test_quotas(sizes, test_share)
+    if strict and not all(0 < quotas[group] < sizes[group] for group in CLASSES):
+        raise ValueError(f"Both splits need both classes of {label}, which has {sizes[0]} of 0 and {sizes[1]} of 1.")
     is_test = draw < _per_class(label, {group: cuts[group][0] for group in CLASSES})
     return df.withColumns(
         {
             "split": F.when(is_test, "test").otherwise("train"),
             "class_rows": _per_class(label, sizes),
-            "class_test_rows": _per_class(label, _test_quotas(sizes, test_share)),
+            "class_test_rows": _per_class(label, quotas),
         }
     )
 

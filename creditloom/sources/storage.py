@@ -171,9 +171,8 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, earlier)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the shared folder. Unlike ``materialize``, it keeps partitions and order."""
-    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's iterative algorithms cut their lineage with reliable checkpoints in the shared folder."""
+    folder, context = shared_folder(spark), spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return df.checkpoint()

@@ -1,9 +1,23 @@
+import json
+import subprocess
+import sys
+import threading
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from creditloom.models.classifiers import RiskForest, balanced_weight, class_sizes
+from creditloom.models.classifiers import (
+    MAX_FITS_IN_FLIGHT,
+    RiskForest,
+    balanced_weight,
+    class_sizes,
+    forest_partitions,
+)
 from creditloom.models.families import ForestFamily, LogisticFamily
 from creditloom.models.risk_model import RiskModel
 from creditloom.models.scorecard import Scorecard
@@ -102,9 +116,66 @@ def test_unlimited_trees_grow_deep_and_their_options_are_saved(spark, data_dir,
     rows = read_table(spark, data_dir, "labeled_customers")
     assert ForestFamily(FEATURES).fit(rows, trees=2, max_depth=0).pipeline.stages[-1].trees[0].depth > 15
 
-    ForestFamily(FEATURES, max_leaves=16, partitions=3).fit(rows, trees=2, max_depth=0).save(str(tmp_path / "model"))
-    *_, record, forest = RiskModel.load(str(tmp_path / "model")).pipeline.stages
-    assert record.getOrDefault("options") == {"max_leaves": 16, "partitions": 3} and forest.totalNumNodes < 2 * 32
+    ForestFamily(FEATURES, min_leaf_share=1 / 16, partitions=3).fit(rows, trees=2, max_depth=0).save(str(tmp_path))
+    *_, record, forest = RiskModel.load(str(tmp_path)).pipeline.stages
+    assert record.getOrDefault("options") == {"min_leaf_share": 1 / 16, "partitions": 3}
+    assert forest.getMinWeightFractionPerNode() == 1 / 16 and forest.totalNumNodes < 2 * 32
+
+
+@pytest.mark.parametrize("depth", [3, 5])
+def test_a_forest_of_a_given_depth_equals_a_fit_without_any_limit(spark, data_dir, depth):
+    customers = read_table(spark, data_dir, "labeled_customers").fillna(0)
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(customers)
+    ours = RiskForest(labelCol="is_high_risk", trees=20, maxDepth=depth, minLeafShare=0.25, numPartitions=2)
+    plain = RandomForestClassifier(labelCol="is_high_risk", weightCol="weight", numTrees=20, maxDepth=depth, seed=42)
+    with ours.prepare(rows, class_sizes(rows, "is_high_risk")) as training:
+        trees = [model.toDebugString.partition("\n")[2] for model in (plain.fit(training.vectors), ours.fit(rows))]
+    assert trees[0] == trees[1]
+
+
+FOREST_ON_TWO_CORES = """
+import json
+from pyspark.sql import SparkSession
+from tests.test_training import forest_probabilities
+
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+print(json.dumps(forest_probabilities(spark)))
+"""
+
+
+def forest_probabilities(spark):
+    columns = "id AS customer_id", "sin(id) AS x", "bigint(sin(id) + cos(id * id) > 0.3) AS is_high_risk"
+    rows = spark.range(30_000).selectExpr(*columns)
+    model = ForestFamily(["x"], impute=False).fit(rows, trees=5, max_depth=4)
+    return [row.probability for row in sorted(model.score(rows.where("customer_id < 200")).collect())]
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark):
+    command = [sys.executable, "-c", FOREST_ON_TWO_CORES]
+    elsewhere = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True, timeout=600)
+    assert json.loads(elsewhere.stdout.splitlines()[-1]) == forest_probabilities(spark)
+    assert list(map(forest_partitions, [0, 30_000, 10**6, 10**9])) == [1, 3, 8, 4000]
+
+
+def test_nested_pools_share_one_bound_on_fits_and_every_fold_is_released(spark, monkeypatch):
+    running, counts, is_full, fit = [], [], threading.Event(), LogisticRegression._fit
+
+    def watched(self, dataset):
+        running.append(self)
+        counts.append(len(running))
+        if len(running) >= MAX_FITS_IN_FLIGHT:
+            is_full.set()
+        is_full.wait(120)
+        model = fit(self, dataset)
+        running.remove(self)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "_fit", watched)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    rows = spark.range(0, 200, 1, 1).selectExpr("id AS customer_id", "double(id % 7) AS x", "id % 2 AS is_high_risk")
+    tune(LogisticFamily(["x"], impute=False), rows)
+    assert (len(counts), max(counts)) == (15 + 1, MAX_FITS_IN_FLIGHT)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
 def assert_is_a_tuning_report(report, settings, simplest_first, rows):
