@@ -21,6 +21,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(_whole_units(F.unix_micros(instant), MICROS_PER_DAY).cast("int"))
 
 
+def utc_month_start(instant: Column | str) -> Column:
+    """The first date of the calendar month."""
+    return F.trunc(utc_date(instant), "month")
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The hour of the day, 0 to 23."""
     return F.pmod(_whole_units(F.unix_micros(instant), MICROS_PER_HOUR), F.lit(24))

@@ -27,6 +27,9 @@ PURCHASE_VARIETY = {
     "unique_categories": "product_category",
 }
 DISTINCT_COUNTS = (*PURCHASE_VARIETY, "unique_years")
+# The totals that do not merge by adding up, and how they do.
+UNSUMMED_TOTALS = {"last_purchase_at": F.max, "min_amount": F.min, "max_amount": F.max, "month_bits": F.bit_or}
+FEATURE_TABLE = (CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES, RULE_LABEL, *BEHAVIOUR)
 
 MODELLING_PLACES = 6
 
@@ -50,7 +53,8 @@ def _spread_totals() -> list[Column]:
     ]
 
 
-def _mean_amount() -> Column:
+def mean_amount() -> Column:
+    """The mean purchase behind a row of totals."""
     return F.try_divide(money_total(F.col("cents"), F.col("cent_remainder")), "purchases")
 
 
@@ -58,7 +62,7 @@ def _spread_values() -> list[Column]:
     all_equal = F.col("min_amount") == F.col("max_amount")
     squares = F.when(all_equal, 0.0).otherwise(F.col("squared_deviations"))
     return [
-        F.when(all_equal, F.col("min_amount")).otherwise(_mean_amount()).alias("avg_amount"),
+        F.when(all_equal, F.col("min_amount")).otherwise(mean_amount()).alias("avg_amount"),
         F.sqrt(F.try_divide(squares, F.col("purchases") - 1)).alias("amount_std"),
     ]
 
@@ -90,12 +94,16 @@ def _counted(name: str) -> Column:
     return F.year(utc_date("start_time")) if name == "unique_years" else if_purchase(PURCHASE_VARIETY[name])
 
 
-def distinct_values(transactions: DataFrame) -> DataFrame:
-    """One row per customer, ``slot`` (the index in ``DISTINCT_COUNTS``) and ``value`` that they have used."""
+def used_values(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The customer, ``keep``, ``slot`` (the index in ``DISTINCT_COUNTS``) and ``value`` of every use of a value."""
     counted = (_counted(name).cast("string") for name in DISTINCT_COUNTS)
     stacked = F.posexplode(F.array(*counted)).alias("slot", "value")
-    values = _with_customer(transactions).select(CUSTOMER_KEY, stacked)
-    return values.where(F.col("value").isNotNull()).distinct()
+    return _with_customer(transactions).select(CUSTOMER_KEY, *keep, stacked).where(F.col("value").isNotNull())
+
+
+def distinct_values(transactions: DataFrame) -> DataFrame:
+    """One row per customer, ``slot`` and ``value`` of ``used_values``."""
+    return used_values(transactions).distinct()
 
 
 def _count_values(values: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -107,7 +115,8 @@ def _distinct_count(name: str) -> Column:
     return F.count_distinct(_counted(name)).alias(name)
 
 
-def _mergeable_totals() -> list[Column]:
+def mergeable_totals() -> list[Column]:
+    """The aggregates from which all features but the ``DISTINCT_COUNTS`` follow."""
     return [*rfm_totals(), *_fraud_totals(), *_spread_totals(), *_time_totals()]
 
 
@@ -145,40 +154,32 @@ def customer_totals(transactions: DataFrame, values: DataFrame) -> DataFrame:
     Customers without a purchase keep a row, since they may buy later. So do the payments without a
     customer, under a null key, since their purchases move the snapshot.
     """
-    totals = transactions.groupBy(CUSTOMER_KEY).agg(*_mergeable_totals())
+    totals = transactions.groupBy(CUSTOMER_KEY).agg(*mergeable_totals())
     return totals.join(_count_values(values, DISTINCT_COUNTS), CUSTOMER_KEY, "left").fillna(0, list(DISTINCT_COUNTS))
 
 
 def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Combine two ``customer_totals``. ``later`` must count only values that ``earlier`` has not."""
-    mean_gap = F.max(_mean_amount()) - F.min(_mean_amount())
+    mean_gap = F.max(mean_amount()) - F.min(mean_amount())
     pair_weight = F.try_divide(F.min("purchases"), F.sum("purchases")) * F.max("purchases")
-    not_sums = {
-        "last_purchase_at": F.max("last_purchase_at"),
-        "min_amount": F.min("min_amount"),
-        "max_amount": F.max("max_amount"),
-        "month_bits": F.bit_or("month_bits"),
-        # The pairwise update of Chan, Golub and LeVeque.
-        "squared_deviations": F.sum("squared_deviations") + mean_gap * mean_gap * pair_weight,
-    }
+    not_sums = {name: combine(name) for name, combine in UNSUMMED_TOTALS.items()}
+    # The pairwise update of Chan, Golub and LeVeque.
+    not_sums["squared_deviations"] = F.sum("squared_deviations") + mean_gap * mean_gap * pair_weight
     names = [name for name in earlier.columns if name != CUSTOMER_KEY]
     merged = (not_sums.get(name, F.sum(name)).alias(name) for name in names)
     return earlier.unionByName(later).groupBy(CUSTOMER_KEY).agg(*merged)
 
 
+def unscored_features(totals: DataFrame, snapshot: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """For each customer with a purchase, the features that follow from their own ``totals``, and ``keep``."""
+    values = *rfm_values(snapshot), *_fraud_values(), *_spread_values(), *_time_values(), *DISTINCT_COUNTS
+    buyers = _with_customer(totals).where(F.col("purchases") > 0)
+    return buyers.select(CUSTOMER_KEY, *values, *keep).fillna(FEATURE_DEFAULTS)
+
+
 def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The feature table, followed by the columns ``keep``. ``totals`` is read several times."""
-    features = _with_customer(totals).where(F.col("purchases") > 0).select(
-        CUSTOMER_KEY,
-        *rfm_values(snapshot_time(totals)),
-        *_fraud_values(),
-        *_spread_values(),
-        *_time_values(),
-        *DISTINCT_COUNTS,
-        *keep,
-    )
-    scored = with_rfm_scores(features.fillna(FEATURE_DEFAULTS))
-    return scored.select(CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES, RULE_LABEL, *BEHAVIOUR, *keep)
+    return with_rfm_scores(unscored_features(totals, snapshot_time(totals), keep)).select(*FEATURE_TABLE, *keep)
 
 
 def customer_features(transactions: DataFrame) -> DataFrame:
@@ -187,11 +188,17 @@ def customer_features(transactions: DataFrame) -> DataFrame:
     The totals come from one scan and one aggregation. They are stored, so that finding the quintiles
     does not reread the transactions.
     """
-    totals = transactions.groupBy(CUSTOMER_KEY).agg(*_mergeable_totals(), *map(_distinct_count, DISTINCT_COUNTS))
+    totals = transactions.groupBy(CUSTOMER_KEY).agg(*mergeable_totals(), *map(_distinct_count, DISTINCT_COUNTS))
     return features_from_totals(materialize(totals))
 
 
+def steadied(features: DataFrame) -> DataFrame:
+    """``customer_features`` without the last-bit noise that would split tied values."""
+    return features.withColumns(
+        {name: round_half_even(F.col(name), MODELLING_PLACES) for name in ("amount_std", "avg_amount")}
+    )
+
+
 def modelling_features(transactions: DataFrame) -> DataFrame:
-    """``customer_features``, stored for fitting and free of last-bit noise that would split tied values."""
-    steady = {name: round_half_even(F.col(name), MODELLING_PLACES) for name in ("amount_std", "avg_amount")}
-    return materialize(customer_features(transactions).withColumns(steady))
+    """``customer_features``, ``steadied`` and stored for fitting."""
+    return materialize(steadied(customer_features(transactions)))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.money import cent_remainder, rounded_money_total, whole_cents
-from creditloom.functions.numeric import by_bin
+from creditloom.functions.numeric import by_bin, constant
 from creditloom.functions.temporal import whole_days_between
 from creditloom.operators.binning import distinct_edges
+from creditloom.operators.columns import with_edges_below
 from creditloom.operators.ordering import with_dense_ranks
-from creditloom.operators.quantiles import QuantileMethod, exact_quantiles
+from creditloom.operators.quantiles import QuantileMethod, exact_quantiles, grouped_quantiles
 from creditloom.schema import CUSTOMER_KEY, RULE_LABEL
 from creditloom.sources.storage import materialize
 
@@ -83,6 +84,16 @@ def with_rfm_ranks(rfm: DataFrame) -> DataFrame:
     return with_dense_ranks(rfm, measures)
 
 
+def _scored_measures() -> dict[str, Column]:
+    """What each score ranks, turned so that more is better."""
+    return {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+
+
+def _with_rule_label(scored: DataFrame) -> DataFrame:
+    summed = scored.withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
+    return summed.withColumn(RULE_LABEL, (F.col("rfm_score") < LOWEST_GOOD_RFM_SCORE).cast("bigint"))
+
+
 def with_rfm_scores(rfm: DataFrame, quantiles: QuantileMethod = exact_quantiles) -> DataFrame:
     """Add each measure's quintile, 1 to 5, their sum ``rfm_score`` and the rule label.
 
@@ -90,16 +101,24 @@ def with_rfm_scores(rfm: DataFrame, quantiles: QuantileMethod = exact_quantiles)
     the quintile of the value itself: a few edges suffice, and no rank is computed or joined. Heavy
     ties merge quintiles and lower the top score. A missing or constant measure scores 1.
     """
-    measures = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    measures = _scored_measures()
     oriented = rfm.withColumns(measures)
     edges = distinct_edges(quantiles(oriented, list(measures), SCORE_LEVELS))
     levels = range(1, SCORE_LEVELS + 1)
     scores = {name: by_bin(name, edges[name][1:-1], levels, missing=1).cast("bigint") for name in measures}
-    return (
-        oriented.withColumns(scores)
-        .withColumn("rfm_score", F.col("r_score") + F.col("f_score") + F.col("m_score"))
-        .withColumn(RULE_LABEL, (F.col("rfm_score") < LOWEST_GOOD_RFM_SCORE).cast("bigint"))
-    )
+    return _with_rule_label(oriented.withColumns(scores))
+
+
+def with_grouped_rfm_scores(rfm: DataFrame, group: str, groups: int) -> DataFrame:
+    """``with_rfm_scores`` among the rows of each ``group`` alone, which numbers a few ``groups`` from 0."""
+    measures = _scored_measures()
+    scored = rfm.withColumns(measures)
+    edges = list(map(distinct_edges, grouped_quantiles(scored, group, groups, list(measures), SCORE_LEVELS)))
+    for name in measures:
+        own_edges = F.get(constant([by_measure[name][1:-1] for by_measure in edges], "array<array<double>>"), group)
+        scored = with_edges_below(scored, "_below", F.col(name), own_edges, SCORE_LEVELS - 1)
+        scored = scored.withColumn(name, F.col("_below").cast("bigint") + 1).drop("_below")
+    return _with_rule_label(scored)
 
 
 def mean_measures() -> list[Column]:

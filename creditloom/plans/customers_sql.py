@@ -125,3 +125,42 @@ SELECT *,
             ELSE 'carried' END AS merge_action
 FROM ({_features("everything")}) f
 """
+
+# Every payment is copied into each month whose history holds it, and every month is computed from scratch.
+FEATURE_HISTORY = f"""
+WITH timed AS (
+    SELECT *, {utc("start_time")} AS t, date_trunc('month', t)::DATE AS own_month, {_IS_PURCHASE} AS bought
+    FROM transactions WHERE start_time IS NOT NULL
+), histories AS (
+    SELECT *, max(t) FILTER (bought) OVER (PARTITION BY month_start) AS snapshot
+    FROM timed JOIN (SELECT DISTINCT own_month AS month_start FROM timed) ON own_month <= month_start
+), customers AS MATERIALIZED (
+    SELECT month_start, customer_id, count(*) FILTER (bought) AS frequency,
+           (epoch_us(max(snapshot)) - epoch_us(max(t) FILTER (bought))) // 86400000000 AS recency,
+           round_even((sum(if(bought, amount, 0)::DECIMAL(35, 9)) * 100)::DOUBLE, 0) / 100 AS monetary,
+           coalesce(avg(fraud_result), 0) AS fraud_rate, count(fraud_result) AS total_trans,
+           if(count(DISTINCT amount) FILTER (bought) > 1, stddev_samp(amount) FILTER (bought), 0) AS amount_std,
+           favg(amount) FILTER (bought) AS avg_amount,
+           count(DISTINCT product_id) FILTER (bought) AS unique_products,
+           count(DISTINCT channel_id) FILTER (bought) AS unique_channels,
+           count(DISTINCT product_category) FILTER (bought) AS unique_categories,
+           {rounded("sum(hour(t))::DOUBLE / count(t)", 2)} AS avg_hour,
+           {rounded("sum(day(t))::DOUBLE / count(t)", 2)} AS avg_day,
+           count(DISTINCT month(t)) AS unique_months, count(DISTINCT year(t)) AS unique_years
+    FROM histories WHERE customer_id IS NOT NULL GROUP BY month_start, customer_id HAVING bool_or(bought)
+), ranks AS MATERIALIZED (
+    SELECT month_start, customer_id, measure, concat(month_start, measure) AS feature,
+           dense_rank() OVER (PARTITION BY month_start, measure ORDER BY engagement)::DOUBLE AS x
+    FROM (SELECT *, unnest(['r', 'f', 'm']) AS measure, unnest([-recency, frequency, monetary]) AS engagement
+          FROM customers)
+), scores AS (
+    SELECT month_start, customer_id, 1 + coalesce(max(bin) FILTER (measure = 'r'), 0) AS r_score,
+           1 + coalesce(max(bin) FILTER (measure = 'f'), 0) AS f_score,
+           1 + coalesce(max(bin) FILTER (measure = 'm'), 0) AS m_score
+    FROM ({binned("ranks", 5)}) GROUP BY month_start, customer_id
+)
+SELECT month_start, customer_id, frequency, recency, monetary, r_score, f_score, m_score,
+       r_score + f_score + m_score AS rfm_score, (rfm_score < 9)::BIGINT AS default_proxy,
+       customers.* EXCLUDE (month_start, customer_id, frequency, recency, monetary)
+FROM customers JOIN scores USING (month_start, customer_id)
+"""
