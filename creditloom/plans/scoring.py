@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.jobs import backfill, monitoring
 from creditloom.jobs.scoring import decide, score_table
 from creditloom.models.scorecard import load_scorecard, load_terms
 from creditloom.operators.columns import align_features
@@ -47,3 +48,16 @@ def model_version_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the offers for the logged requests would change with the next model."""
     old, new = (load_scorecard(spark, data_dir, name) for name in (SERVED_MODEL, NEXT_MODEL))
     return replay_requests(old, new, read_table(spark, data_dir, "score_requests"))
+
+
+def backfill_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features, rule label and offer of every customer as of each month's end, under the model in service."""
+    model, transactions = load_scorecard(spark, data_dir, SERVED_MODEL), read_table(spark, data_dir, "transactions")
+    return backfill.backfill_credit_history(spark, model, transactions, new_output_folder(spark, "backfill"))
+
+
+def monitor_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's inputs and scores of the model in service lie from those of the training table."""
+    requests, training = (read_table(spark, data_dir, name) for name in ("score_requests", "labeled_customers"))
+    model, output = load_scorecard(spark, data_dir, SERVED_MODEL), new_output_folder(spark, "monitoring")
+    return monitoring.monitor_request_drift(spark, model, requests, output, training)

@@ -1,7 +1,7 @@
 """The results of ``plans.scoring`` in DuckDB SQL."""
 
-from creditloom.plans.customers_sql import CUSTOMER_FEATURES
-from creditloom.plans.sql_parts import decided, stacked, stored_model_probabilities
+from creditloom.plans.customers_sql import CUSTOMER_FEATURES, FEATURE_HISTORY
+from creditloom.plans.sql_parts import decided, stacked, stored_model_probabilities, utc
 from creditloom.schema import APPLICANT_FEATURES, FEATURES
 
 
@@ -89,3 +89,48 @@ SELECT a.recommended_amount AS old_amount, b.recommended_amount AS new_amount, c
 FROM ({request_answers("tuned_v1")}) a JOIN ({request_answers("tuned_v2")}) b USING (request_id)
 WHERE a.error IS NULL AND b.error IS NULL GROUP BY ALL
 """
+
+_HISTORY_KEY = "month_start, customer_id"
+
+CREDIT_HISTORY = decided(f"""
+WITH history AS MATERIALIZED ({FEATURE_HISTORY})
+SELECT history.*, risk_probability
+FROM history JOIN ({stored_model_probabilities(stacked("history", FEATURES, _HISTORY_KEY), _HISTORY_KEY)})
+USING ({_HISTORY_KEY})
+WHERE model_name = 'tuned_v1'
+""")
+
+_TRAINING_VALUES = stacked("(SELECT *, row_number() OVER () AS row_no FROM labeled_customers)", FEATURES, "row_no")
+
+REQUEST_DRIFT = f"""
+WITH training AS MATERIALIZED ({_TRAINING_VALUES}),
+baseline AS MATERIALIZED (
+    SELECT feature AS measure, x FROM training
+    WHERE feature IN (SELECT feature FROM risk_model_terms WHERE model_name = 'tuned_v1')
+    UNION ALL
+    SELECT 'credit_score', credit_score FROM ({decided(stored_model_probabilities("FROM training", "row_no"))})
+    WHERE model_name = 'tuned_v1'
+), served AS (
+    SELECT {utc("received_at")}::DATE AS request_date, measure, x, is_absent
+    FROM (SELECT request_id, feature AS measure, feature_value AS x, is_absent, error FROM ({REQUEST_VALUES})
+          UNION ALL
+          SELECT request_id, 'credit_score', credit_score, false, error FROM ({request_answers("tuned_v1")}))
+    JOIN score_requests USING (request_id) WHERE error IS NULL
+), cuts AS (
+    SELECT measure, coalesce(list_distinct([xs[(len(xs) - 1) * i // 10 + 1] FOR i IN range(1, 10)]), []) AS edges
+    FROM (SELECT measure, list(x ORDER BY x) FILTER (x IS NOT NULL) AS xs FROM baseline GROUP BY measure)
+), sides AS (
+    SELECT request_date, measure, count(*) AS requests, count(*) FILTER (is_absent) AS absent_values,
+           len(edges) + 2 AS bins,
+           histogram(if(x IS NULL, len(edges) + 1, len(list_filter(edges, lambda e: e < x)))) AS by_bin
+    FROM (FROM served UNION ALL BY NAME FROM baseline) JOIN cuts USING (measure)
+    GROUP BY request_date, measure, edges
+), shares AS MATERIALIZED (
+    SELECT *, (coalesce(by_bin[bin], 0) + 0.5::DOUBLE) / (requests + bins / 2) AS share
+    FROM (SELECT *, unnest(range(bins)) AS bin FROM sides)
+)
+SELECT r.request_date, measure, r.requests, r.absent_values, r.bins,
+       fsum((r.share - b.share) * ln(r.share / b.share)) AS psi
+FROM shares r JOIN shares b USING (measure, bin)
+WHERE r.request_date IS NOT NULL AND b.request_date IS NULL GROUP BY ALL
+"""

@@ -65,6 +65,8 @@ CASES = [
     (scoring.score_customers, scoring_sql.CUSTOMER_DECISIONS),
     (scoring.validate_requests, scoring_sql.REQUEST_VALUES),
     (scoring.model_version_shift, scoring_sql.MODEL_VERSION_SHIFT),
+    (scoring.backfill_credit_history, scoring_sql.CREDIT_HISTORY),
+    (scoring.monitor_request_drift, scoring_sql.REQUEST_DRIFT),
     (streams.stream_ingest_exports, streams_sql.EXPORT_FILE_REPORT),
     (streams.stream_customer_rfm, streams_sql.CURRENT_CUSTOMER_RFM),
     (streams.stream_daily_counts, streams_sql.DAILY_ACTIVITY),
