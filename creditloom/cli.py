@@ -4,16 +4,19 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from creditloom.jobs import features, ingest, leaderboard, lending_chain, profiling, refresh, scoring, training
+from creditloom.jobs.backfill import backfill_credit_history
 from creditloom.jobs.feature_reports import report_on_features
-from creditloom.models.classifiers import MAX_LEAVES
+from creditloom.jobs.monitoring import monitor_request_drift
+from creditloom.models.classifiers import MIN_LEAF_SHARE
 from creditloom.models.registry import ModelRegistry
 from creditloom.models.risk_model import RiskModel, Scorer
 from creditloom.models.scorecard import load_scorecard
-from creditloom.schema import CUSTOMER_KEY
+from creditloom.schema import CUSTOMER_KEY, RFM_SCORES
 from creditloom.streaming.ingest import start_export_ingest
 from creditloom.streaming.runner import Arrivals
 from creditloom.streaming.scoring import start_decision_totals, start_scoring
@@ -93,8 +96,13 @@ _TRAINING_OPTIONS = {
     "label": {"help": "the 0/1 column to learn (default: the label that the table has)"},
     "encoding": {"help": "the encoding of a model matrix (default: the one saved beside it)"},
     "exclude": {"nargs": "+", "default": (), "metavar": "FEATURE", "help": "features to leave out"},
-    "max_leaves": {"type": int, "default": MAX_LEAVES, "help": "size bound of a tree, or 0 (default: %(default)s)"},
-    "partitions": {"type": int, "help": "tasks that share the rows of a forest (default: the cluster's cores)"},
+    "min_leaf_share": {
+        "type": float,
+        "default": MIN_LEAF_SHARE,
+        "help": "least share of the weight in a leaf of a tree of unlimited depth, or 0 (default: %(default)s)",
+    },
+    "partitions": {"type": int, "help": "tasks that share the rows of a forest (default: by the number of rows)"},
+    "start_at": {"choices": lending_chain.STAGES, "default": lending_chain.STAGES[0], "help": "the first stage to run"},
 }
 
 
@@ -104,22 +112,41 @@ def _add_training_options(command: argparse.ArgumentParser, *options: str) -> No
 
 
 def _add_training_commands(commands) -> None:
-    table, fitting = ("label", "encoding"), ("exclude", "max_leaves", "partitions")
+    table, forest = ("label", "encoding", "exclude"), ("min_leaf_share", "partitions")
     for name, purpose, job, options in [
-        ("feature-reports", "rank, cluster and try out a saved matrix", report_on_features, table),
-        ("train-baseline", "fit and save the baseline model", training.train_baseline_model, (*table, "exclude")),
-        ("train", "tune both families and register the better", training.train_and_register_model, table + fitting),
+        ("train-baseline", "fit and save the baseline model", training.train_baseline_model, table),
+        ("train", "tune both families and register the better", training.train_and_register_model, table + forest),
+        ("train-matrix", "train on a saved matrix as it stands", training.train_on_matrix, table + forest),
     ]:
         _add_training_options(_add_command(commands, name, purpose, _FEATURES, _batch(job, *options)), *options)
 
+    run = _batch(report_on_features, "label", "encoding")
+    command = _add_command(commands, "feature-reports", "rank, cluster and try out a saved matrix", _FEATURES, run)
+    command.add_argument("--encoding", help="the matrix's encoding, to describe the clusters in raw units")
+    _add_training_options(command, "label")
+
     run = _batch(leaderboard.publish_leaderboard, "predictions")
     command = _add_command(commands, "leaderboard", "rank logged runs and register winners", "training runs", run)
     command.add_argument("--predictions", required=True, help="the test predictions that the runs logged")
 
-    run = _batch(lending_chain.run_lending_chain, "start_at", *fitting)
-    command = _add_command(commands, "chain", "label, train and score in one go", _TRANSACTIONS, run)
-    command.add_argument("--start-at", choices=lending_chain.STAGES, default=lending_chain.STAGES[0])
-    _add_training_options(command, *fitting)
+
+def _add_chain_commands(commands) -> None:
+    options = "start_at", "exclude", "min_leaf_share", "partitions"
+    for name, purpose, job in [
+        ("chain", "label, train and score in one go", lending_chain.run_lending_chain),
+        ("matrix-chain", "save the cluster matrix, train on it and score", lending_chain.run_matrix_chain),
+    ]:
+        _add_training_options(_add_command(commands, name, purpose, _TRANSACTIONS, _batch(job, *options)), *options)
+
+    run = _batch(lending_chain.run_baseline_chain, "applications", "start_at", "exclude")
+    command = _add_command(commands, "baseline-chain", "go from exports to baseline decisions", _EXPORTS, run)
+    command.add_argument("--applications", required=True, help=f"the applicants' {_FEATURES}")
+    _add_training_options(command, "start_at", "exclude")
+    command.set_defaults(exclude=RFM_SCORES)
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -140,6 +167,16 @@ def _add_scoring_commands(commands) -> None:
     run = _batch(scoring.preapprove_customers)
     _add_model_options(_add_command(commands, "preapprove", "decide on every customer", _TRANSACTIONS, run))
 
+    run = _batch(backfill_credit_history, "months")
+    command = _add_command(commands, "backfill", "rebuild features and offers as of each month", _TRANSACTIONS, run)
+    command.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="those to rebuild (default: all)")
+    _add_model_options(command)
+
+    run = _batch(monitor_request_drift, "training")
+    command = _add_command(commands, "drift", "compare each day's requests with the training table", "request log", run)
+    command.add_argument("--training", required=True, help=_FEATURES)
+    _add_model_options(command)
+
 
 def _add_streaming_commands(commands) -> None:
     for name, purpose, start, file_format in [
@@ -169,8 +206,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the current Spark session, or in a new one as ``spark-submit`` configured it."""
     parser = argparse.ArgumentParser(prog="creditloom", description="Credit-risk jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for add in (_add_data_commands, _add_training_commands, _add_scoring_commands, _add_streaming_commands):
-        add(commands)
+    _add_data_commands(commands)
+    _add_training_commands(commands)
+    _add_chain_commands(commands)
+    _add_scoring_commands(commands)
+    _add_streaming_commands(commands)
     args = parser.parse_args(argv)
 
     logging.basicConfig()

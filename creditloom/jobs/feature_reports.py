@@ -1,32 +1,74 @@
 """Judge the features of a saved model matrix."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditloom.concurrency import map_concurrently
-from creditloom.models.evaluation import compare_roc_curves
-from creditloom.models.matrix import matrix_scaling, rank_matrix_columns
-from creditloom.models.segmentation import cluster_scatter, segment
+from creditloom.concurrency import run_concurrently
+from creditloom.models.evaluation import matrix_roc_curves
+from creditloom.models.matrix import matrix_columns, matrix_features, matrix_scaling, rank_matrix_columns
+from creditloom.models.segmentation import cluster_profile, cluster_scatter, segment
 from creditloom.operators.columns import align_features, label_column
-from creditloom.schema import RFM_MEASURES
+from creditloom.operators.sampling import stratified_split
+from creditloom.schema import CUSTOMER_KEY, RFM_MEASURES
 from creditloom.sources.tables import Source, open_features, write_table
 
 
 def report_on_features(
     spark: SparkSession, matrix: Source, output: str, label: str | None = None, encoding: str | None = None
 ) -> dict[str, DataFrame]:
-    """Write ``iv_ranking``, ``cluster_scatter`` and ``model_roc``, and return them by name.
+    """Write these reports on any saved matrix, and return them by name:
+
+    - ``iv_ranking``: its scaled and ``_woe`` columns by information value;
+    - ``cluster_profile`` and ``cluster_scatter``: three RFM clusters, and the marks of their chart;
+    - ``model_roc``: the held-out curves of an untuned logistic model and forest on all those columns;
+    - ``summary``: one row for each column, cluster and model.
 
-    The clusters are charted in raw units, which takes the matrix's ``encoding`` (see ``matrix_scaling``).
-    An RFM measure that selection left out of the matrix counts as 0.
+    Only the matrix is read, and its selection and weights stand. An RFM measure that it lacks counts as 0.
+    Clusters are described in the matrix's units, or in raw ones if its ``encoding`` is named.
     """
     table = open_features(spark, matrix)
-    selection, _, scaler = matrix_scaling(spark, matrix, encoding).stages
-    features, label = selection.getInputCols(), label or label_column(table)
-    raw = align_features(table.withColumns({name: scaler.unscaled(name) for name in features}), RFM_MEASURES)
-    reports = {
-        "iv_ranking": lambda: rank_matrix_columns(table, features, label),
-        "cluster_scatter": lambda: cluster_scatter(segment(raw), label),
-        "model_roc": lambda: compare_roc_curves(table, features, label),
-    }
-    written = map_concurrently(spark, lambda name: write_table(reports[name](), f"{output}/{name}"), reports)
-    return dict(zip(reports, written))
+    features, label = matrix_features(table), label or label_column(table)
+    if not features:
+        raise ValueError("A model matrix has a _woe column beside each feature, but this table has none.")
+
+    def written(**reports: DataFrame) -> dict[str, DataFrame]:
+        return {name: write_table(report, f"{output}/{name}") for name, report in reports.items()}
+
+    def ranking() -> dict[str, DataFrame]:
+        return written(iv_ranking=rank_matrix_columns(table, features, label))
+
+    def clusters() -> dict[str, DataFrame]:
+        measures = table
+        if encoding:
+            *_, scaler = matrix_scaling(spark, matrix, encoding).stages
+            measures = table.withColumns({name: scaler.unscaled(name) for name in features})
+        segmented = segment(align_features(measures, RFM_MEASURES))
+        marks = cluster_scatter(segmented, label)
+        return written(cluster_profile=cluster_profile(segmented, label), cluster_scatter=marks)
+
+    def curves() -> dict[str, DataFrame]:
+        split = stratified_split(table, CUSTOMER_KEY, label)
+        return written(model_roc=matrix_roc_curves(split, matrix_columns(features), label))
+
+    parts = run_concurrently(spark, ranking, clusters, curves)
+    reports = {name: report for part in parts for name, report in part.items()}
+    return reports | written(summary=_summary(reports, table.count()))
+
+
+def _summary(reports: Mapping[str, DataFrame], rows: int) -> DataFrame:
+    """The ``report`` and ``item`` of each row, with that report's figures and nulls for those of the others."""
+
+    def section(name: str, report: DataFrame, item: str, *figures: str) -> DataFrame:
+        heading = F.lit(name).alias("report"), F.col(item).cast("string").alias("item")
+        return report.select(*heading, F.lit(rows).cast("bigint").alias("rows_used"), *figures)
+
+    means = (f"mean_{name}" for name in ("recency", "frequency", "monetary"))
+    sections = [
+        section("iv", reports["iv_ranking"], "feature", "iv", "iv_rank", "is_useful"),
+        section("cluster", reports["cluster_profile"], "cluster", "customers", *means, "high_risk_rate"),
+        section("model", reports["model_roc"].where("point_no = 0"), "model_type", "positives", "negatives", "auc"),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)

@@ -11,7 +11,7 @@ from creditloom.models.matrix import MatrixEncoding, fit_matrix_encoding
 from creditloom.models.segmentation import cluster_profile, segment, with_cluster_label
 from creditloom.models.stage import save_pipeline
 from creditloom.operators.correlation import top_correlated
-from creditloom.operators.customers import customer_features, modelling_features
+from creditloom.operators.customers import customer_features, modelling_features, steadied
 from creditloom.schema import (
     BASIC_BEHAVIOUR,
     BASIC_FEATURES,
@@ -51,9 +51,11 @@ def build_credit_features(spark: SparkSession, exports: Source, output: str) ->
 def build_cluster_labels(spark: SparkSession, transactions: Source, output: str) -> DataFrame:
     """Write the feature table with each customer's cluster and its label to ``customers``, and return it.
 
-    ``clusters`` gets the means of each cluster and shows which one is high risk.
+    ``clusters`` gets the means of each cluster and shows which one is high risk. ``features`` gets the
+    raw features of everybody, also of those who cannot be clustered because they have no recency.
     """
-    segmented = segment(modelling_features(open_transactions(spark, transactions)))
+    features = steadied(customer_features(open_transactions(spark, transactions)))
+    segmented = segment(write_table(features, f"{output}/features"))
     customers = write_table(with_cluster_label(segmented).drop("distance"), f"{output}/customers")
     report = cluster_profile(customers).withColumn(RISK_LABEL, F.col("high_risk_rate").cast("bigint"))
     write_table(report.drop("high_risk_rate"), f"{output}/clusters")

@@ -1,4 +1,8 @@
-"""The whole chain in one call: label the customers, train on the labels, make everyone an offer."""
+"""Whole chains in one call: label the customers, train on the labels, make everyone an offer.
+
+Each stage reads only what the one before it saved in ``output``. After a stop, name the stage that did
+not finish in ``start_at``.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
@@ -6,18 +10,34 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.jobs.features import build_cluster_labels
-from creditloom.jobs.scoring import score_table
-from creditloom.jobs.training import train_and_register_model
+from creditloom.jobs.features import build_cluster_labels, build_cluster_model_matrix, build_credit_features
+from creditloom.jobs.scoring import decide, score_table
+from creditloom.jobs.training import train_and_register_model, train_baseline_model, train_on_matrix
 from creditloom.models.families import Setting
 from creditloom.models.registry import ModelRegistry
+from creditloom.models.risk_model import RiskModel
+from creditloom.operators.decisions import OFFER
 from creditloom.operators.sampling import stratified_split
-from creditloom.schema import CUSTOMER_KEY, FEATURES_WITH_SCORES, RFM_MEASURES, RISK_LABEL
-from creditloom.sources.tables import Source
+from creditloom.schema import (
+    BASIC_BEHAVIOUR,
+    CUSTOMER_KEY,
+    FEATURES_WITH_SCORES,
+    RFM_MEASURES,
+    RFM_SCORES,
+    RISK_LABEL,
+    RULE_LABEL,
+)
+from creditloom.sources.tables import Source, open_features, write_table
 
 STAGES = ("features", "training", "scoring")
 
 
+def _stages_from(start_at: str) -> Sequence[str]:
+    if start_at not in STAGES:
+        raise ValueError(f"start_at must be one of {', '.join(STAGES)}.")
+    return STAGES[STAGES.index(start_at) :]
+
+
 def run_lending_chain(
     spark: SparkSession,
     transactions: Source,
@@ -28,12 +48,10 @@ def run_lending_chain(
 ) -> DataFrame:
     """Write ``customers``, ``registry`` and ``decisions`` in turn, and return the decisions.
 
-    Each stage reads only what the one before it saved in ``output``. After a stop, name the stage
-    that did not finish in ``start_at``. ``grids`` and ``training`` are options of ``train_and_register_model``.
+    Selection and encoding see training rows only. ``grids`` and ``training`` are options of
+    ``train_and_register_model``.
     """
-    if start_at not in STAGES:
-        raise ValueError(f"start_at must be one of {', '.join(STAGES)}.")
-    stages = STAGES[STAGES.index(start_at) :]
+    stages = _stages_from(start_at)
     customers_path, registry = f"{output}/customers", ModelRegistry(spark, f"{output}/registry")
 
     if "features" in stages:
@@ -51,3 +69,76 @@ def run_lending_chain(
     )
     context = CUSTOMER_KEY, *RFM_MEASURES, "cluster", "proxy_label", "split", "model_type"
     return score_table(spark, registry.load(newest["model_version"]), customers, output, context)
+
+
+def run_matrix_chain(
+    spark: SparkSession, transactions: Source, output: str, start_at: str = STAGES[0], **training: Any
+) -> DataFrame:
+    """Save the cluster ``matrix``, train on that file into ``registry``, and write and return the ``decisions``.
+
+    ``training`` holds options of ``train_on_matrix``. Everybody with a purchase gets an offer from their raw
+    features, also those who are not in the matrix because they have no recency. The others also show their
+    ``cluster``, ``proxy_label`` and ``split``, and the ``matrix_probability`` of their saved row. That equals
+    ``risk_probability`` as long as serving encodes features exactly as training did.
+    """
+    stages = _stages_from(start_at)
+    matrix_path, registry = f"{output}/matrix", ModelRegistry(spark, f"{output}/registry")
+
+    if "features" in stages:
+        build_cluster_model_matrix(spark, transactions, output)
+    if "training" in stages:
+        train_on_matrix(spark, matrix_path, registry.folder, RISK_LABEL, **training)
+
+    newest = registry.entry()
+    model = registry.load(newest["model_version"])
+    matrix = stratified_split(open_features(spark, matrix_path), CUSTOMER_KEY, RISK_LABEL)
+    as_trained = model.for_matrix_rows().score(matrix).select(
+        CUSTOMER_KEY, F.col(RISK_LABEL).alias("proxy_label"), "split", F.col("probability").alias("matrix_probability")
+    )
+    customers = (
+        spark.read.parquet(f"{output}/features")
+        .join(spark.read.parquet(f"{output}/customers").select(CUSTOMER_KEY, "cluster"), CUSTOMER_KEY, "left")
+        .join(as_trained, CUSTOMER_KEY, "left")
+        .withColumn("model_type", F.lit(newest["model_type"]))
+    )
+    context = CUSTOMER_KEY, "cluster", "proxy_label", "split", "model_type", "matrix_probability"
+    return score_table(spark, model, customers, output, context)
+
+
+def run_baseline_chain(
+    spark: SparkSession,
+    exports: Source,
+    applications: Source,
+    output: str,
+    start_at: str = STAGES[0],
+    label: str = RULE_LABEL,
+    exclude: Sequence[str] = RFM_SCORES,
+) -> DataFrame:
+    """From raw exports to the CSV ``features``, a ``baseline`` model, and the ``decisions`` that are returned.
+
+    By default the RFM scores are left out of training, as the rule label is nothing but their sum. There is a
+    decision for each ``kind``, 'customer' or 'applicant', and ``subject_id``. A customer's missing value takes the
+    training median. An application that leaves a needed value empty gets no decision, while a feature for which
+    applications have no column at all counts as 0.
+    """
+    stages = _stages_from(start_at)
+    features_path, baseline = f"{output}/features", f"{output}/baseline"
+
+    if "features" in stages:
+        build_credit_features(spark, exports, output)
+    if "training" in stages:
+        candidates = *RFM_MEASURES, *RFM_SCORES, *BASIC_BEHAVIOUR
+        train_baseline_model(spark, features_path, baseline, label, candidates, exclude)
+
+    model, run = RiskModel.load(f"{baseline}/model"), spark.read.parquet(f"{baseline}/run").first()
+
+    def decisions(kind: str, rows: DataFrame, key: str, *context: str) -> DataFrame:
+        decided = decide(model, rows, [key, *context], fill_missing=kind == "customer")
+        subject = F.lit(kind).alias("kind"), F.col(key).cast("string").alias("subject_id")
+        record = F.lit(run.features).alias("features"), F.lit(run.test_auc).alias("test_auc")
+        return decided.select(*subject, *context, *record, "risk_probability", *OFFER)
+
+    split = stratified_split(open_features(spark, features_path), CUSTOMER_KEY, label)
+    customers = decisions("customer", split, CUSTOMER_KEY, label, "split")
+    applicants = decisions("applicant", open_features(spark, applications), "application_id")
+    return write_table(customers.unionByName(applicants, allowMissingColumns=True), f"{output}/decisions")

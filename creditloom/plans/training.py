@@ -4,7 +4,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs import training
-from creditloom.jobs.lending_chain import run_lending_chain
+from creditloom.jobs.feature_reports import report_on_features
+from creditloom.jobs.features import build_rule_model_matrix
+from creditloom.jobs.lending_chain import run_baseline_chain, run_lending_chain, run_matrix_chain
 from creditloom.models import classifiers, evaluation
 from creditloom.models.families import Family, ForestFamily, LogisticFamily
 from creditloom.models.preprocessing import FeatureList, WoeEncoder, woe_name
@@ -78,7 +80,7 @@ def train_and_register_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tuning job and return each family's chosen setting and test metrics."""
     output = new_output_folder(spark, "registry")
     runs = training.train_and_register_model(spark, _labeled(spark, data_dir), output)
-    return runs.drop("run_id", "session_id", "started_at", "is_tuned", "max_leaves", "partitions")
+    return runs.drop("run_id", "session_id", "started_at", "is_tuned", "min_leaf_share", "partitions")
 
 
 def transactions_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,25 @@ def transactions_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lending_chain(spark, transactions, new_output_folder(spark, "lending_chain"))
 
 
+def saved_matrix_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the cluster matrix, train on that file, and make offers from raw features with the registered model."""
+    transactions = read_table(spark, data_dir, "transactions")
+    return run_matrix_chain(spark, transactions, new_output_folder(spark, "matrix_chain"))
+
+
+def exports_to_baseline_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from raw exports to a baseline model, and to its decisions for customers and applications."""
+    exports, applicants = (read_table(spark, data_dir, name) for name in ("export_lines", "applicants"))
+    return run_baseline_chain(spark, exports, applicants, new_output_folder(spark, "baseline_chain"))
+
+
+def report_saved_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the matrix for the rule label, write the reports on that file, and return their summary."""
+    output = new_output_folder(spark, "matrix_reports")
+    build_rule_model_matrix(spark, read_table(spark, data_dir, "transactions"), output)
+    return report_on_features(spark, f"{output}/matrix", f"{output}/reports", RULE_LABEL)["summary"]
+
+
 def compare_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out ROC curves of an untuned logistic model and an untuned forest."""
     return evaluation.compare_roc_curves(_labeled(spark, data_dir), FEATURES, RISK_LABEL)

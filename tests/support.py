@@ -3,14 +3,19 @@
 import math
 import os
 from datetime import datetime, timezone
+from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.schema import TABLES, TRANSACTIONS
+from creditloom.sources.storage import OUTPUT_ROOT
 from creditloom.sources.tables import table_path
 
 NAN = float("nan")
@@ -72,6 +77,29 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+class Outcome(NamedTuple):
+    result: DataFrame
+    folder: Path
+
+
+def run_with_output(spark: SparkSession, query, data_dir: str, root: Path) -> Outcome:
+    """Run a query that writes one folder of output, and find that folder."""
+    spark.conf.set(OUTPUT_ROOT, str(root))
+    try:
+        return Outcome(query(spark, data_dir), *root.iterdir())
+    finally:
+        spark.conf.unset(OUTPUT_ROOT)
+
+
+def assert_follows_the_loan_rule(decisions: pd.DataFrame) -> None:
+    """Score and terms follow from the probability, and are missing with it."""
+    score = np.floor(850 - 550 * decisions.risk_probability)
+    tiers = [score >= 700, score >= 600, score < 600]
+    np.testing.assert_array_equal(decisions.credit_score, score)
+    np.testing.assert_array_equal(decisions.recommended_amount, np.select(tiers, [5000, 3000, 1000], NAN))
+    np.testing.assert_array_equal(decisions.recommended_duration_months, np.select(tiers, [12, 6, 3], NAN))
+
+
 def _comparable(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
