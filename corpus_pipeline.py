@@ -24,30 +24,50 @@ from creditloom.sources.storage import new_scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on ``labels``, finds toxic."""
+    """Drop the documents that a classifier, trained on ``labels``, finds toxic.
+
+    A null or empty text scores as one empty window, and a long one as its worst window. Repeated rows share
+    their fate. Without labels nothing is dropped.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are linked by a similarity of 0.8 or more."""
+    """Keep the smallest id of each group whose five-word shingles are linked by a similarity of 0.8 or more.
+
+    Long texts are compared whole. Null and empty texts and rows without id are nobody's copies and stay.
+    Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten consecutive words of an item in ``benchmark``, or all of a shorter one."""
+    """Drop the documents that repeat ten consecutive words of an item in ``benchmark``, or all of a shorter one.
+
+    Null and empty texts stay, and long ones are scanned to their end. Repeated rows share their fate.
+    Without items nothing is dropped.
+    """
     marked = with_contamination(wrap(docs, text=F.col("text")), read_corpus_table(spark, sf_dir, "benchmark"))
     return unwrap(marked.where(~F.col("contaminated")), {})
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once, or as repeated rows."""
+    """Each document as often as the mix takes it: not at all, once, or as repeated rows.
+
+    The null source is a source like any other. Texts without words come only with whole epochs of their
+    source, and a long text is taken whole or not at all. Repeated rows count as documents of their own.
+    """
     rows = wrap(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     weights = cycling_weights(docs, SOURCE_WEIGHTS)
     return unwrap(repeat_copies(with_mix_copies(rows, word_count("row.text"), weights, MIX_SHARE, MAX_EPOCHS)), {})
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The size, checksum, shard and slot of every row of the mix."""
+    """The size, checksum, shard and slot of every row of the mix.
+
+    A null text counts as an empty one. Repeated rows each get a slot, in one shard as far as balance allows.
+    A text that is larger than a shard is not split.
+    """
     return shard_manifest(docs, SHARDS)
 
 
@@ -63,8 +83,8 @@ STAGES = [
 def write_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Write each stage's result to a new table of its name in ``output``, and return the last one.
 
-    All stages but the last keep the columns of ``documents``, extra ones included. Nulls, empty and
-    long texts, repeated rows and empty tables are treated as each operator describes.
+    All stages but the last keep the columns of ``documents``, extra ones included, whatever their
+    names. An empty table stays empty in every stage.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
