@@ -145,8 +145,8 @@ class Kind:
     def deal(self, receivers: np.ndarray, sender: int, records: Records, span: int) -> Iterator[Block]:
         """Send records to their rising ``receivers`` (see ``Route``). Received replies are in the same order."""
         edges = run_offsets(receivers)
-        sizes = np.diff(edges)
-        legs = {"receiver": receivers[edges[:-1]].astype(np.int64), "sender": np.full_like(sizes, sender), "size": sizes}
+        addressed = receivers[edges[:-1]].astype(np.int64)
+        legs = {"receiver": addressed, "sender": np.full_like(addressed, sender), "size": np.diff(edges)}
         return self._bundles(legs, records, sender, span)
 
     def _sorted_legs(self, rows: pa.RecordBatch) -> tuple[Records, Records]:

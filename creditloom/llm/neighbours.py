@@ -212,7 +212,8 @@ def _visits(queries: DataFrame, router: _Router, ratio: float, shelves: np.ndarr
         by_shelf = pa.StructArray.from_arrays(columns, ["shelf", "lists", "postings"])
         return pa.ListArray.from_arrays(np.searchsorted(edges, offsets), by_shelf)
 
-    return materialize(queries.withColumn("visits", visits("embedding")).select(*queries.columns, F.inline_outer("visits")))
+    routed = queries.withColumn("visits", visits("embedding"))
+    return materialize(routed.select(*queries.columns, F.inline_outer("visits")))
 
 
 def _in_cells(rows: DataFrame, is_query: bool, own_pages: np.ndarray, other_pages: np.ndarray) -> DataFrame:

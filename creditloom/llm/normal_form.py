@@ -16,9 +16,9 @@ _NORMAL_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE fo
 
 
 class NormalForm(NamedTuple):
-    """Word ``i`` and its space are ``content[edges[i]:edges[i + 1]]``, and text ``j`` has the words from ``offsets[j]``.
+    """Word ``i`` and its space are ``content[edges[i]:edges[i + 1]]``.
 
-    ``origins`` says at which byte of its original text each word begins.
+    ``offsets`` says at which word each text begins, and ``origins`` at which byte of its original each word does.
     """
 
     content: np.ndarray

@@ -158,7 +158,8 @@ def _publish_root(route: Route, shard: int, rows: pa.RecordBatch, words: Records
     yield _WORDS.block(shard, shard, words)
     yield _ROOT_TABLES.block(shard, shard, {"size": sizes})
     senders, changes = _CHANGES.receive(rows)
-    yield from _TOTALS.deal(senders, shard, take(words, np.searchsorted(words["word"], changes["word"])), route.spans[0])
+    replies = take(words, np.searchsorted(words["word"], changes["word"]))
+    yield from _TOTALS.deal(senders, shard, replies, route.spans[0])
 
     totals = [len(words["word"]), words["customers"].sum(), words["tables"].sum()]
     contexts = restaurant_likelihoods(words["count"], words["own_tables"])

@@ -39,7 +39,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, documents: int, text_by
                 skipped.append(own_draw)
             else:
                 room[label] -= size
-        return sample.where(~F.array_contains(constant(skipped, "array<bigint>"), F.col("draw"))).toArrow().sort_by("draw")
+        is_skipped = F.array_contains(constant(skipped, "array<bigint>"), F.col("draw"))
+        return sample.where(~is_skipped).toArrow().sort_by("draw")
 
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:

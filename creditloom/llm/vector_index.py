@@ -103,7 +103,7 @@ def _places(spark: SparkSession, graph: CentroidGraph, max_norm: float) -> Colum
         found, distances = shared.value.search(_lifted(as_matrix(embeddings), max_norm), BEAM)
         is_chosen = chosen_replicas(shared.value.centroids, found, distances)
         levels = np.searchsorted(REPLICA_RATIOS, distance_ratios(distances)[is_chosen])
-        chosen = pa.StructArray.from_arrays([found[is_chosen].astype(np.int32), levels.astype(np.int32)], ["list", "level"])
+        chosen = pa.StructArray.from_arrays(np.array([found[is_chosen], levels], np.int32), ["list", "level"])
         return pa.ListArray.from_arrays(offsets_of(is_chosen.sum(axis=1)), chosen)
 
     return places("embedding")

@@ -33,7 +33,8 @@ def prose(seed, words, vocabulary=5000):
 def jumbles(count, extra=()):
     """Texts of fragments on which tokenizers tend to differ: blanks of all kinds, special strings, rare letters."""
     fragments = [
-        *"a b e in the The tion ing x xx == -- . , ' 's 'll 7 42 é ß ö 保 险 🙂 <s> </s> <unk> <0x41> <|endoftext|>".split(),
+        *"a b e in the The tion ing x xx == -- . , ' 's 'll 7 42 é ß ö 保 险 🙂".split(),
+        *"<s> </s> <unk> <0x41> <|endoftext|>".split(),
         *" \n\t\r\x00\x1c\x7f\x85\xa0\u0301\u1680\u2003\u2028\u3000\ufeff\ufffd\U0010ffff",
         *(" " * width for width in (1, 1, 1, 1, 2, 3, 7, 17)),
         *extra,

@@ -63,7 +63,7 @@ def test_odd_rows_are_weighed_and_drawn_as_by_brute_force(spark, ngrams):
     assert set(rows_of(found, "found", "place", "odd.name")) == {("mine",) * 3}
 
 
-@pytest.mark.parametrize(("rows", "target", "percent"), [([], ["a"], 50), ([(1, "a")], [], 100), ([(1, "a")], ["a"], 0)])
+@pytest.mark.parametrize("rows, target, percent", [([], ["a"], 50), ([(1, "a")], [], 100), ([(1, "a")], ["a"], 0)])
 def test_empty_tables_and_empty_draws(spark, rows, target, percent):
     case = rows, target, HashedNgrams(), percent, 0, 1
     assert rows_of(drawn(spark, *case), *RESULT) == brute_force(*case)

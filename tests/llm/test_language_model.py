@@ -56,8 +56,8 @@ def blocks_between(parties, fan_out):
             mail[block.receiver].append(block)
         return {receiver: pa.record_batch(block_columns(own)) for receiver, own in mail.items()}
 
-    dealt = (kind.deal(everybody, sender, {"value": everybody * parties + sender}, spans[0]) for sender in range(parties))
-    hops = [[block for blocks in dealt for block in blocks]]
+    letters = enumerate({"value": everybody * parties + sender} for sender in everybody)
+    hops = [[block for sender, own in letters for block in kind.deal(everybody, sender, own, spans[0])]]
     for span in spans[1:]:
         hops.append([block for relay, rows in delivered(hops[-1]).items() for block in kind.forward(rows, relay, span)])
     arrived = delivered(hops[-1])
@@ -73,7 +73,7 @@ def test_four_times_the_chunks_and_shards_take_about_four_times_the_blocks():
 
 def test_a_dish_of_twenty_million_customers_is_reseated_in_full(monkeypatch):
     seated, add = [], Seating.add
-    monkeypatch.setattr(Seating, "add", lambda self, numbers, *rest: seated.extend(numbers) or add(self, numbers, *rest))
+    monkeypatch.setattr(Seating, "add", lambda *arguments: seated.extend(arguments[1]) or add(*arguments))
     seating = Seating(np.ones(1, int), np.array([20_000_000]))
     seating.sweep(1000.0, 0.5, np.random.default_rng(1))
     assert sum(seated) == seating.customers()[0] == 20_000_000

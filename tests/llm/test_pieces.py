@@ -10,7 +10,16 @@ from creditloom.llm.piece_model import BacktrackingEncoder, PieceModel
 from creditloom.llm.pieces import with_decoded_text, with_piece_ids
 from creditloom.llm.tokenization import TokenizerFile
 from tests import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, in_order, jumbles, prose, rows_of, tokenizer_path, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    in_order,
+    jumbles,
+    prose,
+    rows_of,
+    tokenizer_path,
+    with_clashing_columns,
+)
 from tests.support import table
 
 

@@ -35,8 +35,8 @@ def test_propagation_cuts_far_fewer_links_than_hashing_and_counts_stay_even(spar
 
 
 def test_small_groups_stay_whole_even_if_every_document_is_linked(spark):
-    docs = spark.range(12_000).selectExpr("id AS doc_id", "repeat(concat(id % 1200, ' '), int(id % 1200 % 7) + 9) AS text")
-    found = shard_manifest(docs, 24).toPandas()
+    text = "repeat(concat(id % 1200, ' '), int(id % 1200 % 7) + 9) AS text"
+    found = shard_manifest(spark.range(12_000).selectExpr("id AS doc_id", text), 24).toPandas()
     assert (found.groupby("text_crc32").shard.nunique() > 1).sum() <= 23
     sizes = found.groupby("shard")["size"].sum()
     assert len(sizes) == 24 and (sizes - sizes.mean()).abs().max() <= found["size"].max()
