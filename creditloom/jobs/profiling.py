@@ -1,20 +1,28 @@
 """Explore a transaction table and write the figures behind every chart as tables."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.concurrency import map_concurrently, run_concurrently
+from creditloom.functions.numeric import constant, number
 from creditloom.operators import activity, distributions, profiling
-from creditloom.operators.columns import REPEATS, numeric_columns, stack_numbers
+from creditloom.operators.columns import numeric_columns
 from creditloom.operators.correlation import correlation_matrix
 from creditloom.operators.quantiles import Quantiles, stacked_quantiles
 from creditloom.schema import CATEGORY_COLUMNS, CUSTOMER_KEY, GROUP_ID_COLUMNS, MONEY_COLUMNS
 from creditloom.sources.storage import materialize, new_scratch_folder
 from creditloom.sources.tables import Source, open_transactions, write_table
 
+Reports = dict[str, Callable[[], DataFrame]]
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
+
 
 def _stored_value_counts(table: DataFrame) -> DataFrame:
     """With a folder for each column, so that a report reads only the counts it needs."""
@@ -23,59 +31,76 @@ def _stored_value_counts(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(counts.schema).parquet(folder).select(counts.columns)
 
 
-def profile_transactions(spark: SparkSession, transactions: Source, output: str) -> dict[str, DataFrame]:
-    """Write every report, over all rows, to a folder of its name, and return them by name.
+def _write_all(spark: SparkSession, reports: Reports, output: str) -> dict[str, DataFrame]:
+    written = map_concurrently(spark, lambda name: write_table(reports[name](), f"{output}/{name}"), reports)
+    return dict(zip(reports, written))
 
-    The table is scanned four times: for the value counts of all columns, from which every report on a
-    single column follows, and for the three reports that relate columns to each other.
-    """
-    table = open_transactions(spark, transactions)
-    numeric = numeric_columns(table)
-    counts, patterns = run_concurrently(
-        spark, lambda: _stored_value_counts(table), lambda: materialize(profiling.missing_patterns(table))
-    )
-    values, rows = run_concurrently(
-        spark,
-        lambda: materialize(profiling.describe_values(counts, table.columns)),
-        lambda: patterns.agg(F.sum("row_count")).first()[0] or 0,
-    )
-    column = {
-        name: profiling.counted_column(counts, table.schema[name], rows - present)
-        for name, present in values.select("column_name", "value_count").collect()
-    }
 
-    def stack(names: Sequence[str]) -> DataFrame:
-        stacked = (stack_numbers(column[name], [name], [F.col(REPEATS).alias("rows")]) for name in names)
-        return reduce(DataFrame.union, (own.withColumn("slot", F.lit(slot)) for slot, own in enumerate(stacked)))
+def _write_column_reports(table: DataFrame, output: str) -> dict[str, DataFrame]:
+    """The reports on single columns. Each starts as soon as the figures that it needs are there."""
+    spark, numeric = table.sparkSession, numeric_columns(table)
+    counts, rows = run_concurrently(spark, lambda: _stored_value_counts(table), table.count)
+    values = materialize(profiling.describe_values(counts, table.columns))
+    present = dict(values.select("column_name", "value_count").collect())
 
-    quartiles, levels = run_concurrently(
-        spark,
-        lambda: stacked_quantiles(stack, dict.fromkeys(numeric, 4)),
-        lambda: materialize(activity.activity_levels(column[CUSTOMER_KEY])),
-    )
+    @cache
+    def column(name: str) -> DataFrame:
+        return profiling.counted_column(counts, table.schema[name], rows - present[name])
 
     def counts_of(names: Sequence[str]) -> DataFrame:
         return counts.where(F.col("column_name").isin(*names))
 
-    def for_each(names: Sequence[str], report: Callable[[DataFrame, Quantiles], DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, (report(column[name], {name: quartiles[name]}) for name in names))
-
-    reports: dict[str, Callable[[], DataFrame]] = {
-        "column_profile": lambda: profiling.column_profile(
-            table.schema, rows, values, for_each(numeric, distributions.describe_numeric)
-        ),
-        "missing_patterns": lambda: patterns,
-        "amount_histogram": lambda: for_each(MONEY_COLUMNS, lambda df, own: distributions.histogram(df, list(own))),
-        "id_value_counts": lambda: counts_of(GROUP_ID_COLUMNS).withColumnRenamed("value", "id_value"),
-        "amount_sign_counts": lambda: activity.amount_sign_counts(column["amount"]),
-        "top_categories": lambda: profiling.top_categories(counts_of(CATEGORY_COLUMNS)),
-        "correlation_matrix": lambda: correlation_matrix(table, numeric),
-        "box_stats": lambda: for_each(MONEY_COLUMNS, distributions.box_stats),
-        "daily_counts": lambda: activity.daily_counts(column["start_time"]),
-        "customer_activity": lambda: activity.customer_activity(levels),
-        "activity_density": lambda: activity.activity_density(levels),
-        "fraud_balance": lambda: activity.fraud_balance(column["fraud_result"]),
+    def stack(names: Sequence[str]) -> DataFrame:
+        slot = F.array_position(constant(names, "array<string>"), F.col("column_name")).cast("int") - 1
+        return counts_of(names).select(slot, number("value"), "row_count").toDF("slot", "value", "rows")
+
+    def from_counts() -> Reports:
+        return {
+            "amount_histogram": lambda: _union(distributions.histogram(column(name), [name]) for name in MONEY_COLUMNS),
+            "id_value_counts": lambda: counts_of(GROUP_ID_COLUMNS).withColumnRenamed("value", "id_value"),
+            "amount_sign_counts": lambda: activity.amount_sign_counts(column("amount")),
+            "top_categories": lambda: profiling.top_categories(counts_of(CATEGORY_COLUMNS)),
+            "daily_counts": lambda: activity.daily_counts(column("start_time")),
+            "fraud_balance": lambda: activity.fraud_balance(column("fraud_result")),
+        }
+
+    def from_quartiles() -> Reports:
+        quartiles = stacked_quantiles(stack, dict.fromkeys(numeric, 4))
+
+        def for_each(names: Sequence[str], report: Callable[[DataFrame, Quantiles], DataFrame]) -> DataFrame:
+            return _union(report(column(name), {name: quartiles[name]}) for name in names)
+
+        return {
+            "column_profile": lambda: profiling.column_profile(
+                table.schema, rows, values, for_each(numeric, distributions.describe_numeric)
+            ),
+            "box_stats": lambda: for_each(MONEY_COLUMNS, distributions.box_stats),
+        }
+
+    def from_activity_levels() -> Reports:
+        levels = materialize(activity.activity_levels(column(CUSTOMER_KEY)))
+        return {
+            "customer_activity": lambda: activity.customer_activity(levels),
+            "activity_density": lambda: activity.activity_density(levels),
+        }
+
+    branches = from_counts, from_quartiles, from_activity_levels
+    return reduce(or_, map_concurrently(spark, lambda branch: _write_all(spark, branch(), output), branches))
+
+
+def profile_transactions(spark: SparkSession, transactions: Source, output: str) -> dict[str, DataFrame]:
+    """Write every report, over all rows, to a folder of its name, and return them by name.
+
+    The table is scanned four times, side by side: for the value counts of all columns, from which every
+    report on a single column follows, and for the three reports that relate columns to each other.
+    """
+    table = open_transactions(spark, transactions)
+    relating = {
+        "missing_patterns": lambda: profiling.missing_patterns(table),
+        "correlation_matrix": lambda: correlation_matrix(table, numeric_columns(table)),
         "fraud_by_category": lambda: activity.fraud_by_category(table),
     }
-    written = map_concurrently(spark, lambda name: write_table(reports[name](), f"{output}/{name}"), reports)
-    return dict(zip(reports, written))
+    single, related = run_concurrently(
+        spark, lambda: _write_column_reports(table, output), lambda: _write_all(spark, relating, output)
+    )
+    return single | related
