@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -160,15 +160,22 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """In this block Spark drops an action's shuffle files when it ends, not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def setting_in_force(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for this block alone. One that was unset is unset again afterwards."""
+    earlier = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block Spark drops an action's shuffle files when it ends, not at some later garbage collection."""
+    return setting_in_force(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def allow_checkpoints(spark: SparkSession) -> None:

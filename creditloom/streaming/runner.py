@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from creditloom.schema import TEXT
 from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.storage import setting_in_force
 from creditloom.sources.tables import CSV_DIALECT, parse_or_fail
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -46,11 +47,11 @@ class Arrivals:
         """Start ``writer``. Its checkpoint lies in ``output``, so progress and results stay together.
 
         State with a row per customer is too much for the heap, so it goes to RocksDB unless the session
-        names another store.
+        names another store. The stream takes a copy of the settings, and the session keeps its own.
         """
-        spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+        with setting_in_force(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+            return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 
 def upserts_into(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
