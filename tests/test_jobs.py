@@ -121,14 +121,25 @@ def test_the_leaderboard_registers_each_winner_once(spark, awkward, tmp_path):
     assert column(ModelRegistry(spark, output).versions(), "run_id", "model_version") == in_order_of_sessions
 
 
-def test_the_chain_resumes_from_saved_output(spark, awkward, tmp_path, monkeypatch):
+def test_the_chain_refuses_a_high_risk_cluster_of_one_customer(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="Both splits need both classes"):
+        lending_chain.run_lending_chain(spark, awkward("transactions"), str(tmp_path))
+
+
+def test_runs_are_recorded_as_not_tuned_if_only_folds_lack_a_class(spark, tmp_path):
+    rows = spark.range(40).selectExpr("string(id) AS customer_id", "id AS recency", "bigint(id < 4) AS is_high_risk")
+    runs = training.train_and_register_model(spark, rows, str(tmp_path), grids=SMALL_GRIDS)
+    assert [(run.is_tuned, run.cv_auc, run.tp + run.fn) for run in runs.collect()] == [(False, None, 1)] * 2
+
+
+def test_the_chain_resumes_from_saved_output(spark, small_data_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     output = str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(lending_chain, "train_and_register_model", stop)
-        lending_chain.run_lending_chain(spark, awkward("transactions"), output)
+        lending_chain.run_lending_chain(spark, read_table(spark, small_data_dir, "transactions"), output)
     assert column(spark.read.parquet(f"{output}/clusters"), "is_high_risk", "cluster") == [1, 0, 0]
 
     resumed = lending_chain.run_lending_chain(spark, "not read again", output, "training", SMALL_GRIDS, exclude=RFM)

@@ -145,7 +145,7 @@ print(json.dumps(forest_probabilities(spark)))
 
 def forest_probabilities(spark):
     columns = "id AS customer_id", "sin(id) AS x", "bigint(sin(id) + cos(id * id) > 0.3) AS is_high_risk"
-    rows = spark.range(30_000).selectExpr(*columns)
+    rows = spark.range(60_000).selectExpr(*columns)
     model = ForestFamily(["x"], impute=False).fit(rows, trees=5, max_depth=4)
     return [row.probability for row in sorted(model.score(rows.where("customer_id < 200")).collect())]
 
@@ -154,7 +154,7 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(spark):
     command = [sys.executable, "-c", FOREST_ON_TWO_CORES]
     elsewhere = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, check=True, timeout=600)
     assert json.loads(elsewhere.stdout.splitlines()[-1]) == forest_probabilities(spark)
-    assert list(map(forest_partitions, [0, 30_000, 10**6, 10**9])) == [1, 3, 8, 4000]
+    assert list(map(forest_partitions, [0, 60_000, 10**6, 10**9])) == [1, 3, 8, 4000]
 
 
 def test_nested_pools_share_one_bound_on_fits_and_every_fold_is_released(spark, monkeypatch):
