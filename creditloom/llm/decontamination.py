@@ -19,7 +19,7 @@ from creditloom.llm.rows import unwrap, wrap
 from creditloom.llm.texts import as_bytes, text_function
 
 WINDOW_WORDS = 10
-# With windows of ten words, every worker holds about 17 bytes for each byte of the benchmark.
+# With windows of ten words, every worker holds about 16 bytes for each byte of the benchmark.
 MAX_ITEM_BYTES = 64 * 2**20
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
