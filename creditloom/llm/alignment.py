@@ -7,6 +7,7 @@ the corpus, the links say which A token most often stands for each B token.
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -14,14 +15,15 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from creditloom.llm.arrays import offsets_of, owners, ranges
+from creditloom.llm.arrays import offsets_of, owners
 from creditloom.llm.blocks import BLOCK_TABLE, Kind
 from creditloom.llm.numbering import stored_with_numbers
-from creditloom.llm.piece_model import BacktrackingEncoder, PieceModel
+from creditloom.llm.piece_model import SPACE_MARK, WITHOUT_FIRST_SPACE, PieceModel
 from creditloom.llm.spill_runs import FAN_IN, ID_BITS, MergedCounts, Run, count_pairs, spill
-from creditloom.llm.texts import SLICE_BYTES, concatenated, cut_at, sliced_batches, split_before_spaces
-from creditloom.llm.tokenization import ByteLevelEncoder, PieceCache, TokenizerFile, cached_ids, packed_ids
+from creditloom.llm.texts import SLICE_BYTES, Words, concatenated, cut_at, sliced_batches, split_before_spaces
+from creditloom.llm.tokenization import ByteLevelEncoder, TokenizerFile
 from creditloom.llm.workers import ship_package
 from creditloom.sources.storage import materialize
 
@@ -32,8 +34,7 @@ _DOCUMENTS = (
     "doc_id bigint, a_ids array<int>, a_links array<int>, b_ids array<int>, b_links array<int>, groups string, "
     "n_best bigint, count_sum bigint"
 )
-# Stands in for the ids of a word that a tokenizer does not spell back.
-_MISSPELLED = 2**ID_BITS
+_PHRASE_WORDS = 32
 
 
 class Alignment(NamedTuple):
@@ -43,24 +44,39 @@ class Alignment(NamedTuple):
     pairs: DataFrame
 
 
-class _BothEncoders:
-    """Encodes a word to its A ids, followed by the complements of its B ids."""
+class _PieceEncoder:
+    """A SentencePiece model for texts that bring their own first space."""
 
-    def __init__(self, a: TokenizerFile, b: TokenizerFile):
-        self._a, self._b = ByteLevelEncoder(a), BacktrackingEncoder(PieceModel.parse(b.content))
-        self._a_bytes, self._b_bytes = self._a.surfaces.__getitem__, self._b.model.surfaces.__getitem__
-        self.lengths = [np.array(list(map(len, side)), np.int32) for side in (self._a.surfaces, self._b.model.surfaces)]
+    def __init__(self, file: TokenizerFile):
+        self.surfaces = PieceModel.parse(file.content).surfaces
+        self._processor = SentencePieceProcessor(model_proto=file.content + WITHOUT_FIRST_SPACE)
 
-    def encode(self, word: bytes) -> list[int]:
-        a_ids, b_ids = self._a.encode(word), self._b.encode(word)
-        if b"".join(map(self._a_bytes, a_ids)) == word == b"".join(map(self._b_bytes, b_ids)):
-            return a_ids + [~number for number in b_ids]
-        return [_MISSPELLED]
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        return self._processor.encode(texts, num_threads=1)
 
 
 @lru_cache(maxsize=1)
-def _word_cache(a: TokenizerFile, b: TokenizerFile) -> PieceCache[bytes]:
-    return PieceCache(_BothEncoders(a, b), packed_ids)
+def _encoders(a: TokenizerFile, b: TokenizerFile) -> tuple[ByteLevelEncoder, _PieceEncoder]:
+    return ByteLevelEncoder(a), _PieceEncoder(b)
+
+
+def _encoded(encoder: ByteLevelEncoder | _PieceEncoder, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all texts, the offsets of the texts among them, and the byte at which each id ends.
+
+    Each distinct word is encoded once. To save calls, words that end in visible ASCII are followed by others.
+    """
+    content, edges = concatenated(words.vocabulary, np.arange(len(words.vocabulary)))
+    last_bytes, breaks = content[edges[1:] - 1], np.arange(len(edges)) % _PHRASE_WORDS == 0
+    breaks[1:] |= (last_bytes <= ord(" ")) | (last_bytes >= 0x80)
+    breaks[-1] = True
+    phrases = cut_at(content, edges[breaks]).cast(pa.large_string()).to_pylist()
+    ids = np.fromiter(chain.from_iterable(encoder.encode_all(phrases)), np.int32)
+
+    lengths = np.fromiter(map(len, encoder.surfaces), np.int32)
+    by_word = cut_at(ids, ids.itemsize * np.searchsorted(offsets_of(lengths[ids]), edges))
+    content, edges = concatenated(by_word, words.codes)
+    ids = content.view(np.int32)
+    return ids, edges[words.offsets] // ids.itemsize, lengths[ids].cumsum()
 
 
 class _Side(NamedTuple):
@@ -90,26 +106,19 @@ class _Side(NamedTuple):
         }
 
 
-def _aligned(cache: PieceCache[bytes], texts: pa.Array) -> tuple[_Side, _Side]:
-    both, offsets = cached_ids(cache, split_before_spaces(texts))
-    if len(misspelled := np.flatnonzero(both == _MISSPELLED)):
-        sizes = np.diff(offsets)
-        sizes[np.searchsorted(offsets, misspelled, "right") - 1] = 0
-        both, offsets = both[ranges(offsets[:-1], sizes)], offsets_of(sizes)
-
-    places = np.flatnonzero(both >= 0), np.flatnonzero(both < 0)
-    ids = both[places[0]], ~both[places[1]]
-    ends = [lengths.take(own).cumsum() for lengths, own in zip(cache.encoder.lengths, ids)]
+def _aligned(files: tuple[TokenizerFile, TokenizerFile], texts: pa.Array) -> tuple[_Side, _Side]:
+    words = split_before_spaces(texts)
+    ids, offsets, ends = zip(*(_encoded(encoder, words) for encoder in _encoders(*files)))
     sides_ending = np.zeros(ends[0].max(initial=0) + 1, np.int8)
     for own in ends:
         sides_ending[own] += 1
     linked = (np.flatnonzero(sides_ending[own] == 2) for own in ends)
-    return tuple(map(_Side, ids, (np.searchsorted(own, offsets) for own in places), linked))
+    return tuple(map(_Side, ids, offsets, linked))
 
 
 def _spill_chunks(files: Broadcast, chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in sliced_batches(batches, chunk_bytes):
-        a, b = _aligned(_word_cache(*files.value), docs["text"])
+        a, b = _aligned(files.value, docs["text"])
         runs = spill(a.ids[a.linked], b.ids[b.linked], owners(a.link_offsets), len(docs))
         yield pa.record_batch(
             {
@@ -123,9 +132,9 @@ def _spill_chunks(files: Broadcast, chunk_bytes: int, batches: Iterator[pa.Recor
         )
 
 
-@lru_cache(maxsize=1)
-def _numerals() -> pa.Array:
-    return pa.array((b"%d," % number for number in range(2**ID_BITS)), pa.large_binary(), size=2**ID_BITS)
+@lru_cache
+def _numerals(bits: int) -> pa.Array:
+    return pa.array([b"%d," % number for number in range(2**bits)], pa.large_binary())
 
 
 def _notation(a: _Side, b: _Side) -> pa.Array:
@@ -138,7 +147,7 @@ def _notation(a: _Side, b: _Side) -> pa.Array:
     ids = np.empty(len(is_b), np.int32)
     ids[np.flatnonzero(~is_b)], ids[np.flatnonzero(is_b)] = a.ids, b.ids
 
-    content, edges = concatenated(_numerals(), ids)
+    content, edges = concatenated(_numerals(int(ids.max(initial=0)).bit_length()), ids)
     content = content.copy()
     content[edges[a_ends] - 1], content[edges[group_ends] - 1] = ord("|"), ord(";")
     return pa.array([text[:-1] for text in cut_at(content, edges[a.offsets + b.offsets]).to_pylist()], pa.string())
@@ -166,19 +175,21 @@ def align_tokenizers(
     - ``n_best``, its links whose pair has the highest count of its B id, ties included;
     - ``count_sum``, the sum of the counts of its links' pairs.
 
-    A text has no tokens if it is null or empty, or if either tokenizer does not spell it back, as B does not
-    with U+2581. Every row counts, also if it is repeated or has no id. Other columns are ignored, and the
+    A text has no tokens if it is null or empty, or if a tokenizer does not spell it back. The tokenizers that
+    are accepted do so for all valid UTF-8 without U+2581, which B takes for a space. Every row counts, also if
+    it is repeated or has no id, and a long text is aligned to its end. Other columns are ignored, and the
     table may be empty.
 
     The merged counts are broadcast. Of two linked tokens one is a suffix of the other, so there are at most
     two pairs for each byte of the two vocabularies, whatever the size of the corpus.
     """
     spark, files = docs.sparkSession, (TokenizerFile.read(a_path), TokenizerFile.read(b_path))
-    if max(len(ByteLevelEncoder(files[0]).surfaces), len(PieceModel.parse(files[1].content).surfaces)) > 2**ID_BITS:
+    if any(len(encoder.surfaces) > 2**ID_BITS for encoder in _encoders(*files)):
         raise ValueError(f"A tokenizer may have at most {2**ID_BITS} ids.")
     ship_package(spark)
     spill_chunks = partial(_spill_chunks, spark.sparkContext.broadcast(files), min(chunk_bytes, SLICE_BYTES))
-    spilled = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(spill_chunks, _CHUNKS)
+    text = F.when(F.is_valid_utf8("text") & ~F.col("text").contains(SPACE_MARK), F.col("text")).alias("text")
+    spilled = docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(spill_chunks, _CHUNKS)
     chunks = stored_with_numbers(spilled, "chunk", **BLOCK_TABLE)
 
     pairs = materialize(count_pairs(chunks, fan_in))

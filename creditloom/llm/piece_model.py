@@ -17,6 +17,8 @@ import ahocorasick
 
 SPACE_MARK = "▁"
 CHECKED_PAIRS = 2**19
+# Appended to a model file, this setting keeps the library from putting a space before each text.
+WITHOUT_FIRST_SPACE = b"\x1a\x02\x18\x00"
 
 # Numbers from the model file's protocol buffer definition: kinds of piece, and the fields of its messages.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6

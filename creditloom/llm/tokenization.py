@@ -166,10 +166,12 @@ class ByteLevelEncoder:
         self.surfaces = [b""] * (max(ids.values()) + 1)
         for entry, number in ids.items():
             self.surfaces[number] = entry.translate(unspelling).encode("latin-1", errors="replace")
+        if len({surface for surface in self.surfaces if len(surface) == 1}) < 256:
+            raise ValueError("The byte-level tokenizer must have an entry for every byte.")
 
-    def encode(self, word: bytes) -> list[int]:
-        """The ids of a word from ``split_before_spaces``."""
-        return self._tokenizer.encode_batch_fast([word.decode(errors="replace")], add_special_tokens=False)[0].ids
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text."""
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class PieceCache(Generic[Value]):
