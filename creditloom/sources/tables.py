@@ -27,6 +27,7 @@ CSV_DIALECT = {
 # An unquoted empty field is always read as null. Naming an impossible word for null keeps a quoted
 # empty field apart from it.
 _NO_NULL_WORD = chr(0xFFFF)
+_AS_WRITTEN = {"lineSep": "\n", "multiLine": True, "nullValue": _NO_NULL_WORD}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -61,7 +62,7 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     options = {**CSV_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     replacing(df, path).options(**options).csv(path)
     reader = df.sparkSession.read.schema(df.schema).options(**options)
-    return reader.csv(path, multiLine=True, nullValue=_NO_NULL_WORD)
+    return reader.csv(path, **_AS_WRITTEN)
 
 
 def column_name(header: str) -> str:
@@ -77,17 +78,21 @@ def parse_or_fail(name: str, data_type: DataType) -> Column:
     return F.when(text.isNotNull(), F.coalesce(parse_as(text, data_type), F.raise_error(message)))
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, DataType] | None = None, verbatim: bool = False
+) -> DataFrame:
     """A headed CSV file, or a folder of them with the same header and one record on each line.
 
     Columns named in ``types`` are converted strictly, and a value that does not fit fails the job.
     The types of any other columns are inferred, which costs a pass over the files. Exports that
     may hold bad records belong in ``sources.exports``, which sets them aside instead.
+
+    ``verbatim`` is for the output of ``write_csv``, in which a text may be empty, span lines or be a word for null.
     """
-    types = types or {}
+    types, dialect = types or {}, CSV_DIALECT | _AS_WRITTEN if verbatim else CSV_DIALECT
 
     def read(**options: Any) -> DataFrame:
-        return spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path, **options)
+        return spark.read.options(**dialect, mode="FAILFAST", enforceSchema=False).csv(path, **options)
 
     fields = read().schema.fields
     names = [column_name(field.name) for field in fields]
@@ -95,7 +100,8 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, DataType] | Non
         inferred = read(inferSchema=True).schema.fields
         fields = [StructField(f.name, schema.TEXT) if n in types else f for n, f in zip(names, inferred)]
     table = read(schema=StructType(fields)).toDF(*names)
-    return table.withColumns({name: parse_or_fail(name, types[name]) for name in names if name in types})
+    parsed = [name for name in names if name in types and not (verbatim and types[name] == schema.TEXT)]
+    return table.withColumns({name: parse_or_fail(name, types[name]) for name in parsed})
 
 
 def is_csv(spark: SparkSession, source: Source) -> bool:
@@ -105,13 +111,15 @@ def is_csv(spark: SparkSession, source: Source) -> bool:
     return re.search(r"\.csv(\.\w+)?$", first_file_name(spark, source) or source, re.IGNORECASE) is not None
 
 
-def open_table(spark: SparkSession, source: Source, types: Mapping[str, DataType] | None = None) -> DataFrame:
+def open_table(
+    spark: SparkSession, source: Source, types: Mapping[str, DataType] | None = None, verbatim: bool = False
+) -> DataFrame:
     """A job's input, given as a DataFrame or as the path of Parquet or headed CSV.
 
     Jobs read their input more than once, so CSV is parsed a single time into a scratch table.
     """
     if is_csv(spark, source):
-        return materialize(read_csv(spark, source, types))
+        return materialize(read_csv(spark, source, types, verbatim))
     return source if isinstance(source, DataFrame) else spark.read.parquet(source)
 
 
@@ -124,7 +132,11 @@ def open_transactions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def open_features(spark: SparkSession, source: Source) -> DataFrame:
-    """``open_table`` for a table of customers or applicants and their features."""
+    """``open_table`` for a table of customers or applicants and their features.
+
+    CSV that an earlier job saved is read ``verbatim``, so that every customer keeps their exact id.
+    """
     types = {schema.CUSTOMER_KEY: schema.TEXT, **dict.fromkeys(schema.FEATURES_WITH_SCORES, schema.DOUBLE)}
     labels = dict.fromkeys((schema.RISK_LABEL, schema.RULE_LABEL), schema.BIGINT)
-    return open_table(spark, source, types | labels)
+    is_saved = isinstance(source, str) and (first_file_name(spark, source) or "").startswith("part-")
+    return open_table(spark, source, types | labels, verbatim=is_saved)

@@ -14,9 +14,9 @@ from creditloom.models.registry import ModelRegistry
 from creditloom.models.risk_model import RiskModel
 from creditloom.plans import customers_sql
 from creditloom.plans import training as queries
-from creditloom.sources.tables import open_features
+from creditloom.sources.tables import open_features, write_csv
 from tests import brute_force
-from tests.support import assert_follows_the_loan_rule, assert_same_rows, run_sql, run_with_output
+from tests.support import assert_follows_the_loan_rule, assert_same_rows, run_sql, run_with_output, table
 
 FAMILIES = ["logistic_regression", "random_forest"]
 
@@ -110,6 +110,14 @@ def test_the_encoding_of_another_matrix_is_refused(spark, reported, tmp_path):
         training.train_on_matrix(spark, matrix.drop("monetary"), str(tmp_path), encoding=f"{reported.folder}/encoding")
 
 
+def test_a_saved_matrix_comes_back_with_every_id_and_value_unchanged(spark, tmp_path):
+    ids = ["", "NULL", "n/a", " a ", "007", 'two\nlines, "quoted"', "carriage\rreturn", "back\\slash"]
+    rows = [(key, number / 3 or None, -number / 7) for number, key in enumerate(ids)]
+    matrix = table(spark, rows, "customer_id string, recency double, recency_woe double")
+    write_csv(matrix, str(tmp_path))
+    assert_same_rows(open_features(spark, str(tmp_path)), matrix, tolerance=0)
+
+
 def test_scoring_resumes_without_the_transactions(spark, chain, tmp_path):
     shutil.copytree(chain.folder, tmp_path / "copy")
     again = lending_chain.run_matrix_chain(spark, "not read again", str(tmp_path / "copy"), "scoring")
