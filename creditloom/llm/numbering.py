@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant
 from creditloom.scale import shuffle_partitions
-from creditloom.sources.storage import materialize
+from creditloom.sources.storage import materialize, working_tables
 
 # Spark's increasing ids hold a row's number within its task in so many low bits, and the task above them.
 _ROW_BITS = 33
@@ -24,8 +24,9 @@ def stored_with_numbers(rows: DataFrame, name: str, **options: str) -> DataFrame
 
 def numbered_in_order(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     """``stored_with_numbers`` along ``order``. Tied rows keep the order of the input and may span many tasks."""
-    keys = *order, F.col(name)
-    ranged = rows.withColumn(name, F.monotonically_increasing_id()).repartitionByRange(
-        shuffle_partitions(rows.sparkSession), *keys
-    )
-    return stored_with_numbers(ranged.sortWithinPartitions(*keys), name)
+    keys, spark = (*order, F.col(name)), rows.sparkSession
+    with working_tables(spark) as store:
+        # The tie-breaks are stored, so that a repeated task sends every row to the same range.
+        marked = store(rows.withColumn(name, F.monotonically_increasing_id()))
+        ranged = marked.repartitionByRange(shuffle_partitions(spark), *keys)
+        return stored_with_numbers(ranged.sortWithinPartitions(*keys), name)
