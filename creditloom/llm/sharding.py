@@ -30,6 +30,8 @@ MAX_ROUNDS = 8
 # During propagation a shard may exceed its capacity by this share.
 SLACK = 0.25
 
+_NODE = ["id", "weight", "rows", "draw", "degree", "shard"]
+
 
 def links_within_groups(docs: DataFrame, key: str) -> DataFrame:
     """Link each document to the smallest ``doc_id`` with the same ``key``: a star for each group, not all pairs.
@@ -68,35 +70,34 @@ def _queued(rows: DataFrame, queue: Sequence[str], priority: Sequence[str] = ())
 
 
 class _Graph(NamedTuple):
-    """Stored ``nodes`` with their shards, ``arcs`` in both directions with their ``links``, and the ids of ``hubs``."""
+    """Stored ``nodes`` from ``_polled``, ``arcs`` in both directions with their ``links``, and the ids of ``hubs``."""
 
     nodes: DataFrame
     arcs: DataFrame
     hubs: list
 
 
-def _with_degrees(nodes: DataFrame, arcs: DataFrame, how: str) -> DataFrame:
-    return nodes.join(arcs.groupBy("id").agg(F.count("*").alias("degree")), "id", how)
+class _Merges(NamedTuple):
+    """The ``id`` of every node that has become part of an ``anchor``. Anchors that very many joined are ``hubs``."""
 
+    members: DataFrame
+    hubs: list
 
-def _first_graph(sizes: DataFrame, links: DataFrame, shards: int, store: Store) -> _Graph:
-    ends = F.col("doc_id"), F.col("linked_id")
-    directions = (F.struct(a.alias("id"), b.alias("neighbour")) for a, b in (ends, ends[::-1]))
-    arcs = store(links.where(ends[0] != ends[1]).select(F.inline(F.array(*directions)), F.lit(1).alias("links")))
-    nodes = store(_with_degrees(sizes, arcs, "inner").withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards))))
-    return _Graph(nodes, arcs, hot_keys(nodes, "id", "degree"))
+
+def _with_degrees(nodes: DataFrame, arcs: DataFrame, how: str) -> DataFrame:
+    return nodes.join(arcs.groupBy("id").agg(F.count("*").alias("degree")), "id", how)
 
 
 def _rank() -> Column:
     return F.col("degree") + F.col("draw") / 2.0**63
 
 
-def _ballots(graph: _Graph) -> DataFrame:
-    """The nodes with their ``votes``, one for each shard that holds a neighbour, and the links they have ``at_home``.
+def _polled(nodes: DataFrame, arcs: DataFrame, hubs: list, store: Store) -> _Graph:
+    """Give the nodes their ``votes``, one for each shard that holds a neighbour, and the links they have ``at_home``.
 
     ``closest`` is the neighbour in the node's own shard to which it has the most links.
     """
-    places = graph.nodes.select(F.col("id").alias("neighbour"), F.col("shard").alias("target"), _rank().alias("rank"))
+    places = nodes.select(F.col("id").alias("neighbour"), F.col("shard").alias("target"), _rank().alias("rank"))
     vote = F.struct(
         F.sum("links").alias("links"),
         F.max("rank").alias("top_rank"),
@@ -104,11 +105,19 @@ def _ballots(graph: _Graph) -> DataFrame:
         F.max(F.struct("links", "rank", "neighbour")).alias("closest"),
         "target",
     )
-    neighbours = join_around_hot_keys(graph.arcs, places, "neighbour", graph.hubs)
-    votes = neighbours.groupBy("id", "target").agg(vote.alias("vote"))
-    ballots = graph.nodes.join(votes.groupBy("id").agg(F.collect_list("vote").alias("votes")), "id", "left")
+    votes = join_around_hot_keys(arcs, places, "neighbour", hubs).groupBy("id", "target").agg(vote.alias("vote"))
+    ballots = nodes.join(votes.groupBy("id").agg(F.collect_list("vote").alias("votes")), "id", "left")
     own = F.get(F.filter("votes", lambda vote: vote.target == F.col("shard")), 0)
-    return ballots.withColumns({"at_home": F.coalesce(own.links, F.lit(0)), "closest": own.closest})
+    polled = ballots.withColumns({"at_home": F.coalesce(own.links, F.lit(0)), "closest": own.closest})
+    return _Graph(store(polled), arcs, hubs)
+
+
+def _first_graph(sizes: DataFrame, links: DataFrame, shards: int, store: Store) -> _Graph:
+    ends = F.col("doc_id"), F.col("linked_id")
+    directions = (F.struct(a.alias("id"), b.alias("neighbour")) for a, b in (ends, ends[::-1]))
+    arcs = store(links.where(ends[0] != ends[1]).select(F.inline(F.array(*directions)), F.lit(1).alias("links")))
+    nodes = store(_with_degrees(sizes, arcs, "inner").withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards))))
+    return _polled(nodes, arcs, hot_keys(nodes, "id", "degree"), store)
 
 
 def _wishes(graph: _Graph, follow_seniors: bool) -> DataFrame:
@@ -116,19 +125,21 @@ def _wishes(graph: _Graph, follow_seniors: bool) -> DataFrame:
 
     A node follows only neighbours that rank above it by degree, or in every other round only
     those below it. So two neighbours do not pass each other on the way to the other's shard.
+    ``crowd`` is the order of magnitude of the highest degree among its neighbours there.
     """
     allowed = F.filter("votes", lambda vote: vote.top_rank > _rank() if follow_seniors else vote.bottom_rank < _rank())
     best = F.array_max(allowed)
-    gain = F.when(best.links > F.col("at_home"), best.links - F.col("at_home"))
-    wish = F.when(gain > 0, best.target).alias("target"), gain.alias("gain")
-    return _ballots(graph).select(*graph.nodes.columns, *wish)
+    gain, crowd = F.when(best.links > F.col("at_home"), best.links - F.col("at_home")), F.floor(F.log2(best.top_rank))
+    target = F.when(gain > 0, best.target)
+    return graph.nodes.select(*_NODE, target.alias("target"), gain.alias("gain"), crowd.alias("crowd"))
 
 
 def _admitted(wishes: DataFrame, capacities: Sequence[float]) -> DataFrame | None:
     """The wishes that the quotas allow, greatest gain first; ``None`` if there are no wishes.
 
     Two shards may always exchange equal weights. Beyond that, the free room of a shard is shared
-    among the shards that want to send to it, in proportion to their demand.
+    among the shards that want to send to it, in proportion to their demand. Of equal gains, those
+    that join a small crowd go first, so that a group which cannot fit anyway does not break up others.
     """
     entries = F.array(
         F.struct("shard", F.col("weight").alias("load"), F.lit(0).alias("demand")),
@@ -143,27 +154,29 @@ def _admitted(wishes: DataFrame, capacities: Sequence[float]) -> DataFrame | Non
 
     share = F.get(constant(granted, "array<double>"), "target")
     movers = wishes.where(F.col("target").isNotNull()).withColumn("precedence", -F.col("gain"))
-    welcome, rationed = movers.where(share >= 1).select("id", "target", "gain"), movers.where(share < 1)
+    welcome, rationed = movers.where(share >= 1).select("id", "target"), movers.where(share < 1)
+    if all(granted[shard] >= 1 for shard, _, demand in totals if demand):
+        return welcome
     demands = movers.groupBy("shard", "target").agg(F.sum("weight").alias("demand"))
     both_ways = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     exchanged = F.least("demand", F.sum("demand").over(both_ways) - F.col("demand"))
     quotas = demands.select("shard", "target", (exchanged + share * F.col("demand")).alias("quota"))
-    queued = _queued(rationed, ["shard", "target"], ["precedence"]).join(quotas, ["shard", "target"])
+    queued = _queued(rationed, ["shard", "target"], ["precedence", "crowd"]).join(quotas, ["shard", "target"])
     within_quota = queued.where(F.col("weight_ahead") + F.col("weight") <= F.col("quota"))
     return welcome.union(within_quota.select(*welcome.columns))
 
 
 def _moved(graph: _Graph, capacities: Sequence[int], follow_seniors: bool, store: Store) -> _Graph:
     """The graph after one round of moves; the very same object if nobody moves."""
-    admitted = _admitted(store(_wishes(graph, follow_seniors)), [room * (1 + SLACK) for room in capacities])
+    admitted = _admitted(_wishes(graph, follow_seniors), [room * (1 + SLACK) for room in capacities])
     if admitted is None or (moves := store(admitted)).isEmpty():
         return graph
     moved = graph.nodes.join(moves, "id", "left").withColumn("shard", F.coalesce("target", "shard"))
-    return graph._replace(nodes=store(moved.select(*graph.nodes.columns)))
+    return _polled(store(moved.select(_NODE)), graph.arcs, graph.hubs, store)
 
 
-def _merges(graph: _Graph, capacity: int, store: Store) -> DataFrame:
-    """The ``id`` of every node that becomes part of an ``anchor``.
+def _merges(graph: _Graph, capacity: int, store: Store) -> _Merges:
+    """Who joins whom.
 
     A node has settled if most of its links stay in its shard. It then joins its closest neighbour, if that one
     ranks higher, joins nobody itself, and still fits into a shard together with all who join it.
@@ -171,47 +184,45 @@ def _merges(graph: _Graph, capacity: int, store: Store) -> DataFrame:
     all_links = F.aggregate("votes", F.lit(0).cast("bigint"), lambda total, vote: total + vote.links)
     is_joining = (2 * F.col("at_home") > all_links) & (F.col("closest.rank") > _rank())
     anchor = F.when(is_joining, F.col("closest.neighbour")).otherwise(F.col("id")).alias("anchor")
-    choices, is_anchor = store(_ballots(graph).select("id", "weight", anchor)), F.col("id") == F.col("anchor")
+    choices, is_anchor = graph.nodes.select("id", "weight", anchor), F.col("id") == F.col("anchor")
     parties = choices.groupBy("anchor").agg((F.bool_or(is_anchor) & (F.sum("weight") <= capacity)).alias("is_formed"))
-    merges = join_around_hot_keys(choices.where(~is_anchor), parties.where("is_formed"), "anchor", graph.hubs)
-    return store(merges.select("id", "anchor"))
+    merges = join_around_hot_keys(choices.where(~is_anchor), store(parties.where("is_formed")), "anchor", graph.hubs)
+    return _Merges(store(merges.select("id", "anchor")), graph.hubs)
 
 
-def _contracted(graph: _Graph, merges: DataFrame, store: Store) -> tuple[_Graph, DataFrame]:
+def _contracted(graph: _Graph, merges: _Merges, store: Store) -> tuple[_Graph, DataFrame]:
     """The graph in which each anchor stands for those who joined it, and the nodes that are left without links."""
 
     def renamed(rows: DataFrame, key: str) -> DataFrame:
-        joined = join_around_hot_keys(rows, merges.toDF(key, "anchor"), key, graph.hubs, "left")
+        joined = join_around_hot_keys(rows, merges.members.toDF(key, "anchor"), key, graph.hubs, "left")
         return joined.withColumn(key, F.coalesce("anchor", key)).drop("anchor")
 
     between = renamed(renamed(graph.arcs, "id"), "neighbour").where(F.col("id") != F.col("neighbour"))
     arcs = store(between.groupBy("id", "neighbour").agg(F.sum("links").alias("links")))
     totals = F.sum("weight").alias("weight"), F.sum("rows").alias("rows"), F.bit_xor("draw").alias("draw")
-    groups = store(_with_degrees(renamed(graph.nodes, "id").groupBy("id", "shard").agg(*totals), arcs, "left"))
+    joined = renamed(graph.nodes.select(_NODE), "id")
+    groups = store(_with_degrees(joined.groupBy("id", "shard").agg(*totals), arcs, "left"))
     linked = groups.where(F.col("degree").isNotNull())
-    return _Graph(linked, arcs, hot_keys(linked, "id", "degree")), groups.where(F.col("degree").isNull())
+    return _polled(linked, arcs, hot_keys(linked, "id", "degree"), store), groups.where(F.col("degree").isNull())
 
 
-def _propagate(
-    graph: _Graph, capacities: Sequence[int], rounds: int, store: Store
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The last nodes with their links ``at_home``, and the ``_merges`` that formed them.
+def _propagate(graph: _Graph, capacities: Sequence[int], rounds: int, store: Store) -> tuple[DataFrame, list[_Merges]]:
+    """The last nodes with their links ``at_home``, and the merges that formed them.
 
     It ends early only if no link is left, or if nothing has changed in either direction.
     """
-    finished, history, idle_rounds = graph.nodes.limit(0), [], 0
+    finished, history, idle_rounds = graph.nodes.select(_NODE).limit(0), [], 0
     for number in range(rounds):
         if idle_rounds == 2 or graph.nodes.isEmpty():
             break
         earlier, graph = graph, _moved(graph, capacities, number % 2 == 0, store)
         if graph is not earlier or not idle_rounds:
             merges = _merges(graph, min(capacities), store)
-            if not merges.isEmpty():
+            if not merges.members.isEmpty():
                 graph, groups = _contracted(graph, merges, store)
                 finished, history = finished.unionByName(groups), [*history, merges]
         idle_rounds = idle_rounds + 1 if graph is earlier else 0
-    linked = _ballots(graph).select(*graph.nodes.columns, "at_home")
-    return store(linked.unionByName(finished.withColumn("at_home", F.lit(0)))), history
+    return graph.nodes.select(*_NODE, "at_home").unionByName(finished.withColumn("at_home", F.lit(0))), history
 
 
 def _placements(groups: DataFrame, capacities: Sequence[int], task_rows: float) -> DataFrame:
@@ -231,11 +242,12 @@ def _placements(groups: DataFrame, capacities: Sequence[int], task_rows: float)
     )
 
 
-def _for_members(placements: DataFrame, history: Sequence[DataFrame], store: Store) -> DataFrame:
+def _for_members(placements: DataFrame, history: Sequence[_Merges], store: Store) -> DataFrame:
     """Undo the contractions, the last first, so that every document has the placement of its group."""
     for merges in reversed(history):
         placements = store(placements)
-        inherited = join_around_hot_keys(merges, placements.withColumnRenamed("id", "anchor"), "anchor")
+        of_anchors = placements.withColumnRenamed("id", "anchor")
+        inherited = join_around_hot_keys(merges.members, of_anchors, "anchor", merges.hubs)
         placements = placements.unionByName(inherited.drop("anchor"))
     return store(placements)
 

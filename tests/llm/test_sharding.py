@@ -43,6 +43,13 @@ def test_small_groups_stay_whole_even_if_every_document_is_linked(spark):
     assert_slots_have_no_gaps(found)
 
 
+def test_a_group_that_fits_no_shard_breaks_up_few_of_the_small_ones(spark):
+    text = "CASE id % 3 WHEN 0 THEN 'hot text' WHEN 1 THEN concat('group ', id % 600) ELSE string(id) END AS text"
+    found = shard_manifest(spark.range(6000).selectExpr("id AS doc_id", text), 8).toPandas()
+    shards_by_group = found[found.doc_id % 3 == 1].groupby("text_crc32").shard.nunique()
+    assert len(shards_by_group) == 200 and (shards_by_group > 1).sum() <= 7
+
+
 def test_a_small_graph_gets_its_best_cut(spark):
     cliques = [pair for first in range(0, 16, 4) for pair in combinations(range(first, first + 4), 2)]
     links = [*cliques, (3, 4), (7, 8), (11, 12), (15, 0)]
