@@ -163,13 +163,20 @@ def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(broadcast_if_small(ids, ids.count() * _ID_ROW_BYTES), ids.columns, how)
 
 
+def _without_repeats(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """The distinct rows. Only the texts of ``repeated_ids`` are shuffled for that."""
+    if repeated_ids.isEmpty():
+        return docs
+    return _with_ids(docs, repeated_ids, "anti").union(_with_ids(docs, repeated_ids, "semi").distinct())
+
+
 def _similar_sets(
     docs: DataFrame, entries: DataFrame, minhash: MinHash, tile_documents: int, store: Store
 ) -> DataFrame:
     """Links that connect exactly those ``entries`` that confirmed pairs connect."""
     members = _bucket_members(entries, store)
     tiles = store(_tiles(members, tile_documents))
-    profiles = store(_sketches(_with_ids(docs, tiles.select("id"), "semi").distinct(), minhash, with_sets=True))
+    profiles = store(_sketches(_with_ids(docs, tiles.select("id"), "semi"), minhash, with_sets=True))
 
     meeting = F.explode(F.array_compact(F.array("tile", "second_tile"))).alias("meeting")
     in_tiles = tiles.select("id", F.col("id").alias("component"), F.col("id").alias("side"), meeting)
@@ -206,6 +213,7 @@ def near_duplicate_groups(
         )
         copied = entries.where(F.col("count") > 1).withColumnRenamed("id", "b").select("set_key", "b", "count")
         copies = join_around_hot_keys(linkable.select("set_key", "id"), copied, "set_key", hot_keys(copied, "set_key"))
+        docs = _without_repeats(docs, store(linkable.groupBy("id").count().where("count > 1").select("id")))
         links = _similar_sets(docs, entries, minhash, tile_documents, store).union(copies.select("id", "b"))
         groups = join_around_hot_keys(sketches, connected_components(links, store), "id", how="left").select(
             F.col("id").alias("doc_id"),
