@@ -35,12 +35,12 @@ from creditloom.scale import shuffle_partitions
 from creditloom.sources.storage import materialize
 from creditloom.sources.tables import literal_table
 
-PAGE_ROWS = 512
-PAGES_PER_SHELF = 8
+PAGE_ROWS = 4096
 TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 256
 
 _ROUTED_ROWS = 1024
+_SCORED_ROWS = 512
 _CANDIDATES = "query_id bigint, ids array<bigint>, scores array<double>"
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
@@ -108,13 +108,11 @@ def _products(queries: pa.RecordBatch, page: pa.RecordBatch, left: np.ndarray, r
     return products
 
 
-def _score_page(queries: pa.RecordBatch, page: pa.RecordBatch, k: int) -> dict:
+def _score_page(queries: pa.RecordBatch, page: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """Each query's best of a page. A matrix product shortlists them, and sums in a fixed order score them.
 
     So a vector gets the very same score in every list, and equal vectors tie. Without ``lists``, all is read.
     """
-    if not len(queries) or not len(page):
-        return {"query_id": [], "ids": [], "scores": []}
     query_ids, ids = queries["vec_id"].to_numpy(), page["vec_id"].to_numpy()
     left, right = as_matrix(queries["embedding"]), as_matrix(page["embedding"])
     products = _products(queries, page, left, right) if "lists" in page.schema.names else left @ right.T
@@ -129,7 +127,18 @@ def _score_page(queries: pa.RecordBatch, page: pa.RecordBatch, k: int) -> dict:
     query_ids, _, ids, scores = _best(query_ids[asking], ids[found], scores, k)
     offsets = run_offsets(query_ids)
     listed = partial(pa.ListArray.from_arrays, offsets)
-    return {"query_id": query_ids[offsets[:-1]], "ids": listed(ids), "scores": listed(scores)}
+    return pa.record_batch({"query_id": query_ids[offsets[:-1]], "ids": listed(ids), "scores": listed(scores)})
+
+
+def _score_cell(k: int, rows: pa.RecordBatch) -> dict:
+    """One page of queries against one page of postings, a block of queries at a time."""
+    is_query = rows["is_query"].to_numpy(zero_copy_only=False)
+    if is_query.all() or not is_query.any():
+        return {"query_id": [], "ids": [], "scores": []}
+    queries, page = rows.filter(is_query), rows.filter(~is_query)
+    blocks = (queries[i : i + _SCORED_ROWS] for i in range(0, len(queries), _SCORED_ROWS))
+    best = pa.concat_batches([_score_page(block, page, k) for block in blocks])
+    return dict(zip(best.schema.names, best.columns))
 
 
 def _merged(candidates: DataFrame, k: int) -> DataFrame:
@@ -157,9 +166,8 @@ def _exact_neighbours(vectors: DataFrame, queries: pa.RecordBatch, k: int) -> Da
     """Brute force for a bounded set of queries, against all rows page by page."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = PAGES_PER_SHELF * PAGE_ROWS
-        pages = (batch[i : i + rows] for batch in batches for i in range(0, len(batch), rows))
-        return (pa.record_batch(_score_page(queries, page, k)) for page in pages)
+        pages = (batch[i : i + PAGE_ROWS] for batch in batches for i in range(0, len(batch), PAGE_ROWS))
+        return (_score_page(queries, page, k) for page in pages)
 
     return _merged(vectors.select("vec_id", "embedding").mapInArrow(scan, _CANDIDATES), k)
 
@@ -247,22 +255,18 @@ def search(
     router = _Router(index.graph, index.home_sizes, k)
     pruning = _calibrate(index, router, sample.toArrow().combine_chunks().to_batches()[0], target_recall)
 
-    sizes, shelf_rows = index.list_sizes[pruning.level], PAGES_PER_SHELF * PAGE_ROWS
-    shelves = np.unique(offsets_of(sizes)[:-1] // shelf_rows, return_inverse=True)[1].astype(np.int32)
+    sizes = index.list_sizes[pruning.level]
+    shelves = np.unique(offsets_of(sizes)[:-1] // PAGE_ROWS, return_inverse=True)[1].astype(np.int32)
     visits = _visits(queries, router, pruning.ratio, shelves, sizes)
     readers, scored = np.zeros((2, shelves[-1] + 1), np.int64)
     for shelf, *figures in visits.groupBy("shelf").agg(F.count("*"), F.sum("postings")).collect():
         readers[shelf], scored[shelf] = figures
 
-    def score_cell(rows: pa.RecordBatch) -> dict:
-        is_query = rows["is_query"].to_numpy(zero_copy_only=False)
-        return _score_page(rows.filter(is_query), rows.filter(~is_query), k)
-
     posted = index.postings.select("vec_id", "embedding", F.inline("places")).where(F.col("level") <= pruning.level)
     posted = posted.withColumns({"shelf": _for_number(shelves, "list"), "lists": F.array("list")})
-    pages = np.maximum(np.rint(np.bincount(shelves, sizes) / shelf_rows), 1).astype(int), -(-readers // PAGE_ROWS)
+    pages = np.maximum(np.rint(np.bincount(shelves, sizes) / PAGE_ROWS), 1).astype(int), -(-readers // PAGE_ROWS)
     cells = _in_cells(posted, False, *pages).union(_in_cells(visits, True, *reversed(pages)))
-    neighbours = _merged(map_groups(cells, "cell", score_cell, _CANDIDATES), k)
+    neighbours = _merged(map_groups(cells, "cell", partial(_score_cell, k), _CANDIDATES), k)
     return Search(neighbours, pruning, float(scored.sum() / by_length[width] / index.home_sizes.sum()))
 
 
