@@ -22,6 +22,7 @@ WINDOW_WORDS = 10
 # With windows of ten words, every worker holds about 16 bytes for each byte of the benchmark.
 MAX_ITEM_BYTES = 64 * 2**20
 
+_SLICE_BYTES = 2**20
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = pa.list_(pa.struct(dict.fromkeys(_SPAN_FIELDS, pa.int64())))
 _FINDINGS = (
@@ -124,7 +125,7 @@ def with_contamination(
     if window < 1:
         raise ValueError("window must be at least 1.")
     matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(_item_texts(items, fields, max_item_bytes), window))
-    scan = text_function(lambda texts: matcher.value.scan(texts), _FINDINGS)
+    scan = text_function(lambda texts: matcher.value.scan(texts), _FINDINGS, _SLICE_BYTES)
 
     spans = F.col("found.spans")
     added = {
