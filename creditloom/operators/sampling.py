@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import constant
 from creditloom.operators.columns import floating_columns
-from creditloom.scale import broadcast_if_small, shuffle_partitions
+from creditloom.scale import join_lookup, shuffle_partitions
 from creditloom.sources.storage import materialize
 
 SEED = 42
@@ -28,7 +28,6 @@ CLASSES = (0, 1)
 DRAW_BITS = 62
 BITS_PER_PASS = 11
 COPIES_PER_TASK = 100_000
-_FINGERPRINT_ROW_BYTES = 40
 
 
 @dataclass
@@ -207,9 +206,9 @@ def _with_a_chance(marked: DataFrame, is_candidate: Column) -> DataFrame:
     """
     as_first_copy = {"_copy": F.lit(0).cast("bigint")}
     chosen = _number_copies(marked.select("_fingerprint")).where(is_candidate)
-    repeats = materialize(chosen.withColumns(as_first_copy).where(~is_candidate).select("_fingerprint").distinct())
-    lookup = broadcast_if_small(repeats.withColumn("_is_repeat", F.lit(True)), repeats.count() * _FINGERPRINT_ROW_BYTES)
-    looked_up = marked.withColumns(as_first_copy).join(lookup, "_fingerprint", "left")
+    repeats = chosen.withColumns(as_first_copy).where(~is_candidate).select("_fingerprint").distinct()
+    lookup = materialize(repeats.withColumn("_is_repeat", F.lit(True)))
+    looked_up = join_lookup(marked.withColumns(as_first_copy), lookup, "_fingerprint", "left")
     return looked_up.where(is_candidate | F.col("_is_repeat")).select(*marked.columns)
 
 

@@ -96,6 +96,16 @@ def test_copies_of_a_hot_row_are_drawn_one_by_one_in_any_layout(spark, monkeypat
     assert_same_rows(sampling.sample_by_count(rows.repartition(3), 9000), sample)
 
 
+def test_copies_of_a_hot_row_stay_spread_when_the_repeats_are_too_many_to_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(scale, "MAX_BROADCAST_BYTES", 0)
+    shuffled, number_copies = [], sampling._number_copies
+    monkeypatch.setattr(sampling, "_number_copies", lambda rows: shuffled.append(rows) or number_copies(rows))
+    sampling.sample_by_count(spark.range(9000, numPartitions=6).selectExpr("IF(id % 3 = 0, -1, id) AS x"), 90)
+    by_task = shuffled[-1].where("x = -1").groupBy(F.spark_partition_id()).count()
+    assert [row["count"] for row in by_task.collect()] == [500] * 6
+
+
 def test_only_candidates_and_their_repeats_are_shuffled_at_full_width(spark, data_dir, monkeypatch):
     shuffled, number_copies = [], sampling._number_copies
     monkeypatch.setattr(sampling, "_number_copies", lambda rows: shuffled.append(rows) or number_copies(rows))
