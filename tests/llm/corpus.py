@@ -4,6 +4,8 @@ import os
 import random
 import re
 import string
+import sys
+import unicodedata
 
 from tests.support import table
 
@@ -43,6 +45,13 @@ def jumbles(count, extra=()):
     return ["".join(rng.choices(fragments, k=rng.randint(1, 25))) for _ in range(count)]
 
 
+def around_rare_characters():
+    """A text for every blank, control and format character and for a spread of all others, next to spaces."""
+    kinds = ((chr(point), unicodedata.category(chr(point))) for point in range(sys.maxunicode + 1))
+    rare = (c for c, kind in kinds if kind in ("Zs", "Zl", "Zp", "Cc", "Cf") or (ord(c) % 499 == 0 and kind != "Cs"))
+    return [f"{c}a{c} b {c} {c}{c}  's{c}'s 1{c}" for c in rare]
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),

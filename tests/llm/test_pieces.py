@@ -7,11 +7,12 @@ from sentencepiece import SentencePieceProcessor
 
 from creditloom.llm import queries
 from creditloom.llm.piece_model import BacktrackingEncoder, PieceModel
-from creditloom.llm.pieces import with_decoded_text, with_piece_ids
+from creditloom.llm.pieces import with_decoded_text, with_piece_ids, with_round_trip
 from creditloom.llm.tokenization import TokenizerFile
 from tests import brute_force
 from tests.llm.corpus import (
     ODD_ROWS,
+    around_rare_characters,
     documents,
     in_order,
     jumbles,
@@ -64,6 +65,13 @@ def test_odd_texts_are_encoded_and_decoded_like_the_library(spark, path, library
     assert rows_of(found, "doc_id", "ids", "decoded", "odd.name") == in_order(expected)
 
 
+def test_the_round_trip_of_rare_characters_and_odd_rows_is_the_librarys(spark, path, library):
+    rows = [*ODD_ROWS, *enumerate(around_rare_characters(), start=10)]
+    found = with_round_trip(with_clashing_columns(documents(spark, rows), "both", "ids", "decoded"), path)
+    expected = [(key, ids := library.encode(text or ""), library.decode(ids), "mine") for key, text in rows]
+    assert rows_of(found, "doc_id", "ids", "decoded", "both") == in_order(expected)
+
+
 def test_a_text_longer_than_a_slice_comes_back_whole(spark, path, library):
     line = prose(1, 1000) + " 🙂\n"
     found = with_decoded_text(with_piece_ids(documents(spark, [" ".join([line] * 1000)]), path), path)
