@@ -19,6 +19,9 @@ from creditloom.sources.tables import Source, open_transactions, write_table
 
 Reports = dict[str, Callable[[], DataFrame]]
 
+# A constant that is counted like a column, so that the number of rows needs no scan of its own.
+_EVERY_ROW = "_every_row"
+
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, tables)
@@ -39,9 +42,10 @@ def _write_all(spark: SparkSession, reports: Reports, output: str) -> dict[str,
 def _write_column_reports(table: DataFrame, output: str) -> dict[str, DataFrame]:
     """The reports on single columns. Each starts as soon as the figures that it needs are there."""
     spark, numeric = table.sparkSession, numeric_columns(table)
-    counts, rows = run_concurrently(spark, lambda: _stored_value_counts(table), table.count)
-    values = materialize(profiling.describe_values(counts, table.columns))
-    present = dict(values.select("column_name", "value_count").collect())
+    counts = _stored_value_counts(table.withColumn(_EVERY_ROW, F.lit(1)))
+    described = materialize(profiling.describe_values(counts, [*table.columns, _EVERY_ROW]))
+    present = dict(described.select("column_name", "value_count").collect())
+    rows, values = present[_EVERY_ROW], described.where(F.col("column_name") != _EVERY_ROW)
 
     @cache
     def column(name: str) -> DataFrame:
