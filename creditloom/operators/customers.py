@@ -33,6 +33,9 @@ FEATURE_TABLE = (CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES, RULE_LABEL, *BEHAVIOU
 
 MODELLING_PLACES = 6
 
+# The years that have a bit of their own in a 64-bit total. Any other year is counted like a product.
+_FLAGGED_YEARS = range(2000, 2064)
+
 
 def _fraud_totals() -> list[Column]:
     verdict = F.col("fraud_result").cast("double")
@@ -158,6 +161,41 @@ def customer_totals(transactions: DataFrame, values: DataFrame) -> DataFrame:
     return totals.join(_count_values(values, DISTINCT_COUNTS), CUSTOMER_KEY, "left").fillna(0, list(DISTINCT_COUNTS))
 
 
+def _with_one_row_per_use(transactions: DataFrame) -> DataFrame:
+    """Each payment under a null ``slot``, and a row without figures for each value that has to be de-duplicated."""
+    has_customer = F.col(CUSTOMER_KEY).isNotNull()
+    year = F.when(has_customer, _counted("unique_years"))
+    is_flagged = year.between(_FLAGGED_YEARS[0], _FLAGGED_YEARS[-1])
+    values = [*map(_counted, PURCHASE_VARIETY), F.when(~is_flagged, year), F.lit(None)]
+    figures = {name: F.col(name) for name in ("amount", "start_time", "fraud_result")}
+    figures["year_bit"] = F.when(is_flagged, F.call_function("shiftleft", F.lit(1).cast("bigint"), year % 64))
+
+    stacked = F.posexplode(F.array(*(value.cast("string") for value in values))).alias("slot", "value")
+    is_payment = F.col("slot") == len(DISTINCT_COUNTS)
+    rows = transactions.select(CUSTOMER_KEY, *(figure.alias(name) for name, figure in figures.items()), stacked)
+    return rows.where(is_payment | (has_customer & F.col("value").isNotNull())).select(
+        CUSTOMER_KEY,
+        F.when(~is_payment, F.col("slot")).alias("slot"),
+        "value",
+        *(F.when(is_payment, F.col(name)).alias(name) for name in figures),
+    )
+
+
+def totals_in_one_scan(transactions: DataFrame) -> DataFrame:
+    """``customer_totals`` for callers that need not keep the distinct values.
+
+    Plain distinct aggregates would turn every payment into five rows. Here a purchase makes four, less one
+    for each value that it lacks, and any other payment stays one row.
+    """
+    uses = _with_one_row_per_use(transactions).groupBy(CUSTOMER_KEY, "slot", "value")
+    by_value = uses.agg(*mergeable_totals(), F.bit_or("year_bit").alias("year_bits"))
+    names = by_value.drop(CUSTOMER_KEY, "slot", "value", "year_bits").columns
+    totals = {name: F.max(F.when(F.col("slot").isNull(), F.col(name))) for name in names}
+    totals |= {name: F.count_if(F.col("slot") == slot) for slot, name in enumerate(DISTINCT_COUNTS)}
+    totals["unique_years"] += F.coalesce(F.bit_count(F.bit_or("year_bits")), F.lit(0))
+    return by_value.groupBy(CUSTOMER_KEY).agg(*(total.alias(name) for name, total in totals.items()))
+
+
 def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Combine two ``customer_totals``. ``later`` must count only values that ``earlier`` has not."""
     mean_gap = F.max(mean_amount()) - F.min(mean_amount())
@@ -185,11 +223,9 @@ def features_from_totals(totals: DataFrame, keep: Sequence[str] = ()) -> DataFra
 def customer_features(transactions: DataFrame) -> DataFrame:
     """One row per customer with a purchase: RFM values and scores, the rule label and behaviour.
 
-    The totals come from one scan and one aggregation. They are stored, so that finding the quintiles
-    does not reread the transactions.
+    The totals are stored, so that finding the quintiles does not reread the transactions.
     """
-    totals = transactions.groupBy(CUSTOMER_KEY).agg(*mergeable_totals(), *map(_distinct_count, DISTINCT_COUNTS))
-    return features_from_totals(materialize(totals))
+    return features_from_totals(materialize(totals_in_one_scan(transactions)))
 
 
 def steadied(features: DataFrame) -> DataFrame:

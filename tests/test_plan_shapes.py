@@ -9,7 +9,7 @@ from creditloom import scale
 from creditloom.jobs import refresh
 from creditloom.jobs.profiling import profile_transactions
 from creditloom.models.scorecard import load_scorecard
-from creditloom.operators.customers import customer_features
+from creditloom.operators.customers import customer_features, totals_in_one_scan
 from creditloom.operators.rfm import customer_rfm, purchase_totals
 from creditloom.plans import customers, encoding, evaluation, ingest, ingest_sql, profiling, sampling, scoring
 from creditloom.sources.tables import read_table
@@ -68,6 +68,13 @@ def test_rfm_reads_three_columns_of_the_purchases_only(spark, small_data_dir, st
     assert "ReadSchema: struct<customer_id:string,amount:double,start_time:timestamp>" in plan
 
 
+def test_distinct_counts_share_the_hash_aggregation_of_the_totals(spark, small_data_dir, static_plans, explain):
+    totals = totals_in_one_scan(read_table(spark, small_data_dir, "transactions"))
+    plan = explain(totals)
+    assert plan.count("FileScan") == 1 and not re.search("Expand|Join|SortAggregate|ObjectHashAggregate", plan)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(totals, "codegen")))) < LARGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("query", [customers.rfm_dense_ranks, evaluation.roc_curve, evaluation.roc_auc])
 def test_global_orders_never_pass_through_one_partition(spark, small_data_dir, static_plans, explain, query):
     plan = explain(query(spark, small_data_dir))
