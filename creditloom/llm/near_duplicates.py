@@ -35,6 +35,8 @@ TILE_DOCUMENTS = 512
 # Longer documents count as several when tiles are filled.
 DOCUMENT_SHINGLES = 2048
 
+# Sketching needs some twenty times the memory of its texts.
+_SLICE_BYTES = 2**20
 _ID_ROW_BYTES = 64
 _SKETCHES = "id bigint, size bigint, set_key binary, signature binary, bands array<bigint>"
 _PROFILES = "id bigint, size bigint, signature binary, shingles array<bigint>"
@@ -42,7 +44,7 @@ _PROFILES = "id bigint, size bigint, signature binary, shingles array<bigint>"
 
 def _sketches(docs: DataFrame, minhash: MinHash, with_sets: bool) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
+        for batch in sliced_batches(batches, _SLICE_BYTES):
             sets = shingle_sets(batch["text"], minhash.width)
             signatures, bands = minhash.sketch(sets)
             common = {"id": batch["id"], "size": np.diff(sets.offsets)}
