@@ -6,6 +6,7 @@ together by joining on the record ids that ``WARC-Concurrent-To`` names.
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,14 @@ from pyspark.sql.types import StructType
 
 from creditloom.llm.warc_format import capture_records, parse_records
 from creditloom.llm.workers import create_task_file, open_stream, ship_package
-from creditloom.scale import broadcast_if_small, hot_keys, join_around_hot_keys, join_lookup, shuffle_partitions
+from creditloom.scale import (
+    broadcast_if_small,
+    has_hot_key,
+    hot_keys,
+    join_around_hot_keys,
+    join_lookup,
+    shuffle_partitions,
+)
 from creditloom.sources.storage import exists, full_uri, materialize, working_tables
 
 MIN_REVISIT_BYTES = 100
@@ -28,6 +36,7 @@ COMPANION_TYPES = ("request", "metadata")
 _BATCH_BYTES = 8 * 2**20
 _HEADER_BYTES = 1000
 _ORIGINAL_ROW_BYTES = 400
+_SALTS_PER_PARTITION = 16
 _ARCHIVES = "name string, captures bigint, bytes bigint"
 _RECORDS = (
     "record_id string, record_type string, target_uri string, date string, concurrent_to array<string>, "
@@ -146,13 +155,42 @@ def _links(records: DataFrame, source: str, target: str) -> DataFrame:
     return records.select(F.col("record_id").alias(source), F.explode("concurrent_to").alias(target))
 
 
+def _with_responses(gathered: DataFrame, captures: DataFrame) -> DataFrame:
+    """A full join of the stored ``captures`` to part 0 of their companions.
+
+    Very many responses with one id, or none, are salted by their place in the stored table, which a
+    repeated task finds unchanged. An id has salts in proportion to its rows, and its companions go to each.
+    """
+    key = ["capture_id", "part"]
+    columns = F.col("record_id").alias("capture_id"), F.lit(0).alias("part"), F.struct("*").alias("response")
+    counts = captures.groupBy("record_id").count()
+    hot = hot_keys(counts, "record_id")
+    if not hot:
+        return captures.select(*columns).join(gathered, key, "full")
+
+    sizes = {name or "": size for name, size in counts.where(has_hot_key("record_id", hot)).collect()}
+    salt_rows = sum(sizes.values()) / (_SALTS_PER_PARTITION * shuffle_partitions(captures.sparkSession))
+    size_of = F.create_map(*map(F.lit, chain.from_iterable(sizes.items())))
+
+    def salts(name: str) -> Column:
+        return F.when(has_hot_key(name, hot), F.ceil(size_of[F.coalesce(name, F.lit(""))] / salt_rows)).otherwise(1)
+
+    salt = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), salts("record_id"))
+    is_copied = has_hot_key("capture_id", hot) & F.col("capture_id").isNotNull() & (F.col("part") == 0)
+    last_salt = F.when(is_copied, salts("capture_id") - 1).otherwise(0)
+    copied = gathered.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    joined = captures.select(*columns, salt.alias("salt")).join(copied, [*key, "salt"], "full")
+    return joined.where(F.col("response").isNotNull() | ~is_copied).drop("salt")
+
+
 def assemble_captures(records: DataFrame, row_records: int = ROW_RECORDS) -> DataFrame:
     """One row per response, revisit or resource: its ``response`` and its lists of ``requests`` and ``metadata``.
 
     Crawlers differ in which record names the other, so a link in either direction counts. Requests
     and metadata that reach no capture are not lost: they form a row whose ``response`` is null, under
     the id they name, or else their own. A repeated request or metadata record is listed once, and a
-    repeated response gives a row each time. Records of other types belong to no capture.
+    repeated response gives a row each time, in many tasks if there are very many. Records of other types
+    belong to no capture.
 
     If more than ``row_records`` requests and metadata name one capture, they are spread over rows of about
     that many, which are told apart by ``part``. The response is in part 0, like that of any other capture.
@@ -178,10 +216,7 @@ def assemble_captures(records: DataFrame, row_records: int = ROW_RECORDS) -> Dat
     part = F.pmod(F.xxhash64("record"), F.ceil(F.coalesce("count", F.lit(1)) / row_records)).cast("int")
     parted = join_lookup(linked, materialize(crowded), "capture_id", "left").select(*linked.columns, part.alias("part"))
     gathered = parted.distinct().groupBy("capture_id", "part").agg(*(lists[name].alias(name) for name in lists))
-    responses = captures.select(F.col("record_id").alias("capture_id"), F.struct("*").alias("response"))
-    return responses.withColumn("part", F.lit(0)).join(gathered, ["capture_id", "part"], "full").withColumns(
-        {name: F.coalesce(name, F.array()) for name in lists}
-    )
+    return _with_responses(gathered, captures).withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def header_field(lines: Column, name: str) -> Column:
