@@ -1,37 +1,15 @@
 """What Python tasks need on their executors: this package, and files in shared storage."""
 
 import io
-import threading
 import uuid
-import weakref
-import zipfile
-from pathlib import Path
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
-
-from creditloom.sources.storage import full_uri, new_scratch_folder, write_file
-
-_PACKAGE = Path(__file__).parent.parent
-_supplied_contexts = weakref.WeakSet()
-_supplying = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the package importable on all present and future executors, once per application."""
-    with _supplying:
-        if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in _PACKAGE.rglob("*.py"):
-                archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = f"{new_scratch_folder(spark)}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
-        write_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(full_uri(spark, path))
-        _supplied_contexts.add(spark.sparkContext)
+
+from creditloom.shipping import ship_package
+
+__all__ = ["create_task_file", "open_file", "open_stream", "ship_package"]
 
 
 def create_task_file(folder_uri: str, suffix: str) -> tuple[str, pa.NativeFile]:
