@@ -1,16 +1,25 @@
 """What a table's columns hold: gaps, distinct values and the most frequent ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from creditloom.functions.numeric import constant, number, percent
 from creditloom.operators.columns import REPEATS, floating_columns
+from creditloom.scale import partitions_by_size, shuffle_partitions
 from creditloom.schema import TIMESTAMP
+from creditloom.shipping import ship_package
 from creditloom.sources.tables import literal_table
 
+# A task adds up the value counts of so much of a table, as it is stored.
+COUNTING_TASK_BYTES = 8 * 2**20
+# So much text is counted at a time before the shuffle.
+COUNTING_CHUNK_BYTES = 16 * 2**20
+
 
 def _present(df: DataFrame, name: str) -> Column:
     return number(name) if name in floating_columns(df) else F.col(name)
@@ -58,15 +67,49 @@ def missing_patterns(df: DataFrame) -> DataFrame:
     return counts.withColumn("row_pct", percent(F.col("row_count"), counts.agg(F.sum("row_count")).scalar()))
 
 
+def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield pa.Table.from_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _count_by_chunk(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunks(batches, size):
+        for name, texts in zip(chunk.column_names, chunk.columns):
+            if texts.null_count < len(texts):
+                values, rows = texts.drop_null().value_counts().flatten()
+                names = pa.repeat(pa.scalar(name, texts.type), len(values))
+                yield pa.record_batch([names, values, rows], names=["column_name", "value", "row_count"])
+
+
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` per ``column_name`` and distinct non-null ``value``, given as text.
 
     The key includes the value and counts are combined before the shuffle, so neither a column of
     unique ids nor one that is nearly constant loads a single task.
+
+    A plain ``groupBy`` holds all distinct values of a split, and then of a shuffle partition. So a table beyond
+    ``COUNTING_TASK_BYTES`` is combined a chunk at a time, and added up by as many tasks as its size calls for.
     """
-    texts = df.select(*(_as_text(df, name).alias(name) for name in columns))
-    stacked = texts.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
-    return stacked.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    spark, texts = df.sparkSession, df.select(*(_as_text(df, name).alias(name) for name in columns))
+    partitions = partitions_by_size(df, COUNTING_TASK_BYTES)
+    if partitions == 1:
+        stacked = texts.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
+        return stacked.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    ship_package(spark)
+    count = partial(_count_by_chunk, COUNTING_CHUNK_BYTES)
+    return (
+        texts.mapInArrow(count, "column_name string, value string, row_count bigint")
+        .repartition(max(partitions, shuffle_partitions(spark)), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.sum("row_count").alias("row_count"))
+    )
 
 
 def counted_column(counts: DataFrame, field: StructField, missing: int) -> DataFrame:
