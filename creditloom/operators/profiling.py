@@ -128,13 +128,16 @@ def describe_values(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows, value = F.col("row_count"), F.col("value")
     return (
         counts.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
+        .groupBy(F.col("column_name").alias("_group"))
         .agg(
+            # With a collecting aggregate Spark hashes these few groups. Without one it sorts all counts of a task.
+            F.collect_set("column_name")[0].alias("column_name"),
             F.coalesce(F.sum(rows), F.lit(0)).alias("value_count"),
             F.count(value).alias("distinct_count"),
             F.min_by(value, F.when(value.isNotNull(), F.struct(-rows, value))).alias("top_value"),
             F.max(rows).alias("top_count"),
         )
+        .drop("_group")
     )
 
 

@@ -30,3 +30,12 @@ def test_counting_by_chunk_gives_the_same_rows(spark, awkward_dir, monkeypatch,
     monkeypatch.setattr(profiling, "COUNTING_CHUNK_BYTES", 10_000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     assert_same_rows(query(spark, awkward_dir), plain, tolerance=0)
+
+
+def test_describing_values_does_not_sort_the_counts(spark, capsys):
+    counts = spark.range(100).selectExpr("string(id % 2) AS column_name", "string(id) AS value", "id % 5 AS row_count")
+    described = profiling.describe_values(counts, ["0", "1", "empty"])
+    described.explain()
+    assert "Sort" not in capsys.readouterr().out
+    expected = [("0", 100, 50, "14", 4), ("1", 100, 50, "19", 4), ("empty", 0, 0, None, None)]
+    assert sorted(map(tuple, described.collect())) == expected
