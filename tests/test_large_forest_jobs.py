@@ -22,3 +22,8 @@ def test_a_saved_matrix_and_raw_features_get_the_same_probability(spark, small_d
     found = queries.saved_matrix_to_decisions(spark, small_data_dir).toPandas().dropna(subset="proxy_label")
     np.testing.assert_allclose(found.risk_probability, found.matrix_probability, rtol=0, atol=1e-9)
     assert brute_force.auc(found.proxy_label, found.risk_probability) >= 0.97
+
+
+def test_the_lending_chain_recovers_the_cluster_label(spark, small_data_dir):
+    found = queries.transactions_to_decisions(spark, small_data_dir).toPandas()
+    assert found.customer_id.is_unique and brute_force.auc(found.proxy_label, found.risk_probability) >= 0.97
