@@ -8,6 +8,7 @@ from creditloom.models import classifiers
 from creditloom.models.families import ForestFamily, LogisticFamily
 from creditloom.plans import training as queries
 from tests import brute_force
+from tests.test_large_forests import INPUTS, customers
 
 
 @pytest.fixture(autouse=True)
@@ -27,3 +28,11 @@ def test_a_saved_matrix_and_raw_features_get_the_same_probability(spark, small_d
 def test_the_lending_chain_recovers_the_cluster_label(spark, small_data_dir):
     found = queries.transactions_to_decisions(spark, small_data_dir).toPandas()
     assert found.customer_id.is_unique and brute_force.auc(found.proxy_label, found.risk_probability) >= 0.97
+
+
+def test_the_forests_curve_shows_an_interaction_that_the_logistic_one_misses(spark):
+    matrix = customers(spark, 2000).selectExpr("*", "IF(customer_id % 5 = 0, 'test', 'train') AS split")
+    curves = queries.evaluation.matrix_roc_curves(matrix, INPUTS, "is_high_risk").toPandas()
+    ends = curves.groupby("model_type")[["tp", "fp", "auc"]].max()
+    assert (ends.tp + ends.fp).eq(400).all()
+    assert ends.auc["random_forest"] > 0.95 > ends.auc["logistic_regression"]
