@@ -82,16 +82,18 @@ def run_matrix_chain(
     ``risk_probability`` as long as serving encodes features exactly as training did.
     """
     stages = _stages_from(start_at)
-    matrix_path, registry = f"{output}/matrix", ModelRegistry(spark, f"{output}/registry")
+    registry = ModelRegistry(spark, f"{output}/registry")
 
     if "features" in stages:
         build_cluster_model_matrix(spark, transactions, output)
+    saved = open_features(spark, f"{output}/matrix")
     if "training" in stages:
-        train_on_matrix(spark, matrix_path, registry.folder, RISK_LABEL, **training)
+        training["encoding"] = training.get("encoding") or f"{output}/encoding"
+        train_on_matrix(spark, saved, registry.folder, RISK_LABEL, **training)
 
     newest = registry.entry()
     model = registry.load(newest["model_version"])
-    matrix = stratified_split(open_features(spark, matrix_path), CUSTOMER_KEY, RISK_LABEL)
+    matrix = stratified_split(saved, CUSTOMER_KEY, RISK_LABEL)
     as_trained = model.for_matrix_rows().score(matrix).select(
         CUSTOMER_KEY, F.col(RISK_LABEL).alias("proxy_label"), "split", F.col("probability").alias("matrix_probability")
     )

@@ -2,7 +2,8 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrameReader
 
 from creditloom.models import classifiers
 from creditloom.models.families import ForestFamily, LogisticFamily
@@ -25,6 +26,16 @@ def test_a_saved_matrix_and_raw_features_get_the_same_probability(spark, small_d
     assert brute_force.auc(found.proxy_label, found.risk_probability) >= 0.97
 
 
+def test_a_large_matrix_is_parsed_once_and_its_logistic_model_takes_newton_steps(spark, small_data_dir, monkeypatch):
+    readings, csv = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda *given, **named: readings.extend(named) or csv(*given, **named))
+    monkeypatch.setattr(classifiers, "MAX_PLAIN_LOGISTIC_ROWS", 0)
+    monkeypatch.setattr(LogisticRegression, "_fit", None)
+    found = queries.saved_matrix_to_decisions(spark, small_data_dir).toPandas().dropna(subset="proxy_label")
+    assert readings == ["schema"]
+    np.testing.assert_allclose(found.risk_probability, found.matrix_probability, rtol=0, atol=1e-9)
+
+
 def test_the_lending_chain_recovers_the_cluster_label(spark, small_data_dir):
     found = queries.transactions_to_decisions(spark, small_data_dir).toPandas()
     assert found.customer_id.is_unique and brute_force.auc(found.proxy_label, found.risk_probability) >= 0.97
