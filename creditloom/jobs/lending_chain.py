@@ -18,6 +18,7 @@ from creditloom.models.registry import ModelRegistry
 from creditloom.models.risk_model import RiskModel
 from creditloom.operators.decisions import OFFER
 from creditloom.operators.sampling import stratified_split
+from creditloom.scale import with_short_methods
 from creditloom.schema import (
     BASIC_BEHAVIOUR,
     CUSTOMER_KEY,
@@ -38,6 +39,7 @@ def _stages_from(start_at: str) -> Sequence[str]:
     return STAGES[STAGES.index(start_at) :]
 
 
+@with_short_methods
 def run_lending_chain(
     spark: SparkSession,
     transactions: Source,
@@ -71,6 +73,7 @@ def run_lending_chain(
     return score_table(spark, registry.load(newest["model_version"]), customers, output, context)
 
 
+@with_short_methods
 def run_matrix_chain(
     spark: SparkSession, transactions: Source, output: str, start_at: str = STAGES[0], **training: Any
 ) -> DataFrame:
