@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from creditloom.jobs import lending_chain
-from creditloom.models import classifiers
+from creditloom.models import classifiers, evaluation
 from creditloom.models.binned_forest import grow_forest
 from creditloom.models.classifiers import RiskForest, class_sizes
 from creditloom.models.families import ForestFamily
@@ -50,3 +50,9 @@ def test_the_lending_chain_limits_its_methods_until_it_stops(spark, monkeypatch,
     with pytest.raises(InterruptedError, match="^8000$"):
         lending_chain.run_lending_chain(spark, spark.range(1), str(tmp_path))
     assert spark.conf.get(METHOD_LIMIT, None) is None
+
+
+def test_the_comparison_of_curves_limits_its_methods(spark, monkeypatch, fail_with_limit):
+    monkeypatch.setattr(evaluation, "stratified_split", fail_with_limit)
+    with pytest.raises(InterruptedError, match="^8000$"):
+        evaluation.compare_roc_curves(customers(spark, 10), INPUTS, "is_high_risk")
