language_model_scores: keep unchanged model data out of the shuffles

Symptom: Fitting and scoring shuffled almost ten times the input, much of it the same bytes in every Gibbs sweep.
Evidence: On 0.51 GB the five sweeps wrote 1,423 of 4,886 shuffle MB: each sent every menu's word fingerprints twice and carried the dishes through the root's exchange, which does not change them. Assembling the model shuffled 285 MB more, mostly pair keys that it only copies.
Fix: Words are named once and later reports are numbers in the same order; each side of a sweep stores its own state; the pair keys go straight into the model. Scores are identical.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 847 -> 942 s, shuffle 5.33 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 7.48 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7798 -> 8053 s, shuffle 77.37 -> 52.68 GB, spill 0.00 -> 0.00 GB, read 77.66 -> 66.67 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 134 -> 101 MB; with hot keys, at 0.6 GB of input CPU 406 -> 444 s, shuffle 1.58 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import distinct, inverse, offsets_of, run_offsets, sums
-from creditloom.llm.blocks import Block, Kind, place_in_shard, shard_of, take
+from creditloom.llm.blocks import Block, Kind, Records, place_in_shard, shard_of, take
 from creditloom.llm.chunks import Chunk, read_chunks
 from creditloom.llm.groups import map_groups
 from creditloom.llm.pitman_yor import (
     PAIR_KEY_BITS,
+    PAIR_KEYS,
     PAIR_MODEL,
     PASSES,
     SAMPLES,
@@ -53,13 +54,19 @@ def _ask(route: Route, chunk: Chunk) -> Iterator[Block]:
     yield from _PAIR_QUESTIONS.deal(shard_of(pairs, route.receivers), chunk.number, {"key": keys}, route.spans[0])
 
 
+def _known(rows: pa.RecordBatch, *kinds: Kind) -> Records:
+    """The columns of a shard's blocks of some ``kinds``, followed by one record of zeros."""
+    parts = (kind.unpack(*(own.content for own in kind.unopened(rows)), kind.pack(kind.zeros(1))) for kind in kinds)
+    return {name: column for part in parts for name, column in part.items()}
+
+
 def _answer(back: Route, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     """Reply with the model's figures in the order of the questions, and with zeros for what it lacks."""
     for questions, model, answers, key in (
-        (_WORD_QUESTIONS, WORD_MODEL, _WORD_ANSWERS, "word"),
-        (_PAIR_QUESTIONS, PAIR_MODEL, _PAIR_ANSWERS, "key"),
+        (_WORD_QUESTIONS, [WORD_MODEL], _WORD_ANSWERS, "word"),
+        (_PAIR_QUESTIONS, [PAIR_KEYS, PAIR_MODEL], _PAIR_ANSWERS, "key"),
     ):
-        known = model.unpack(*(block.content for block in model.unopened(rows)), model.pack(model.zeros(1)))
+        known = _known(rows, *model)
         keys = known.pop(key)
         senders, asked = questions.receive(rows)
         positions = np.searchsorted(keys[:-1], asked[key])

@@ -9,10 +9,13 @@ word) pairs, by the hash of the pair, so that even the commonest context is spre
 also holds the root dish and the restaurant totals of some words. In a sweep, the pair side reseats its
 customers under the totals of the sweep before and reports the tables that came and went. The word side
 lets as many customers enter and leave the root, reseats it, and replies with the new totals.
+
+The words of a shard's repeated pairs are its menu. Menus never change, so their words are named once, and all
+later reports and replies are bare numbers in the same order. Each side's state goes through its own shuffle only.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.arrays import inverse, run_offsets, scramble, sums
+from creditloom.llm.arrays import inverse, offsets_of, run_offsets, scramble, sums
 from creditloom.llm.blocks import BLOCKS, Block, Kind, Records, block_columns, place_in_shard, shard_of, take
 from creditloom.llm.chunks import Chunk, read_chunks
 from creditloom.llm.routing import FAN_OUT, Route, exchange
 from creditloom.llm.samples import SEED
 from creditloom.llm.seating import Level, Seating, restaurant_likelihoods, sample_level, table_likelihoods
-from creditloom.sources.storage import materialize, shuffles_released, working_tables
+from creditloom.sources.storage import Store, materialize, shuffles_released, working_tables
 from creditloom.sources.tables import literal_table
 
 BURN_IN = 2
@@ -40,20 +43,23 @@ PAIR_KEY_BITS = 48
 
 # ``customers`` and ``tables`` are those of a word in the root, ``own_tables`` those in its own restaurant.
 _SEATED = "customers tables own_tables"
-# A pair has one table for certain; ``extra_tables`` are those beyond it, in each sample.
-PAIR_MODEL = Kind("pair model", numbers="key count", vectors="extra_tables", width=SAMPLES)
+PAIR_KEYS = Kind("pair keys", numbers="key")
+# In the order of the keys. A pair has one table for certain; ``extra_tables`` are those beyond it, in each sample.
+PAIR_MODEL = Kind("pair model", numbers="count", vectors="extra_tables", width=SAMPLES)
 WORD_MODEL = Kind("word model", "word", "count", vectors=_SEATED, width=SAMPLES)
 
 _COUNTS = Kind("counts", "context word", "count")
-_PAIRS = Kind("pairs", numbers="key count")
+_PAIRS = Kind("pairs", numbers="count")
 _DISHES = Kind("dishes", numbers="context word tables", vectors="extra_tables", width=SAMPLES)
-_MENU = Kind("menu", "word")
 _TABLES = Kind("tables", numbers="size")
-_WORDS = Kind("words", "word", f"count {_SEATED}")
+_VOCABULARY = Kind("vocabulary", "word")
+_WORDS = Kind("words", numbers=f"count {_SEATED}")
+# A word shard's part of every menu, sender after sender, as positions in its vocabulary.
+_MENUS = Kind("menus", numbers="position")
 _ROOT_TABLES = Kind("root tables", numbers="size")
 _HISTORY = Kind("history", vectors=_SEATED, width=SAMPLES)
-_FIRST_TOTALS = Kind("first totals", "word", "count customers own_tables")
-_CHANGES = Kind("changes", "word", "customers own_tables")
+_FIRST_TOTALS = Kind("first totals", "word", "count customers own_tables on_menu")
+_CHANGES = Kind("changes", numbers="customers own_tables")
 _TOTALS = Kind("totals", numbers=_SEATED)
 _FIGURES = "figures"
 
@@ -113,7 +119,7 @@ def _count_pairs(route: Route, part: int, chunk: Chunk) -> Iterator[Block]:
     return _COUNTS.deal(homes[order], chunk.number, take({**counts, "count": np.diff(runs)}, order), route.spans[0])
 
 
-def _with_menu(pairs: Records) -> tuple[np.ndarray, Records]:
+def _with_words(pairs: Records) -> tuple[np.ndarray, Records]:
     """The sorted distinct words of some pairs, and the pairs as positions among them."""
     encoded = pa.array(np.concatenate([pairs["context"], pairs["word"]])).dictionary_encode()
     order = np.argsort(encoded.dictionary.to_numpy())
@@ -125,10 +131,10 @@ def _tally(positions: np.ndarray, amounts: np.ndarray | None, size: int) -> np.n
     return np.bincount(positions, amounts, size).astype(np.int64)
 
 
-def _report(menu: np.ndarray, dishes: Records, tables: np.ndarray | None) -> Records:
-    """For each word of ``menu``, the ``tables`` that serve it and those in its restaurant; by default one per dish."""
-    customers, own_tables = (_tally(dishes[side], tables, len(menu)) for side in ("word", "context"))
-    return {"word": menu, "customers": customers, "own_tables": own_tables}
+def _report(words: int, dishes: Records, tables: np.ndarray | None) -> Records:
+    """For each of the ``words``, the ``tables`` that serve it and those in its restaurant; by default one per dish."""
+    customers, own_tables = (_tally(dishes[side], tables, words) for side in ("word", "context"))
+    return {"customers": customers, "own_tables": own_tables}
 
 
 def _open_contexts(route: Route, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
@@ -139,40 +145,56 @@ def _open_contexts(route: Route, shard: int, rows: pa.RecordBatch) -> Iterator[B
     hashes = hashes[order]
     runs = run_offsets(hashes)
     counts, pairs = sums(pairs.pop("count")[order], runs), take(pairs, order[runs[:-1]])
-    yield _PAIRS.block(shard, shard, {"key": place_in_shard(hashes[runs[:-1]], shards, PAIR_KEY_BITS), "count": counts})
-
-    menu, dishes = _with_menu(pairs)
-    totals = {**_report(menu, dishes, None), "count": _tally(dishes["word"], counts, len(menu))}
-    yield from to_word_shards(_FIRST_TOTALS, totals, shard, route)
+    yield PAIR_KEYS.block(shard, shard, {"key": place_in_shard(hashes[runs[:-1]], shards, PAIR_KEY_BITS)})
+    yield _PAIRS.block(shard, shard, {"count": counts})
 
+    words, dishes = _with_words(pairs)
+    totals = {"word": words, **_report(len(words), dishes, None), "count": _tally(dishes["word"], counts, len(words))}
     repeated = np.flatnonzero(counts > 1)
-    menu, dishes = _with_menu(take(pairs, repeated))
-    yield _MENU.block(shard, shard, {"word": menu})
+    dishes, on_menu = take(dishes, repeated), np.zeros(len(words), np.int8)
+    on_menu[dishes["context"]] = on_menu[dishes["word"]] = 1
+    yield from to_word_shards(_FIRST_TOTALS, {**totals, "on_menu": on_menu}, shard, route)
+
+    places = offsets_of(on_menu)
+    dishes = {side: places[positions] for side, positions in dishes.items()}
     yield _DISHES.block(shard, shard, {**_DISHES.zeros(len(repeated)), **dishes, "tables": np.ones_like(repeated)})
     yield _TABLES.block(shard, shard, {"size": counts[repeated]})
-    yield from to_word_shards(_CHANGES, _report(menu, dishes, np.zeros(len(repeated))), shard, route)
 
 
-def _publish_root(route: Route, shard: int, rows: pa.RecordBatch, words: Records, sizes: np.ndarray) -> Iterator[Block]:
-    """Keep the word side's state, reply to every report of changes, and give this shard's share of the figures."""
+def _figures(shard: int, totals: Sequence[int], contexts: np.ndarray, root: np.ndarray) -> Block:
+    """A share of the root's ``totals`` and of both levels' likelihoods, as ``_sample_parameters`` takes their sums."""
+    return Block(shard, shard, _FIGURES, figures=np.concatenate([totals, contexts, root], axis=None))
+
+
+def _publish_root(
+    route: Route, shard: int, senders: np.ndarray, menus: np.ndarray, words: Records, sizes: np.ndarray
+) -> Iterator[Block]:
+    """Keep the word side's state, tell the ``senders`` the totals on their ``menus``, and give this shard's figures."""
     yield _WORDS.block(shard, shard, words)
     yield _ROOT_TABLES.block(shard, shard, {"size": sizes})
-    senders, changes = _CHANGES.receive(rows)
-    replies = take(words, np.searchsorted(words["word"], changes["word"]))
-    yield from _TOTALS.deal(senders, shard, replies, route.spans[0])
+    yield _MENUS.block(shard, shard, {"position": menus})
+    yield from _TOTALS.deal(senders, shard, take(words, menus), route.spans[0])
 
-    totals = [len(words["word"]), words["customers"].sum(), words["tables"].sum()]
-    contexts = restaurant_likelihoods(words["count"], words["own_tables"])
-    contexts += table_likelihoods(_TABLES.gather(rows)["size"])
-    yield Block(shard, shard, _FIGURES, figures=np.concatenate([totals, contexts, table_likelihoods(sizes)], axis=None))
+    totals = [len(words["count"]), words["customers"].sum(), words["tables"].sum()]
+    yield _figures(shard, totals, restaurant_likelihoods(words["count"], words["own_tables"]), table_likelihoods(sizes))
 
 
 def _open_root(route: Route, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
-    reports = _FIRST_TOTALS.gather(rows)
+    senders, reports = _FIRST_TOTALS.receive(rows)
+    on_menu = reports.pop("on_menu") > 0
+    senders = senders[on_menu]
     vocabulary, positions = np.unique(reports.pop("word"), return_inverse=True)
     totals = {name: _tally(positions, amounts, len(vocabulary)) for name, amounts in reports.items()}
-    words = {"word": vocabulary, "tables": np.ones(len(vocabulary), np.int64), **totals}
-    return _publish_root(route, shard, rows, words, words["customers"])
+    words = {"tables": np.ones(len(vocabulary), np.int64), **totals}
+    yield _VOCABULARY.block(shard, shard, {"word": vocabulary})
+    yield from _publish_root(route, shard, senders, positions[on_menu], words, words["customers"])
+
+
+class _State(NamedTuple):
+    """The stored blocks that each side made last."""
+
+    pair_side: DataFrame
+    word_side: DataFrame
 
 
 class _Sweep(NamedTuple):
@@ -184,24 +206,26 @@ class _Sweep(NamedTuple):
     seed: tuple[int, ...]
 
     def reseat_contexts(self, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
-        dishes, (_, totals), level = _DISHES.gather(rows), _TOTALS.receive(rows), self.parameters.contexts
+        dishes, (homes, totals), level = _DISHES.gather(rows), _TOTALS.receive(rows), self.parameters.contexts
         parent = self.parameters.root_probability(totals["customers"], totals["tables"])[dishes["word"]]
         opening = level.opening(totals["own_tables"][dishes["context"]], parent)
         seating = Seating(dishes["tables"], _TABLES.gather(rows)["size"])
         seating.sweep(opening, level.discount, np.random.default_rng([*self.seed, shard, 0]))
 
-        changes = _report(_MENU.gather(rows)["word"], dishes, seating.tables - dishes["tables"])
-        yield from to_word_shards(_CHANGES, changes, shard, self.route)
+        changes = _report(len(homes), dishes, seating.tables - dishes["tables"])
+        yield from _CHANGES.deal(homes, shard, changes, self.route.spans[0])
         dishes["tables"] = seating.tables
         if self.sample >= 0:
             dishes["extra_tables"][self.sample] = seating.tables - 1
         yield _DISHES.block(shard, shard, dishes)
         yield _TABLES.block(shard, shard, {"size": seating.sizes})
+        likelihoods = table_likelihoods(seating.sizes)
+        yield _figures(shard, [0, 0, 0], likelihoods, np.zeros_like(likelihoods))
 
     def reseat_root(self, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
-        words, changes, level = _WORDS.gather(rows), _CHANGES.gather(rows), self.parameters.root
-        positions = np.searchsorted(words["word"], changes["word"])
-        arrivals = _tally(positions, changes["customers"], len(words["word"]))
+        words, (senders, changes), level = _WORDS.gather(rows), _CHANGES.receive(rows), self.parameters.root
+        positions = _MENUS.gather(rows)["position"]
+        arrivals = _tally(positions, changes["customers"], len(words["count"]))
         opening = level.opening(self.parameters.root_tables, 1 / (self.parameters.words + 1))
         seating = Seating(words["tables"], _ROOT_TABLES.gather(rows)["size"])
         rng = np.random.default_rng([*self.seed, shard, 1])
@@ -210,29 +234,30 @@ class _Sweep(NamedTuple):
         seating.sweep(opening, level.discount, rng)
         words["customers"], words["tables"] = seating.customers(), seating.tables
         words["own_tables"] += _tally(positions, changes["own_tables"], len(arrivals))
-        yield from _publish_root(self.route, shard, rows, words, seating.sizes)
+        yield from _publish_root(self.route, shard, senders, positions, words, seating.sizes)
 
         if self.sample >= 0:
             history = _HISTORY.gather(rows) if self.sample else _HISTORY.zeros(len(arrivals))
             for name, by_sample in history.items():
                 by_sample[self.sample] = words[name]
             yield _HISTORY.block(shard, shard, history)
-        yield from _DISHES.unopened(rows)
-        yield from _TABLES.unopened(rows)
 
-    def run(self, state: DataFrame, menus: DataFrame) -> DataFrame:
-        totals, shards = self.route.relay(_of_kinds(state, _TOTALS), _TOTALS), self.route.receivers
-        reseated = exchange(_of_kinds(state, _DISHES, _TABLES).union(totals).union(menus), self.reseat_contexts, shards)
-        word_side = _of_kinds(state, _WORDS, _ROOT_TABLES, _HISTORY)
-        return exchange(self.route.relay(reseated, _CHANGES).union(word_side), self.reseat_root, shards)
+    def run(self, state: _State, store: Store) -> _State:
+        route, shards = self.route, self.route.receivers
+        totals = route.relay(_of_kinds(state.word_side, _TOTALS), _TOTALS)
+        contexts = _of_kinds(state.pair_side, _DISHES, _TABLES)
+        pair_side = store(exchange(contexts.union(totals), self.reseat_contexts, shards))
+        changes = route.relay(_of_kinds(pair_side, _CHANGES), _CHANGES)
+        root = _of_kinds(state.word_side, _WORDS, _ROOT_TABLES, _MENUS, _HISTORY)
+        return _State(pair_side, store(exchange(root.union(changes), self.reseat_root, shards)))
 
 
 def _finish(shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     counts, dishes, words, history = (kind.gather(rows) for kind in (_PAIRS, _DISHES, _WORDS, _HISTORY))
-    pairs = {**PAIR_MODEL.zeros(len(counts["key"])), **counts}
+    pairs = {**PAIR_MODEL.zeros(len(counts["count"])), **counts}
     pairs["extra_tables"][:, np.flatnonzero(counts["count"] > 1)] = dishes["extra_tables"]
     yield PAIR_MODEL.block(shard, shard, pairs)
-    yield WORD_MODEL.block(shard, shard, {**words, **history})
+    yield WORD_MODEL.block(shard, shard, {**_VOCABULARY.gather(rows), **words, **history})
 
 
 def _summed_figures(state: DataFrame) -> np.ndarray:
@@ -272,24 +297,23 @@ def fit_language_model(
         return exchange(route.relay(counts, _COUNTS), partial(_open_contexts, route), shards)
 
     with shuffles_released(spark), working_tables(spark) as store, ExitStack() as newest:
-
-        def replace_state(blocks: DataFrame) -> DataFrame:
-            with newest.pop_all():
-                return newest.enter_context(working_tables(spark))(blocks)
-
         store_briefly = newest.enter_context(working_tables(spark))
         opened = reduce(DataFrame.union, (store_briefly(open_contexts(part)) for part in range(PASSES)))
-        reports = route.relay(_of_kinds(opened, _FIRST_TOTALS, _CHANGES), _FIRST_TOTALS, _CHANGES)
-        root = exchange(reports, partial(_open_root, route), shards)
-        state = store(root.union(_of_kinds(opened, _DISHES, _TABLES)))
-        pairs, menus = store(_of_kinds(opened, _PAIRS)), store(_of_kinds(opened, _MENU))
+        reports = route.relay(_of_kinds(opened, _FIRST_TOTALS), _FIRST_TOTALS)
+        root = store(exchange(reports, partial(_open_root, route), shards))
+        pairs = store(_of_kinds(opened, PAIR_KEYS, _PAIRS, _DISHES, _TABLES))
+        state = _State(pairs, root)
         newest.close()
 
         # One table for each dish says nothing about the parameters yet.
         rng = np.random.default_rng(seed)
-        chain = [_sample_parameters(_summed_figures(state), rng)._replace(contexts=Level(), root=Level())]
+        chain = [_sample_parameters(_summed_figures(root), rng)._replace(contexts=Level(), root=Level())]
         for number in range(burn_in + SAMPLES):
-            state = replace_state(_Sweep(route, chain[-1], number - burn_in, (seed, number)).run(state, menus))
-            chain.append(_sample_parameters(_summed_figures(state), rng))
-        finished = exchange(pairs.union(_of_kinds(state, _DISHES, _WORDS, _HISTORY)), _finish, shards)
+            sweep = _Sweep(route, chain[-1], number - burn_in, (seed, number))
+            with newest.pop_all():
+                state = sweep.run(state, newest.enter_context(working_tables(spark)))
+            chain.append(_sample_parameters(_summed_figures(state.pair_side.union(state.word_side)), rng))
+        fixed = _of_kinds(pairs, _PAIRS).union(_of_kinds(root, _VOCABULARY))
+        sampled = _of_kinds(state.pair_side, _DISHES).union(_of_kinds(state.word_side, _WORDS, _HISTORY))
+        finished = exchange(fixed.union(sampled), _finish, shards).union(_of_kinds(pairs, PAIR_KEYS))
         return LanguageModel(materialize(finished), shards, tokens, chain[-SAMPLES:])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from creditloom.llm import queries
+from creditloom.llm import pitman_yor, queries
 from creditloom.llm.blocks import Kind, block_columns
 from creditloom.llm.chunks import BOUNDARY, chunk_corpus
 from creditloom.llm.perplexity import score_documents
@@ -165,6 +165,38 @@ def test_the_model_depends_neither_on_the_layout_nor_on_relays(spark, model):
     assert_same_rows(*(fitted.blocks.drop("figures") for fitted in (fit_on_walks(spark, 3, fan_out=2), model)))
 
 
+def shuffled_by_fit(monkeypatch, chunks, **options):
+    """For each exchange of a fit, the bytes that it shuffles by kind of block."""
+    shuffled, exchange = [], pitman_yor.exchange
+
+    def measured(blocks, *arguments):
+        shuffled.append(dict(blocks.groupBy("kind").agg(F.sum(F.length("content"))).collect()))
+        return exchange(blocks, *arguments)
+
+    monkeypatch.setattr(pitman_yor, "exchange", measured)
+    fit_language_model(chunks, burn_in=0, **options)
+    return shuffled
+
+
+def test_sweeps_shuffle_the_dishes_once_and_no_fingerprints(spark, monkeypatch):
+    words = 5000
+    chunks = chunk_corpus(documents(spark, [" ".join(f"w{number}" for number in range(words))] * 2).coalesce(1))
+    *_, contexts, root, finish = shuffled_by_fit(monkeypatch, chunks)
+    assert "dishes" in contexts and "dishes" not in root
+    assert sum(contexts.values()) + sum(root.values()) < 2 * 8 * words
+    assert finish["pairs"] < words
+
+
+def test_shards_without_words_or_repeated_pairs(spark):
+    # Two repeated pairs and four words leave most of the shards with nothing to reseat or to reply.
+    texts = ["a b", "a c", "", None]
+    chunks = chunk_corpus(documents(spark, texts).coalesce(1))
+    model = fit_language_model(chunks, burn_in=0, shard_tokens=1)
+    found = score_documents(model, chunks, passes=1).toPandas().sort_values("doc_id")
+    assert model.shards == 8
+    np.testing.assert_allclose(found.score, scores_from_dictionaries(model, texts, texts), rtol=1e-10)
+
+
 def scores_from_dictionaries(model, training_texts, texts):
     """Counts the texts itself, and takes from ``model`` only the sampled parameters and numbers of tables."""
 
