nearest_neighbours: stop copying large arrays in routing and scoring

Symptom: The search took 1,320 CPU seconds a GB, two thirds of them in Python.
Evidence: Posting vectors, routing queries and scoring pages were the three slowest stages. Their profiles show copying, not arithmetic: every step of the graph walk copied each point once per link and sorted every beam again, and products were scattered cell by cell and then scanned several times.
Fix: Distances and shortlists are worked out in cache-sized slices, only beams that change are sorted, replicas beyond the limit are not measured, and a page is sorted by list so that products land in slices. Neighbours and scores are identical.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 261 -> 309 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10210 -> 3934 s, shuffle 7.08 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 644 -> 129 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 285 -> 247 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,6 +13,8 @@ REFINEMENTS = 8
 
 _BLOCK_CELLS = 2**21
 _FLAGS_PER_CELL = 8
+# Working arrays of this size stay in the processor's cache.
+_CACHED_CELLS = 2**15
 
 
 def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -20,11 +22,21 @@ def squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ centroids.T + (centroids**2).sum(axis=1), 0)
 
 
-def _blocks(rows: int, columns: int) -> Iterator[slice]:
-    step = max(_BLOCK_CELLS // columns, 1)
+def _blocks(rows: int, columns: int, cells: int = _BLOCK_CELLS) -> Iterator[slice]:
+    step = max(cells // columns, 1)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def _paired_distances(points: np.ndarray, rows: np.ndarray, centroids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The squared distance from each of ``points[rows]`` to the one of ``centroids[numbers]`` in the same place."""
+    distances = np.empty(len(rows))
+    for some in _blocks(len(rows), points.shape[1], _CACHED_CELLS):
+        gaps = points.take(rows[some], axis=0)
+        gaps -= centroids.take(numbers[some], axis=0)
+        distances[some] = np.einsum("ij,ij->i", gaps, gaps)
+    return distances
+
+
 def _bisect(points: np.ndarray, clusters: int, rng: np.random.Generator) -> list[np.ndarray]:
     """The means of equally large clusters, from 2-means splits whose sides have fixed sizes."""
     if clusters == 1:
@@ -82,21 +94,28 @@ class CentroidGraph:
         return tuple(map(np.vstack, zip(*found)))
 
     def _walk(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search for all points at once: expand the nearest unexpanded centroid until none is left."""
+        """Best-first search for all points at once: expand the nearest unexpanded centroid until none is left.
+
+        Most steps find nothing nearer than the end of a point's beam, so only the beams that change are sorted.
+        """
         visited = np.zeros((len(points), len(self.centroids)), bool)
         best, distances = np.zeros((len(points), beam), np.int64), np.full((len(points), beam), np.inf)
         waiting = np.zeros((len(points), beam), bool)
         active, frontier = np.arange(len(points)), np.tile(self._entries, (len(points), 1))
         while len(active):
-            is_new = ~visited[active[:, None], frontier]
-            visited[active[:, None], frontier] = True
-            gaps = points[active[np.nonzero(is_new)[0]]] - self.centroids[frontier[is_new]]
+            is_new = ~visited.take(active[:, None] * len(self.centroids) + frontier)
+            new = np.flatnonzero(is_new)
+            rows, numbers = active[new // frontier.shape[1]], frontier.take(new)
+            visited[rows, numbers] = True
             measured = np.full(frontier.shape, np.inf)
-            measured[is_new] = np.einsum("ij,ij->i", gaps, gaps)
+            measured.put(new, _paired_distances(points, rows, self.centroids, numbers))
 
-            order = np.hstack([distances[active], measured]).argsort(axis=1, kind="stable")[:, :beam]
+            improved = np.flatnonzero((measured < distances[active, -1:]).any(axis=1))
+            rows = active[improved]
+            order = np.hstack([distances[rows], measured[improved]]).argsort(axis=1, kind="stable")[:, :beam]
+            order = order + np.arange(len(rows))[:, None] * (beam + frontier.shape[1])
             for kept, added in ((best, frontier), (distances, measured), (waiting, is_new)):
-                kept[active] = np.take_along_axis(np.hstack([kept[active], added]), order, axis=1)
+                kept[rows] = np.hstack([kept[rows], added[improved]]).take(order)
             active = active[waiting[active].any(axis=1)]
             chosen = waiting[active].argmax(axis=1)
             waiting[active, chosen] = False

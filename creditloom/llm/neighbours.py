@@ -10,6 +10,7 @@ its best of all lists there are merged before they are shuffled.
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +42,8 @@ CALIBRATION_QUERIES = 256
 
 _ROUTED_ROWS = 1024
 _SCORED_ROWS = 512
+# So many rows of products stay in the processor's cache while they are partitioned and compared.
+_SHORTLISTED_ROWS = 16
 _CANDIDATES = "query_id bigint, ids array<bigint>, scores array<double>"
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
@@ -99,15 +102,29 @@ def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
 
 
 def _products(queries: pa.RecordBatch, page: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The inner products of each query with the postings of the ``lists`` that it reads; minus infinity elsewhere."""
+    """The inner products of each query with the postings of the ``lists`` that it reads; minus infinity elsewhere.
+
+    The ``page`` is sorted by list, so each list is one slice of the columns.
+    """
     products, posted = np.full((len(left), len(right)), -np.inf), page["lists"].flatten().to_numpy()
-    read, readers = queries["lists"].flatten().to_numpy(), owners(offsets_of(queries["lists"].value_lengths()))
-    for number in np.intersect1d(read, posted):
-        asking, members = readers[read == number], np.flatnonzero(posted == number)
-        products[np.ix_(asking, members)] = left[asking] @ right[members].T
+    read, readers = queries["lists"].flatten().to_numpy(), queries["lists"].value_parent_indices().to_numpy()
+    for start, end in pairwise(run_offsets(posted).tolist()):
+        asking = readers[read == posted[start]]
+        products[asking, start:end] = left[asking] @ right[start:end].T
     return products
 
 
+def _shortlist(products: np.ndarray, wanted: int, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the finite products that come within ``slack`` of the ``wanted`` largest in their row."""
+    places = []
+    for start in range(0, len(products), _SHORTLISTED_ROWS):
+        some = slice(start, start + _SHORTLISTED_ROWS)
+        floors = np.partition(products[some], -wanted, axis=1)[:, -wanted] - slack[some]
+        is_listed = products[some] >= np.maximum(floors, np.finfo(float).min)[:, None]
+        places.append(np.flatnonzero(is_listed) + start * products.shape[1])
+    return np.divmod(np.concatenate(places), products.shape[1])
+
+
 def _score_page(queries: pa.RecordBatch, page: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """Each query's best of a page. A matrix product shortlists them, and sums in a fixed order score them.
 
@@ -116,13 +133,14 @@ def _score_page(queries: pa.RecordBatch, page: pa.RecordBatch, k: int) -> pa.Rec
     query_ids, ids = queries["vec_id"].to_numpy(), page["vec_id"].to_numpy()
     left, right = as_matrix(queries["embedding"]), as_matrix(page["embedding"])
     products = _products(queries, page, left, right) if "lists" in page.schema.names else left @ right.T
-    products[query_ids[:, None] == ids] = -np.inf
+    own = np.flatnonzero(np.isin(ids, query_ids))
+    rows, columns = np.nonzero(query_ids[:, None] == ids[own])
+    products[rows, own[columns]] = -np.inf
     # So many postings hold k different ids, even if they are the most repeated ones.
     wanted = np.sort(np.unique(ids, return_counts=True)[1])[-k:].sum()
     slack = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
-    floors = np.partition(products, -wanted, axis=1)[:, -wanted] - slack
-    asking, found = np.nonzero((products >= floors[:, None]) & (products > -np.inf))
-    scores = sum(a[asking] * b[found] for a, b in zip(left.T, right.T))
+    asking, found = _shortlist(products, wanted, slack)
+    scores = sum(a.take(asking) * b.take(found) for a, b in zip(left.T, right.T))
 
     query_ids, _, ids, scores = _best(query_ids[asking], ids[found], scores, k)
     offsets = run_offsets(query_ids)
@@ -136,6 +154,7 @@ def _score_cell(k: int, rows: pa.RecordBatch) -> dict:
     if is_query.all() or not is_query.any():
         return {"query_id": [], "ids": [], "scores": []}
     queries, page = rows.filter(is_query), rows.filter(~is_query)
+    page = page.take(np.argsort(page["lists"].flatten().to_numpy(), kind="stable"))
     blocks = (queries[i : i + _SCORED_ROWS] for i in range(0, len(queries), _SCORED_ROWS))
     best = pa.concat_batches([_score_page(block, page, k) for block in blocks])
     return dict(zip(best.schema.names, best.columns))

@@ -1,9 +1,11 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from creditloom.llm import neighbours, queries
-from creditloom.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
+from creditloom.llm.centroids import CentroidGraph, balanced_centroids, centroid_links, squared_distances
 from creditloom.llm.neighbours import find_neighbours, search
 from creditloom.llm.vector_index import build_index, chosen_replicas
 from tests import brute_force
@@ -36,6 +38,47 @@ def test_centroids_are_balanced_and_the_graph_finds_the_nearest():
     assert sorted(graph.search(points[:1], 1000)[0][0]) == list(range(150))
 
 
+def plain_walk(centroids, links, entries, point, beam):
+    """Best-first search for one point. Of equally near centroids, the one that was met first comes first."""
+    met, expanded, frontier = {}, set(), entries
+    while True:
+        met |= {number: ((centroids[number] - point) ** 2).sum() for number in frontier.tolist()}
+        best = sorted(met, key=met.get)[:beam]
+        waiting = [number for number in best if number not in expanded]
+        if not waiting:
+            return best
+        expanded.add(waiting[0])
+        frontier = links[waiting[0]]
+
+
+@pytest.mark.parametrize("beam", [1, 16, 64, 500])
+def test_the_graph_search_equals_a_plain_one_also_in_ties(beam):
+    rng = np.random.default_rng(4)
+    centroids, points = (rng.integers(4, size=(rows, 6)).astype(float) for rows in (200, 20))
+    links = centroid_links(centroids, np.arange(200))
+    entries = np.random.default_rng(5).permutation(200)[: links.shape[1]]
+    found, _ = CentroidGraph(centroids, np.random.default_rng(5), links).search(points, beam)
+    assert found.tolist() == [plain_walk(centroids, links, entries, point, beam) for point in points]
+
+
+def test_the_graph_search_does_not_copy_the_points_for_every_link():
+    rng = np.random.default_rng(6)
+    graph, points = CentroidGraph(rng.normal(size=(200, 64)), rng), rng.normal(size=(1000, 64))
+    tracemalloc.start()
+    try:
+        graph.search(points, 16)
+        assert tracemalloc.get_traced_memory()[1] < 12 * points.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_repeated_query_finds_neither_its_own_id_nor_unusable_rows(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 9.0]), (1, [2.0, 1.0]), (2, None), (None, [5.0, 5.0])]
+    vectors = table(spark, rows, VECTORS)
+    found = find_neighbours(vectors, vectors.where("vec_id = 0"), 3).select(*NEIGHBOURS)
+    assert list(map(tuple, found.collect())) == [(0, 1, 1, 9.0)]
+
+
 def test_unequal_norms_and_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PAGE_ROWS", 40)
     rng = np.random.default_rng(2)
