near_duplicates: stop shuffling band keys and shingle sets for joins

Symptom: Shuffle grew as the input to the power 1.24: 92 MB on 0.10 GB, but 671 MB on 0.51 GB.
Evidence: Joins that Spark broadcasts on small inputs turn into shuffles on larger ones. On 0.51 GB all band keys were shuffled twice (75 and 87 MB), and all candidates' shingle sets twice by id (121 MB each) before they went to be compared.
Fix: One window finds the shared buckets, while hot buckets stay in place. Candidates get their tiles in the join that already picks their texts, and only the sets that must meet across tiles move again. Groups are identical, also in the pipeline.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 762 -> 449 s, shuffle 0.56 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 101 -> 71 MB; at 6 GB of input CPU 2455 -> 1390 s, shuffle 6.37 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 18.07 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 0.6 GB of input CPU 1000 -> 1017 s, shuffle 0.82 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.77 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 80 -> 83 MB.

@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,10 +25,11 @@ from creditloom.llm.components import connected_components
 from creditloom.llm.groups import map_groups
 from creditloom.llm.minhash import MinHash
 from creditloom.llm.rows import unwrap, wrap
+from creditloom.llm.samples import SEED, seeded_draw
 from creditloom.llm.shingles import shingle_sets
 from creditloom.llm.texts import as_bytes, sliced_batches
 from creditloom.llm.workers import ship_package
-from creditloom.scale import broadcast_if_small, hot_keys, join_around_hot_keys
+from creditloom.scale import broadcast_if_small, has_hot_key, hot_keys, join_around_hot_keys
 from creditloom.sources.storage import Store, materialize, working_tables
 
 TILE_DOCUMENTS = 512
@@ -38,16 +39,21 @@ DOCUMENT_SHINGLES = 2048
 # Sketching needs some twenty times the memory of its texts.
 _SLICE_BYTES = 2**20
 _ID_ROW_BYTES = 64
+# One entry in so many is enough to tell which buckets would overfill a shuffle partition.
+_HOT_BUCKET_SPACING = 64
 _SKETCHES = "id bigint, size bigint, set_key binary, signature binary, bands array<bigint>"
-_PROFILES = "id bigint, size bigint, signature binary, shingles array<bigint>"
+_PROFILES = "id bigint, tile bigint, second_tile bigint, size bigint, signature binary, shingles array<bigint>"
 
 
 def _sketches(docs: DataFrame, minhash: MinHash, with_sets: bool) -> DataFrame:
+    """What finds the candidates among ``docs``, or else the full sets of candidates, which keep their tiles."""
+    carried = ["id", "tile", "second_tile"] if with_sets else ["id"]
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, _SLICE_BYTES):
             sets = shingle_sets(batch["text"], minhash.width)
             signatures, bands = minhash.sketch(sets)
-            common = {"id": batch["id"], "size": np.diff(sets.offsets)}
+            common = {**{name: batch[name] for name in carried}, "size": np.diff(sets.offsets)}
             signature = [planes.tobytes() for planes in signatures]
             if with_sets:
                 shingles = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
@@ -57,7 +63,7 @@ def _sketches(docs: DataFrame, minhash: MinHash, with_sets: bool) -> DataFrame:
                 lists = pa.ListArray.from_arrays(minhash.bands * np.arange(len(batch) + 1), bands.ravel())
                 yield pa.record_batch({**common, "set_key": keys, "signature": signature, "bands": lists})
 
-    return docs.select("id", "text").mapInArrow(sketch, _PROFILES if with_sets else _SKETCHES)
+    return docs.select(*carried, "text").mapInArrow(sketch, _PROFILES if with_sets else _SKETCHES)
 
 
 def _open_pairs(minhash: MinHash, rows: pa.RecordBatch) -> np.ndarray:
@@ -89,8 +95,9 @@ def _confirm(minhash: MinHash, rows: pa.RecordBatch) -> dict:
     return {"a": before[before != after], "b": after[before != after]}
 
 
-def _confirmed_links(meetings: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
-    return map_groups(meetings.join(profiles, "id"), "meeting", partial(_confirm, minhash), "a bigint, b bigint")
+def _confirmed_links(attendees: DataFrame, minhash: MinHash) -> DataFrame:
+    rows = attendees.select("meeting", "component", "side", "size", "signature", "shingles")
+    return map_groups(rows, "meeting", partial(_confirm, minhash), "a bigint, b bigint")
 
 
 def _sides_to_meet(minhash: MinHash, rows: pa.RecordBatch) -> dict:
@@ -105,12 +112,24 @@ def _sides_to_meet(minhash: MinHash, rows: pa.RecordBatch) -> dict:
 
 
 def _bucket_members(entries: DataFrame, store: Store) -> DataFrame:
-    """``bucket``, ``id`` and the bucket's ``load``, for the band keys that several entries share."""
+    """``bucket``, ``id`` and the bucket's ``load``, for the band keys that several entries share.
+
+    The keys are shuffled once. Those of hot buckets stay where they are and get their totals by broadcast.
+    A sample says which buckets are hot; the result does not depend on it.
+    """
+    sample = entries.where(seeded_draw(SEED, "set_key") % _HOT_BUCKET_SPACING == 0)
+    sampled = sample.select(F.explode("bands").alias("bucket")).groupBy("bucket").count()
+    hot = hot_keys(sampled.withColumn("count", F.col("count") * _HOT_BUCKET_SPACING), "bucket")
+
     load = F.ceil(F.col("size") / DOCUMENT_SHINGLES).alias("load")
     keys = entries.select("id", load, F.explode("bands").alias("bucket"))
-    buckets = keys.groupBy("bucket").agg(F.count("*").alias("count"), F.sum("load").alias("load"))
-    shared = store(buckets.where(F.col("count") > 1))
-    return store(join_around_hot_keys(keys.drop("load"), shared.drop("count"), "bucket", hot_keys(shared, "bucket")))
+    totals, is_hot = {"count": F.count("*"), "load": F.sum("load")}, has_hot_key("bucket", hot)
+    in_bucket = Window.partitionBy("bucket")
+    members = keys.where(~is_hot).withColumns({name: total.over(in_bucket) for name, total in totals.items()})
+    if hot:
+        buckets = keys.where(is_hot).groupBy("bucket").agg(*(total.alias(name) for name, total in totals.items()))
+        members = members.unionByName(keys.where(is_hot).drop("load").join(F.broadcast(buckets), "bucket"))
+    return store(members.where(F.col("count") > 1).select("bucket", "id", "load"))
 
 
 def _tiles(members: DataFrame, tile_documents: int) -> DataFrame:
@@ -161,8 +180,9 @@ def _remaining_meetings(
 
 
 def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Filter by a stored table of ids. Texts are shuffled only if the ids are too many to broadcast."""
-    return docs.join(broadcast_if_small(ids, ids.count() * _ID_ROW_BYTES), ids.columns, how)
+    """Join a stored table of ids and other numbers. Texts are shuffled only if the ids are too many to broadcast."""
+    key, *others = ids.columns
+    return docs.join(broadcast_if_small(ids, ids.count() * (_ID_ROW_BYTES + 8 * len(others))), key, how)
 
 
 def _without_repeats(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
@@ -178,17 +198,18 @@ def _similar_sets(
     """Links that connect exactly those ``entries`` that confirmed pairs connect."""
     members = _bucket_members(entries, store)
     tiles = store(_tiles(members, tile_documents))
-    profiles = store(_sketches(_with_ids(docs, tiles.select("id"), "semi"), minhash, with_sets=True))
+    profiles = store(_sketches(_with_ids(docs, tiles, "inner"), minhash, with_sets=True))
 
     meeting = F.explode(F.array_compact(F.array("tile", "second_tile"))).alias("meeting")
-    in_tiles = tiles.select("id", F.col("id").alias("component"), F.col("id").alias("side"), meeting)
-    components = connected_components(_confirmed_links(in_tiles, profiles, minhash), store)
+    in_tiles = profiles.select("*", F.col("id").alias("component"), F.col("id").alias("side"), meeting)
+    components = connected_components(_confirmed_links(in_tiles, minhash), store)
 
-    known = profiles.join(tiles, "id").join(components, "id", "left")
+    known = profiles.join(components, "id", "left")
     component = F.coalesce("component", "id").alias("component")
     states = store(known.select("id", component, F.col("tile").alias("side"), "size", "signature"))
-    across_tiles = _remaining_meetings(members, states, minhash, 2 * tile_documents, store)
-    return _confirmed_links(across_tiles, profiles, minhash).union(components)
+    across_tiles = store(_remaining_meetings(members, states, minhash, 2 * tile_documents, store))
+    travelling = _with_ids(profiles, store(across_tiles.select("id").distinct()), "semi")
+    return _confirmed_links(across_tiles.join(travelling, "id"), minhash).union(components)
 
 
 def near_duplicate_groups(

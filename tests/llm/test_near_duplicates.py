@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from creditloom import scale
+from creditloom.llm import near_duplicates
 from creditloom.llm.components import connected_components
 from creditloom.llm.minhash import MinHash
 from creditloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -85,6 +86,34 @@ def test_groups_larger_than_tiles_and_blocks_lose_no_link(spark, monkeypatch):
     assert groups_of(documents(spark, texts), MinHash(0.85), 6) == brute_force(texts, 85)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("crowd", [0, 3000], ids=["even buckets", "a hot bucket"])
+def test_band_keys_are_shuffled_once_and_hot_ones_not_at_all(spark, configure, crowd):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(1, 10, [7, 8]), (2, 5000, [7, 9]), (3, 1, [5, 6]), (3, 1, [6, 4])]
+    rows += [(100 + number, 1, [0, 100 + number]) for number in range(crowd)]
+    entries = table(spark, rows, "id bigint, size bigint, bands array<bigint>")
+    entries = materialize(entries.selectExpr("*", "unhex(sha(string(bands))) AS set_key"))
+    members = near_duplicates._bucket_members(entries, store=lambda df: df)
+    assert "SortMergeJoin" not in plan_of(members) and ("BroadcastHashJoin" in plan_of(members)) == bool(crowd)
+    expected = [(7, 1, 4), (7, 2, 4), (6, 3, 2), (6, 3, 2), *((0, 100 + number, crowd) for number in range(crowd))]
+    assert rows_of(members, "bucket", "id", "load") == in_order(expected)
+
+
+def test_sets_go_to_their_tiles_without_a_join(spark, monkeypatch):
+    dealt, map_groups = [], near_duplicates.map_groups
+    monkeypatch.setattr(near_duplicates, "map_groups", lambda *own: dealt.append(plan_of(own[0])) or map_groups(*own))
+    # Id 2 has a text of each group, and so links them.
+    rows = [(1, numbered(0, 100)), (2, numbered(0, 99)), (2, numbered(500, 600)), (3, numbered(500, 599))]
+    found = groups_of(documents(spark, [*rows, rows[3], (4, None), (None, numbered(0, 98))]))
+    linked = [(1, 96, 1, True), (2, 95, 1, False), (2, 96, 1, False), (3, 95, 1, False), (3, 95, 1, False)]
+    assert found == in_order([*linked, (4, 0, 4, True), (None, 94, None, True)])
+    assert "Join" not in dealt[0] and "LeftSemi" in dealt[-1]
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (6, None), (7, "ONE"), (8, "a row without an id"), (9, prose("long", 29_000))]
     docs = with_clashing_columns(documents(spark, rows), "component", "kept")
