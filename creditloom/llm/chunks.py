@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from creditloom.llm.arrays import inverse
 from creditloom.llm.blocks import BLOCK_TABLE, Kind
 from creditloom.llm.numbering import stored_with_numbers
+from creditloom.llm.samples import SEED, bounded_sample, seeded_draw
 from creditloom.llm.texts import as_bytes, fingerprints, sliced_batches, split_words
 from creditloom.llm.workers import ship_package
 
 CHUNK_BYTES = 8 * 2**20
 # The fingerprint of the token that ends every document. It is also the context of a first word.
 BOUNDARY = 0
+# The fingerprints of so many words take 2 MB.
+COMMON_WORDS = 2**18
 
+_SAMPLED_CHUNKS = 8
 _VOCABULARY = Kind("vocabulary", fingerprints="word")
 _TOKENS = Kind("tokens", numbers="code")
 _CHUNKS = (
@@ -86,3 +90,14 @@ def chunk_corpus(docs: DataFrame, held_out: Column | None = None, chunk_bytes: i
     rows = docs.select(F.col("doc_id").cast("bigint"), is_held_out.alias("held_out"), "text")
     chunks = rows.mapInArrow(lambda batches: map(_encode, sliced_batches(batches, chunk_bytes)), _CHUNKS)
     return stored_with_numbers(chunks, "chunk", **BLOCK_TABLE)
+
+
+def common_words(chunks: DataFrame, limit: int = COMMON_WORDS) -> np.ndarray:
+    """The fingerprints of at most ``limit`` words, commonest first, as judged by a few of the ``chunks``."""
+    sample = bounded_sample(chunks.select("chunk"), _SAMPLED_CHUNKS, seeded_draw(SEED, "chunk"))
+    sampled = chunks.where(F.col("chunk").isin([number for (number,) in sample.collect()]))
+    heads = [_VOCABULARY.unpack(content)["word"][:limit] for (content,) in sampled.select("vocabulary").collect()]
+    words, positions = np.unique(np.concatenate(heads), return_inverse=True)
+    # A chunk lists its words by falling use, and a word's use is about inverse to its rank.
+    use = np.bincount(positions, np.concatenate([1 / np.arange(1, len(head) + 1) for head in heads]))
+    return words[np.argsort(-use, kind="stable")[:limit]]

@@ -22,12 +22,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import inverse, offsets_of, run_offsets, scramble, sums
 from creditloom.llm.blocks import BLOCKS, Block, Kind, Records, block_columns, place_in_shard, shard_of, take
-from creditloom.llm.chunks import Chunk, read_chunks
+from creditloom.llm.chunks import Chunk, common_words, read_chunks
 from creditloom.llm.routing import FAN_OUT, Route, exchange
 from creditloom.llm.samples import SEED
 from creditloom.llm.seating import Level, Seating, restaurant_likelihoods, sample_level, table_likelihoods
@@ -49,6 +50,8 @@ PAIR_MODEL = Kind("pair model", numbers="count", vectors="extra_tables", width=S
 WORD_MODEL = Kind("word model", "word", "count", vectors=_SEATED, width=SAMPLES)
 
 _COUNTS = Kind("counts", "context word", "count")
+# Pairs of two ``common_words`` are named by their ranks among those, which are much shorter than fingerprints.
+_COMMON_COUNTS = Kind("common counts", numbers="context word count")
 _PAIRS = Kind("pairs", numbers="count")
 _DISHES = Kind("dishes", numbers="context word tables", vectors="extra_tables", width=SAMPLES)
 _TABLES = Kind("tables", numbers="size")
@@ -107,16 +110,34 @@ def to_word_shards(kind: Kind, records: Records, sender: int, route: Route) -> I
     return kind.deal(shard_of(records["word"], route.receivers), sender, records, route.spans[0])
 
 
-def _count_pairs(route: Route, part: int, chunk: Chunk) -> Iterator[Block]:
-    shards = route.receivers
+def _ranks(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Each word's position in ``common``, or -1. Arrow's ``index_in`` needs several times the memory for this."""
+    order = np.argsort(common)
+    ranks = order.take(np.searchsorted(common[order], words), mode="clip")
+    return np.where(common[ranks] == words, ranks, -1)
+
+
+def _count_pairs(route: Route, common: Broadcast, part: int, chunk: Chunk) -> Iterator[Block]:
+    shards, ranks = route.receivers, _ranks(chunk.vocabulary, common.value)
     codes = np.sort((chunk.contexts << 32 | chunk.codes)[np.repeat(~chunk.held_out, chunk.lengths)])
     runs = run_offsets(codes)
     codes = codes[runs[:-1]]
-    counts = {"context": chunk.vocabulary[codes >> 32], "word": chunk.vocabulary[codes & 2**32 - 1]}
-    homes = shard_of(pair_hashes(counts["context"], counts["word"]), shards)
+    homes = shard_of(pair_hashes(chunk.vocabulary[codes >> 32], chunk.vocabulary[codes & 2**32 - 1]), shards)
     order = np.argsort(homes, kind="stable")
     order = order[slice(*np.searchsorted(homes[order], [shards * i // PASSES for i in (part, part + 1)]))]
-    return _COUNTS.deal(homes[order], chunk.number, take({**counts, "count": np.diff(runs)}, order), route.spans[0])
+    codes, counts, homes = codes[order], np.diff(runs)[order], homes[order]
+    contexts, words = codes >> 32, codes & 2**32 - 1
+    is_common = (ranks[contexts] >= 0) & (ranks[words] >= 0)
+    for kind, names, chosen in ((_COMMON_COUNTS, ranks, is_common), (_COUNTS, chunk.vocabulary, ~is_common)):
+        pairs = {"context": names[contexts[chosen]], "word": names[words[chosen]], "count": counts[chosen]}
+        yield from kind.deal(homes[chosen], chunk.number, pairs, route.spans[0])
+
+
+def _counted_pairs(common: np.ndarray, rows: pa.RecordBatch) -> Records:
+    """What ``_count_pairs`` has sent to a shard, with all words as fingerprints."""
+    ranked = _COMMON_COUNTS.gather(rows)
+    ranked["context"], ranked["word"] = common[ranked["context"]], common[ranked["word"]]
+    return {name: np.concatenate([column, ranked.pop(name)]) for name, column in _COUNTS.gather(rows).items()}
 
 
 def _with_words(pairs: Records) -> tuple[np.ndarray, Records]:
@@ -137,9 +158,9 @@ def _report(words: int, dishes: Records, tables: np.ndarray | None) -> Records:
     return {"customers": customers, "own_tables": own_tables}
 
 
-def _open_contexts(route: Route, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
+def _open_contexts(route: Route, common: Broadcast, shard: int, rows: pa.RecordBatch) -> Iterator[Block]:
     """Add up the counts and seat each pair at one table. Only a repeated pair can ever be seated otherwise."""
-    pairs, shards = _COUNTS.gather(rows), route.receivers
+    pairs, shards = _counted_pairs(common.value, rows), route.receivers
     hashes = pair_hashes(pairs["context"], pairs["word"])
     order = np.argsort(hashes)
     hashes = hashes[order]
@@ -292,9 +313,11 @@ def fit_language_model(
     if not tokens:
         return LanguageModel(literal_table(spark, [], BLOCKS), 1, 0, [Parameters(Level(), Level(), 0, 0, 0)] * SAMPLES)
 
+    common = spark.sparkContext.broadcast(common_words(chunks))
+
     def open_contexts(part: int) -> DataFrame:
-        counts = chunk_blocks(chunks, partial(_count_pairs, route, part))
-        return exchange(route.relay(counts, _COUNTS), partial(_open_contexts, route), shards)
+        counts = chunk_blocks(chunks, partial(_count_pairs, route, common, part))
+        return exchange(route.relay(counts, _COUNTS, _COMMON_COUNTS), partial(_open_contexts, route, common), shards)
 
     with shuffles_released(spark), working_tables(spark) as store, ExitStack() as newest:
         store_briefly = newest.enter_context(working_tables(spark))

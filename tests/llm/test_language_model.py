@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from xxhash import xxh3_64_intdigest
 
 from creditloom.llm import pitman_yor, queries
 from creditloom.llm.blocks import Kind, block_columns
-from creditloom.llm.chunks import BOUNDARY, chunk_corpus
+from creditloom.llm.chunks import BOUNDARY, chunk_corpus, common_words
 from creditloom.llm.perplexity import score_documents
 from creditloom.llm.pitman_yor import PAIR_MODEL, WORD_MODEL, Parameters, fit_language_model, pair_hashes
 from creditloom.llm.routing import FAN_OUT, Route
@@ -187,6 +188,20 @@ def test_sweeps_shuffle_the_dishes_once_and_no_fingerprints(spark, monkeypatch):
     assert finish["pairs"] < words
 
 
+def test_pairs_of_common_words_are_shuffled_in_a_few_bytes(spark, monkeypatch):
+    text = " ".join(f"w{number}" for number in random.Random(1).choices(range(5000), k=10_000))
+    chunks = chunk_corpus(documents(spark, [text]).coalesce(1))
+    counting = shuffled_by_fit(monkeypatch, chunks)[: pitman_yor.PASSES]
+    assert sum(sum(kinds.values()) for kinds in counting) < 4 * len(set(pairwise(text.split())))
+
+
+def test_the_model_does_not_depend_on_which_words_are_common(spark, model, monkeypatch):
+    chunks = chunk_corpus(documents(spark, ["b a a a a c b b", None]).coalesce(1))
+    assert common_words(chunks, limit=3).tolist() == [xxh3_64_intdigest(b"a"), xxh3_64_intdigest(b"b"), BOUNDARY]
+    monkeypatch.setattr(pitman_yor, "common_words", partial(common_words, limit=5))
+    assert_same_rows(*(fitted.blocks.drop("figures") for fitted in (fit_on_walks(spark, 1, fan_out=2), model)))
+
+
 def test_shards_without_words_or_repeated_pairs(spark):
     # Two repeated pairs and four words leave most of the shards with nothing to reseat or to reply.
     texts = ["a b", "a c", "", None]
